@@ -1,0 +1,14 @@
+"""The subject of the standing investigation: what the saved queries look at unless told otherwise."""
+
+START_DATE = "2025-07-25"
+END_DATE = "2025-07-31"
+
+ACCESS_KEY_ID = "LKEY0000000000000001"
+LOOKUP_KEY_ID = "LKEY0000000000000002"
+ROLE_NAME = "deploy_bot"
+IP_ADDRESS = "203.0.113.7"
+USERNAME = "amber.heron"
+RESOURCE = "payroll-vault"
+
+BUCKET = "audit-archive-example"
+KEY_PREFIX = "AWSLogs/000100000001/Trail/na-lake-1"
