@@ -7,17 +7,30 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
+
+
+def parse_exactly(text: Column, value_type: str) -> Column:
+    """`text` as the DDL type `value_type`; null unless it is one valid JSON value of that shape.
+
+    On its own, Spark's parser overlooks whatever follows the first value and
+    salvages fields from broken text. Inside a wrapper, both faults show.
+    """
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    parsed = F.from_json(wrapped, f"values array<{value_type}>, closed boolean, damaged string", _STRICT)
+
+    def is_sound(result: Column) -> Column:
+        return result["damaged"].isNull() & result["closed"] & (F.array_size(result["values"]) == 1)
+
+    return F.get(F.get(F.filter(F.array(parsed), is_sound), 0)["values"], 0)
 
 
 def parse_json(text: Column, value_type: str) -> Column:
-    """`text` as a value of the DDL type `value_type`; null unless it is one valid JSON value.
+    """Like `parse_exactly`, but a member of another shape is null and spares the rest.
 
-    Spark's parser stops after the first value and overlooks what follows. Inside
-    a wrapper, trailing text is a syntax error like any other.
+    Only such text takes the slower way through a variant.
     """
-    wrapped = F.concat(F.lit('[{"value":'), text, F.lit("}]"))
-    return F.get(F.from_json(wrapped, f"array<struct<value:{value_type}>>", _STRICT), 0)["value"]
+    return F.coalesce(parse_exactly(text, value_type), parse_exactly(text, "variant").try_cast(value_type))
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -45,6 +58,7 @@ def with_json_fields(rows: DataFrame, source: str, fields: Mapping[str, str]) ->
     """
     if not fields:
         return rows
+    allow_repeated_keys(rows)
     parsed = parse_json(F.col(source), _struct_type([path.split(".") for path in fields.values()]))
     columns = {name: F.col(f"_parsed.{path}") for name, path in fields.items()}
     return with_computed(rows, "_parsed", parsed).withColumns(columns).drop("_parsed")
@@ -61,7 +75,7 @@ def may_hold(text: Column, needle: str) -> Column:
 def holds_string(text: Column, value: str) -> Column:
     """Whether valid JSON holds the string `value` at any depth, as a value and not as a key."""
     # Written out again, JSON has one spelling per string, and a key is followed directly by a colon.
-    canonical = F.to_json(parse_json(text, "variant"))
+    canonical = F.to_json(parse_exactly(text, "variant"))
     strings = F.regexp_extract_all(canonical, F.lit(r'"(?:[^"\\]++|\\.)*+":?'), 0)
     return may_hold(text, value) & F.array_contains(strings, F.to_json(F.lit(value).cast("variant")))
 

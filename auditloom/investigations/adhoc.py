@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from auditloom.functions.json_text import allow_repeated_keys
 from auditloom.schema import DECLARED_FIELDS
 
 EVENT_VIEW = "audit_events"
@@ -21,10 +22,12 @@ WHERE event_time >= :since
 GROUP BY event_category, aws_region
 """
 
-# JSON accessors under the names that many SQL dialects use. Invalid JSON gives null.
+# JSON accessors under the names that many SQL dialects use. Unlike get_json_object, they
+# give null for all invalid JSON; the wrapper makes trailing text invalid, as in `parse_exactly`.
+_MEMBER = """try_parse_json('[{"value":' || doc || '}]'), '$[0].value' || substr(path, 2)"""
 _JSON_FUNCTIONS = {
-    "json_extract_string": "get_json_object(doc, path)",
-    "json_extract": "nullif(to_json(try_variant_get(try_parse_json(doc), path, 'variant')), 'null')",
+    "json_extract_string": f"try_variant_get({_MEMBER}, 'string')",
+    "json_extract": f"nullif(to_json(try_variant_get({_MEMBER}, 'variant')), 'null')",
 }
 
 
@@ -34,6 +37,7 @@ def register_view(events: DataFrame, view_name: str = EVENT_VIEW, declared_names
     With `declared_names` the columns are spelled as in the log files, such as `eventTime`.
     """
     spark = events.sparkSession
+    allow_repeated_keys(events)
     if declared_names:
         events = events.withColumnsRenamed({field.column: field.key for field in DECLARED_FIELDS})
     events.createOrReplaceTempView(view_name)

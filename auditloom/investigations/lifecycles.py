@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.functions import events as ev
-from auditloom.functions.json_text import allow_repeated_keys, parse_json, text_at, with_json_fields
+from auditloom.functions.json_text import parse_json, with_json_fields
 from auditloom.functions.times import seconds_between
 from auditloom.operators.timelines import switched_periods
 
@@ -29,14 +29,13 @@ def policy_grant_periods(events: DataFrame) -> DataFrame:
 
 
 def _instance_calls(events: DataFrame, action: str, listed_in: str) -> DataFrame:
-    items = parse_json(F.col(listed_in), "struct<instancesSet:struct<items:array<variant>>>")["instancesSet"]["items"]
-    named = _accepted(events, action).select("event_time", "recipient_account_id", F.explode(items).alias("item"))
-    return named.withColumn("instance_id", text_at(F.col("item"), "instanceId")).dropna(subset="instance_id")
+    items = parse_json(F.col(listed_in), "struct<instancesSet:struct<items:array<struct<instanceId:string>>>>")["instancesSet"]["items"]
+    named = _accepted(events, action).withColumn("instance_id", F.explode(items["instanceId"]))
+    return named.dropna(subset="instance_id")
 
 
 def instance_lifetimes(events: DataFrame) -> DataFrame:
     """Each launched instance from creation to termination; the end is null while it runs."""
-    allow_repeated_keys(events)
     launches = (
         _instance_calls(events, "RunInstances", "response_elements")
         .groupBy("instance_id")

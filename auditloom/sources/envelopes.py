@@ -22,7 +22,7 @@ def json_files(processed_files: DataFrame) -> DataFrame:
 
 
 def _records_as(element_type: str) -> Column:
-    return js.parse_json(F.col("json_text"), f"struct<Records:array<{element_type}>>")["Records"]
+    return js.parse_exactly(F.col("json_text"), f"struct<Records:array<{element_type}>>")["Records"]
 
 
 def record_count() -> Column:
@@ -44,7 +44,7 @@ def with_records(files: DataFrame) -> DataFrame:
 
 def envelope_fault() -> Column:
     """Why `json_text` is no envelope. Evaluate it only for files that have no records."""
-    value = js.parse_json(F.col("json_text"), "variant")
+    value = js.parse_exactly(F.col("json_text"), "variant")
     return (
         F.when(value.isNull(), "corrupt")
         .when(~js.is_object(value), "not_object")
