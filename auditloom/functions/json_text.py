@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,17 +61,18 @@ def with_json_fields(rows: DataFrame, source: str, fields: Mapping[str, str]) ->
     if not fields:
         return rows
     allow_repeated_keys(rows)
-    parsed = parse_json(F.col(source), _struct_type([path.split(".") for path in fields.values()]))
+    text, paths = F.col(source), [path.split(".") for path in fields.values()]
+    parsed = F.when(may_hold(text, *(path[-1] for path in paths)), parse_json(text, _struct_type(paths)))
     columns = {name: F.col(f"_parsed.{path}") for name, path in fields.items()}
     return with_computed(rows, "_parsed", parsed).withColumns(columns).drop("_parsed")
 
 
-def may_hold(text: Column, needle: str) -> Column:
-    """A cheap test that is true for all JSON text in which some string contains `needle`.
+def may_hold(text: Column, *needles: str) -> Column:
+    """A cheap test that is true for all JSON text in which some key or string contains one of `needles`.
 
-    Only an escape can hide the needle, so other text need not be parsed.
+    Only an escape can hide a needle, so other text need not be parsed.
     """
-    return text.contains(needle) | text.contains("\\")
+    return reduce(or_, (text.contains(needle) for needle in dict.fromkeys((*needles, "\\"))))
 
 
 def holds_string(text: Column, value: str) -> Column:

@@ -50,9 +50,10 @@ def heavy_addresses(events: DataFrame, min_share: float = 0.005) -> DataFrame:
         )
     )
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
-    frequent = sketches.agg(merged.alias("sketch"), F.sum("events").alias("total_events")).dropna().select(
-        F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(tracked))), "total_events"
-    )
+    # Merging no sketches is an error. Unlike a global aggregate, one constant group has no row without input.
+    whole = sketches.groupBy(F.lit("all")).agg(merged.alias("sketch"), F.sum("events").alias("total_events"))
+    estimated = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(tracked))
+    frequent = whole.select(F.inline(estimated), "total_events")
     heavy = frequent.where(F.col("count") >= (min_share - error) * F.col("total_events"))
     return heavy.toDF("source_ip_address", "approx_count", "total_events")
 

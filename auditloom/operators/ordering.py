@@ -11,8 +11,12 @@ from auditloom.storage import materialize
 
 
 def sort_spread(rows: DataFrame, *order: Column) -> DataFrame:
-    """A global sort in which a huge run of ties is shared among tasks instead of filling one."""
-    return rows.orderBy(*order, F.spark_partition_id())
+    """A global sort of rows picked from a scan, in which a huge run of ties is shared among tasks.
+
+    A sort reads its input twice, first to find range bounds. Shuffling the picked
+    rows beforehand keeps that from scanning and parsing the whole log again.
+    """
+    return rows.hint("rebalance").orderBy(*order, F.spark_partition_id())
 
 
 def newest_first(rows: DataFrame) -> DataFrame:

@@ -38,10 +38,14 @@ def entries(raw_files: DataFrame) -> DataFrame:
     """One row for each gzip file, with a null `record_index`, and one for each element of its list."""
     records, record = F.col("records"), F.col("record")
     own_row = F.array(F.lit(None).cast("variant"))
-    elements = envelopes.with_records(unzip(gzip_files(raw_files))).select(
+    # A file is judged before its list is exploded. In the same step, every element would carry the whole text.
+    files = envelopes.with_records(unzip(gzip_files(raw_files))).withColumn(
+        "file_fault", F.coalesce("unzip_error", F.when(records.isNull(), envelopes.envelope_fault()))
+    )
+    elements = files.select(
         "file_path",
         F.col("modified_at").alias("delivered_at"),
-        F.coalesce("unzip_error", F.when(records.isNull(), envelopes.envelope_fault())).alias("file_fault"),
+        "file_fault",
         F.posexplode(F.coalesce(F.concat(own_row, records), own_row)).alias("position", "record"),
     )
     is_element = F.col("position") > 0

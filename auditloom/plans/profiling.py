@@ -23,12 +23,8 @@ log = logging.getLogger(__name__)
 def _tallies(files: DataFrame) -> DataFrame:
     """Totals by `kind` and `item` for days, unreadable files, record fields and services."""
     record, path = F.col("record"), F.col("file_path")
-    elements = envelopes.with_records(files).select(
-        path,
-        "size_bytes",
-        F.array_size("records").alias("record_count"),
-        F.posexplode_outer("records").alias("position", "record"),
-    )
+    counted = envelopes.with_records(files).withColumn("record_count", F.array_size("records"))
+    elements = counted.select(path, "size_bytes", "record_count", F.posexplode_outer("records").alias("position", "record"))
 
     def tally(kind: str, item, applies):
         return F.when(applies, F.struct(F.lit(kind).alias("kind"), item.alias("item")))
