@@ -19,6 +19,7 @@ from auditloom.sources.data_folder import (
     read_log_texts,
     read_processed_files,
     read_raw_files,
+    read_stage,
     read_table,
 )
 from auditloom.sources.envelopes import json_files
@@ -32,7 +33,8 @@ def list_log_objects(
     end: str | None = "2025/07/27",
 ) -> DataFrame:
     """The gzip logs of one prefix and date range, as the manifest for a download."""
-    return listing.manifest(read_listing(spark, data_dir, below=prefix), DayRange.of(start, end), prefix)
+    days = DayRange.of(start, end)
+    return listing.manifest(read_listing(spark, data_dir, prefix, days), days, prefix)
 
 
 def plan_fetch_requests(spark: SparkSession, data_dir: str, bucket: str = defaults.BUCKET) -> DataFrame:
@@ -79,12 +81,13 @@ def day_coverage(
     trail_folder: str = TRAIL_FOLDER,
 ) -> DataFrame:
     """Whether each day has processed files, only raw ones or none, and how many."""
-    return coverage.day_coverage(*read_both_stages(spark, data_dir), DayRange.of(start, end), Layout(trail_folder))
+    days = DayRange.of(start, end)
+    return coverage.day_coverage(*read_both_stages(spark, data_dir, days), days, Layout(trail_folder))
 
 
 def coverage_gaps_by_trail(spark: SparkSession, data_dir: str, trail_folder: str = TRAIL_FOLDER) -> DataFrame:
     """The runs of days to backfill for each account and region."""
-    processed_files = read_processed_files(spark, data_dir, required=False)
+    processed_files = read_stage(spark, data_dir, "processed_files")
     return coverage.backfill_gaps(read_listing(spark, data_dir), processed_files, Layout(trail_folder))
 
 
@@ -96,7 +99,8 @@ def read_with_raw_fallback(
     trail_folder: str = TRAIL_FOLDER,
 ) -> DataFrame:
     """Files and events per day, read from processed files where there are any and else from raw ones."""
-    return coverage.read_summary(*read_both_stages(spark, data_dir), DayRange.of(start, end), Layout(trail_folder))
+    days = DayRange.of(start, end)
+    return coverage.read_summary(*read_both_stages(spark, data_dir, days), days, Layout(trail_folder))
 
 
 def daily_file_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,9 @@
 START_DATE = "2025-07-25"
 END_DATE = "2025-07-31"
 
+INGEST_START_DATE = "2025/07/08"
+INGEST_END_DATE = "2025/08/03"
+
 ACCESS_KEY_ID = "LKEY0000000000000001"
 LOOKUP_KEY_ID = "LKEY0000000000000002"
 ROLE_NAME = "deploy_bot"

@@ -1,4 +1,4 @@
-"""The per-file steps that Spark has no built-in for: inflating, listing and writing named files.
+"""The per-file steps that Spark has no built-in for: inflating, and listing, reading and writing named files.
 
 They run inside tasks on Arrow batches. The module travels with the tasks, so
 executors need not have the package installed.
@@ -8,15 +8,15 @@ from __future__ import annotations
 
 import errno
 import gzip
+import hashlib
 import posixpath
 import sys
-import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 BATCH_BYTES = 32 * 2**20
 BATCH_ENTRIES = 10_000
@@ -40,6 +40,19 @@ def _open_store(uri: str) -> tuple[fs.FileSystem, str]:
     return store, root.rstrip("/")
 
 
+def _in_slices(bodies: Iterable[bytes | None]) -> Iterator[pa.Array]:
+    """File bodies as arrays of bounded size."""
+    held, held_bytes = [], 0
+    for body in bodies:
+        held.append(body)
+        held_bytes += len(body or b"")
+        if held_bytes >= BATCH_BYTES:
+            yield pa.array(held, pa.binary())
+            held, held_bytes = [], 0
+    if held:
+        yield pa.array(held, pa.binary())
+
+
 def _inflate(data: bytes | None) -> bytes | None:
     try:
         return gzip.decompress(data) if data else None
@@ -47,26 +60,17 @@ def _inflate(data: bytes | None) -> bytes | None:
         return None
 
 
-def _append_bodies(batch: pa.RecordBatch, name: str, bodies: Iterable[bytes | None]) -> Iterator[pa.RecordBatch]:
-    """`batch` with a binary column more, in slices of bounded size."""
-    start, held, held_bytes = 0, [], 0
-    for body in bodies:
-        held.append(body)
-        held_bytes += len(body or b"")
-        if held_bytes >= BATCH_BYTES or start + len(held) == batch.num_rows:
-            yield batch.slice(start, len(held)).append_column(name, pa.array(held, pa.binary()))
-            start, held, held_bytes = start + len(held), [], 0
-
-
 def inflate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace `gz_bytes` by `content`, which is null unless all gzip members are whole and check out."""
     for batch in batches:
-        bodies = (_inflate(packed.as_py()) for packed in batch["gz_bytes"])
-        yield from _append_bodies(batch.drop_columns("gz_bytes"), "content", bodies)
+        waiting = batch.drop_columns("gz_bytes")
+        for bodies in _in_slices(_inflate(packed.as_py()) for packed in batch["gz_bytes"]):
+            yield waiting.slice(0, len(bodies)).append_column("content", bodies)
+            waiting = waiting.slice(len(bodies))
 
 
 def _entries_below(store: fs.FileSystem, root: str, folder: str, levels: int | None) -> Iterator[dict]:
-    selector = fs.FileSelector(posixpath.join(root, folder), allow_not_found=True, recursive=levels is None)
+    selector = fs.FileSelector(f"{root}/{folder}".rstrip("/"), allow_not_found=True, recursive=levels is None)
     for info in store.get_file_info(selector):
         path = info.path[len(root) :].lstrip("/")
         if info.is_file:
@@ -91,37 +95,47 @@ def descend(uri: str, levels: int | None, batches: Iterable[pa.RecordBatch]) ->
     yield pa.RecordBatch.from_pylist(found, ENTRY_SCHEMA)
 
 
-def fetch(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the `content` of each `file_path` below `uri`."""
+def fetch(uri: str, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """The bytes of each path below `uri`."""
     store, root = _open_store(uri)
 
     def read(path: str) -> bytes:
         with store.open_input_stream(f"{root}/{path}", compression=None) as stream:
             return stream.read()
 
-    for batch in batches:
-        yield from _append_bodies(batch, "content", map(read, batch["file_path"].to_pylist()))
+    for paths in batches:
+        yield from _in_slices(map(read, paths.to_pylist()))
 
 
-def _store_file(store: fs.FileSystem, path: str, body: bytes) -> bool:
-    folder = posixpath.dirname(path)
-    # An object store shows an upload only when it is complete. Elsewhere a rename does that.
-    uploads_whole = store.type_name in ("s3", "gcs")
-    draft = path if uploads_whole else f"{folder}/.draft-{uuid.uuid4().hex}"
+def _draft_path(path: str) -> str:
+    """A name that no other running task uses, but that a rerun takes again, so a stop leaves nothing for good."""
+    task = TaskContext.get()
+    name = hashlib.sha256(path.encode()).hexdigest()[:16]
+    return f"{posixpath.dirname(path)}/.draft-{name}-{task.partitionId()}-{task.attemptNumber()}"
+
+
+def _write(store: fs.FileSystem, path: str, body: bytes) -> None:
+    with store.open_output_stream(path, compression=None) as stream:
+        stream.write(body)
+
+
+def _write_by_rename(store: fs.FileSystem, path: str, body: bytes) -> None:
+    draft = _draft_path(path)
+    store.create_dir(posixpath.dirname(path))
+    _write(store, draft, body)
     try:
-        if not uploads_whole:
-            store.create_dir(folder)
-        with store.open_output_stream(draft, compression=None) as stream:
-            stream.write(body)
-    except OSError as error:
-        if error.errno in _NAME_ERRORS:
-            return False
+        store.move(draft, path)
+    except OSError:
+        store.delete_file(draft)
         raise
+
+
+def _store_file(store: fs.FileSystem, path: str, body: bytes) -> bool:
+    # An object store shows an upload only when it is complete. Elsewhere a rename does that.
+    write_whole = _write if store.type_name in ("s3", "gcs") else _write_by_rename
     try:
-        if draft != path:
-            store.move(draft, path)
+        write_whole(store, path, body)
     except OSError as error:
-        store.delete_file(draft)
         if error.errno in _NAME_ERRORS:
             return False
         raise

@@ -6,54 +6,64 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditloom import storage
+from auditloom.functions.json_text import allow_repeated_keys
 from auditloom.functions.paths import DEFAULT_LAYOUT, PROCESSED_ENDING, Layout
 from auditloom.sinks.files import write_files
 from auditloom.sources import envelopes, folders
 from auditloom.sources.gzip_files import unzip
 
-TARGET_BYTES = 64 * 2**20
+TARGET_BYTES = 32 * 2**20
 
-_PART_NAME = "compacted-%05d.json.gz"
+_PART_PATH = "%s/compacted-%05d.json.gz"
 _PART_PATTERN = r"/compacted-\d+\.json\.gz\z"
 
 
-def _folder_of(path: Column) -> Column:
-    return F.regexp_replace(path, r"/[^/]*\z", "")
+def _folder() -> Column:
+    return F.regexp_replace("file_path", r"/[^/]*\z", "").alias("folder")
 
 
 def _envelope(elements: Column) -> Column:
     return F.concat(F.lit('{"Records":['), elements, F.lit("]}"))
 
 
+def _with_part(inputs: DataFrame, target_bytes: int) -> DataFrame:
+    """Deal each folder's files into as many parts as its size needs, so that no group is large."""
+    # Only folders that need several parts are joined. They are usually few enough to be broadcast.
+    sizes = inputs.groupBy("folder").agg(F.ceil(F.sum("size_bytes") / target_bytes).alias("part_count"))
+    large = storage.materialize(sizes.where(F.col("part_count") > 1))
+    part = F.pmod(F.xxhash64("file_path"), F.coalesce("part_count", F.lit(1)))
+    return inputs.join(large, "folder", "left").withColumn("part", part)
+
+
 def _pack(inputs: DataFrame, target_bytes: int) -> DataFrame:
-    """One row per output file. A folder is dealt into as many parts as its size needs, so no group is large."""
-    part_counts = inputs.groupBy("folder").agg(
-        F.greatest(F.ceil(F.sum("size_bytes") / target_bytes), F.lit(1)).alias("part_count")
-    )
-    listed = F.to_json("records")
-    files = envelopes.with_records(inputs.join(storage.materialize(part_counts), "folder", "left")).select(
-        "folder",
-        F.pmod(F.xxhash64("file_path"), "part_count").alias("part"),
-        F.col("records").isNotNull().alias("is_good"),
-        F.when(F.array_size("records") > 0, F.substr(listed, F.lit(2), F.length(listed) - 2)).alias("elements"),
+    """One row per output file, with its `file_path`, its `elements` and what went into it."""
+    allow_repeated_keys(inputs)
+    record_count = F.col("record_count")
+    files = envelopes.with_record_count(_with_part(inputs, target_bytes)).select(
+        "folder", "part", "size_bytes", record_count, F.when(record_count > 0, envelopes.elements_text()).alias("elements")
     )
-    return files.groupBy("folder", "part").agg(
-        F.count_if("is_good").alias("input_files"),
-        F.count_if(~F.col("is_good")).alias("skipped_files"),
+    parts = files.groupBy("folder", "part").agg(
+        F.count(record_count).alias("input_files"),
+        F.count_if(record_count.isNull()).alias("skipped_files"),
+        F.sum("size_bytes").alias("input_bytes"),
         F.array_join(F.sort_array(F.collect_list("elements")), ",").alias("elements"),
     )
+    return parts.withColumn("file_path", F.format_string(_PART_PATH, "folder", "part"))
 
 
 def _empty_stale_parts(written: DataFrame, root: str) -> None:
     """Replace the parts that only an earlier run wrote by envelopes without records."""
-    parts = folders.list_files(written.sparkSession, root).where(F.col("file_path").rlike(_PART_PATTERN))
+    parts = folders.read_files(written.sparkSession, root).where(F.col("file_path").rlike(_PART_PATTERN))
     stale = parts.join(written.where("stored"), "file_path", "left_anti")
     write_files(stale, root, F.col("file_path"), _envelope(F.lit("")), keep=[], compress=True)
 
 
 def _count_written(written: DataFrame, root: str) -> DataFrame:
-    files = unzip(folders.fetch_files(written.where("stored").select("file_path"), root, "gz_bytes"))
-    records = envelopes.explode_texts(files, _folder_of(F.col("file_path")).alias("folder"), event_id="eventID")
+    stored = written.where("stored")
+    file_count, text_bytes = stored.agg(F.count("*"), F.sum("input_bytes")).first()
+    paths = folders.spread_reads(stored.select("file_path"), file_count, text_bytes or 0)
+    files = unzip(paths.withColumn("gz_bytes", folders.content(written.sparkSession, root)))
+    records = envelopes.explode_texts(files.select(_folder(), "json_text"), "folder", event_id="eventID")
     return records.groupBy("folder").agg(
         F.count("*").alias("record_count"), F.count_distinct("event_id").alias("unique_event_ids")
     )
@@ -66,17 +76,15 @@ def compact(
 
     Every list element survives. Returns each folder's inputs, and the records read back from its new files.
     """
-    path = F.col("file_path")
-    inputs = processed_files.where(layout.log_day(path, PROCESSED_ENDING).isNotNull()).withColumn("folder", _folder_of(path))
+    path, folder = F.col("file_path"), F.col("folder")
+    inputs = processed_files.where(layout.log_day(path, PROCESSED_ENDING).isNotNull()).select("*", _folder())
     is_rerun = storage.exists(inputs.sparkSession, root)
-    parts = _pack(inputs, target_bytes).withColumn("file_path", F.format_string(f"%s/{_PART_NAME}", "folder", "part"))
     content = F.when(F.col("input_files") > 0, _envelope(F.col("elements")))
-    keep = ["folder", "file_path", "input_files", "skipped_files"]
-    written = write_files(parts, root, path, content, keep, compress=True)
+    keep = ["folder", "file_path", "input_files", "skipped_files", "input_bytes"]
+    written = write_files(_pack(inputs, target_bytes), root, path, content, keep, compress=True)
     if is_rerun:
         _empty_stale_parts(written, root)
 
-    folder = F.col("folder")
     taken = written.groupBy(folder).agg(*(F.sum(name).alias(name) for name in ("input_files", "skipped_files")))
     return (
         taken.join(storage.materialize(_count_written(written, root)), "folder", "left")

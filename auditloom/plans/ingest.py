@@ -1,10 +1,10 @@
-"""Unzipping downloaded logs into the processed folder, and reporting on what arrived."""
+"""Bringing logs from the store into the raw and the processed folder, and reporting on what arrived."""
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditloom import storage
@@ -17,11 +17,11 @@ from auditloom.session import run_together
 from auditloom.sinks.files import write_files
 from auditloom.sinks.reports import REPORTS, write_json_document, write_json_lines
 from auditloom.sources import envelopes
+from auditloom.sources.data_folder import read_stage_tree, tree_path
 from auditloom.sources.gzip_files import gzip_files, unzip
 
 log = logging.getLogger(__name__)
 
-PROCESSED = "processed"
 REPORT_NAME = "integrity_report.json"
 FAILURES_NAME = "integrity_failures"
 
@@ -32,19 +32,19 @@ def write_integrity_report(progress: DataFrame, output_dir: str) -> DataFrame:
     There may be any number of failed keys, so they go beside the report as JSON lines.
     """
     reports = storage.join(output_dir, REPORTS)
-    failures = reconciliation.failed_stages(progress)
     summary, _ = run_together(
         progress.sparkSession,
         [
             lambda: storage.materialize(reconciliation.integrity_summary(progress)),
-            lambda: write_json_lines(failures, storage.join(reports, FAILURES_NAME)),
+            lambda: write_json_lines(reconciliation.failed_stages(progress), storage.join(reports, FAILURES_NAME)),
         ],
     )
     figures = [name for name in summary.columns if name not in ("status", "issues_found")]
+    processed_count = F.col("validated_json_files").alias("total_files_processed")
     report = summary.select(
         F.current_timestamp().alias("timestamp"),
         F.struct(*figures, F.lit(FAILURES_NAME).alias("failed_keys_in")).alias("validation_result"),
-        F.struct("status", F.col("validated_json_files").alias("total_files_processed"), "issues_found").alias("summary"),
+        F.struct("status", processed_count, "issues_found").alias("summary"),
     )
     write_json_document(report, reports, REPORT_NAME)
     return summary
@@ -55,6 +55,48 @@ def _warn_of_unstored(written: DataFrame, wanted: str) -> None:
         log.warning("%d texts were not written: their paths leave the output folder or are no legal names", refused)
 
 
+def _select(listing: DataFrame, raw_files: DataFrame, is_wanted: Column) -> tuple[DataFrame, DataFrame]:
+    """The wanted keys with their listed `size_bytes`, and their files with `actual_size` and `gz_bytes`."""
+    keys = listing.where(is_wanted).select("object_key", "size_bytes")
+    files = raw_files.select("file_path", "size_bytes", "gz_bytes").toDF("object_key", "actual_size", "gz_bytes")
+    files = files.where(is_wanted)
+    # Joining the whole listing would shuffle every file body. The unlisted paths are broadcast while few.
+    unlisted = storage.materialize(files.select("object_key").join(keys, "object_key", "left_anti"))
+    return keys, files.join(unlisted, "object_key", "left_anti")
+
+
+def download(
+    listing: DataFrame,
+    store_files: DataFrame,
+    days: DayRange,
+    output_dir: str,
+    prefix: str | None = None,
+    layout: Layout = DEFAULT_LAYOUT,
+) -> DataFrame:
+    """Copy the listed logs of `days` to `raw/`, except those that are there at their listed size.
+
+    Returns each selected key's outcome: 'kept', 'copied', 'size_mismatch' if the copy has
+    another size than listed, 'missing' if the store has no such file, or 'unsafe_path'.
+    """
+    key = F.col("object_key")
+    selected, files = _select(listing, store_files, is_selected(key, days, prefix, layout))
+    present = read_stage_tree(listing.sparkSession, output_dir, "raw_files", days).select(
+        F.col("file_path").alias("object_key"), "size_bytes", F.lit(True).alias("is_kept")
+    )
+    selected = storage.materialize(selected.join(present, ["object_key", "size_bytes"], "left"))
+    due = files.join(selected.where("is_kept"), "object_key", "left_anti")
+    root = tree_path(output_dir, "raw_files")
+    written = write_files(due, root, key, F.col("gz_bytes"), keep=["object_key", "actual_size"])
+    outcome = (
+        F.when(F.col("is_kept"), "kept")
+        .when(F.col("stored").isNull(), "missing")
+        .when(~F.col("stored"), "unsafe_path")
+        .when(F.col("actual_size") != F.col("size_bytes"), "size_mismatch")
+        .otherwise("copied")
+    )
+    return selected.join(written, "object_key", "left").select(key, "size_bytes", outcome.alias("outcome"))
+
+
 def ingest(
     listing: DataFrame,
     raw_files: DataFrame,
@@ -68,18 +110,13 @@ def ingest(
     Returns how far each selected key got. No bad file stops the run, and a rerun gives the same files.
     """
     key = F.col("object_key")
-    selected = listing.where(is_selected(key, days, prefix, layout)).select(key, "size_bytes")
-    downloads = (
-        raw_files.select(F.col("file_path").alias("object_key"), F.col("size_bytes").alias("actual_size"), "gz_bytes")
-        .where(is_selected(key, days, prefix, layout))
-        .join(selected, "object_key", "left_semi")
-    )
+    selected, downloads = _select(listing, raw_files, is_selected(key, days, prefix, layout))
     texts = unzip(downloads).withColumns(
         {"decompressed": F.col("unzip_error").isNull(), "record_count": envelopes.record_count().cast("bigint")}
     )
     written = write_files(
         texts,
-        storage.join(output_dir, PROCESSED),
+        tree_path(output_dir, "processed_files"),
         processed_path(key),
         F.col("json_text"),
         keep=["object_key", "actual_size", "decompressed", "record_count"],
@@ -101,15 +138,21 @@ def ingest(
     return progress.drop("size_bytes")
 
 
-def resume(raw_files: DataFrame, processed_files: DataFrame, processed_dir: str) -> DataFrame:
-    """Write into `processed_dir` the texts that `processed_files` lacks or holds differently.
+def _text_digests(processed_files: DataFrame) -> DataFrame:
+    return processed_files.select(F.col("file_path").alias("processed_path"), digest(F.col("json_text")).alias("found"))
+
 
+def resume(raw_files: DataFrame, output_dir: str, left_elsewhere: DataFrame | None = None) -> DataFrame:
+    """Write into `processed/` the texts that it lacks or holds differently.
+
+    `left_elsewhere` are processed files that count as present unless the folder has their path.
     Returns each gzip file's outcome: 'failed', 'written', 'kept' or 'rewritten'.
     Existing files are compared by digest, so no unzipped text is shuffled.
     """
-    existing = storage.materialize(
-        processed_files.select(F.col("file_path").alias("processed_path"), digest(F.col("json_text")).alias("found"))
-    )
+    existing = _text_digests(read_stage_tree(raw_files.sparkSession, output_dir, "processed_files"))
+    if left_elsewhere is not None:
+        both = existing.join(_text_digests(left_elsewhere).toDF("processed_path", "older"), "processed_path", "full")
+        existing = both.select("processed_path", F.coalesce("found", "older").alias("found"))
     downloads = gzip_files(raw_files).select(
         "file_path", processed_path(F.col("file_path")).alias("processed_path"), "gz_bytes"
     )
@@ -120,13 +163,13 @@ def resume(raw_files: DataFrame, processed_files: DataFrame, processed_dir: str)
         .otherwise("rewritten")
     )
     texts = (
-        unzip(downloads.join(existing, "processed_path", "left"))
+        unzip(downloads.join(storage.materialize(existing), "processed_path", "left"))
         .withColumn("text_sha256", digest(F.col("json_text")))
         .withColumn("outcome", outcome)
         .withColumn("is_due", F.col("outcome").isin("written", "rewritten"))
     )
     columns = ["file_path", "processed_path", "outcome", "text_sha256"]
-    due_text = F.when(F.col("is_due"), F.col("json_text"))
-    written = write_files(texts, processed_dir, F.col("processed_path"), due_text, keep=[*columns, "is_due"])
+    root, due_text = tree_path(output_dir, "processed_files"), F.when(F.col("is_due"), F.col("json_text"))
+    written = write_files(texts, root, F.col("processed_path"), due_text, keep=[*columns, "is_due"])
     _warn_of_unstored(written, "is_due")
     return written.select(*columns)

@@ -1,47 +1,37 @@
-"""Landing log files as a typed Parquet table, so that later queries parse no JSON.
+"""Landing log files as a typed Parquet table, and setting bad files and records aside.
 
-Files are unzipped and parsed once. One write routes the result into three areas,
-each partitioned by `event_date`: 'events', 'quarantine' for bad files and
-elements, and 'files' for the ledger of what was landed.
+Files are unzipped and parsed once. One write routes the result into the areas of `sources.landed`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from auditloom import storage
 from auditloom.archive.quality import judge_records
-from auditloom.functions.events import IDENTITY_FIELDS
 from auditloom.functions.json_text import is_object
 from auditloom.functions.times import utc_day
-from auditloom.schema import TABLE_SCHEMAS
 from auditloom.sinks.loads import LoadedTable
 from auditloom.sinks.reports import write_table
-from auditloom.sources import envelopes
+from auditloom.sources import envelopes, landed
 from auditloom.sources.gzip_files import gzip_files, unzip
 
 
-def _entry_schema() -> StructType:
-    schema = StructType(list(TABLE_SCHEMAS["audit_records"].fields))
-    for name in (*IDENTITY_FIELDS, "raw_record", "file_path", "reason", "area"):
-        schema.add(name, "string")
-    return schema.add("record_index", "integer").add("event_date", "date")
-
-
-def landing_table(spark: SparkSession, output_dir: str) -> LoadedTable:
-    return LoadedTable(spark, storage.join(output_dir, "landing"), _entry_schema(), ("area", "event_date"))
+def _with_event_columns(elements: DataFrame) -> DataFrame:
+    """Add the columns of an event. `raw_record` is kept for any element, so that a bad one can be looked at."""
+    record = F.col("record")
+    return elements.withColumns({**envelopes.event_columns(record), "raw_record": F.to_json(record)})
 
 
 def entries(raw_files: DataFrame) -> DataFrame:
     """One row for each gzip file, with a null `record_index`, and one for each element of its list."""
-    records, record = F.col("records"), F.col("record")
-    own_row = F.array(F.lit(None).cast("variant"))
+    records = F.col("records")
     # A file is judged before its list is exploded. In the same step, every element would carry the whole text.
     files = envelopes.with_records(unzip(gzip_files(raw_files))).withColumn(
         "file_fault", F.coalesce("unzip_error", F.when(records.isNull(), envelopes.envelope_fault()))
     )
+    own_row = F.array(F.lit(None).cast("variant"))
     elements = files.select(
         "file_path",
         F.col("modified_at").alias("delivered_at"),
@@ -49,44 +39,28 @@ def entries(raw_files: DataFrame) -> DataFrame:
         F.posexplode(F.coalesce(F.concat(own_row, records), own_row)).alias("position", "record"),
     )
     is_element = F.col("position") > 0
-    reason = F.when(~is_element, F.col("file_fault")).when(~is_object(record), "not_object")
-    return elements.withColumns(
+    reason = F.when(~is_element, F.col("file_fault")).when(~is_object(F.col("record")), "not_object")
+    return _with_event_columns(elements.withColumn("reason", reason)).withColumns(
         {
-            **envelopes.event_columns(record),
-            "raw_record": F.to_json(record),
             "record_index": F.when(is_element, F.col("position") - 1),
-            "reason": reason,
-            "area": F.when(reason.isNotNull(), "quarantine").when(is_element, "events").otherwise("files"),
-            "event_date": utc_day(envelopes.record_time(record)),
+            "area": F.when(F.col("reason").isNotNull(), "quarantine").when(is_element, "events").otherwise("files"),
+            "event_date": utc_day("event_time"),
         }
     )
 
 
-def landed_events(table: LoadedTable) -> DataFrame:
-    """The event table, in the shape that investigations take."""
-    return table.read().where(F.col("area") == "events").drop("area", "reason")
-
-
-def quarantined(table: LoadedTable) -> DataFrame:
-    """What was set aside, and why. A whole file has a null `record_index`."""
-    return table.read().where(F.col("area") == "quarantine").select("file_path", "record_index", "reason", "raw_record")
-
-
-def ledger(table: LoadedTable) -> DataFrame:
-    """The files taken so far, each 'landed' or 'quarantined'."""
-    files = table.read().where(F.col("area").isin("files", "quarantine") & F.col("record_index").isNull())
-    status = F.when(F.col("area") == "files", "landed").otherwise("quarantined")
-    return files.select("file_path", status.alias("status"), "delivered_at")
+def _not_yet_taken(raw_files: DataFrame, table: LoadedTable) -> DataFrame:
+    # The whole ledger meets paths only. File bodies meet just the new paths, which are broadcast while few.
+    taken = landed.ledger(table).withColumnRenamed("file_path", "taken_path")
+    is_settled = (F.col("status") == "landed") | (F.col("delivered_at") == F.col("modified_at"))
+    new = gzip_files(raw_files).join(taken, (F.col("file_path") == F.col("taken_path")) & is_settled, "left_anti")
+    return raw_files.join(storage.materialize(new.select("file_path")), "file_path", "left_semi")
 
 
 def land(raw_files: DataFrame, output_dir: str) -> LoadedTable:
     """Add the files that the table has not yet taken. A quarantined file is tried again once it changes."""
-    table = landing_table(raw_files.sparkSession, output_dir)
-    if table.finished_loads():
-        taken = ledger(table).withColumnRenamed("file_path", "taken_path")
-        settled = (F.col("status") == "landed") | (F.col("delivered_at") == F.col("modified_at"))
-        raw_files = raw_files.join(taken, (F.col("file_path") == F.col("taken_path")) & settled, "left_anti")
-    table.append(entries(raw_files))
+    table = landed.open_table(raw_files.sparkSession, output_dir)
+    table.append(entries(_not_yet_taken(raw_files, table) if table.finished_loads() else raw_files))
     return table
 
 
@@ -102,13 +76,8 @@ def daily_summary(events: DataFrame) -> DataFrame:
 
 def separate_records(files: DataFrame, output_dir: str) -> DataFrame:
     """Write good records to `records/area=clean` and bad ones to `records/area=quarantine`; return the bad."""
-    record = F.col("record")
-    columns = {
-        **envelopes.event_columns(record),
-        "raw_record": F.to_json(record),
-        "area": F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"),
-    }
-    judged = judge_records(files).withColumns(columns)
     verdict = ["file_path", "record_index", "reason", "missing_keys"]
-    stored = write_table(judged.select(*verdict, *columns), storage.join(output_dir, "records"), "area", balance=False)
+    records = _with_event_columns(judge_records(files).select(*verdict, "record")).drop("record")
+    routed = records.withColumn("area", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
+    stored = write_table(routed, storage.join(output_dir, "records"), "area")
     return stored.where(F.col("area") == "quarantine").select(*verdict)

@@ -44,25 +44,27 @@ def _newest(copies: DataFrame) -> DataFrame:
 
 
 def _upsert(table: SnapshotTable, records: DataFrame) -> None:
-    incoming = _newest(records.withColumn("first_delivered_at", F.col("delivered_at")))
-    if table.is_empty():
-        table.replace([], incoming)
-        return
-    incoming = storage.materialize(incoming)
-    ids = incoming.select("event_id")
-    # A new copy may carry another time, so the day that holds the old one changes too.
-    old_days = table.read().join(ids, "event_id", "left_semi").select("event_date")
-    touched = table.partitions_of(incoming.select("event_date").union(old_days))
-    stored = table.read(touched)
-    settled = _newest(stored.join(ids, "event_id", "left_semi").unionByName(incoming))
-    table.replace(touched, stored.join(ids, "event_id", "left_anti").unionByName(settled))
+    """Append the new events, and rewrite only the days that hold an older copy of one of `records`."""
+    incoming = records.withColumns({"first_delivered_at": F.col("delivered_at"), "event_date": utc_day("event_time")})
+    # Ids alone show which events have several copies. All others need no choosing.
+    arriving = records.groupBy("event_id").agg(F.count("*").alias("copies"))
+    # A new copy may carry another time, so the older one can be in any day.
+    known = table.read().select("event_id", "event_date", F.lit(True).alias("is_stored"))
+    contested = storage.materialize(
+        known.join(arriving, "event_id")
+        .unionByName(arriving.where(F.col("copies") > 1), allowMissingColumns=True)
+        .drop("copies")
+    )
+    outdated_days = table.partitions_of(contested.where("is_stored"))
+    rows = table.read(outdated_days).unionByName(incoming.select(*table.schema.names))
+    settled = _newest(rows.join(contested, "event_id", "left_semi"))
+    table.commit(rows.join(contested, "event_id", "left_anti").unionByName(settled), replacing=outdated_days)
 
 
 def merge_batch(records: DataFrame, output_dir: str, batch_name: str) -> None:
     """Merge one batch of records; those without an id go to `rejected/batch=<batch_name>`.
 
-    Only the days that the batch touches are rewritten, and they change together.
-    After a stop, run the batch again: merging it twice changes nothing.
+    All days change together. After a stop, run the batch again: merging it twice changes nothing.
     """
     spark, has_id = records.sparkSession, F.col("event_id").isNotNull()
     run_together(

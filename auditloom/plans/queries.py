@@ -19,17 +19,35 @@ from auditloom.functions.times import DayRange, midnight
 from auditloom.investigations import catalog, estimates
 from auditloom.plans import analysis, compaction, ingest, landing, merging, profiling, tables
 from auditloom.sinks.reports import write_table
-from auditloom.sources import data_folder
+from auditloom.sources import data_folder, landed
 from auditloom.sources.data_folder import read_events, read_log_texts, read_processed_files, read_raw_files
 from auditloom.storage import output_folder
 
 
+def download_log_files(
+    spark: SparkSession,
+    source: str,
+    prefix: str | None = None,
+    start: str = defaults.INGEST_START_DATE,
+    end: str | None = defaults.INGEST_END_DATE,
+    output_dir: str | None = None,
+    trail_folder: str = TRAIL_FOLDER,
+) -> DataFrame:
+    """Copy a date range of logs from the store to the raw folder, checking sizes and skipping finished files.
+
+    Without `prefix` all accounts and regions are taken; without `end`, the start day alone.
+    """
+    days, target = DayRange.of(start, end), output_folder(spark, output_dir, "download")
+    listing, store_files = data_folder.read_source(spark, source, prefix, days)
+    return ingest.download(listing, store_files, days, target, prefix, Layout(trail_folder))
+
+
 def ingest_log_archive(
     spark: SparkSession,
     source: str,
     prefix: str | None = None,
-    start: str = "2025/07/08",
-    end: str | None = "2025/08/03",
+    start: str = defaults.INGEST_START_DATE,
+    end: str | None = defaults.INGEST_END_DATE,
     output_dir: str | None = None,
     trail_folder: str = TRAIL_FOLDER,
 ) -> DataFrame:
@@ -37,9 +55,9 @@ def ingest_log_archive(
 
     Without `prefix` all accounts and regions are taken; without `end`, the start day alone.
     """
-    listing, raw_files = data_folder.read_source(spark, source, prefix or "")
-    target = output_folder(spark, output_dir, "ingest")
-    return ingest.ingest(listing, raw_files, DayRange.of(start, end), target, prefix, Layout(trail_folder))
+    days, target = DayRange.of(start, end), output_folder(spark, output_dir, "ingest")
+    listing, raw_files = data_folder.read_source(spark, source, prefix, days)
+    return ingest.ingest(listing, raw_files, days, target, prefix, Layout(trail_folder))
 
 
 def integrity_report(
@@ -53,22 +71,21 @@ def integrity_report(
 def resume_interrupted_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Finish unzipping after a stop: keep whole files, rewrite half-written ones and write the missing.
 
-    A `processed/` tree is completed in place. A table of processed files is left
-    alone, and `<output_dir>/processed` receives the files that supersede its rows.
+    Folder trees are completed in place. Tables are left alone, and
+    `<output_dir>/processed` receives the files that supersede their rows.
     """
-    in_place = output_dir is None and not data_folder.has_table(spark, data_dir, "processed_files")
-    target = storage.join(data_dir if in_place else output_folder(spark, output_dir, "resume"), ingest.PROCESSED)
-    finished = read_processed_files(spark, data_dir, required=False)
-    if not in_place and storage.exists(spark, target):
-        newer = data_folder.processed_tree(spark, target)
-        finished = finished.join(newer.select("file_path"), "file_path", "left_anti").unionByName(newer)
-    return ingest.resume(read_raw_files(spark, data_dir), finished, target)
+    raw_files = read_raw_files(spark, data_dir)
+    has_tables = any(data_folder.has_table(spark, data_dir, stage) for stage in data_folder.BODY_COLUMNS)
+    if output_dir is None and not has_tables:
+        return ingest.resume(raw_files, data_dir)
+    left_behind = data_folder.read_stage(spark, data_dir, "processed_files")
+    return ingest.resume(raw_files, output_folder(spark, output_dir, "resume"), left_behind)
 
 
 def land_events_by_day(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the gzip logs as a typed event table partitioned by day, and describe that table."""
     table = landing.land(read_raw_files(spark, data_dir), output_folder(spark, output_dir, "landing"))
-    return landing.daily_summary(landing.landed_events(table))
+    return landing.daily_summary(landed.events(table))
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -143,9 +160,11 @@ def date_range_analysis(
 
     As a standing report it goes on despite missing days; `allow_missing_days=False` stops it instead.
     """
+    days = DayRange.of(start, end)
+    walked_days = days.widened(folder_slack_days) if end and folder_slack_days is not None else None
     return analysis.analyse_range(
-        *data_folder.read_both_stages(spark, data_dir),
-        DayRange.of(start, end),
+        *data_folder.read_both_stages(spark, data_dir, walked_days),
+        days,
         output_folder(spark, output_dir, "analysis"),
         allow_missing_days,
         export_csv,

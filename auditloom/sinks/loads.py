@@ -43,7 +43,4 @@ class LoadedTable:
 
     def read(self) -> DataFrame:
         folders = [self._folder(number) for number in self.finished_loads()]
-        reader = self.spark.read.schema(self.schema)
-        if folders:
-            reader = reader.option("basePath", self.root)
-        return reader.parquet(*folders).select(*self.schema.names)
+        return storage.read_folders(self.spark, self.schema, self.root, folders)

@@ -19,14 +19,9 @@ def _replacing(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
-def write_table(rows: DataFrame, path: str, *partition_by: str, balance: bool = True) -> DataFrame:
-    """Replace the Parquet table at `path` by `rows`, and read it back.
-
-    Balancing gives each partition few large files, yet shares a huge one among
-    several tasks. With only a handful of partitions it is not worth its shuffle.
-    """
-    balanced = rows.hint("rebalance", *partition_by) if partition_by and balance else rows
-    _replacing(balanced).parquet(path, partitionBy=list(partition_by))
+def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Replace the Parquet table at `path` by `rows`, and read it back."""
+    _replacing(rows).parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -1,4 +1,4 @@
-"""A partitioned Parquet table whose partitions are replaced all together or not at all."""
+"""A partitioned Parquet table whose partitions change all together or not at all."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,9 +20,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class SnapshotTable:
     """Parquet under `<root>/data/write=<id>/<partition_by>=<value>/`, for one writer at a time.
 
-    A change writes the touched partitions anew and then publishes a small file
-    in `<root>/snapshots/` that names the current folder of every partition. Until
-    then, readers see the table as it was. `partition_by` is a date or an integer.
+    Overwriting partitions in place would lose rows if the job stopped halfway. So a change
+    goes to a new folder, and then a small file in `<root>/snapshots/` names the current
+    folders of every partition. `partition_by` is a date or an integer.
     """
 
     spark: SparkSession
@@ -30,59 +30,52 @@ class SnapshotTable:
     schema: StructType
     partition_by: str
 
+    @property
+    def _data(self) -> str:
+        return storage.join(self.root, "data")
+
     def _latest(self) -> dict:
         folder = storage.join(self.root, "snapshots")
         names = [name for name in storage.child_names(self.spark, folder) if name.endswith(".json")]
         if not names:
-            return {"number": 0, "batch_id": None, "partitions": {}}
+            return {"number": 0, "batch_id": None, "folders": []}
         return json.loads(storage.read_text(self.spark, storage.join(folder, names[-1])))
 
-    def _partition_name(self) -> Column:
-        value = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
-        return F.concat(F.lit(f"{self.partition_by}="), value)
-
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions that `rows` belong to: at most one per day or bucket."""
-        return {row[0] for row in rows.select(self.partition_by).distinct().select(self._partition_name()).collect()}
-
-    def is_empty(self) -> bool:
-        return not self._latest()["partitions"]
+        values = rows.select(F.col(self.partition_by).cast("string")).distinct().collect()
+        return {f"{self.partition_by}={value or _NULL_PARTITION}" for (value,) in values}
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream has already committed this batch."""
         committed = self._latest()["batch_id"]
         return committed is not None and batch_id <= committed
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+    def read(self, partitions: set[str] | None = None) -> DataFrame:
         """The current rows of all partitions, or of the named ones."""
-        data = storage.join(self.root, "data")
-        current = self._latest()["partitions"]
-        names = current.keys() if partitions is None else current.keys() & set(partitions)
-        reader = self.spark.read.schema(self.schema)
-        if names:
-            reader = reader.option("basePath", data)
-        folders = [storage.join(data, current[name], name) for name in sorted(names)]
-        return reader.parquet(*folders).select(*self.schema.names)
-
-    def replace(self, partitions: Iterable[str], rows: DataFrame, batch_id: int | None = None) -> None:
-        """Drop the named partitions and put in those that `rows` make up, in one step."""
-        latest = self._latest()
+        folders = [
+            storage.join(self._data, write, partition)
+            for write, partition in self._latest()["folders"]
+            if partitions is None or partition in partitions
+        ]
+        return storage.read_folders(self.spark, self.schema, self._data, folders)
+
+    def commit(self, rows: DataFrame, replacing: Iterable[str] = (), batch_id: int | None = None) -> None:
+        """Add `rows` and, in the same step, retire what the partitions named in `replacing` held before."""
+        latest, replaced = self._latest(), set(replacing)
         number = latest["number"] + 1
-        write_name = f"write=w{number}-{uuid.uuid4().hex}"
-        folder = storage.join(self.root, "data", write_name)
+        write = f"write=w{number}-{uuid.uuid4().hex}"
         balanced = rows.select(*self.schema.names).hint("rebalance", self.partition_by)
-        balanced.write.parquet(folder, partitionBy=self.partition_by)
-
-        dropped = set(partitions)
-        current = {name: write for name, write in latest["partitions"].items() if name not in dropped}
-        for name in storage.child_names(self.spark, folder):
-            if name.startswith(f"{self.partition_by}="):
-                current[name] = write_name
-        snapshot = json.dumps({"number": number, "batch_id": batch_id, "partitions": current})
+        balanced.write.parquet(storage.join(self._data, write), partitionBy=self.partition_by)
+
+        written = storage.child_names(self.spark, storage.join(self._data, write))
+        folders = [(older, partition) for older, partition in latest["folders"] if partition not in replaced]
+        folders += [(write, name) for name in written if name.startswith(f"{self.partition_by}=")]
+        snapshot = json.dumps({"number": number, "batch_id": batch_id, "folders": folders})
         storage.publish_text(self.spark, storage.join(self.root, "snapshots", f"{number:012d}.json"), snapshot)
 
     def superseded_folders(self) -> list[str]:
         """The write folders that the current snapshot no longer needs, for the owner to expire."""
-        data = storage.join(self.root, "data")
-        needed = set(self._latest()["partitions"].values())
-        return [storage.join(data, name) for name in storage.child_names(self.spark, data) if name not in needed]
+        needed = {write for write, _ in self._latest()["folders"]}
+        writes = storage.child_names(self.spark, self._data)
+        return [storage.join(self._data, write) for write in writes if write not in needed]

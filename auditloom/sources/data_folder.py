@@ -2,6 +2,7 @@
 
 Each input is a Parquet table `<name>.parquet`. The two stages of log files may
 instead be folder trees, `raw/` and `processed/`, and so may the store, as `store/`.
+Where a reader takes `prefix` or `days`, they only spare walking the rest of a tree.
 """
 
 from __future__ import annotations
@@ -12,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditloom import storage
+from auditloom.functions.times import DayRange
 from auditloom.schema import TABLE_SCHEMAS
-from auditloom.sources import envelopes, folders
+from auditloom.sources import envelopes, folders, landed
 from auditloom.sources.gzip_files import gzip_files, unzip
 
 log = logging.getLogger(__name__)
 
 TREE_NAMES = {"store_listing": "store", "raw_files": "raw", "processed_files": "processed"}
+BODY_COLUMNS = {"raw_files": "gz_bytes", "processed_files": "json_text"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -43,25 +46,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def _no_rows(spark: SparkSession, name: str) -> DataFrame:
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in TABLE_SCHEMAS[name])
-    return spark.range(1).select(*nulls).limit(0)
+def stage_of_table(files: DataFrame, stage: str) -> DataFrame:
+    """The rows of the table 'raw_files' or 'processed_files', with each file's `size_bytes`."""
+    return files.withColumn("size_bytes", F.octet_length(BODY_COLUMNS[stage]).cast("bigint"))
 
 
-def raw_tree(spark: SparkSession, root: str, below: str = "") -> DataFrame:
-    """A tree of downloads in the shape of `read_raw_files`."""
-    return folders.read_files(spark, root, below).withColumnRenamed("content", "gz_bytes")
+def stage_of_tree(files: DataFrame, stage: str) -> DataFrame:
+    """The files of a tree with the same columns as `stage_of_table` gives."""
+    body = TABLE_SCHEMAS[stage][BODY_COLUMNS[stage]]
+    return files.select("file_path", F.col("content").cast(body.dataType).alias(body.name), "modified_at", "size_bytes")
 
 
-def processed_tree(spark: SparkSession, root: str) -> DataFrame:
-    """A tree of JSON files in the shape of `read_processed_files`."""
-    return folders.read_files(spark, root).withColumn("json_text", F.col("content").cast("string")).drop("content")
-
-
-def store_tree(spark: SparkSession, root: str, below: str = "") -> DataFrame:
-    """A bucket or tree listed in the shape of `read_listing`. A file system gives no etags or checksums."""
+def _listing_of_tree(files: DataFrame) -> DataFrame:
+    """The files of a tree as a store listing. A file system gives no etags or checksums."""
     unknown = F.lit(None).cast("string")
-    return folders.list_files(spark, root, below).select(
+    return files.select(
         F.col("file_path").alias("object_key"),
         "size_bytes",
         unknown.alias("etag"),
@@ -70,73 +69,92 @@ def store_tree(spark: SparkSession, root: str, below: str = "") -> DataFrame:
     )
 
 
-def _read_stage(spark: SparkSession, data_dir: str, name: str, body: str, read_tree, required: bool) -> DataFrame:
-    if has_table(spark, data_dir, name):
-        files = read_table(spark, data_dir, name)
-    elif required or storage.exists(spark, tree_path(data_dir, name)):
-        return read_tree(spark, tree_path(data_dir, name))
-    else:
-        files = _no_rows(spark, name)
-    return files.withColumn("size_bytes", F.octet_length(body).cast("bigint"))
+def read_stage_tree(spark: SparkSession, data_dir: str, stage: str, days: DayRange | None = None) -> DataFrame:
+    """The files in a stage's tree; none if there is no such tree yet."""
+    root = tree_path(data_dir, stage)
+    if storage.exists(spark, root):
+        return stage_of_tree(folders.read_files(spark, root, days=days), stage)
+    return stage_of_table(storage.no_rows(spark, TABLE_SCHEMAS[stage]), stage)
+
+
+def read_stage(spark: SparkSession, data_dir: str, stage: str, days: DayRange | None = None) -> DataFrame:
+    """The files of a stage, from its table or else its tree; none if the stage was never reached."""
+    if has_table(spark, data_dir, stage):
+        return stage_of_table(read_table(spark, data_dir, stage), stage)
+    return read_stage_tree(spark, data_dir, stage, days)
+
+
+def _require_any(spark: SparkSession, data_dir: str, *stages: str) -> None:
+    if not any(has_input(spark, data_dir, stage) for stage in stages):
+        raise FileNotFoundError(f"No {' or '.join(TREE_NAMES[stage] for stage in stages)} log files in {data_dir}")
 
 
-def read_raw_files(spark: SparkSession, data_dir: str, required: bool = True) -> DataFrame:
-    """The downloads: `file_path`, `gz_bytes`, `size_bytes` and `modified_at`."""
-    return _read_stage(spark, data_dir, "raw_files", "gz_bytes", raw_tree, required)
+def read_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The downloads: `file_path`, `gz_bytes`, `modified_at` and `size_bytes`."""
+    _require_any(spark, data_dir, "raw_files")
+    return read_stage(spark, data_dir, "raw_files")
 
 
-def read_processed_files(spark: SparkSession, data_dir: str, required: bool = True) -> DataFrame:
-    """The unzipped files: `file_path`, `json_text`, `size_bytes` and `modified_at`."""
-    return _read_stage(spark, data_dir, "processed_files", "json_text", processed_tree, required)
+def read_processed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unzipped files: `file_path`, `json_text`, `modified_at` and `size_bytes`."""
+    _require_any(spark, data_dir, "processed_files")
+    return read_stage(spark, data_dir, "processed_files")
 
 
-def read_both_stages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def read_both_stages(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> tuple[DataFrame, DataFrame]:
     """The processed and the raw files. One stage may be absent, and then has no rows."""
-    if not any(has_input(spark, data_dir, name) for name in ("processed_files", "raw_files")):
-        raise FileNotFoundError(f"Neither processed nor raw log files were found in {data_dir}")
-    return read_processed_files(spark, data_dir, required=False), read_raw_files(spark, data_dir, required=False)
+    _require_any(spark, data_dir, "processed_files", "raw_files")
+    return read_stage(spark, data_dir, "processed_files", days), read_stage(spark, data_dir, "raw_files", days)
 
 
-def read_listing(spark: SparkSession, data_dir: str, below: str = "") -> DataFrame:
-    """The store's objects. If the store has to be walked, only the folder `below` is."""
+def read_listing(
+    spark: SparkSession, data_dir: str, prefix: str | None = None, days: DayRange | None = None
+) -> DataFrame:
+    """The store's objects."""
     if has_table(spark, data_dir, "store_listing"):
         return read_table(spark, data_dir, "store_listing")
-    return store_tree(spark, tree_path(data_dir, "store_listing"), below)
+    return _listing_of_tree(folders.read_files(spark, tree_path(data_dir, "store_listing"), prefix, days))
 
 
 def read_all_stages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The listing, the raw files and the processed files. A stage that was never reached has no rows."""
     return (
         read_listing(spark, data_dir),
-        read_raw_files(spark, data_dir, required=False),
-        read_processed_files(spark, data_dir, required=False),
+        read_stage(spark, data_dir, "raw_files"),
+        read_stage(spark, data_dir, "processed_files"),
     )
 
 
-def read_source(spark: SparkSession, source: str, below: str = "") -> tuple[DataFrame, DataFrame]:
-    """The listing and the gzip files to ingest.
+def read_source(spark: SparkSession, source: str, prefix: str | None, days: DayRange) -> tuple[DataFrame, DataFrame]:
+    """The listing and the gzip files to take in.
 
-    `source` is a data folder with both, or else a bucket or tree of logs, which
-    Spark reads in place so that there is nothing to download.
+    `source` is a data folder with both, or else a bucket or tree of logs, which is listed and read in place.
     """
     if has_input(spark, source, "store_listing") and has_input(spark, source, "raw_files"):
-        return read_listing(spark, source, below), read_raw_files(spark, source)
+        return read_listing(spark, source, prefix, days), read_stage(spark, source, "raw_files", days)
     trees = (tree_path(source, name) for name in ("store_listing", "raw_files"))
-    root = next((tree for tree in trees if storage.exists(spark, tree)), source)
-    return store_tree(spark, root, below), raw_tree(spark, root, below)
+    files = folders.read_files(spark, next((tree for tree in trees if storage.exists(spark, tree)), source), prefix, days)
+    return _listing_of_tree(files), stage_of_tree(files, "raw_files")
 
 
 def read_log_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log files as text: the processed ones or, if that stage is absent, the raw ones unzipped."""
+    """The log files as text: the processed ones, else the raw ones unzipped, else the folder's own JSON files."""
     if has_input(spark, data_dir, "processed_files"):
-        return envelopes.json_files(read_processed_files(spark, data_dir))
-    _, raw_files = read_both_stages(spark, data_dir)
-    log.warning("No processed files in %s; unzipping the raw files for this query", data_dir)
-    return unzip(gzip_files(raw_files))
+        return envelopes.json_files(read_stage(spark, data_dir, "processed_files"))
+    if has_input(spark, data_dir, "raw_files"):
+        log.warning("No processed files in %s; unzipping the raw files for this query", data_dir)
+        return unzip(gzip_files(read_stage(spark, data_dir, "raw_files")))
+    files = envelopes.json_files(stage_of_tree(folders.read_files(spark, data_dir), "processed_files"))
+    if files.isEmpty():
+        raise FileNotFoundError(f"No processed or raw log files in {data_dir}")
+    return files
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events to investigate: the `audit_records` table or, without one, those in the log files."""
+    """The events to investigate: the `audit_records` table, else the landed table, else those in the log files."""
     if has_table(spark, data_dir, "audit_records"):
         return read_table(spark, data_dir, "audit_records")
+    table = landed.open_table(spark, data_dir)
+    if table.finished_loads():
+        return landed.events(table)
     return envelopes.events_of(read_log_texts(spark, data_dir))

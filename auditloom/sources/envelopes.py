@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.functions import json_text as js
-from auditloom.functions.events import IDENTITY_FIELDS
+from auditloom.functions.events import IDENTITY_FIELDS, RESPONSE_FIELDS
 from auditloom.functions.paths import PROCESSED_ENDING
 from auditloom.functions.times import parse_instant
 from auditloom.schema import DECLARED_FIELDS, REQUIRED_KEYS
@@ -42,6 +42,14 @@ def with_records(files: DataFrame) -> DataFrame:
     return js.with_computed(files, "records", _records_as("variant"))
 
 
+def elements_text() -> Column:
+    """The JSON text between the brackets of an envelope's list. Evaluate it only for files that have records."""
+    text = F.col("json_text")
+    # If the list is the only member, its brackets are the outermost, and the original bytes can be kept.
+    listed = F.when(F.array_size(F.json_object_keys(text)) == 1, text).otherwise(F.to_json(_records_as("variant")))
+    return F.regexp_extract(listed, r"(?s)\[(.*)\]", 1)
+
+
 def envelope_fault() -> Column:
     """Why `json_text` is no envelope. Evaluate it only for files that have no records."""
     value = js.parse_exactly(F.col("json_text"), "variant")
@@ -94,8 +102,12 @@ def declared_text(record: Column) -> dict[str, Column]:
     }
 
 
-def identity_text(record: Column) -> dict[str, Column]:
-    return {name: js.text_at(record, f"userIdentity.{path}") for name, path in IDENTITY_FIELDS.items()}
+def nested_text(record: Column) -> dict[str, Column]:
+    """The identity and response fields that investigations read, by column name."""
+    return {
+        **{name: js.text_at(record, f"userIdentity.{path}") for name, path in IDENTITY_FIELDS.items()},
+        **{name: js.text_at(record, f"responseElements.{path}") for name, path in RESPONSE_FIELDS.items()},
+    }
 
 
 def raw_text(record: Column) -> Column:
@@ -104,11 +116,11 @@ def raw_text(record: Column) -> Column:
 
 
 def event_columns(record: Column) -> dict[str, Column]:
-    """A record as an event: declared fields with a typed time, identity fields and the raw record."""
+    """A record as an event: declared fields with a typed time, nested fields and the raw record."""
     return {
         **declared_text(record),
         "event_time": record_time(record),
-        **identity_text(record),
+        **nested_text(record),
         "raw_record": raw_text(record),
     }
 
@@ -116,13 +128,13 @@ def event_columns(record: Column) -> dict[str, Column]:
 def flatten(files: DataFrame) -> DataFrame:
     """One row per list element, with its fields as they are written and `event_ts` for the time."""
     record = F.col("record")
-    identity = identity_text(record)
+    nested = nested_text(record)
     columns = {
         **declared_text(record),
         "raw_record": raw_text(record),
         "event_ts": record_time(record),
-        "user_type": identity["user_type"],
-        "user_name": identity["user_name"],
+        "user_type": nested["user_type"],
+        "user_name": nested["user_name"],
     }
     return explode_records(files).withColumns(columns).select("file_path", "record_index", *columns)
 

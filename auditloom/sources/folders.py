@@ -1,23 +1,33 @@
-"""Folder trees as DataFrames with one row per file. Paths are relative to the tree's root."""
+"""Folder trees as DataFrames with one row per file. Paths are relative to the tree's root.
+
+A log archive has far more files than one machine can list, and an integrity check
+has to see the empty and hidden ones that Spark's file sources pass over. So
+executors list a tree into a table, and read a file only if a query needs its bytes.
+"""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from functools import partial
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditloom import file_tasks, storage
+from auditloom.functions.times import DayRange, written_day
 
 _ENTRY = "file_path string, is_folder boolean, size_bytes bigint, modified_at timestamp"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
-# The walk spreads over the cluster after the account folders and again after the day folders.
-_WALK_LEVELS = (2, 5, None)
+# Folder levels from the root to the accounts, from there to the days, and from a key prefix to its days.
+_TO_ACCOUNTS, _ACCOUNT_TO_DAYS, _PREFIX_TO_DAYS = 2, 5, 3
 
-# Spark's file sources pass over these names, and over empty files.
-_HIDDEN = r"(?:\A|/)(?:\.|_[^/=]*(?:/|\z))|\._COPYING_(?:/|\z)"
+# A reading task gets about this many bytes, each file counting as some more for being opened.
+_TASK_BYTES = 128 * 2**20
+_OPENING_BYTES = 32 * 2**10
 
 
 def _require_folder(spark: SparkSession, root: str) -> None:
@@ -25,48 +35,61 @@ def _require_folder(spark: SparkSession, root: str) -> None:
         raise FileNotFoundError(f"No such folder: {root}")
 
 
-def list_files(spark: SparkSession, root: str, below: str = "") -> DataFrame:
-    """Path, size and time of every file in a tree, or in its subfolder `below`.
-
-    Executors do the listing, so no single machine holds it.
-    """
+def _walk(spark: SparkSession, root: str, prefix: str | None, days: DayRange | None) -> DataFrame:
     _require_folder(spark, root)
     uri = storage.qualified_uri(spark, root)
-    entries = spark.range(1, numPartitions=1).select(F.lit(below).alias("file_path"), F.lit(True).alias("is_folder"))
-    for step, levels in enumerate(_WALK_LEVELS):
-        if step:
-            entries = entries.repartition(spark.sparkContext.defaultParallelism, "file_path")
-        entries = entries.mapInArrow(partial(file_tasks.descend, uri, levels), _ENTRY)
-    return storage.materialize(entries.drop("is_folder"))
 
+    def descend(entries: DataFrame, levels: int | None) -> DataFrame:
+        return entries.mapInArrow(partial(file_tasks.descend, uri, levels), _ENTRY)
+
+    start = spark.range(1, numPartitions=1)
+    entries = start.select(F.lit(prefix or "").alias("file_path"), F.lit(True).alias("is_folder"))
+    for levels in [_PREFIX_TO_DAYS] if prefix else [_TO_ACCOUNTS, _ACCOUNT_TO_DAYS]:
+        entries = descend(entries, levels).repartition(spark.sparkContext.defaultParallelism, "file_path")
+    if days:
+        day = written_day(F.substring_index("file_path", "/", -3))
+        entries = entries.where(day.isNull() | days.has_folder_day(day))
+    return descend(entries, None).drop("is_folder")
+
+
+def spread_reads(files: DataFrame, file_count: int, total_bytes: int) -> DataFrame:
+    """Partition paths by the work of reading them, which the size of the rows themselves does not show."""
+    tasks = math.ceil((total_bytes + file_count * _OPENING_BYTES) / _TASK_BYTES)
+    return files.repartition(max(tasks, files.sparkSession.sparkContext.defaultParallelism), "file_path")
+
+
+def content(spark: SparkSession, root: str) -> Column:
+    """The bytes of the file at `file_path` below `root`."""
+    uri = storage.qualified_uri(spark, root)
+
+    @F.arrow_udf("binary")
+    def fetch(paths: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return file_tasks.fetch(uri, paths)
+
+    return fetch("file_path")
 
-def read_visible_files(spark: SparkSession, root: str, below: str = "", streaming: bool = False, **options) -> DataFrame:
-    """The files that Spark's own source sees, with `content`. A filter on `file_path` prunes the read."""
+
+def read_files(spark: SparkSession, root: str, prefix: str | None = None, days: DayRange | None = None) -> DataFrame:
+    """`file_path`, `size_bytes`, `modified_at` and `content` of every file in a tree.
+
+    `prefix` keeps the walk to that subfolder, and `days` keeps it out of the folders of other days.
+    """
+    files, totals = storage.materialize_measuring(
+        _walk(spark, root, prefix, days), files=F.count("*"), bytes=F.coalesce(F.sum("size_bytes"), F.lit(0))
+    )
+    return spread_reads(files, totals["files"], totals["bytes"]).withColumn("content", content(spark, root))
+
+
+def stream_files(spark: SparkSession, root: str, **options) -> DataFrame:
+    """The files of a tree as they arrive, in the shape of `read_files`. Empty and hidden ones are not seen."""
     _require_folder(spark, root)
-    reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_BINARY_FILE)
-    folder = storage.join(root, below)
-    files = reader.options(recursiveFileLookup=True, **options).load(folder if storage.exists(spark, folder) else [])
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(recursiveFileLookup=True, **options)
     location = F.regexp_replace(F.col("_metadata.file_path"), r"\A[^:]+:(?://[^/]*)?", "")
     path = F.url_decode(F.replace(location, F.lit("+"), F.lit("%2B")))
     root_path = unquote(urlsplit(storage.qualified_uri(spark, root)).path)
-    return files.select(
+    return reader.load(root).select(
         F.substr(path, F.lit(len(root_path.rstrip("/")) + 2)).alias("file_path"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
         "content",
     )
-
-
-def fetch_files(files: DataFrame, root: str, name: str = "content") -> DataFrame:
-    """Add the bytes of each `file_path` below `root` as column `name`."""
-    spark = files.sparkSession
-    fetch = partial(file_tasks.fetch, storage.qualified_uri(spark, root))
-    spread = files.repartition(spark.sparkContext.defaultParallelism, "file_path")
-    return spread.mapInArrow(fetch, f"{files.schema.toDDL()}, content binary").withColumnRenamed("content", name)
-
-
-def read_files(spark: SparkSession, root: str, below: str = "") -> DataFrame:
-    """Every file of a tree or of its subfolder `below` with its `content`, empty and hidden ones included."""
-    passed_over = F.col("file_path").rlike(_HIDDEN) | (F.col("size_bytes") == 0)
-    others = fetch_files(list_files(spark, root, below).where(passed_over), root)
-    return read_visible_files(spark, root, below).where(~passed_over).unionByName(others)

@@ -10,6 +10,8 @@ import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -89,6 +91,18 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     return str(chosen) if chosen else join(shared_folder(spark), f"{job}-{uuid.uuid4().hex}")
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that was never written. The optimizer knows that it is empty."""
+    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+
+
+def read_folders(spark: SparkSession, schema: StructType, root: str, folders: list[str]) -> DataFrame:
+    """Some folders of the partitioned Parquet table at `root`."""
+    if not folders:
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*folders).select(*schema.names)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a table in the shared folder, and read that table.
 

@@ -13,6 +13,7 @@ from auditloom.functions.times import seconds_between
 from auditloom.plans import landing
 from auditloom.sinks.loads import LoadedTable
 from auditloom.sinks.reports import write_table
+from auditloom.sources import landed
 from auditloom.streaming import runtime
 
 DUE_WITHIN_HOURS = 24
@@ -23,7 +24,7 @@ DISORDER = "10 minutes"
 
 def start_landing(raw_files: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Land each batch of gzip files as one load of the landing table; a replay rewrites that load."""
-    table = landing.landing_table(raw_files.sparkSession, output_dir)
+    table = landed.open_table(raw_files.sparkSession, output_dir)
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
         table.write(landing.entries(batch), batch_id)
@@ -33,10 +34,10 @@ def start_landing(raw_files: DataFrame, output_dir: str, every: str | None = Non
 
 def file_outcomes(table: LoadedTable) -> DataFrame:
     """Each file taken, with the number and the latest time of its events in the table."""
-    events = landing.landed_events(table).groupBy("file_path").agg(
+    events = landed.events(table).groupBy("file_path").agg(
         F.count("*").alias("event_count"), F.max("event_time").alias("last_event")
     )
-    return landing.ledger(table).select("file_path", "status").join(events, "file_path", "left").fillna(0, "event_count")
+    return landed.ledger(table).select("file_path", "status").join(events, "file_path", "left").fillna(0, "event_count")
 
 
 def verdicts_table(spark: SparkSession, output_dir: str) -> LoadedTable:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from auditloom.functions.paths import TRAIL_FOLDER, Layout
-from auditloom.plans import landing
+from auditloom.sources import landed
 from auditloom.sources.data_folder import read_table
 from auditloom.storage import output_folder
 from auditloom.streaming import files, monitors
@@ -23,7 +23,7 @@ def stream_land_log_files(
     """Land arriving gzip logs exactly once, and report each file's outcome."""
     target = output_folder(spark, output_dir, "stream-landing")
     await_all(files.start_landing(stream_raw_files(spark, data_dir, files_per_batch), target))
-    return files.file_outcomes(landing.landing_table(spark, target))
+    return files.file_outcomes(landed.open_table(spark, target))
 
 
 def stream_download_reconciliation(

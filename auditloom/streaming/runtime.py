@@ -34,11 +34,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 def stream_raw_files(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The downloads as they arrive in the table or the tree, in the shape of `read_raw_files`."""
     if data_folder.has_table(spark, data_dir, "raw_files"):
-        files = stream_table(spark, data_dir, "raw_files", files_per_batch)
-        return files.withColumn("size_bytes", F.octet_length("gz_bytes").cast("bigint"))
-    root = data_folder.tree_path(data_dir, "raw_files")
-    files = folders.read_visible_files(spark, root, streaming=True, **_batch_limit(files_per_batch))
-    return files.withColumnRenamed("content", "gz_bytes")
+        return data_folder.stage_of_table(stream_table(spark, data_dir, "raw_files", files_per_batch), "raw_files")
+    files = folders.stream_files(spark, data_folder.tree_path(data_dir, "raw_files"), **_batch_limit(files_per_batch))
+    return data_folder.stage_of_tree(files, "raw_files")
 
 
 def start(writer: DataStreamWriter, output_dir: str, name: str, every: str | None) -> StreamingQuery:
@@ -66,7 +64,7 @@ def commit_changes(
         # This runs the batch even when it is a replay, because only that saves its state.
         touched = table.partitions_of(changes)
         if touched and not table.has_batch(batch_id):
-            table.replace(touched, merge(table.read(touched), changes), batch_id)
+            table.commit(merge(table.read(touched), changes), touched, batch_id)
     finally:
         changes.unpersist()
 

@@ -11,6 +11,7 @@ from auditloom.investigations import templates
 from auditloom.plans import landing, merging, tables
 from auditloom.plans import queries as plans
 from auditloom.schema import DECLARED_COLUMNS, DECLARED_FIELDS
+from auditloom.sources import landed
 from auditloom.sources.data_folder import read_events
 from tests import by_hand
 from tests.comparing import assert_matches_sql, assert_same_rows, plain_rows
@@ -41,7 +42,7 @@ def test_landing_equals_a_file_by_file_run(spark, data_dir, tmp_path):
 
     for _ in range(2):
         assert_same_rows(plans.land_events_by_day(spark, data_dir, str(tmp_path)), expected)
-        quarantine = landing.quarantined(landing.landing_table(spark, str(tmp_path)))
+        quarantine = landed.quarantined(landed.open_table(spark, str(tmp_path)))
         assert_same_rows(quarantine.dropna(subset="reason").select("file_path", "record_index"), set_aside)
 
 
@@ -52,10 +53,10 @@ def test_landing_adds_new_and_mended_files_and_redoes_an_unfinished_load(spark,
     table = landing.land(frame(spark, "raw_files", first), str(tmp_path))
     landing.land(frame(spark, "raw_files", second), str(tmp_path))
     (tmp_path / "landing" / "load=1" / "_SUCCESS").unlink()
-    assert_same_rows(landing.landed_events(table).select("file_path"), [("a.gz",)])
+    assert_same_rows(landed.events(table).select("file_path"), [("a.gz",)])
 
     landing.land(frame(spark, "raw_files", second), str(tmp_path))
-    events = landing.landed_events(table)
+    events = landed.events(table)
     assert_same_rows(events.select("file_path"), [("a.gz",), ("b.gz",), ("c.gz",)])
     assert {*DECLARED_COLUMNS, "raw_record"} <= set(events.columns)
     assert [row.user_name for row in templates.privilege_escalation(events).collect()] == ["ann"] * 3
