@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditloom.functions.json_text import with_json_fields
+from auditloom.functions.json_text import may_hold, with_json_fields
 from auditloom.functions.text import is_filled
 
 # Column name to path inside user_identity.
@@ -20,8 +20,12 @@ IDENTITY_FIELDS = {
     "user_arn": "arn",
     "caller_account": "accountId",
     "role_name": "sessionContext.sessionIssuer.userName",
+    "mfa_authenticated": "sessionContext.attributes.mfaAuthenticated",
 }
 
+# The identity fields that `actor` reads.
+ACTOR_FIELDS = ("user_name", "role_name", "user_type")
+
 # Column name to path inside response_elements.
 RESPONSE_FIELDS = {
     "error_code": "errorCode",
@@ -48,6 +52,9 @@ ESCALATION_ACTIONS = (
 # Actions that read or copy stored data.
 DATA_READ_ACTIONS = ("GetObject", "CopyObject", "DownloadDBLogFilePortion", "GetQueryResults", "GetQueryExecution")
 
+# Actions that switch off the audit log or change what it records.
+LOGGING_ACTIONS = ("StopLogging", "DeleteTrail", "UpdateTrail", "PutEventSelectors")
+
 
 def with_identity(events: DataFrame, *names: str) -> DataFrame:
     """Add the named `IDENTITY_FIELDS`. Those that a landed table already stores cost nothing."""
@@ -61,6 +68,13 @@ def with_response(events: DataFrame, *names: str) -> DataFrame:
     return with_json_fields(events, "response_elements", {name: RESPONSE_FIELDS[name] for name in sorted(missing)})
 
 
+def mentioning(events: DataFrame, text: str, *names: str) -> DataFrame:
+    """`with_identity` for a search: identities that cannot hold `text` are ruled out before they are parsed."""
+    if not set(names) <= set(events.columns):
+        events = events.where(may_hold(F.col("user_identity"), text))
+    return with_identity(events, *names)
+
+
 def timed(events: DataFrame) -> DataFrame:
     """The events that have a time."""
     return events.where(F.col("event_time").isNotNull())
@@ -72,7 +86,7 @@ def attributed(events: DataFrame, actor: str, *also: str) -> DataFrame:
 
 
 def actor() -> Column:
-    """The lasting name behind a call: its user, else its role, else its identity type. Needs those fields."""
+    """The lasting name behind a call: its user, else its role, else its identity type. Needs `ACTOR_FIELDS`."""
     return F.coalesce(F.nullif("user_name", F.lit("")), F.nullif("role_name", F.lit("")), "user_type")
 
 
@@ -119,6 +133,19 @@ def is_data_read() -> Column:
     return F.col("event_name").isin(*DATA_READ_ACTIONS)
 
 
+def is_logging_change() -> Column:
+    return F.col("event_name").isin(*LOGGING_ACTIONS)
+
+
+def is_console_login() -> Column:
+    return F.col("event_name") == "ConsoleLogin"
+
+
+def is_failed_login() -> Column:
+    """Needs `login_result`."""
+    return F.col("login_result") == "Failure"
+
+
 def alert_rules() -> dict[str, Column]:
     """The conditions that raise an alert, by rule name. Needs `error_code`."""
     return {

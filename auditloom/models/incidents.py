@@ -7,7 +7,7 @@ A case is everything connected in that way, through however many steps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.functions import events as ev
@@ -16,11 +16,12 @@ from auditloom.functions.times import HOUR, slot
 from auditloom.investigations import watch_list
 from auditloom.operators.graphs import connected_components
 from auditloom.operators.ordering import sort_key
-from auditloom.operators.timelines import sessionize
+from auditloom.operators.timelines import time_pieces, with_session_start
 from auditloom.storage import materialize
 
 # What each kind of alert adds to a case's severity, once however often it occurs.
 RULE_WEIGHTS = {
+    "logging_change": 5,
     "watch_list": 4,
     "failed_login": 3,
     "privilege_escalation": 2,
@@ -28,62 +29,84 @@ RULE_WEIGHTS = {
     "refused_call": 1,
 }
 
-_FACTS = ("event_id", "event_name", "actor", "user_name", "access_key_id", "issued_key", "source_ip_address")
+_CALLER = ("actor", "user_name", "access_key_id", "issued_key", "source_ip_address")
+_FACTS = ("event_id", "event_name", *_CALLER)
 
 
 def alerts(events: DataFrame, indicators: DataFrame) -> DataFrame:
     """One row per event and rule that it meets, redeliveries counted once."""
-    identified = ev.with_identity(ev.timed(events), "user_type", "user_name", "role_name", "access_key_id")
-    calls = ev.with_response(identified, *ev.RESPONSE_FIELDS).withColumn("actor", ev.actor())
-    rules = {**ev.alert_rules(), "failed_login": F.col("login_result") == "Failure"}
-    by_rule = calls.select("event_time", *_FACTS, F.explode(ev.names_that_hold(rules)).alias("rule_name"))
-    watched = watch_list.hitting_records(calls, indicators, _FACTS).withColumn("rule_name", F.lit("watch_list"))
-    return by_rule.union(watched).distinct()
 
+    def with_caller(calls: DataFrame) -> DataFrame:
+        identified = ev.with_identity(calls, *ev.ACTOR_FIELDS, "access_key_id")
+        return identified.withColumn("actor", ev.actor())
 
-def _with_entities(found: DataFrame, gap_seconds: int, max_actors_per_address: int) -> DataFrame:
-    """Add the `entities` that can link an alert to others, and a `bundle` id for alerts that link alike."""
-    address = F.col("source_ip_address")
+    calls = ev.with_response(ev.timed(events), *ev.RESPONSE_FIELDS)
+    rules = {**ev.alert_rules(), "failed_login": ev.is_failed_login(), "logging_change": ev.is_logging_change()}
+    by_rule = with_caller(calls.withColumn("rule_name", F.explode(ev.names_that_hold(rules))))
+    watched = watch_list.hitting_records(with_caller(calls), indicators, _FACTS)
+    watched = watched.withColumn("rule_name", F.lit("watch_list"))
+    return by_rule.select(*watched.columns).union(watched).distinct()
+
+
+def _with_entities(bundles: DataFrame, max_actors_per_address: int) -> DataFrame:
+    """One row for each `entity` of a bundle's caller that can link it to others."""
+    address = F.col("caller.source_ip_address")
     # Service host names and gateways stand for many unrelated callers.
-    personal = (
-        found.where(address.rlike(r"\A[0-9.]+\z|:"))
-        .groupBy(address)
-        .agg((F.count_distinct("actor") <= max_actors_per_address).alias("is_personal"))
+    gateways = (
+        bundles.groupBy(address.alias("gateway"))
+        .agg(F.count_distinct("caller.actor").alias("actors"))
+        .where(F.col("actors") > max_actors_per_address)
     )
+    is_personal = F.col("gateway").isNull() & address.rlike(r"\A[0-9.]+\z|:")
 
-    def entity(kind: str, name: str, usable=True):
-        return F.when(is_filled(name) & usable, F.concat(F.lit(f"{kind}:"), name))
+    def entity(kind: str, name: Column) -> Column:
+        return F.when(is_filled(name), F.concat(F.lit(f"{kind}:"), name))
 
     named = F.array_compact(
         F.array(
-            entity("key", "access_key_id"),
-            entity("key", "issued_key"),
-            entity("user", "user_name"),
-            entity("address", "source_ip_address", F.col("is_personal")),
+            entity("key", F.col("caller.access_key_id")),
+            entity("key", F.col("caller.issued_key")),
+            entity("user", F.col("caller.user_name")),
+            entity("address", F.when(is_personal, address)),
         )
     )
-    anonymous = F.array(F.concat_ws(":", F.lit("caller"), "actor", address))
-    linked = found.join(materialize(personal), "source_ip_address", "left").withColumn(
-        "entities", F.when(F.array_size(named) > 0, named).otherwise(anonymous)
-    )
-    bundle = F.sha2(F.to_json(F.struct(slot("event_time", gap_seconds).alias("slot"), "entities")), 256)
-    return linked.withColumn("bundle", bundle).drop("is_personal")
+    anonymous = F.array(F.concat_ws(":", F.lit("caller"), "caller.actor", address))
+    entities = F.when(F.array_size(named) > 0, named).otherwise(anonymous)
+    marked = bundles.join(gateways, address == F.col("gateway"), "left")
+    return marked.select(*bundles.columns, F.explode(entities).alias("entity"))
 
 
 def assign_cases(found: DataFrame, gap_seconds: int = HOUR, max_actors_per_address: int = 5) -> DataFrame:
-    """Add an `incident_id` to each of `alerts`."""
-    linked = materialize(_with_entities(materialize(found), gap_seconds, max_actors_per_address))
-    mentions = linked.select("bundle", "event_time", F.explode("entities").alias("entity"))
-    # The graph's nodes are episodes, an entity's alerts between two long pauses, and never single alerts.
-    episode = F.concat_ws("@", "entity", F.unix_micros("session_start"))
+    """Add an `incident_id` to each of `alerts`.
+
+    The alerts of one caller in one time slot link alike, so they travel as one bundle.
+    The graph's nodes are episodes: an entity's alerts between two long pauses.
+    """
+    found = materialize(found).withColumn("caller", F.struct(*_CALLER))
+    mentions = materialize(_with_entities(time_pieces(found, gap_seconds, "caller"), max_actors_per_address))
     bundles = materialize(
-        sessionize(mentions, "entity", gap_seconds, ["bundle"]).groupBy("bundle").agg(F.collect_set(episode).alias("episodes"))
+        with_session_start(mentions, "entity", gap_seconds)
+        .groupBy("caller", "slot")
+        .agg(F.collect_set(F.xxhash64("entity", "session_start")).alias("episodes"))  # one per entity: four at most
+        .withColumn("node", F.array_min("episodes"))
+    )
+    edges = bundles.select(F.col("node").alias("a"), F.explode("episodes").alias("b"))
+    cases = connected_components(bundles.drop("episodes"), edges)
+    return (
+        found.withColumn("slot", slot("event_time", gap_seconds))
+        .join(cases, ["caller", "slot"])
+        .select(F.lpad(F.hex("component"), 16, "0").alias("incident_id"), "event_time", "rule_name", *_FACTS)
     )
-    anchored = bundles.withColumn("node", F.array_min("episodes"))
-    edges = anchored.select(F.col("node").alias("a"), F.explode("episodes").alias("b"))
-    cases = connected_components(anchored.select("bundle", "node"), edges)
-    ids = cases.select("bundle", F.substring(F.sha2("component", 256), 1, 24).alias("incident_id"))
-    return linked.join(ids, "bundle").select("incident_id", "event_time", "rule_name", *_FACTS)
+
+
+def _stages(timelines: DataFrame) -> DataFrame:
+    """One row per case and rule, with its `first` alert and a JSON `description` that sorts by time."""
+    first = F.min(sort_key("event_time", "event_name", "actor", "access_key_id", "source_ip_address"))
+    stages = timelines.groupBy("incident_id", "rule_name").agg(
+        F.count("*").alias("alerts"), first.alias("first"), F.max("event_time").alias("last")
+    )
+    facts = F.struct(F.col("first.event_time").alias("from"), F.col("last").alias("to"), "rule_name", "alerts")
+    return stages.withColumn("description", F.to_json(facts, {"timeZone": "UTC"}))
 
 
 def summarize_cases(timelines: DataFrame) -> DataFrame:
@@ -91,18 +114,18 @@ def summarize_cases(timelines: DataFrame) -> DataFrame:
 
     The entry point is the case's first alert. A stage is all its alerts of one rule.
     """
-    entry = ("event_time", "event_name", "actor", "access_key_id", "source_ip_address")
-    stages = timelines.groupBy("incident_id", "rule_name").agg(
-        F.count("*").alias("alerts"), F.min(sort_key(*entry)).alias("first"), F.max("event_time").alias("last")
-    )
     weights = F.create_map(*(F.lit(part) for pair in RULE_WEIGHTS.items() for part in pair))
-    begun = F.to_json(F.struct(F.col("first.event_time").alias("from"), F.col("last").alias("to"), "rule_name", "alerts"), {"timeZone": "UTC"})
-    cases = stages.groupBy("incident_id").agg(
-        F.sum(weights[F.col("rule_name")]).alias("severity"),
-        F.sum("alerts").alias("alert_count"),
-        F.min("first").alias("entry"),
-        F.max("last").alias("ended_at"),
-        F.concat(F.lit("["), F.array_join(F.sort_array(F.collect_list(begun)), ","), F.lit("]")).alias("timeline"),
+    in_order = F.array_join(F.sort_array(F.collect_list("description")), ",")  # one per rule
+    cases = (
+        _stages(timelines)
+        .groupBy("incident_id")
+        .agg(
+            F.sum(weights[F.col("rule_name")]).alias("severity"),
+            F.sum("alerts").alias("alert_count"),
+            F.min("first").alias("entry"),
+            F.max("last").alias("ended_at"),
+            F.concat(F.lit("["), in_order, F.lit("]")).alias("timeline"),
+        )
     )
     reach = timelines.groupBy("incident_id").agg(
         F.count_distinct("actor").alias("actor_count"),
@@ -117,7 +140,9 @@ def summarize_cases(timelines: DataFrame) -> DataFrame:
             F.col("entry.event_time").alias("started_at"),
             "ended_at",
             "alert_count",
-            *reach.columns[1:],
+            "actor_count",
+            "key_count",
+            "address_count",
             F.col("entry.event_name").alias("entry_action"),
             F.col("entry.actor").alias("entry_actor"),
             F.col("entry.access_key_id").alias("entry_key"),

@@ -34,7 +34,7 @@ def service_shares(events: DataFrame, min_events: int) -> DataFrame:
     uses = ev.attributed(events.dropna(subset="event_source"), "user_name").groupBy("user_name", "event_source").count()
     totals = uses.withColumn("event_count", F.sum("count").over(Window.partitionBy("user_name")))
     active = totals.where(F.col("event_count") >= min_events)
-    return active.select("user_name", "event_count", "event_source", (F.col("count") / F.col("event_count")).alias("share"))
+    return active.withColumn("share", F.col("count") / F.col("event_count")).drop("count")
 
 
 def _assign(shares: DataFrame, clusters: int, attempts: int) -> DataFrame:
@@ -43,7 +43,8 @@ def _assign(shares: DataFrame, clusters: int, attempts: int) -> DataFrame:
     services = [row.event_source for row in top(usage, MAX_DIMENSIONS, "count", "event_source").collect()]
     if not services:
         return shares.select("user_name", F.lit(0).alias("cluster_id"))
-    profile = F.map_from_entries(F.collect_list(F.struct("event_source", "share")))
+    entry = F.when(F.col("event_source").isin(services), F.struct("event_source", "share"))
+    profile = F.map_from_entries(F.collect_list(entry))
     vector = F.transform(F.lit(services), lambda name: F.coalesce(F.try_element_at("profile", name), F.lit(0.0)))
     profiles = shares.groupBy("user_name").agg(profile.alias("profile"))
     points, counts = materialize_measuring(profiles.select("user_name", vector.alias("point")), users=F.count("*"))

@@ -28,7 +28,7 @@ _SESSION_TRAITS = {"time_of_day": "time_of_day", "size": "size"}
 
 
 def _sessions_and_traits(events: DataFrame, gap_seconds: int) -> tuple[DataFrame, DataFrame]:
-    calls = ev.attributed(ev.timed(events), "access_key_id", "user_type", "user_name", "role_name").withColumns(
+    calls = ev.attributed(ev.timed(events), "access_key_id", *ev.ACTOR_FIELDS).withColumns(
         {"actor": ev.actor(), "network": ev.network(F.col("source_ip_address"))}
     )
     details = ["actor", "recipient_account_id", *_CALL_TRAITS.values()]
@@ -63,9 +63,10 @@ def _surprises(sessions: DataFrame, traits: DataFrame) -> DataFrame:
     """The `bits` of surprise in each trait of each actor."""
     actor = ["account_id", "actor"]
     own = traits.groupBy(*actor, *_TRAIT).agg(F.count("*").alias("own_having"))
+    peers = own.groupBy("account_id", *_TRAIT).agg(F.sum("own_having").alias("peer_having"))
     counts = (
-        own.join(traits.groupBy("account_id", *_TRAIT).agg(F.count("*").alias("peer_having")), ["account_id", *_TRAIT])
-        .join(traits.groupBy(*_TRAIT).agg(F.count("*").alias("all_having")), _TRAIT)
+        own.join(peers, ["account_id", *_TRAIT])
+        .join(peers.groupBy(*_TRAIT).agg(F.sum("peer_having").alias("all_having")), _TRAIT)
         .join(sessions.groupBy(*actor).agg(F.count("*").alias("own_sessions")), actor)
         .join(sessions.groupBy("account_id").agg(F.count("*").alias("peer_sessions")), "account_id")
     )

@@ -25,6 +25,9 @@ CATEGORIES = ("event_name", "aws_region", "user_agent", "user_type", "error_code
 # carry over to intruders whose addresses and tools no verdict has mentioned yet.
 MEASURES = ("address_share", "address_days", "address_rate", "address_errors", "region_share", "agent_share")
 
+# Stands for a null, so that it is a category of its own and matches in joins.
+_ABSENT = "-"
+
 _HASH_BUCKETS = 2**14
 _REGULARISATION = 0.01
 
@@ -36,9 +39,8 @@ def _scaled_log(count: Column) -> Column:
 def _habits(calls: DataFrame) -> DataFrame:
     """`MEASURES` for each combination of actor, address, region and agent."""
     context = ["actor", "source_ip_address", "aws_region", "user_agent"]
-    daily = materialize(
-        calls.groupBy(*context, "day").agg(F.count("*").alias("calls"), F.count_if(F.col("error_code") != "-").alias("errors"))
-    )
+    errors = F.count_if(F.col("error_code") != _ABSENT)
+    daily = materialize(calls.groupBy(*context, "day").agg(F.count("*").alias("calls"), errors.alias("errors")))
 
     def total(name: str, *keys: str) -> DataFrame:
         return daily.groupBy("actor", *keys).agg(F.sum("calls").alias(name))
@@ -67,14 +69,14 @@ def _habits(calls: DataFrame) -> DataFrame:
 
 def event_features(events: DataFrame) -> DataFrame:
     """`event_id`, `CATEGORIES` and `MEASURES` for each record that has an id. No verdict goes into them."""
-    parsed = ev.with_response(ev.with_identity(events, "user_type", "user_name", "role_name"), "error_code")
+    parsed = ev.with_response(ev.with_identity(events, *ev.ACTOR_FIELDS), "error_code")
     texts = {name: F.col(name) for name in ("source_ip_address", *CATEGORIES) if name != "network"}
     texts.update(actor=ev.actor(), network=ev.network(F.col("source_ip_address")))
     calls = materialize(
         parsed.where(F.col("event_id").isNotNull()).select(
             "event_id",
             F.coalesce(slot("event_time", DAY), F.lit(0)).alias("day"),
-            *(F.coalesce(text, F.lit("-")).alias(name) for name, text in texts.items()),
+            *(F.coalesce(text, F.lit(_ABSENT)).alias(name) for name, text in texts.items()),
         )
     )
     habits = materialize(_habits(calls))
@@ -86,7 +88,8 @@ def event_features(events: DataFrame) -> DataFrame:
 def training_labels(verdicts: DataFrame, before: datetime) -> DataFrame:
     """One `label` per event from the verdicts given before an instant: the majority's, malicious on a tie."""
     decided = verdicts.where(F.col("is_malicious").isNotNull() & (F.col("labelled_at") < before))
-    return decided.groupBy("event_id").agg((F.avg(F.col("is_malicious").cast("int")) >= 0.5).cast("double").alias("label"))
+    malicious_share = F.avg(F.col("is_malicious").cast("int"))
+    return decided.groupBy("event_id").agg((malicious_share >= 0.5).cast("double").alias("label"))
 
 
 def train(features: DataFrame, labels: DataFrame, model_path: str) -> bool:
@@ -96,7 +99,9 @@ def train(features: DataFrame, labels: DataFrame, model_path: str) -> bool:
         return False
     hasher = FeatureHasher(inputCols=[*CATEGORIES, *MEASURES], outputCol="features", numFeatures=_HASH_BUCKETS)
     # Unstandardised, the penalty holds back the weights of values that few verdicts mention.
-    learner = LogisticRegression(family="binomial", regParam=_REGULARISATION, standardization=False, maxIter=30, tol=1e-4)
+    learner = LogisticRegression(
+        family="binomial", regParam=_REGULARISATION, standardization=False, maxIter=30, tol=1e-4
+    )
     model = Pipeline(stages=[hasher, learner]).fit(in_fixed_order(examples, counts["rows"], *examples.columns))
     model.write().overwrite().save(model_path)
     return True

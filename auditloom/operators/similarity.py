@@ -1,86 +1,113 @@
-"""An exact similarity join on sets, by prefix filtering (Xiao et al., "Efficient Similarity Joins")."""
+"""An exact similarity join on sets, by prefix filtering (Xiao et al., "Efficient Similarity Joins").
+
+With tokens in one common order, rarest first, two similar sets must share one
+of their first tokens. So common tokens pair nobody. No set is ever held whole:
+prefixes come from counts, and overlaps are added up shard by shard.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from auditloom.storage import materialize
+from auditloom.storage import materialize, materialize_measuring
 
 # A token's index entries are dealt into blocks of about this size, each joined in its own task.
 BLOCK_SIZE = 256
 
-# Keeps an error in the last digit of a product from tightening a bound.
-_SLACK = 1e-9
+# The largest set is cut into shards of about this many tokens.
+SHARD_SIZE = 10_000
 
+# Tokens of about the same frequency are spread over this many grades.
+_GRADES_PER_FREQUENCY = 64
 
-def _rarest_first(members: DataFrame, min_size: int) -> DataFrame:
-    """Each owner's `size`, the `shared` tokens that others have too, rarest first, and a digest of the set."""
-    owners = members.groupBy("token").agg(F.count("*").alias("owners"))
-    sets = (
-        members.join(owners, "token")
-        .groupBy("owner")
-        .agg(F.sort_array(F.collect_list(F.struct("owners", "token"))).alias("tokens"))
-        .where(F.array_size("tokens") >= min_size)
-    )
-    return sets.select(
-        "owner",
-        F.array_size("tokens").alias("size"),
-        F.filter("tokens", lambda entry: entry["owners"] > 1)["token"].alias("shared"),
-        F.sha2(F.to_json("tokens"), 256).alias("set_id"),
-    )
+# Keeps an error in the last digit of a product from tightening a bound.
+_SLACK = 1e-9
 
 
 def _at_least(share: float, size: Column) -> Column:
     return F.ceil(size * share - _SLACK)
 
 
-def _candidates(sets: DataFrame, threshold: float, block_size: int) -> DataFrame:
+def _owned_sets(members: DataFrame, min_size: int) -> DataFrame:
+    """Each owner's `size` and `set_id`, a 128-bit digest that does not depend on the order of the tokens."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "token")).alias(half) for half in ("high", "low"))
+    owned = members.groupBy("owner").agg(F.count("*").alias("size"), F.struct(*halves).alias("set_id"))
+    return owned.where(F.col("size") >= min_size)
+
+
+def _shared_tokens(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each set's tokens that another owner has too, with a `grade` that orders them rarest first."""
+    holders = members.groupBy("token").count().where(F.col("count") > 1)
+    frequency = F.floor(4 * F.log2("count"))
+    grade = frequency * _GRADES_PER_FREQUENCY + F.pmod(F.xxhash64("token"), F.lit(_GRADES_PER_FREQUENCY))
+    return members.join(sets, "owner").join(holders, "token").select("set_id", "size", "token", grade.alias("grade"))
+
+
+def _prefixes(tokens: DataFrame, threshold: float) -> DataFrame:
+    """The tokens from which on enough are `remaining` in their set to reach the threshold."""
+    # The window sees one row per grade, of which there are a few thousand at most.
+    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("grade"))
+    grades = tokens.groupBy("set_id", "size", "grade").count()
+    grades = grades.withColumn("remaining", F.sum("count").over(commonest_first))
+    early = grades.where(F.col("remaining") >= _at_least(threshold, F.col("size")))
+    return tokens.join(early.select("set_id", "grade", "remaining"), ["set_id", "grade"]).drop("grade")
+
+
+def _candidates(prefixes: DataFrame, threshold: float, block_size: int) -> DataFrame:
     """Pairs of a set and a smaller one whose first common token leaves room for enough overlap."""
     overlap_share = threshold / (1 + threshold)
-    tokens = sets.select("set_id", "size", F.array_size("shared").alias("count"), F.posexplode("shared")).select(
-        "set_id", "size", F.col("col").alias("token"), (F.col("count") - F.col("pos")).alias("remaining")
-    )
-    probes = tokens.where(F.col("remaining") >= _at_least(threshold, F.col("size")))
-    index = tokens.where(F.col("remaining") >= _at_least(2 * overlap_share, F.col("size")))
-    blocks = materialize(index.groupBy("token").agg(F.ceil(F.count("*") / block_size).alias("blocks")))
-    small = index.join(blocks, "token").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks")).alias("small")
-    large = probes.join(blocks, "token").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    index = prefixes.where(F.col("remaining") >= _at_least(2 * overlap_share, F.col("size")))
+    blocks = index.groupBy("token").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    small = index.join(blocks, "token").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
+    large = prefixes.join(blocks, "token").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
 
     needed = _at_least(overlap_share, F.col("large.size") + F.col("small.size"))
     is_smaller = F.struct("small.size", "small.set_id") < F.struct("large.size", "large.set_id")
-    pairs = large.alias("large").join(small.hint("shuffle_hash"), ["token", "block"])
+    pairs = large.alias("large").join(small.alias("small").hint("shuffle_hash"), ["token", "block"])
     promising = pairs.where(is_smaller & (F.least("large.remaining", "small.remaining") >= needed))
     return promising.select(F.col("large.set_id").alias("set_a"), F.col("small.set_id").alias("set_b")).distinct()
 
 
-def similar_sets(members: DataFrame, threshold: float, min_size: int = 1, block_size: int = BLOCK_SIZE) -> DataFrame:
+def _measure(candidates: DataFrame, tokens: DataFrame, shard_count: int) -> DataFrame:
+    """The exact `similarity` of each candidate pair."""
+    shard = F.pmod(F.xxhash64("token"), F.lit(shard_count))
+    shards = tokens.groupBy("set_id", "size", shard).agg(F.collect_list("token"))
+
+    def side(name: str) -> DataFrame:
+        return shards.toDF(f"set_{name}", f"size_{name}", "shard", f"tokens_{name}")
+
+    common = F.sum(F.array_size(F.array_intersect("tokens_a", "tokens_b")))
+    return (
+        candidates.join(side("a"), "set_a")
+        .join(side("b"), ["set_b", "shard"])
+        .groupBy("set_a", "set_b", "size_a", "size_b")
+        .agg((common / (F.col("size_a") + F.col("size_b") - common)).alias("similarity"))
+        .select("set_a", "set_b", "similarity")
+    )
+
+
+def similar_sets(
+    members: DataFrame, threshold: float, min_size: int = 1, block_size: int = BLOCK_SIZE, shard_size: int = SHARD_SIZE
+) -> DataFrame:
     """All pairs of owners whose sets have a Jaccard `similarity` of at least `threshold`, as `a` < `b`.
 
-    `members` has `owner` and `token`. Two similar sets must share one of their
-    rarest tokens, so common tokens pair nobody. Equal sets are compared as one.
+    `members` has `owner` and `token`. Equal sets are compared as one.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    owned = materialize(_rarest_first(materialize(members.select("owner", "token").distinct()), min_size))
-    sets = materialize(
-        owned.where(F.array_size("shared") > 0)
-        .groupBy("set_id")
-        .agg(F.any_value("size").alias("size"), F.any_value("shared").alias("shared"), F.count("*").alias("owners"))
-    )
-
-    def side(name: str) -> DataFrame:
-        return sets.select("set_id", "size", "shared").toDF(f"set_{name}", f"size_{name}", f"shared_{name}")
-
-    common = F.array_size(F.array_intersect("shared_a", "shared_b"))
-    different = (
-        _candidates(sets, threshold, block_size)
-        .join(side("a"), "set_a")
-        .join(side("b"), "set_b")
-        .select("set_a", "set_b", (common / (F.col("size_a") + F.col("size_b") - common)).alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-    )
+    members = materialize(members.select("owner", "token").distinct())
+    owned, measured = materialize_measuring(_owned_sets(members, min_size), largest=F.max("size"))
+    sets = owned.groupBy("set_id", "size").agg(F.min("owner").alias("owner"), F.count("*").alias("owners"))
+    tokens = materialize(_shared_tokens(members, sets))
+
+    candidates = _candidates(materialize(_prefixes(tokens, threshold)), threshold, block_size)
+    shard_count = math.ceil((measured["largest"] or 1) / shard_size)
+    different = _measure(candidates, tokens, shard_count).where(F.col("similarity") >= threshold)
     equal = sets.where(F.col("owners") > 1).select("set_id", "set_id", F.lit(1.0))
+
     owners = owned.select("set_id", "owner")
     pairs = different.union(equal).join(owners.toDF("set_a", "a"), "set_a").join(owners.toDF("set_b", "b"), "set_b")
     once = pairs.where((F.col("set_a") != F.col("set_b")) | (F.col("a") < F.col("b")))

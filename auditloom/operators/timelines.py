@@ -7,33 +7,41 @@ few rows per slot to any step that spans a key's whole timeline.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from auditloom.functions.times import HOUR, MICROS, floor_divide, slot
 from auditloom.storage import materialize
 
 
-def sessionize(events: DataFrame, key: str, gap_seconds: int, details: list[str]) -> DataFrame:
-    """Cut each key's events into sessions at pauses of more than `gap_seconds`.
+def time_pieces(events: DataFrame, gap_seconds: int, *keys: Column | str) -> DataFrame:
+    """`event_count`, `first_event` and `last_event` by `keys` and time `slot`.
 
-    Returns the events counted by `key`, time slot and `details`: `event_count`,
-    `first_event`, `last_event`, and the `session_start` of their session.
+    A slot is no longer than the gap, so a key's events in it belong to one session.
     """
-    # A slot is no longer than the gap, so its events belong to one session.
-    pieces = materialize(
-        events.groupBy(key, slot("event_time", gap_seconds).alias("slot"), *details).agg(
-            F.count("*").alias("event_count"),
-            F.min("event_time").alias("first_event"),
-            F.max("event_time").alias("last_event"),
-        )
+    return events.groupBy(*keys, slot("event_time", gap_seconds).alias("slot")).agg(
+        F.count("*").alias("event_count"),
+        F.min("event_time").alias("first_event"),
+        F.max("event_time").alias("last_event"),
     )
+
+
+def with_session_start(pieces: DataFrame, key: str, gap_seconds: int) -> DataFrame:
+    """Add to stored `time_pieces` the start of their key's session, which a pause of over `gap_seconds` ends."""
     slots = pieces.groupBy(key, "slot").agg(F.min("first_event").alias("opened"), F.max("last_event").alias("closed"))
     in_order = Window.partitionBy(key).orderBy("slot")
     pause = F.unix_micros("opened") - F.unix_micros(F.lag("closed").over(in_order))
     starts = slots.withColumn("start", F.when(pause.isNull() | (pause > gap_seconds * MICROS), F.col("opened")))
     sessions = starts.select(key, "slot", F.max("start").over(in_order).alias("session_start"))
-    return pieces.join(sessions, [key, "slot"]).drop("slot")
+    return pieces.join(sessions, [key, "slot"])
+
+
+def sessionize(events: DataFrame, key: str, gap_seconds: int, details: list[str]) -> DataFrame:
+    """Cut each key's events into sessions: their `time_pieces` by `key` and `details`, with `session_start`."""
+    pieces = materialize(time_pieces(events, gap_seconds, key, *details))
+    return with_session_start(pieces, key, gap_seconds).drop("slot")
 
 
 def count_nearby(instants: DataFrame, key: str, from_micros: int, to_micros: int) -> DataFrame:
@@ -50,7 +58,7 @@ def count_nearby(instants: DataFrame, key: str, from_micros: int, to_micros: int
     micros = F.unix_micros("event_time")
     lower, upper = micros + from_micros, micros + to_micros
 
-    def point(role: str, position, wanted):
+    def point(role: str, position: Column, wanted: Column) -> Column:
         return F.when(wanted, F.struct(F.lit(role).alias("role"), position.alias("position")))
 
     anchor = F.col("is_anchor")
@@ -66,7 +74,7 @@ def count_nearby(instants: DataFrame, key: str, from_micros: int, to_micros: int
     in_slot = Window.partitionBy(key, "slot")
     head, tail = in_slot.orderBy("position"), in_slot.orderBy(F.desc("position"))
 
-    def running(aggregate, column: str):
+    def running(aggregate: Callable[[Column], Column], column: str) -> Column:
         value = aggregate(F.when(weighs, F.col(column)))
         return F.when(F.col("role") == "head", value.over(head)).otherwise(value.over(tail))
 
@@ -97,7 +105,7 @@ def switched_periods(switches: DataFrame, keys: list[str]) -> DataFrame:
     """
     turns_on = F.col("turns_on")
 
-    def in_order(part: str) -> Window:
+    def in_order(part: str) -> WindowSpec:
         return Window.partitionBy(*keys, part).orderBy("event_time", turns_on.desc())
 
     def changes(rows: DataFrame, part: str, initial: bool | None) -> DataFrame:
@@ -109,7 +117,7 @@ def switched_periods(switches: DataFrame, keys: list[str]) -> DataFrame:
 
     # A period that opens after an off and closes within its hour does not depend
     # on other hours. That leaves three switches per hour at most for the key's common lane.
-    def has_neighbour(offset: int):
+    def has_neighbour(offset: int) -> Column:
         return F.lag("turns_on", offset).over(in_order("hour")).isNotNull()
 
     self_contained = F.when(turns_on, has_neighbour(1) & has_neighbour(-1)).otherwise(has_neighbour(2))

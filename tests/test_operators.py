@@ -122,7 +122,7 @@ def test_similar_sets(spark, threshold):
     pairs = ((a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sets, 2))
     expected = [(a, b, s) for a, b, s in pairs if s >= threshold and min(len(sets[a]), len(sets[b])) >= 3]
     members = spark.createDataFrame([(n, token) for n in sets for token in sets[n]] * 2, "owner int, token string")
-    assert_same_rows(similarity.similar_sets(members, threshold, min_size=3, block_size=4), expected)
+    assert_same_rows(similarity.similar_sets(members, threshold, min_size=3, block_size=4, shard_size=3), expected)
 
 
 def test_a_run_of_ties_is_shared_among_tasks(spark, setting):
