@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from auditloom.functions.paths import DEFAULT_LAYOUT, PROCESSED_ENDING, RAW_ENDING, Layout
@@ -80,8 +80,9 @@ def texts_with_fallback(
     """Each day's files with `json_text`: the processed ones or, where it has none, the raw ones unzipped."""
 
     def of_days(files: DataFrame, ending: str, status: str, body: str) -> DataFrame:
-        dated = files.select("file_path", "modified_at", layout.log_day(F.col("file_path"), ending).alias("log_day"), body)
-        return dated.where(F.col("log_day").isin(days_with(statuses, status)))
+        dated = files.withColumn("log_day", layout.log_day(F.col("file_path"), ending))
+        chosen = dated.where(F.col("log_day").isin(days_with(statuses, status)))
+        return chosen.select("file_path", "modified_at", "log_day", body)
 
     texts = of_days(processed_files, PROCESSED_ENDING, "processed", "json_text")
     if raw_days := days_with(statuses, "raw_only"):
@@ -115,15 +116,15 @@ def backfill_gaps(listing: DataFrame, processed_files: DataFrame, layout: Layout
     """For each account and region, the runs of days that the store has logs for but nothing is processed."""
     trail = ["account_id", "aws_region"]
 
-    def trail_days(files: DataFrame, path: str, ending: str):
-        key = F.col(path)
-        parts = (layout.account(key), layout.region(key), layout.log_day(key, ending))
-        return files.withColumns(dict(zip([*trail, "log_day"], parts))).dropna(subset="log_day").groupBy(*trail, "log_day")
+    def trail_days(files: DataFrame, path: Column, ending: str) -> GroupedData:
+        placed = files.withColumns({"account_id": layout.account(path), "aws_region": layout.region(path)})
+        dated = placed.withColumn("log_day", layout.log_day(path, ending)).dropna(subset="log_day")
+        return dated.groupBy(*trail, "log_day")
 
-    listed = trail_days(listing, "object_key", RAW_ENDING).agg(
+    listed = trail_days(listing, F.col("object_key"), RAW_ENDING).agg(
         F.count("*").alias("objects"), F.sum("size_bytes").alias("bytes")
     )
-    done = trail_days(processed_files, "file_path", PROCESSED_ENDING).count()
+    done = trail_days(processed_files, F.col("file_path"), PROCESSED_ENDING).count()
     # Consecutive days keep the same distance to their rank.
     run = F.unix_date("log_day") - F.row_number().over(Window.partitionBy(*trail).orderBy("log_day"))
     return (

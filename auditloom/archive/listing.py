@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -23,73 +24,79 @@ def is_selected(key: Column, days: DayRange, prefix: str | None = None, layout:
         return key.startswith(f"{layout.root_folder}/") & key.endswith(RAW_ENDING) & days.has_folder_day(day)
     # Keys sort by day, so the scan can skip everything outside these bounds.
     lowest, beyond = (f"{prefix}/{day:%Y/%m/%d}" for day in (days.start, days.last_folder_day + timedelta(days=1)))
-    day = written_day(F.substring(key, len(prefix) + 2, _DAY_LENGTH))
-    is_day_folder = F.substring(key, len(prefix) + 2, _DAY_LENGTH).rlike(_DAY_FOLDERS) & day.isNotNull()
+    folders = F.substring(key, len(prefix) + 2, _DAY_LENGTH)
+    is_day_folder = folders.rlike(_DAY_FOLDERS) & written_day(folders).isNotNull()
     return (key >= lowest) & (key < beyond) & key.endswith(RAW_ENDING) & is_day_folder
 
 
-def manifest(listing: DataFrame, days: DayRange, prefix: str | None = None, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+def manifest(
+    listing: DataFrame, days: DayRange, prefix: str | None = None, layout: Layout = DEFAULT_LAYOUT
+) -> DataFrame:
     """The objects to download for a range of days. Without an end, that is the start day alone."""
     return listing.where(is_selected(F.col("object_key"), days, prefix, layout)).select(
         "object_key", "size_bytes", paths.bare_etag(F.col("etag")).alias("etag"), "last_modified"
     )
 
 
-def _daily_sizes(listing: DataFrame) -> DataFrame:
-    """Objects and bytes for each prefix and day that some request could ask for."""
+def check_requests(requests: DataFrame, bucket: str) -> DataFrame:
+    """Each fetch request with `first_day`, `last_day` and a `status`: 'bad_date', 'unknown_bucket' or 'ok'."""
+    end_date = F.when(is_filled("end_date"), F.col("end_date")).otherwise(F.col("start_date"))
+    read = requests.select(
+        "fetch_id",
+        "key_prefix",
+        paths.bucket_name(F.col("bucket_arn")).alias("bucket_name"),
+        written_day(F.col("start_date")).alias("first_day"),
+        written_day(end_date).alias("last_day"),
+    )
+    status = (
+        F.when(F.col("first_day").isNull() | F.col("last_day").isNull(), "bad_date")
+        .when(F.col("bucket_name") != bucket, "unknown_bucket")
+        .otherwise("ok")
+    )
+    return read.withColumn("status", status)
+
+
+def _daily_totals(objects: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
+    """The sum of each amount for each prefix and day that some request could ask for."""
     key = F.col("object_key")
     # What follows each slash that a day follows. Odd keys have several such places.
     tails = F.regexp_extract_all(key, F.lit(rf"(?s)/(?=({_DAY_FOLDERS}.*))"), 1)
     return (
-        listing.where(key.endswith(RAW_ENDING))
+        objects.where(key.endswith(RAW_ENDING))
         .withColumn("tail", F.explode(tails))
         .groupBy(
             F.left(key, F.length(key) - F.length("tail") - 1).alias("key_prefix"),
             written_day(F.substring("tail", 1, _DAY_LENGTH)).alias("log_day"),
         )
-        .agg(F.count("*").alias("objects"), F.sum("size_bytes").alias("bytes"))
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
     )
 
 
-def plan_requests(requests: DataFrame, listing: DataFrame, bucket: str) -> DataFrame:
-    """Check each fetch request against the listing of `bucket`, and size the sound ones."""
-    first_day, last_day = F.col("first_day"), F.col("last_day")
-    checked = requests.select(
-        "fetch_id",
-        "key_prefix",
-        paths.bucket_name(F.col("bucket_arn")).alias("bucket_name"),
-        written_day(F.col("start_date")).alias("first_day"),
-        written_day(F.when(is_filled("end_date"), F.col("end_date")).otherwise(F.col("start_date"))).alias("last_day"),
-    ).withColumn(
-        "status",
-        F.when(first_day.isNull() | last_day.isNull(), "bad_date")
-        .when(F.col("bucket_name") != bucket, "unknown_bucket")
-        .otherwise("ok"),
-    )
-    # Requests for the same prefix and range are sized once.
+def with_request_totals(checked: DataFrame, objects: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
+    """Add to `check_requests` the sum of each amount over a request's objects, and its `filled_days`."""
+    # Requests for the same prefix and range are totalled once.
     wanted = ["key_prefix", "first_day", "last_day"]
-    sizes = (
+    totals = (
         checked.where(F.col("status") == "ok")
         .select(*wanted)
         .distinct()
-        .join(_daily_sizes(listing), "key_prefix")
-        .where(F.col("log_day").between(first_day, last_day))
+        .join(_daily_totals(objects, amounts), "key_prefix")
+        .where(F.col("log_day").between(F.col("first_day"), F.col("last_day")))
         .groupBy(*wanted)
-        .agg(F.sum("objects").alias("objects"), F.sum("bytes").alias("bytes"), F.count("*").alias("filled_days"))
-    )
-    day_count = F.greatest(F.date_diff(last_day, first_day) + 1, F.lit(0)).cast("bigint")
-    figures = {
-        "day_count": day_count,
-        "object_count": F.col("objects"),
-        "total_bytes": F.col("bytes"),
-        "empty_days": day_count - F.col("filled_days"),
-    }
-    return (
-        checked.join(sizes, wanted, "left")
-        .fillna(0, ["objects", "bytes", "filled_days"])
-        .withColumns({name: F.when(F.col("status") == "ok", figure) for name, figure in figures.items()})
-        .select("fetch_id", "bucket_name", "status", *figures)
+        .agg(*(F.sum(name).alias(name) for name in amounts), F.count("*").alias("filled_days"))
     )
+    return checked.join(totals, wanted, "left").fillna(0, [*amounts, "filled_days"])
+
+
+def plan_requests(requests: DataFrame, listing: DataFrame, bucket: str) -> DataFrame:
+    """Check each fetch request against the listing of `bucket`, and size the sound ones."""
+    amounts = {"object_count": F.lit(1), "total_bytes": F.col("size_bytes")}
+    sized = with_request_totals(check_requests(requests, bucket), listing, amounts)
+    day_count = F.greatest(F.date_diff("last_day", "first_day") + 1, F.lit(0)).cast("bigint")
+    sized = sized.withColumns({"day_count": day_count, "empty_days": day_count - F.col("filled_days")})
+    is_ok = F.col("status") == "ok"
+    figures = (F.when(is_ok, F.col(name)).alias(name) for name in ("day_count", *amounts, "empty_days"))
+    return sized.select("fetch_id", "bucket_name", "status", *figures)
 
 
 def screen_keys(listing: DataFrame) -> DataFrame:

@@ -51,6 +51,15 @@ def volume_summary(days: DataFrame) -> DataFrame:
     )
 
 
+def event_count(files: DataFrame) -> DataFrame:
+    """One row: the files, those that are no envelope, and the records of the others."""
+    return envelopes.with_record_count(files).agg(
+        F.count("*").alias("file_count"),
+        F.count_if(F.col("record_count").isNull()).alias("unreadable_files"),
+        F.coalesce(F.sum("record_count"), F.lit(0)).alias("total_events"),
+    )
+
+
 def busiest_services(files: DataFrame, count: int = 10) -> DataFrame:
     """The services with the most records, each beside the number of all records."""
     services = materialize(
@@ -89,7 +98,11 @@ def schema_drift(files: DataFrame) -> DataFrame:
     types = (
         keys.where(~F.is_variant_null("value"))
         .groupBy("field_name", js.json_type(F.col("value")).alias("json_type"))
-        .agg(F.count("*").alias("record_count"), F.min("log_day").alias("first_day"), F.max("log_day").alias("last_day"))
+        .agg(
+            F.count("*").alias("record_count"),
+            F.min("log_day").alias("first_day"),
+            F.max("log_day").alias("last_day"),
+        )
     )
     return types.withColumn("mixed_types", F.count("*").over(Window.partitionBy("field_name")) > 1)
 

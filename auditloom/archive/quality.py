@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.functions import json_text as js
+from auditloom.functions.text import digest
 from auditloom.sources import envelopes
+from auditloom.storage import materialize
 
 
 def envelope_verdicts(files: DataFrame) -> DataFrame:
@@ -27,7 +29,19 @@ def envelope_verdicts(files: DataFrame) -> DataFrame:
 
 def unreadable_files(files: DataFrame) -> DataFrame:
     """The files that readers skip, with the `reason`."""
-    return files.where(envelopes.record_count().isNull()).select("file_path", envelopes.envelope_fault().alias("reason"))
+    skipped = files.where(envelopes.record_count().isNull())
+    return skipped.select("file_path", envelopes.envelope_fault().alias("reason"))
+
+
+def duplicate_files(files: DataFrame) -> DataFrame:
+    """The files whose records every query counts again, because the file `same_as` has the same text."""
+    described = envelopes.with_record_count(files).select(
+        "file_path", digest(F.col("json_text")).alias("text_sha256"), F.col("record_count").cast("bigint")
+    )
+    filled = materialize(described.where(F.col("record_count") > 0))
+    texts = filled.groupBy("text_sha256").agg(F.min("file_path").alias("same_as"), F.count("*").alias("copies"))
+    twins = filled.join(texts.where(F.col("copies") > 1), "text_sha256")
+    return twins.where(F.col("file_path") != F.col("same_as")).select("file_path", "same_as", "record_count")
 
 
 def judge_records(files: DataFrame) -> DataFrame:

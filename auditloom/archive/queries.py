@@ -42,6 +42,14 @@ def plan_fetch_requests(spark: SparkSession, data_dir: str, bucket: str = defaul
     return listing.plan_requests(read_table(spark, data_dir, "fetch_requests"), read_listing(spark, data_dir), bucket)
 
 
+def fetch_request_progress(
+    spark: SparkSession, data_dir: str, bucket: str = defaults.BUCKET, trail_folder: str = TRAIL_FOLDER
+) -> DataFrame:
+    """How far the logs of each sound fetch request have got, with its success rate and status."""
+    progress = reconciliation.stages(*read_all_stages(spark, data_dir), Layout(trail_folder))
+    return reconciliation.request_progress(read_table(spark, data_dir, "fetch_requests"), progress, bucket)
+
+
 def screen_object_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each object key and file name is safe to use as a local path."""
     return listing.screen_keys(read_listing(spark, data_dir))
@@ -73,6 +81,11 @@ def validate_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.envelope_verdicts(read_log_texts(spark, data_dir))
 
 
+def duplicate_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log files that were delivered again under another name, and the records that they double."""
+    return quality.duplicate_files(read_log_texts(spark, data_dir))
+
+
 def day_coverage(
     spark: SparkSession,
     data_dir: str,
@@ -108,6 +121,11 @@ def daily_file_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.daily_volume(json_files(read_processed_files(spark, data_dir)))
 
 
+def archive_event_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of files, unreadable files and events, straight from the JSON files."""
+    return profile.event_count(read_log_texts(spark, data_dir))
+
+
 def archive_top_services(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The number of all events and the busiest services, straight from the JSON files."""
     return profile.busiest_services(read_log_texts(spark, data_dir), count)

@@ -5,9 +5,10 @@ File bodies are reduced to a size, digest or verdict before any join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from auditloom.archive.listing import check_requests, with_request_totals
 from auditloom.functions.events import names_that_hold
 from auditloom.functions.paths import DEFAULT_LAYOUT, Layout, source_key
 from auditloom.functions.text import digest
@@ -67,10 +68,11 @@ def stages(
         F.lit(True).alias("decompressed"),
         envelopes.record_count().isNotNull().alias("json_valid"),
     )
-    return _log_keys(listing, layout).join(downloads, "object_key", "left").join(texts, "object_key", "left").fillna(False)
+    keys = _log_keys(listing, layout)
+    return keys.join(downloads, "object_key", "left").join(texts, "object_key", "left").fillna(False)
 
 
-def _failures() -> dict:
+def _failures() -> dict[str, Column]:
     downloaded, decompressed = F.col("downloaded"), F.col("decompressed")
     return {
         "download": ~downloaded,
@@ -84,6 +86,13 @@ def failed_stages(progress: DataFrame) -> DataFrame:
     return progress.select("object_key", F.explode(names_that_hold(_failures())).alias("failed_stage"), "size_bytes")
 
 
+def _outcome(listed_files: str) -> dict[str, Column]:
+    """`success_rate` and `status` from `decompressed_files` and the named count of listed files."""
+    rate = F.coalesce(F.try_divide(100 * F.col("decompressed_files"), listed_files), F.lit(0.0))
+    status = F.when(rate == 100, "SUCCESS").when(rate > 0, "PARTIAL_SUCCESS").otherwise("FAILURE")
+    return {"success_rate": rate, "status": status}
+
+
 def integrity_summary(progress: DataFrame) -> DataFrame:
     """One row of counts, success rate and status for the keys of `stages`."""
     failures = {f"failed_{stage}s": F.count_if(failed) for stage, failed in _failures().items()}
@@ -94,14 +103,20 @@ def integrity_summary(progress: DataFrame) -> DataFrame:
         F.count_if("json_valid").alias("validated_json_files"),
         *(count.alias(name) for name, count in failures.items()),
     )
-    rate = F.coalesce(F.try_divide(100 * F.col("decompressed_files"), "total_s3_files"), F.lit(0.0))
-    return counts.withColumns(
-        {
-            "issues_found": sum(F.col(name) for name in failures),
-            "success_rate": rate,
-            "status": F.when(rate == 100, "SUCCESS").when(rate > 0, "PARTIAL_SUCCESS").otherwise("FAILURE"),
-        }
-    )
+    return counts.withColumns({"issues_found": sum(F.col(name) for name in failures), **_outcome("total_s3_files")})
+
+
+def request_progress(requests: DataFrame, progress: DataFrame, bucket: str) -> DataFrame:
+    """The stage counts, success rate and status of each sound fetch request, from the keys of `stages`."""
+    amounts = {
+        "listed_files": F.lit(1),
+        "downloaded_files": F.col("downloaded").cast("int"),
+        "decompressed_files": F.col("decompressed").cast("int"),
+        "validated_json_files": F.col("json_valid").cast("int"),
+    }
+    sound = check_requests(requests, bucket).where(F.col("status") == "ok")
+    counts = with_request_totals(sound, progress, amounts).select("fetch_id", *amounts)
+    return counts.withColumns(_outcome("listed_files"))
 
 
 def orphans(listing: DataFrame, raw_files: DataFrame, processed_files: DataFrame) -> DataFrame:

@@ -1,22 +1,11 @@
-WITH requests AS (
-    SELECT fetch_id, key_prefix, string_split(bucket_arn, ':::')[-1] AS bucket_name,
-           [CASE WHEN regexp_full_match(d, '\d{4}(-\d\d-|/\d\d/)\d\d') THEN TRY_CAST(replace(d, '/', '-') AS DATE) END
-            FOR d IN [start_date, coalesce(nullif(end_date, ''), start_date)]] AS bounds,
-           CASE WHEN bounds[1] IS NULL OR bounds[2] IS NULL THEN 'bad_date'
-                WHEN bucket_name <> 'audit-archive-example' THEN 'unknown_bucket' ELSE 'ok' END AS status
-    FROM fetch_requests
-),
-days AS (
-    SELECT fetch_id, key_prefix || strftime(unnest(generate_series(bounds[1], bounds[2], INTERVAL 1 DAY)), '/%Y/%m/%d') AS folder
-    FROM requests WHERE status = 'ok'
-),
-sizes AS (
+WITH sizes AS (
     SELECT fetch_id, folder, count(object_key) AS objects, sum(size_bytes) AS bytes
-    FROM days LEFT JOIN store_listing ON starts_with(object_key, folder) AND ends_with(object_key, '.gz') GROUP BY ALL
+    FROM requested_folders LEFT JOIN store_listing ON starts_with(object_key, folder) AND ends_with(object_key, '.gz')
+    GROUP BY ALL
 )
 SELECT fetch_id, bucket_name, status,
        CASE WHEN status = 'ok' THEN count(folder) END AS day_count,
        CASE WHEN status = 'ok' THEN coalesce(sum(objects), 0)::BIGINT END AS object_count,
        CASE WHEN status = 'ok' THEN coalesce(sum(bytes), 0)::BIGINT END AS total_bytes,
        CASE WHEN status = 'ok' THEN count(*) FILTER (objects = 0) END AS empty_days
-FROM requests LEFT JOIN sizes USING (fetch_id) GROUP BY fetch_id, bucket_name, status
+FROM checked_requests LEFT JOIN sizes USING (fetch_id) GROUP BY fetch_id, bucket_name, status

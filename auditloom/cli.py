@@ -9,7 +9,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from auditloom import registry
-from auditloom.session import LARGE_STATE_SETTINGS, build_session
+from auditloom.session import build_session
 
 
 def _optional(convert: Callable[[str], object]) -> Callable[[str], object]:
@@ -60,7 +60,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("auditloom").setLevel(options.log_level)
 
     settings = dict(setting.split("=", 1) for setting in options.conf)
-    spark = build_session(options.master, {**LARGE_STATE_SETTINGS, **settings})
+    spark = build_session(options.master, settings)
     query = registry.saved_queries()[options.query]
     parameters = {name: getattr(options, name) for name in list(inspect.signature(query).parameters)[2:]}
     result = query(spark, options.data_dir, **parameters)

@@ -122,7 +122,8 @@ def is_object(value: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """'null', 'string', 'boolean', 'object', 'array' or 'number' for a variant."""
-    described = F.substring_index(F.schema_of_variant(value), "<", 1)
-    names = {"VOID": "null", "STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array"}
+    names = {"VOID": "null", "STRING": "string", "BOOLEAN": "boolean", "ARRAY": "array"}
     lookup = F.create_map(*(F.lit(text) for pair in names.items() for text in pair))
-    return F.when(is_object(value), "object").otherwise(F.coalesce(F.try_element_at(lookup, described), F.lit("number")))
+    name = F.try_element_at(lookup, F.substring_index(F.schema_of_variant(value), "<", 1))
+    # Describing an object would walk all of it.
+    return F.when(is_object(value), "object").otherwise(F.coalesce(name, F.lit("number")))

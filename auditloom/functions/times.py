@@ -97,6 +97,13 @@ class DayRange:
         slack = timedelta(days=days)
         return DayRange(self.start - slack, self.end and self.end + slack)
 
+    def preceding(self) -> DayRange:
+        """The range of equal length that ends the day before this one starts."""
+        if self.end is None:
+            raise ValueError("An open range has no length; give an end date")
+        last = self.start - timedelta(days=1)
+        return DayRange(last - (self.end - self.start), last)
+
     def has_instant(self, instant: Column) -> Column:
         started = instant >= midnight(self.start)
         return started & (instant < midnight(self.end) + timedelta(days=1)) if self.end else started

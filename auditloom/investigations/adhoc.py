@@ -34,12 +34,14 @@ _JSON_FUNCTIONS = {
 def register_view(events: DataFrame, view_name: str = EVENT_VIEW, declared_names: bool = False) -> None:
     """Offer `events` as a temporary view, replacing an older one, along with the JSON accessors.
 
-    With `declared_names` the columns are spelled as in the log files, such as `eventTime`.
+    With `declared_names` the view has the declared fields as the log files spell
+    them, such as `eventTime`, and the raw record if the events have it.
     """
     spark = events.sparkSession
     allow_repeated_keys(events)
     if declared_names:
-        events = events.withColumnsRenamed({field.column: field.key for field in DECLARED_FIELDS})
+        raw_record = {"raw_record"}.intersection(events.columns)
+        events = events.select(*(F.col(field.column).alias(field.key) for field in DECLARED_FIELDS), *raw_record)
     events.createOrReplaceTempView(view_name)
     for name, body in _JSON_FUNCTIONS.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(doc STRING, path STRING) RETURNS STRING RETURN {body}")

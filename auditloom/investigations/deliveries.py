@@ -17,8 +17,9 @@ def redeliveries(events: DataFrame) -> DataFrame:
     identified = events.where(F.col("event_id").isNotNull())
     repeated = identified.groupBy("event_id").agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
     # A digest crosses the network in place of the record.
-    content = F.struct(*(F.unix_micros(name).alias(name) if name == "event_time" else name for name in DECLARED_COLUMNS))
-    versions = identified.select("event_id", "delivered_at", F.unhex(F.sha2(F.to_json(content), 256)).alias("version"))
+    exact = identified.withColumn("event_time", F.unix_micros("event_time"))
+    version = F.unhex(F.sha2(F.to_json(F.struct(*DECLARED_COLUMNS)), 256))
+    versions = exact.select("event_id", "delivered_at", version.alias("version"))
     return (
         versions.join(repeated, "event_id")
         .groupBy("event_id", "copies")

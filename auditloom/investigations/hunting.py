@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from auditloom.functions import events as ev
-from auditloom.functions.json_text import holds_string
+from auditloom.functions.json_text import holds_string, parse_exactly
 from auditloom.functions.text import is_filled
 
 RULE_FIELDS = ("event_name", "event_source", "aws_region", "source_ip_address", "user_agent", "request_parameters")
@@ -97,6 +97,20 @@ def resource_mentions(events: DataFrame, resource: str) -> DataFrame:
     )
 
 
+def request_parameter_profile(events: DataFrame) -> DataFrame:
+    """The top-level request parameters that each action is called with, how often, and since when."""
+    names = F.array_distinct(F.map_keys(parse_exactly(F.col("request_parameters"), "map<string,string>")))
+    return (
+        events.withColumn("parameter_name", F.explode(names))
+        .groupBy("event_source", "event_name", "parameter_name")
+        .agg(
+            F.count("*").alias("call_count"),
+            F.min("event_time").alias("first_seen"),
+            F.max("event_time").alias("last_seen"),
+        )
+    )
+
+
 def risk_scorecard(events: DataFrame) -> DataFrame:
     """How often each named user appears in each of the five event-listing templates."""
     classes = {

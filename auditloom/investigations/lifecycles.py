@@ -10,6 +10,8 @@ from auditloom.functions.json_text import parse_json, with_json_fields
 from auditloom.functions.times import seconds_between
 from auditloom.operators.timelines import switched_periods
 
+_INSTANCE_LIST = "struct<instancesSet:struct<items:array<struct<instanceId:string>>>>"
+
 
 def _accepted(events: DataFrame, *actions: str) -> DataFrame:
     calls = ev.timed(events).where(F.col("event_name").isin(*actions))
@@ -29,7 +31,7 @@ def policy_grant_periods(events: DataFrame) -> DataFrame:
 
 
 def _instance_calls(events: DataFrame, action: str, listed_in: str) -> DataFrame:
-    items = parse_json(F.col(listed_in), "struct<instancesSet:struct<items:array<struct<instanceId:string>>>>")["instancesSet"]["items"]
+    items = parse_json(F.col(listed_in), _INSTANCE_LIST)["instancesSet"]["items"]
     named = _accepted(events, action).withColumn("instance_id", F.explode(items["instanceId"]))
     return named.dropna(subset="instance_id")
 

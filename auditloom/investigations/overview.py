@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from auditloom.functions import events as ev
 from auditloom.functions.text import is_filled, log_safe
-from auditloom.functions.times import hour_of_day, hour_start, utc_day
+from auditloom.functions.times import DayRange, hour_of_day, hour_start, utc_day
 from auditloom.investigations import templates
 from auditloom.operators.ordering import top
 from auditloom.storage import materialize, materialize_measuring
@@ -37,6 +37,18 @@ def top_services(events: DataFrame, count: int = 10) -> DataFrame:
     return top(services, count, "event_count", "event_source")
 
 
+def service_trends(events: DataFrame, days: DayRange) -> DataFrame:
+    """Each service's events in `days` against as many days before; the ratio is null for a new service."""
+    is_current = days.has_instant(F.col("event_time"))
+    return (
+        DayRange(days.preceding().start, days.end)
+        .restrict(events)
+        .groupBy("event_source")
+        .agg(F.count_if(is_current).alias("event_count"), F.count_if(~is_current).alias("previous_count"))
+        .withColumn("change_ratio", F.try_divide("event_count", "previous_count"))
+    )
+
+
 def top_users(events: DataFrame, count: int = 10) -> DataFrame:
     """The most active pairs of identity type and user name."""
     users = (
@@ -70,9 +82,9 @@ def rarest_calls(events: DataFrame, highlights: int = 5, below_calls: int = temp
     """The rare actions, with `is_highlight` on the rarest few."""
     rare = materialize(templates.unusual_api_calls(events, below_calls, ordered=False))
     order = (F.asc("call_count"), F.asc_nulls_last("event_name"))
-    rarest = rare.orderBy(*order).limit(highlights).select(F.col("event_name").alias("rarest"), F.lit(True).alias("hit"))
+    rarest = rare.orderBy(*order).limit(highlights).select("event_name", F.lit(True)).toDF("rarest", "is_highlight")
     marked = rare.join(rarest, F.col("event_name").eqNullSafe(F.col("rarest")), "left")
-    return marked.select(*rare.columns, F.col("hit").isNotNull().alias("is_highlight")).orderBy(*order)
+    return marked.drop("rarest").fillna(False).orderBy(*order)
 
 
 def announce(found: DataFrame, what: str, newest: int = 3) -> DataFrame:

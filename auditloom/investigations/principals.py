@@ -1,7 +1,4 @@
-"""What one access key or one role did.
-
-Identity text that cannot hold the sought name is ruled out before it is parsed.
-"""
+"""What one access key or one role did."""
 
 from __future__ import annotations
 
@@ -9,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.functions import events as ev
-from auditloom.functions.json_text import may_hold
 from auditloom.investigations.templates import list_events
 from auditloom.operators.ordering import value_counts
 
@@ -17,29 +13,26 @@ _CALL_COLUMNS = ("event_time", "event_name", "event_source", "source_ip_address"
 _ROLE_FIELDS = ("user_name", "role_name", "user_arn")
 
 
-def _candidates(events: DataFrame, name: str, *fields: str) -> DataFrame:
-    if not set(fields) <= set(events.columns):
-        events = events.where(may_hold(F.col("user_identity"), name))
-    return ev.with_identity(events, "user_type", "user_name", *fields)
-
-
 def key_events(events: DataFrame, access_key_id: str) -> DataFrame:
     """The events made with an access key."""
-    return _candidates(events, access_key_id, "access_key_id").where(F.col("access_key_id") == access_key_id)
+    candidates = ev.mentioning(events, access_key_id, "access_key_id", "user_type", "user_name")
+    return candidates.where(F.col("access_key_id") == access_key_id)
 
 
 def role_events(events: DataFrame, role_name: str) -> DataFrame:
     """The events whose user name, session issuer or ARN contains `role_name`, taken literally."""
     mentions = ev.any_of(F.col(field).contains(role_name) for field in _ROLE_FIELDS)
-    return _candidates(events, role_name, *_ROLE_FIELDS).where(mentions)
+    return ev.mentioning(events, role_name, "user_type", *_ROLE_FIELDS).where(mentions)
 
 
 def key_activity(events: DataFrame, access_key_id: str, ordered: bool = True) -> DataFrame:
+    """`key_events` as a list for an investigator, newest first."""
     columns = (*_CALL_COLUMNS, "access_key_id", "user_type", "user_name", "aws_region", "request_parameters")
     return list_events(key_events(events, access_key_id), columns, ordered)
 
 
 def role_activity(events: DataFrame, role_name: str, ordered: bool = True) -> DataFrame:
+    """`role_events` as a list for an investigator, newest first."""
     columns = (*_CALL_COLUMNS, "user_type", *_ROLE_FIELDS, "aws_region", "request_parameters")
     return list_events(role_events(events, role_name), columns, ordered)
 

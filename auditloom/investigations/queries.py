@@ -21,6 +21,7 @@ from auditloom.investigations import (
     lineage,
     overview,
     principals,
+    safeguards,
     sequences,
     templates,
     watch_list,
@@ -93,7 +94,9 @@ def data_exfiltration(spark: SparkSession, data_dir: str) -> DataFrame:
     return templates.data_exfiltration(read_events(spark, data_dir))
 
 
-def range_overview(spark: SparkSession, data_dir: str, start: str = START_DATE, end: str | None = END_DATE) -> DataFrame:
+def range_overview(
+    spark: SparkSession, data_dir: str, start: str = START_DATE, end: str | None = END_DATE
+) -> DataFrame:
     """A date range in one row: events, distinct services, actions and addresses, and the time span."""
     return overview.overview(_events_in(spark, data_dir, start, end))
 
@@ -105,6 +108,11 @@ def top_services_in_range(
     return overview.top_services(_events_in(spark, data_dir, start, end), count)
 
 
+def service_trends(spark: SparkSession, data_dir: str, start: str = START_DATE, end: str = END_DATE) -> DataFrame:
+    """Each service's events in a date range against the equally long period before it."""
+    return overview.service_trends(read_events(spark, data_dir), DayRange.of(start, end))
+
+
 def top_users_in_range(
     spark: SparkSession, data_dir: str, start: str = START_DATE, end: str | None = END_DATE, count: int = 10
 ) -> DataFrame:
@@ -140,12 +148,13 @@ def adhoc_sql_query(
     statement: str | None = None,
     parameters: Mapping[str, object] | None = None,
     declared_names: bool = False,
+    view_name: str = adhoc.EVENT_VIEW,
 ) -> DataFrame:
-    """An analyst's own SQL on the view `audit_events`, with values bound to its `:name` markers."""
+    """An analyst's own SQL on a view of the events, with values bound to its `:name` markers."""
     if statement is None:
         statement = adhoc.MARKED_USERS_STATEMENT
         parameters = {"since": midnight("2025-07-30"), "mark": "o'", **(parameters or {})}
-    adhoc.register_view(read_events(spark, data_dir), declared_names=declared_names)
+    adhoc.register_view(read_events(spark, data_dir), view_name, declared_names)
     return adhoc.run_statement(spark, statement, parameters)
 
 
@@ -241,6 +250,31 @@ def search_request_values(spark: SparkSession, data_dir: str, resource: str = de
     return hunting.resource_mentions(read_events(spark, data_dir), resource)
 
 
+def request_parameter_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request parameters that each action is called with, as a guide for writing rules."""
+    return hunting.request_parameter_profile(read_events(spark, data_dir))
+
+
+def root_account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts whose root identity was used, and for what."""
+    return safeguards.root_activity(read_events(spark, data_dir))
+
+
+def roles_without_mfa(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The roles that were used in sessions opened without a second factor."""
+    return safeguards.roles_without_mfa(read_events(spark, data_dir))
+
+
+def permission_probing(spark: SparkSession, data_dir: str, min_actions: int = 5) -> DataFrame:
+    """Callers who were refused many different actions within one clock hour."""
+    return safeguards.permission_probing(read_events(spark, data_dir), min_actions)
+
+
+def logging_changes(spark: SparkSession, data_dir: str, within_seconds: int = 3_600) -> DataFrame:
+    """Who stopped or altered an account's log, and how much else they did around that time."""
+    return safeguards.logging_changes(read_events(spark, data_dir), within_seconds)
+
+
 def user_risk_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each user appears in each of the five event-listing templates."""
     return hunting.risk_scorecard(read_events(spark, data_dir))

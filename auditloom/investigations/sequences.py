@@ -26,14 +26,14 @@ SESSION_GAP_SECONDS = 1_800
 
 def login_bursts(events: DataFrame, within_seconds: int = 600, min_failures: int = 5) -> DataFrame:
     """Console logins that succeed after a burst of failures from the same address."""
-    attempts = ev.timed(events).where((F.col("event_name") == "ConsoleLogin") & F.col("source_ip_address").isNotNull())
-    result = F.col("login_result")
+    attempts = ev.timed(events).where(ev.is_console_login() & F.col("source_ip_address").isNotNull())
+    succeeded = F.col("login_result").eqNullSafe("Success")
     instants = (
         ev.with_response(attempts, "login_result")
-        .select("source_ip_address", "event_time", "event_id", result)
+        .select("source_ip_address", "event_time", "event_id", "login_result")
         .distinct()
         .groupBy("source_ip_address", "event_time")
-        .agg(F.bool_or(result.eqNullSafe("Success")).alias("is_anchor"), F.count_if(result == "Failure").alias("weight"))
+        .agg(F.bool_or(succeeded).alias("is_anchor"), F.count_if(ev.is_failed_login()).alias("weight"))
     )
     bursts = count_nearby(instants, "source_ip_address", -within_seconds * MICROS, 0)
     return bursts.where(F.col("total") >= min_failures).select(

@@ -99,8 +99,8 @@ def timeline_reconstruction(
 ) -> DataFrame:
     """Everything done from one address or by one user, oldest first."""
     from_address = F.col("source_ip_address") == F.lit(ip_address)
-    if "user_name" not in events.columns:
-        events = events.where(from_address | may_hold(F.col("user_identity"), username) if username else F.lit(True))
+    if username and "user_name" not in events.columns:
+        events = events.where(from_address | may_hold(F.col("user_identity"), username))
     matches = ev.with_identity(events, "user_name").where(from_address | (F.col("user_name") == F.lit(username)))
     rows = matches.select(
         "event_time", "event_name", "event_source", "user_name", "source_ip_address", "user_agent", "request_id"

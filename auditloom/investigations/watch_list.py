@@ -53,8 +53,8 @@ def hitting_records(events: DataFrame, indicators: DataFrame, keep: Sequence[str
     watched = usable(indicators).select(*_VALUE, "valid_from", "valid_to").distinct()
     watched = watched.withColumnsRenamed({"indicator_kind": "kind", "indicator_text": "text"})
     same_value = (F.col("indicator_kind") == F.col("kind")) & (F.col("indicator_text") == F.col("text"))
-    hits = _sightings(events, ALL_KINDS, keep).join(watched, same_value & _is_valid_at(F.col("event_time")), "left_semi")
-    return hits.drop(*_VALUE)
+    is_hit = same_value & _is_valid_at(F.col("event_time"))
+    return _sightings(events, ALL_KINDS, keep).join(watched, is_hit, "left_semi").drop(*_VALUE)
 
 
 def _hit_slices(events: DataFrame, indicators: DataFrame, kinds: Sequence[str], keep: Sequence[str]) -> DataFrame:
@@ -90,7 +90,8 @@ def sweep(events: DataFrame, indicators: DataFrame) -> DataFrame:
             F.max("last").alias("last_hit"),
         )
     )
-    return indicators.select("indicator_id").join(hits, "indicator_id", "left").fillna(0, ["hit_count", "account_count"])
+    swept = indicators.select("indicator_id").join(hits, "indicator_id", "left")
+    return swept.fillna(0, ["hit_count", "account_count"])
 
 
 def daily_hits(events: DataFrame, indicators: DataFrame, kinds: Sequence[str] = ALL_KINDS) -> DataFrame:

@@ -52,8 +52,9 @@ def register_flat_view(files: DataFrame, view_name: str) -> DataFrame:
 
 def export_latest(events: DataFrame, days: DayRange, output_dir: str, count: int = 1000) -> DataFrame:
     """Write the newest events of `days` as CSV to `reports/analysis_<start>`, unless there are none."""
-    latest, counts = storage.materialize_measuring(overview.latest_events(days.restrict(events), count), rows=F.count("*"))
-    in_order = overview.latest_events(latest, count)
+    latest = overview.latest_events(days.restrict(events), count)
+    stored, counts = storage.materialize_measuring(latest, rows=F.count("*"))
+    in_order = overview.latest_events(stored, count)
     if counts["rows"]:
         write_csv(in_order, storage.join(output_dir, REPORTS, f"analysis_{days.label}"))
     else:
@@ -79,23 +80,22 @@ def run_templates(events: DataFrame, chosen: list[Template], output_dir: str, **
             F.count("*").alias("row_count"),
         )
 
-    return reduce(DataFrame.union, run_together(events.sparkSession, (partial(deliver, template) for template in chosen)))
+    counts = run_together(events.sparkSession, (partial(deliver, template) for template in chosen))
+    return reduce(DataFrame.union, counts)
 
 
 def _range_report(events: DataFrame, days: DayRange, statuses: dict[date, str]) -> DataFrame:
-    def counted(key) -> DataFrame:
-        return events.groupBy(key.alias("item")).count()
-
-    day = F.col("log_day")
-    hours = counted(hour_start("event_time"))
+    services = top(events.groupBy("event_source").count(), 10, "count", "event_source")
+    rare_calls = events.groupBy("event_name").count().where(F.col("count") < templates.RARE_BELOW_CALLS)
+    hours = events.groupBy(hour_start("event_time").alias("hour")).count()
+    hour_label = F.format_string("%s %02d:00", utc_day("hour").cast("string"), hour_of_day("hour"))
+    is_available = ~F.col("log_day").isin(coverage.days_with(statuses, "missing"))
     sections = [
         figures_section(overview.overview(events).drop("earliest_event", "latest_event"), "overview"),
-        section(top(counted(F.col("event_source")), 10, "count", "item"), "service", "item", "count"),
-        section(
-            counted(F.col("event_name")).where(F.col("count") < templates.RARE_BELOW_CALLS), "unusual_call", "item", "count"
-        ),
-        section(hours, "hour", F.format_string("%s %02d:00", utc_day("item").cast("string"), hour_of_day("item")), "count"),
-        section(days.calendar(events.sparkSession), "available", day, ~day.isin(coverage.days_with(statuses, "missing"))),
+        section(services, "service", "event_source", "count"),
+        section(rare_calls, "unusual_call", "event_name", "count"),
+        section(hours, "hour", hour_label, "count"),
+        section(days.calendar(events.sparkSession), "available", "log_day", is_available),
     ]
     return reduce(DataFrame.union, sections)
 
@@ -125,7 +125,8 @@ def analyse_range(
 
     files = envelopes.json_files(processed_files)
     if folder_slack_days is not None:
-        files = files.where(F.coalesce(days.widened(folder_slack_days).has_date(folder_day(F.col("file_path"))), F.lit(True)))
+        log_day = folder_day(F.col("file_path"))
+        files = files.where(log_day.isNull() | days.widened(folder_slack_days).has_date(log_day))
     events = storage.materialize(
         days.restrict(envelopes.events_of(files)).select(
             "event_time",

@@ -39,9 +39,8 @@ def _pack(inputs: DataFrame, target_bytes: int) -> DataFrame:
     """One row per output file, with its `file_path`, its `elements` and what went into it."""
     allow_repeated_keys(inputs)
     record_count = F.col("record_count")
-    files = envelopes.with_record_count(_with_part(inputs, target_bytes)).select(
-        "folder", "part", "size_bytes", record_count, F.when(record_count > 0, envelopes.elements_text()).alias("elements")
-    )
+    files = envelopes.with_record_count(_with_part(inputs, target_bytes))
+    files = files.withColumn("elements", F.when(record_count > 0, envelopes.elements_text()))
     parts = files.groupBy("folder", "part").agg(
         F.count(record_count).alias("input_files"),
         F.count_if(record_count.isNull()).alias("skipped_files"),

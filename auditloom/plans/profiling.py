@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditloom import storage
@@ -24,9 +24,9 @@ def _tallies(files: DataFrame) -> DataFrame:
     """Totals by `kind` and `item` for days, unreadable files, record fields and services."""
     record, path = F.col("record"), F.col("file_path")
     counted = envelopes.with_records(files).withColumn("record_count", F.array_size("records"))
-    elements = counted.select(path, "size_bytes", "record_count", F.posexplode_outer("records").alias("position", "record"))
+    elements = counted.select("*", F.posexplode_outer("records").alias("position", "record"))
 
-    def tally(kind: str, item, applies):
+    def tally(kind: str, item: Column, applies: Column) -> Column:
         return F.when(applies, F.struct(F.lit(kind).alias("kind"), item.alias("item")))
 
     # Every file has exactly one first row, even without records, and is counted there.
@@ -72,6 +72,7 @@ def profile_folder(files: DataFrame, output_dir: str, top_count: int = 10) -> Da
         "services": commonest("service").toDF("event_source", "event_count"),
         "unreadable_files": tallies.where(kind == "unreadable").select(item.alias("file_path")),
     }
-    writes = (partial(write_table, rows, storage.join(output_dir, REPORTS, f"profile_{name}")) for name, rows in reports.items())
+    folder = storage.join(output_dir, REPORTS)
+    writes = (partial(write_table, rows, storage.join(folder, f"profile_{name}")) for name, rows in reports.items())
     run_together(files.sparkSession, writes)
     return profile.volume_summary(days)

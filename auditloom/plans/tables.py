@@ -40,7 +40,8 @@ def load_event_table(events: DataFrame, table_name: str, location: str | None =
 
 def describe_event_table(table: DataFrame) -> DataFrame:
     """Each declared field with its position, type and number of non-null values."""
-    counts = table.agg(F.count("*").alias("row_count"), *(F.count(field.key).alias(field.key) for field in DECLARED_FIELDS))
+    filled = (F.count(field.key).alias(field.key) for field in DECLARED_FIELDS)
+    counts = table.agg(F.count("*").alias("row_count"), *filled)
     fields = (
         F.struct(
             F.lit(field.key).alias("field_name"),
@@ -71,9 +72,16 @@ def activity_totals(events: DataFrame) -> DataFrame:
         .when(F.grouping("event_source") == 1, "account")
         .otherwise("service")
     )
-    figures = {"event_count": F.sum("events"), "error_count": F.sum("errors"), "unique_users": F.count_distinct("user_name")}
-    levels = per_user.rollup(*keys).agg(level.alias("total_level"), *(value.alias(name) for name, value in figures.items()))
-    levels = levels.select("total_level", *keys, *figures)
+    levels = (
+        per_user.rollup(*keys)
+        .agg(
+            level.alias("total_level"),
+            F.sum("events").alias("event_count"),
+            F.sum("errors").alias("error_count"),
+            F.count_distinct("user_name").alias("unique_users"),
+        )
+        .select("total_level", *keys, "event_count", "error_count", "unique_users")
+    )
     if ev.timed(events).isEmpty():
         # A roll-up of nothing has no rows, not even the grand total.
         grand_total = events.sparkSession.range(1).select(F.lit("all").alias("total_level"))

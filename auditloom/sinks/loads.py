@@ -22,14 +22,15 @@ class LoadedTable:
     def _folder(self, number: int) -> str:
         return storage.join(self.root, f"load={number}")
 
-    def _is_finished(self, number: int) -> bool:
+    def has_load(self, number: int) -> bool:
+        """Whether that load was finished."""
         return storage.exists(self.spark, storage.join(self._folder(number), "_SUCCESS"))
 
     def finished_loads(self) -> list[int]:
         names = storage.child_names(self.spark, self.root)
         numbers = sorted(int(name.removeprefix("load=")) for name in names if name.startswith("load="))
         # Loads are written one after another, so only the last can be unfinished.
-        return numbers if not numbers or self._is_finished(numbers[-1]) else numbers[:-1]
+        return numbers if not numbers or self.has_load(numbers[-1]) else numbers[:-1]
 
     def write(self, rows: DataFrame, number: int) -> None:
         """Write load `number`, in place of whatever an earlier attempt at it left."""
@@ -39,6 +40,9 @@ class LoadedTable:
         writer.parquet(self._folder(number), partitionBy=list(self.partition_by))
 
     def append(self, rows: DataFrame) -> None:
+        """Write the next load. A table that a stream fills takes its numbers from that stream alone."""
+        if storage.exists(self.spark, storage.checkpoint_of(self.root)):
+            raise FileExistsError(f"{self.root} is filled by a stream; choose another output folder")
         self.write(rows, max(self.finished_loads(), default=-1) + 1)
 
     def read(self) -> DataFrame:

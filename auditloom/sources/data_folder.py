@@ -133,7 +133,8 @@ def read_source(spark: SparkSession, source: str, prefix: str | None, days: DayR
     if has_input(spark, source, "store_listing") and has_input(spark, source, "raw_files"):
         return read_listing(spark, source, prefix, days), read_stage(spark, source, "raw_files", days)
     trees = (tree_path(source, name) for name in ("store_listing", "raw_files"))
-    files = folders.read_files(spark, next((tree for tree in trees if storage.exists(spark, tree)), source), prefix, days)
+    root = next((tree for tree in trees if storage.exists(spark, tree)), source)
+    files = folders.read_files(spark, root, prefix, days)
     return _listing_of_tree(files), stage_of_tree(files, "raw_files")
 
 

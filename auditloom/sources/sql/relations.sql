@@ -15,6 +15,7 @@ calls AS (
            json_extract_string(who, '$.arn') AS user_arn,
            json_extract_string(who, '$.accountId') AS caller_account,
            json_extract_string(who, '$.sessionContext.sessionIssuer.userName') AS role_name,
+           coalesce(nullif(user_name, ''), nullif(role_name, ''), user_type) AS actor,
            json_extract_string(response, '$.errorCode') AS error_code,
            json_extract_string(response, '$.credentials.accessKeyId') AS issued_key,
            regexp_matches(event_name, 'Login|Auth')
@@ -95,6 +96,19 @@ key_stages AS (
     LEFT JOIN raw_files ON raw_files.file_path = log_keys.object_key
     LEFT JOIN json_files ON json_files.object_key = log_keys.object_key
 ),
+checked_requests AS (
+    SELECT fetch_id, key_prefix, string_split(bucket_arn, ':::')[-1] AS bucket_name,
+           [CASE WHEN regexp_full_match(d, '\d{4}(-\d\d-|/\d\d/)\d\d') THEN TRY_CAST(replace(d, '/', '-') AS DATE) END
+            FOR d IN [start_date, coalesce(nullif(end_date, ''), start_date)]] AS bounds,
+           CASE WHEN bounds[1] IS NULL OR bounds[2] IS NULL THEN 'bad_date'
+                WHEN bucket_name <> 'audit-archive-example' THEN 'unknown_bucket' ELSE 'ok' END AS status
+    FROM fetch_requests
+),
+requested_folders AS (
+    SELECT fetch_id,
+           key_prefix || strftime(unnest(generate_series(bounds[1], bounds[2], INTERVAL 1 DAY)), '/%Y/%m/%d') AS folder
+    FROM checked_requests WHERE status = 'ok'
+),
 trail_files AS (
     SELECT stage, path, size_bytes, split_part(path, '/', 2) AS account_id, split_part(path, '/', 4) AS aws_region,
            try_strptime(array_to_string(string_split(path, '/')[5:7], '/'), '%Y/%m/%d')::DATE AS log_day

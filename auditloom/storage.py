@@ -91,6 +91,12 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     return str(chosen) if chosen else join(shared_folder(spark), f"{job}-{uuid.uuid4().hex}")
 
 
+def checkpoint_of(table_root: str) -> str:
+    """Where the stream that fills a table keeps its progress and state: `checkpoints/<table>` beside it."""
+    folder, _, name = table_root.rpartition("/")
+    return join(folder, "checkpoints", name)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that was never written. The optimizer knows that it is empty."""
     return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)

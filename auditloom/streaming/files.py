@@ -23,13 +23,14 @@ DISORDER = "10 minutes"
 
 
 def start_landing(raw_files: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
-    """Land each batch of gzip files as one load of the landing table; a replay rewrites that load."""
+    """Land each batch of gzip files as one load of the landing table, skipping a batch that is replayed."""
     table = landed.open_table(raw_files.sparkSession, output_dir)
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
-        table.write(landing.entries(batch), batch_id)
+        if not table.has_load(batch_id):
+            table.write(landing.entries(batch), batch_id)
 
-    return runtime.start(raw_files.writeStream.foreachBatch(land_batch), output_dir, "landing", every)
+    return runtime.start(table.spark, raw_files.writeStream.foreachBatch(land_batch), table.root, every)
 
 
 def file_outcomes(table: LoadedTable) -> DataFrame:
@@ -66,17 +67,16 @@ def start_reconciliation(
         "file_path", F.col("size_bytes").alias("actual_size"), "modified_at"
     )
     deadline = F.col("last_modified") + F.expr(f"INTERVAL {due_within_hours:d} HOURS")
-    on_time = (F.col("object_key") == F.col("file_path")) & F.col("modified_at").between(F.col("last_modified"), deadline)
+    on_time = F.col("modified_at").between(F.col("last_modified"), deadline)
     status = (
         F.when(F.col("file_path").isNull(), "overdue")
         .when(F.col("actual_size") != F.col("size_bytes"), "size_mismatch")
         .otherwise("ok")
     )
-    verdicts = objects.join(downloads, on_time, "left").select(
+    verdicts = objects.join(downloads, (F.col("object_key") == F.col("file_path")) & on_time, "left").select(
         "object_key", status.alias("status"), seconds_between("last_modified", "modified_at").alias("wait_seconds")
     )
-    table = verdicts_table(listing.sparkSession, output_dir)
-    return runtime.start(verdicts.writeStream.foreachBatch(table.write), output_dir, "download_verdicts", every)
+    return runtime.append_batches(verdicts, verdicts_table(listing.sparkSession, output_dir), every, "append")
 
 
 def close_reconciliation(listing: DataFrame, output_dir: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
@@ -87,5 +87,5 @@ def close_reconciliation(listing: DataFrame, output_dir: str, layout: Layout = D
     """
     verdicts = verdicts_table(listing.sparkSession, output_dir).read()
     waiting = listing.where(layout.is_log_key(F.col("object_key"))).join(verdicts, "object_key", "left_anti")
-    overdue = waiting.select("object_key", F.lit("overdue").alias("status"), F.lit(None).cast("bigint").alias("wait_seconds"))
+    overdue = waiting.select("object_key", F.lit("overdue"), F.lit(None).cast("bigint")).toDF(*verdicts.columns)
     return verdicts.union(write_table(overdue, storage.join(output_dir, "download_verdicts_at_end")))

@@ -1,12 +1,13 @@
 """Running totals and alerts over arriving records.
 
 No record may be dropped for arriving late, so these jobs set no watermark and
-their state is never evicted. Run them with `session.LARGE_STATE_SETTINGS`.
+their state is never evicted. The only sets in it hold services or regions, of
+which a provider has a few hundred however large the log is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -29,6 +30,11 @@ def _snapshots(spark: SparkSession, output_dir: str, name: str, columns: str, pa
     return SnapshotTable(spark, storage.join(output_dir, name), StructType.fromDDL(columns), partition_by)
 
 
+def _exact_distinct(value: Column) -> Column:
+    """A streaming aggregation has no `count_distinct`."""
+    return F.array_size(F.collect_set(value)).cast("bigint")
+
+
 def timeline_table(spark: SparkSession, output_dir: str) -> SnapshotTable:
     columns = "hour_start timestamp, event_count bigint, unique_services bigint, late_count bigint, month date"
     return _snapshots(spark, output_dir, "hourly_timeline", columns, "month")
@@ -47,16 +53,16 @@ def start_hourly_timeline(
         .groupBy(hour_start("event_time").alias("hour_start"))
         .agg(
             F.count_if(~is_late).alias("event_count"),
-            F.array_size(F.collect_set(F.when(~is_late, F.col("event_source")))).cast("bigint").alias("unique_services"),
+            _exact_distinct(F.when(~is_late, F.col("event_source"))).alias("unique_services"),
             F.count_if(is_late).alias("late_count"),
         )
         .withColumn("month", F.trunc(utc_day("hour_start"), "month"))
     )
-    table = timeline_table(records.sparkSession, output_dir)
-    late = records.where(is_late).writeStream.format("parquet").option("path", storage.join(output_dir, "late_records"))
+    spark, late_folder = records.sparkSession, storage.join(output_dir, "late_records")
+    late = records.where(is_late).writeStream.format("parquet").option("path", late_folder)
     return [
-        runtime.keep_current(hours, table, ["hour_start"], output_dir, "hourly_timeline", every),
-        runtime.start(late, output_dir, "late_records", every),
+        runtime.keep_current(hours, timeline_table(spark, output_dir), ["hour_start"], every),
+        runtime.start(spark, late, late_folder, every),
     ]
 
 
@@ -78,12 +84,12 @@ def start_anomalous_sources(
         .groupBy("source_ip_address", utc_day("event_time").alias("event_date"))
         .agg(
             F.count("*").alias("event_count"),
-            F.array_size(F.collect_set("aws_region")).cast("bigint").alias("regions_accessed"),
+            _exact_distinct(F.col("aws_region")).alias("regions_accessed"),
         )
         .where(templates.is_anomalous_source(above_events, above_regions))
     )
     table = sources_table(records.sparkSession, output_dir)
-    return runtime.keep_current(sources, table, ["source_ip_address", "event_date"], output_dir, "anomalous_sources", every)
+    return runtime.keep_current(sources, table, ["source_ip_address", "event_date"], every)
 
 
 def users_table(spark: SparkSession, output_dir: str) -> SnapshotTable:
@@ -110,7 +116,7 @@ def start_user_activity(records: DataFrame, output_dir: str, every: str | None =
         .withColumn("bucket", F.pmod(F.hash("user_name"), F.lit(USER_BUCKETS)))
     )
     table = users_table(records.sparkSession, output_dir)
-    return runtime.keep_current(users, table, ["user_name"], output_dir, "user_activity", every)
+    return runtime.keep_current(users, table, ["user_name"], every)
 
 
 def hits_table(spark: SparkSession, output_dir: str) -> SnapshotTable:
@@ -138,7 +144,7 @@ def start_watch_list_hits(
         runtime.commit_changes(table, watch_list.daily_hits(batch, indicators, STREAM_WATCHED_KINDS), batch_id, add_up)
 
     needed = records.select("event_time", "source_ip_address", "user_identity")
-    return runtime.start(needed.writeStream.foreachBatch(add_batch), output_dir, "watch_list_hits", every)
+    return runtime.start(table.spark, needed.writeStream.foreachBatch(add_batch), table.root, every)
 
 
 def alerts_table(spark: SparkSession, output_dir: str) -> LoadedTable:
@@ -168,5 +174,4 @@ def start_security_alerts(records: DataFrame, output_dir: str, every: str | None
         .where("is_new")
         .select("event_id", "rule_name", F.col("first.delivered_at").alias("alerted_at"), "first.event_time")
     )
-    table = alerts_table(records.sparkSession, output_dir)
-    return runtime.start(alerts.writeStream.outputMode("update").foreachBatch(table.write), output_dir, "alerts", every)
+    return runtime.append_batches(alerts, alerts_table(records.sparkSession, output_dir), every, "update")

@@ -36,7 +36,8 @@ def stream_download_reconciliation(
     """Match new store objects with finished downloads, and flag those that are overdue."""
     target, layout = output_folder(spark, output_dir, "stream-downloads"), Layout(trail_folder)
     objects = stream_table(spark, data_dir, "store_listing", files_per_batch)
-    await_all(files.start_reconciliation(objects, stream_raw_files(spark, data_dir, files_per_batch), target, layout=layout))
+    downloads = stream_raw_files(spark, data_dir, files_per_batch)
+    await_all(files.start_reconciliation(objects, downloads, target, layout=layout))
     return files.close_reconciliation(read_table(spark, data_dir, "store_listing"), target, layout)
 
 

@@ -6,19 +6,28 @@ job works off what has arrived and stops; started again, it goes on from there.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from auditloom import storage
 from auditloom.schema import TABLE_SCHEMAS
+from auditloom.sinks.loads import LoadedTable
 from auditloom.sinks.snapshots import SnapshotTable
 from auditloom.sources import data_folder, folders
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+# State per user, address or alert outgrows the heap on real logs, so it is kept in RocksDB.
+# Format 3 gives a join one store per partition instead of four.
+_STATE_SETTINGS = {
+    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
 
 def _batch_limit(files_per_batch: int | None) -> dict:
     return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
@@ -26,6 +35,8 @@ def _batch_limit(files_per_batch: int | None) -> dict:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files of a table as they arrive, oldest first, under the declared schema."""
+    if not data_folder.has_table(spark, data_dir, name):
+        raise FileNotFoundError(f"No such table: {data_folder.table_path(data_dir, name)}")
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(**_batch_limit(files_per_batch))
     # The source takes a folder or a pattern but no plain file. As a pattern, the name fits both.
     return reader.parquet(storage.join(data_dir, f"{{{name}.parquet}}"))
@@ -39,22 +50,53 @@ def stream_raw_files(spark: SparkSession, data_dir: str, files_per_batch: int |
     return data_folder.stage_of_tree(files, "raw_files")
 
 
-def start(writer: DataStreamWriter, output_dir: str, name: str, every: str | None) -> StreamingQuery:
-    """Start a query whose progress and state are kept in `<output_dir>/checkpoints/<name>`."""
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Apply `_STATE_SETTINGS` while a query starts, unless the session has chosen a state store itself."""
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    applied = unset if _STATE_PROVIDER in unset else []
+    for name in applied:
+        spark.conf.set(name, _STATE_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
+def start(spark: SparkSession, writer: DataStreamWriter, table_root: str, every: str | None) -> StreamingQuery:
+    """Start the query that fills the table at `table_root`, or let it go on from its checkpoint."""
+    checkpoint = storage.checkpoint_of(table_root)
+    # A new query counts its batches from 0, and would mistake the table's earlier batches for its own.
+    if storage.exists(spark, table_root) and not storage.exists(spark, checkpoint):
+        raise FileExistsError(f"{table_root} exists without {checkpoint}; choose another output folder")
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", storage.join(output_dir, "checkpoints", name)).trigger(**trigger).start()
+    with _state_on_disk(spark):
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until the queries have stopped. If one fails, the others are stopped and its error is raised."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        while not all([query.awaitTermination(timeout=1) for query in queries]):
+            continue
     finally:
         for query in queries:
             query.stop()
 
 
+def append_batches(rows: DataFrame, table: LoadedTable, every: str | None, output_mode: str) -> StreamingQuery:
+    """Append each batch of a stateful stream to `table` as one load."""
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if table.has_load(batch_id):
+            batch.count()  # A replayed batch must still run, because only that saves its state.
+        else:
+            table.write(batch, batch_id)
+
+    return start(table.spark, rows.writeStream.outputMode(output_mode).foreachBatch(append), table.root, every)
+
+
 def commit_changes(
     table: SnapshotTable, changes: DataFrame, batch_id: int, merge: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> None:
@@ -69,16 +111,14 @@ def commit_changes(
         changes.unpersist()
 
 
-def keep_current(
-    totals: DataFrame, table: SnapshotTable, keys: Sequence[str], output_dir: str, name: str, every: str | None
-) -> StreamingQuery:
+def keep_current(totals: DataFrame, table: SnapshotTable, keys: Sequence[str], every: str | None) -> StreamingQuery:
     """Upsert the rows of a streaming aggregation into `table` in the batch that changes them."""
 
     def replace_by_key(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        same_key = reduce(and_, (stored[key].eqNullSafe(changes[key]) for key in keys))
+        same_key = [stored[key].eqNullSafe(changes[key]) for key in keys]
         return stored.join(changes, same_key, "left_anti").unionByName(changes)
 
     def upsert(changes: DataFrame, batch_id: int) -> None:
         commit_changes(table, changes, batch_id, replace_by_key)
 
-    return start(totals.writeStream.outputMode("update").foreachBatch(upsert), output_dir, name, every)
+    return start(table.spark, totals.writeStream.outputMode("update").foreachBatch(upsert), table.root, every)

@@ -171,7 +171,27 @@ def _audit_records(dice: _Dice) -> list[dict]:
         rows += [call(identity={"userName": f"chain{(m * 7) % 31}"}, source_ip_address=f"10.7.0.{n}") for m in (n, n + 1)]
         issued = json.dumps({"credentials": {"accessKeyId": f"CHAIN{n + 1}"}})
         rows.append(call(identity={"accessKeyId": f"CHAIN{n}"}, event_name="AssumeRole", response_elements=issued))
-    return rows
+    return rows + _safeguard_calls()
+
+
+def _safeguard_calls() -> list[dict]:
+    """Root use, sessions with and without a second factor, refusals and changes to logging."""
+    dice = _Dice(0)
+
+    def role_session() -> dict:
+        attributes = {"mfaAuthenticated": dice.maybe(["true", "false", False, "False"])}
+        context = {"sessionIssuer": {"userName": dice.maybe(["admin", "reader", ""])}, "attributes": attributes}
+        return {"accountId": dice.maybe(["01"]), "accessKeyId": dice.maybe(KEYS), "sessionContext": context}
+
+    return [
+        {
+            **_audit_record(dice),
+            "user_identity": dice.spoil(dice.choice([{"type": "Root"}, {"userName": "Root"}, role_session()])),
+            "event_name": dice.maybe([*ACTIONS, "StopLogging", "StopLogging", "DeleteTrail"]),
+            "response_elements": dice.spoil({"errorCode": dice.maybe(["AccessDenied"], 0.2)}),
+        }
+        for _ in range(400)
+    ]
 
 
 def _log_record(dice: _Dice):
