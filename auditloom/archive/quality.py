@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from auditloom.functions import json_text as js
 from auditloom.functions.text import digest
+from auditloom.operators.groups import per, with_group_figures
 from auditloom.sources import envelopes
 from auditloom.storage import materialize
 
@@ -39,9 +40,9 @@ def duplicate_files(files: DataFrame) -> DataFrame:
         "file_path", digest(F.col("json_text")).alias("text_sha256"), F.col("record_count").cast("bigint")
     )
     filled = materialize(described.where(F.col("record_count") > 0))
-    texts = filled.groupBy("text_sha256").agg(F.min("file_path").alias("same_as"), F.count("*").alias("copies"))
-    twins = filled.join(texts.where(F.col("copies") > 1), "text_sha256")
-    return twins.where(F.col("file_path") != F.col("same_as")).select("file_path", "same_as", "record_count")
+    twins = with_group_figures(filled, per("text_sha256", same_as=F.min("file_path"), copies=F.count("*")))
+    repeats = twins.where((F.col("copies") > 1) & (F.col("file_path") != F.col("same_as")))
+    return repeats.select("file_path", "same_as", "record_count")
 
 
 def judge_records(files: DataFrame) -> DataFrame:

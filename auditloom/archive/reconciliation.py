@@ -12,6 +12,7 @@ from auditloom.archive.listing import check_requests, with_request_totals
 from auditloom.functions.events import names_that_hold
 from auditloom.functions.paths import DEFAULT_LAYOUT, Layout, source_key
 from auditloom.functions.text import digest
+from auditloom.operators.groups import per, with_group_figures
 from auditloom.sources import envelopes
 from auditloom.storage import materialize
 
@@ -53,8 +54,7 @@ def checksums(raw_files: DataFrame, listing: DataFrame, algorithm: str = "sha256
         .when(F.col("expected") == F.col("actual"), "ok")
         .otherwise("mismatch")
     )
-    twins = digests.groupBy(algorithm).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
-    matched = digests.join(listed, "file_path", "left").join(twins, algorithm, "left").fillna(1, "copies")
+    matched = with_group_figures(digests, per(algorithm, copies=F.count("*"))).join(listed, "file_path", "left")
     return matched.select("file_path", algorithm, verdict.alias("verdict"), "copies")
 
 

@@ -10,6 +10,7 @@ from auditloom.functions.json_text import with_json_fields
 from auditloom.functions.text import is_filled
 from auditloom.investigations import watch_list
 from auditloom.operators import graphs
+from auditloom.operators.groups import per, with_group_figures
 from auditloom.operators.ordering import sort_key
 from auditloom.storage import materialize
 
@@ -80,16 +81,12 @@ def blast_radius(events: DataFrame, indicators: DataFrame) -> DataFrame:
 def linked_users(events: DataFrame, max_users_per_address: int = 5) -> DataFrame:
     """Groups of users connected by shared addresses. An address with more users is a gateway and links nobody."""
     uses = materialize(ev.attributed(events, "user_name").select("user_name", "source_ip_address").distinct())
-    shared = (
-        uses.where(is_filled("source_ip_address"))
-        .groupBy("source_ip_address")
-        .agg(F.min("user_name").alias("b"), F.count("*").alias("users"))
-        .where(F.col("users").between(2, max_users_per_address))
-    )
     # Tying each user to the address's least user connects them all without listing pairs.
-    edges = uses.join(shared, "source_ip_address").select(F.col("user_name").alias("a"), "b")
-    users = materialize(graphs.connected_components(uses.select(F.col("user_name").alias("node")).distinct(), edges))
-    sizes = users.groupBy("component").agg(F.count("*").alias("group_size"))
-    return users.join(sizes, "component").select(
-        F.col("node").alias("user_name"), F.col("component").alias("group_name"), "group_size"
-    )
+    shared = with_group_figures(
+        uses.where(is_filled("source_ip_address")),
+        per("source_ip_address", least_user=F.min("user_name"), users=F.count("*")),
+    ).where(F.col("users").between(2, max_users_per_address))
+    edges = shared.select("user_name", "least_user").toDF("a", "b")
+    users = graphs.connected_components(uses.select(F.col("user_name").alias("node")).distinct(), edges)
+    members = materialize(users.toDF("user_name", "group_name"))
+    return with_group_figures(members, per("group_name", group_size=F.count("*")))

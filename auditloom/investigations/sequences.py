@@ -17,6 +17,7 @@ from auditloom.functions.times import (
     seconds_between,
     slot,
 )
+from auditloom.operators.groups import per, with_group_figures
 from auditloom.operators.ordering import sort_key, stack_values
 from auditloom.operators.timelines import count_nearby, sessionize
 from auditloom.storage import materialize
@@ -86,8 +87,8 @@ def first_seen(events: DataFrame, days: DayRange) -> DataFrame:
         .agg(F.min("event_time").alias("first_seen"), F.count("*").alias("event_count"))
     )
     is_old = F.col("first_seen") < midnight(days.start)
-    known_users = habits.where(is_old).select("user_name").distinct()
-    return habits.where(~is_old & F.col("item_name").isNotNull()).join(known_users, "user_name", "left_semi")
+    of_known_users = with_group_figures(habits, per("user_name", is_known=F.bool_or(is_old))).where("is_known")
+    return of_known_users.where(~is_old & F.col("item_name").isNotNull()).drop("is_known")
 
 
 def keys_on_many_addresses(events: DataFrame, min_addresses: int = 2) -> DataFrame:

@@ -15,6 +15,7 @@ from auditloom.functions.text import is_filled
 from auditloom.functions.times import HOUR, slot
 from auditloom.investigations import watch_list
 from auditloom.operators.graphs import connected_components
+from auditloom.operators.groups import per, with_group_figures
 from auditloom.operators.ordering import sort_key
 from auditloom.operators.timelines import time_pieces, with_session_start
 from auditloom.storage import materialize
@@ -50,14 +51,13 @@ def alerts(events: DataFrame, indicators: DataFrame) -> DataFrame:
 
 def _with_entities(bundles: DataFrame, max_actors_per_address: int) -> DataFrame:
     """One row for each `entity` of a bundle's caller that can link it to others."""
-    address = F.col("caller.source_ip_address")
-    # Service host names and gateways stand for many unrelated callers.
-    gateways = (
-        bundles.groupBy(address.alias("gateway"))
-        .agg(F.count_distinct("caller.actor").alias("actors"))
-        .where(F.col("actors") > max_actors_per_address)
+    address = F.col("address")
+    counted = with_group_figures(
+        bundles.withColumn("address", F.col("caller.source_ip_address")),
+        per("address", actors=F.count_distinct("caller.actor")),
     )
-    is_personal = F.col("gateway").isNull() & address.rlike(r"\A[0-9.]+\z|:")
+    # Service host names and gateways stand for many unrelated callers.
+    is_personal = (F.col("actors") <= max_actors_per_address) & address.rlike(r"\A[0-9.]+\z|:")
 
     def entity(kind: str, name: Column) -> Column:
         return F.when(is_filled(name), F.concat(F.lit(f"{kind}:"), name))
@@ -72,8 +72,7 @@ def _with_entities(bundles: DataFrame, max_actors_per_address: int) -> DataFrame
     )
     anonymous = F.array(F.concat_ws(":", F.lit("caller"), "caller.actor", address))
     entities = F.when(F.array_size(named) > 0, named).otherwise(anonymous)
-    marked = bundles.join(gateways, address == F.col("gateway"), "left")
-    return marked.select(*bundles.columns, F.explode(entities).alias("entity"))
+    return counted.select(*bundles.columns, F.explode(entities).alias("entity"))
 
 
 def assign_cases(found: DataFrame, gap_seconds: int = HOUR, max_actors_per_address: int = 5) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from auditloom.functions import events as ev
 from auditloom.functions.times import floor_divide, hour_of_day
+from auditloom.operators.groups import per, with_group_figures
 from auditloom.operators.ordering import stack_values
 from auditloom.operators.timelines import sessionize
 from auditloom.storage import materialize
@@ -62,17 +63,18 @@ def _smoothed(level: str, prior: Column) -> Column:
 def _surprises(sessions: DataFrame, traits: DataFrame) -> DataFrame:
     """The `bits` of surprise in each trait of each actor."""
     actor = ["account_id", "actor"]
-    own = traits.groupBy(*actor, *_TRAIT).agg(F.count("*").alias("own_having"))
-    peers = own.groupBy("account_id", *_TRAIT).agg(F.sum("own_having").alias("peer_having"))
-    counts = (
-        own.join(peers, ["account_id", *_TRAIT])
-        .join(peers.groupBy(*_TRAIT).agg(F.sum("peer_having").alias("all_having")), _TRAIT)
-        .join(sessions.groupBy(*actor).agg(F.count("*").alias("own_sessions")), actor)
-        .join(sessions.groupBy("account_id").agg(F.count("*").alias("peer_sessions")), "account_id")
+    having = with_group_figures(
+        traits.groupBy(*actor, *_TRAIT).agg(F.count("*").alias("own_having")),
+        per("account_id", *_TRAIT, peer_having=F.sum("own_having")),
+        per(*_TRAIT, all_having=F.sum("own_having")),
+    )
+    sizes = with_group_figures(
+        sessions.groupBy(*actor).agg(F.count("*").alias("own_sessions")),
+        per("account_id", peer_sessions=F.sum("own_sessions")),
     )
     among_all = (F.col("all_having") - 0.5) / sessions.agg(F.count("*")).scalar()
     chance = _smoothed("own", _smoothed("peer", among_all))
-    return counts.select(*actor, *_TRAIT, (-F.log2(chance)).alias("bits"))
+    return having.join(sizes, actor).select(*actor, *_TRAIT, (-F.log2(chance)).alias("bits"))
 
 
 def _with_rank(scored: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from auditloom.functions import events as ev
 from auditloom.functions.times import DAY, slot
 from auditloom.models.training import in_fixed_order
+from auditloom.operators.groups import per, with_group_figures
 from auditloom.storage import materialize, materialize_measuring
 
 log = logging.getLogger(__name__)
@@ -25,6 +26,8 @@ CATEGORIES = ("event_name", "aws_region", "user_agent", "user_type", "error_code
 # carry over to intruders whose addresses and tools no verdict has mentioned yet.
 MEASURES = ("address_share", "address_days", "address_rate", "address_errors", "region_share", "agent_share")
 
+_CONTEXT = ["actor", "source_ip_address", "aws_region", "user_agent"]
+
 # Stands for a null, so that it is a category of its own and matches in joins.
 _ABSENT = "-"
 
@@ -38,33 +41,25 @@ def _scaled_log(count: Column) -> Column:
 
 def _habits(calls: DataFrame) -> DataFrame:
     """`MEASURES` for each combination of actor, address, region and agent."""
-    context = ["actor", "source_ip_address", "aws_region", "user_agent"]
     errors = F.count_if(F.col("error_code") != _ABSENT)
-    daily = materialize(calls.groupBy(*context, "day").agg(F.count("*").alias("calls"), errors.alias("errors")))
-
-    def total(name: str, *keys: str) -> DataFrame:
-        return daily.groupBy("actor", *keys).agg(F.sum("calls").alias(name))
-
-    addresses = daily.groupBy("actor", "source_ip_address").agg(
-        F.sum("calls").alias("from_address"), F.sum("errors").alias("errors"), F.count_distinct("day").alias("days")
-    )
-    return (
-        daily.select(*context)
-        .distinct()
-        .join(addresses, ["actor", "source_ip_address"])
-        .join(total("in_region", "aws_region"), ["actor", "aws_region"])
-        .join(total("with_agent", "user_agent"), ["actor", "user_agent"])
-        .join(total("in_all"), "actor")
-        .select(
-            *context,
-            (F.col("from_address") / F.col("in_all")).alias("address_share"),
-            _scaled_log(F.col("days")).alias("address_days"),
-            _scaled_log(F.col("from_address") / F.col("days")).alias("address_rate"),
-            (F.col("errors") / F.col("from_address")).alias("address_errors"),
-            (F.col("in_region") / F.col("in_all")).alias("region_share"),
-            (F.col("with_agent") / F.col("in_all")).alias("agent_share"),
-        )
+    daily = materialize(calls.groupBy(*_CONTEXT, "day").agg(F.count("*").alias("calls"), errors.alias("errors")))
+    total = F.sum("calls")
+    counted = with_group_figures(
+        daily,
+        per("actor", "source_ip_address", from_address=total, refused=F.sum("errors"), days=F.count_distinct("day")),
+        per("actor", "aws_region", in_region=total),
+        per("actor", "user_agent", with_agent=total),
+        per("actor", in_all=total),
     )
+    return counted.select(
+        *_CONTEXT,
+        (F.col("from_address") / F.col("in_all")).alias("address_share"),
+        _scaled_log(F.col("days")).alias("address_days"),
+        _scaled_log(F.col("from_address") / F.col("days")).alias("address_rate"),
+        (F.col("refused") / F.col("from_address")).alias("address_errors"),
+        (F.col("in_region") / F.col("in_all")).alias("region_share"),
+        (F.col("with_agent") / F.col("in_all")).alias("agent_share"),
+    ).distinct()
 
 
 def event_features(events: DataFrame) -> DataFrame:
@@ -79,10 +74,7 @@ def event_features(events: DataFrame) -> DataFrame:
             *(F.coalesce(text, F.lit(_ABSENT)).alias(name) for name, text in texts.items()),
         )
     )
-    habits = materialize(_habits(calls))
-    return calls.join(habits, [name for name in habits.columns if name not in MEASURES]).select(
-        "event_id", *CATEGORIES, *MEASURES
-    )
+    return calls.join(materialize(_habits(calls)), _CONTEXT).select("event_id", *CATEGORIES, *MEASURES)
 
 
 def training_labels(verdicts: DataFrame, before: datetime) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from auditloom.operators.groups import per, with_group_figures
 from auditloom.storage import materialize, materialize_measuring
 
 
@@ -105,16 +106,16 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to its least one."""
-    least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    moved = edges.join(least, "low", "left")
-    return moved.select("high", F.coalesce("least", "low").alias("low"), F.col("least").isNotNull().alias("moved"))
+    neighbours = edges.select("low", "high").union(edges.select("high", "low")).toDF("node", "neighbour")
+    node, neighbour, least = F.col("node"), F.col("neighbour"), F.col("least")
+    greater = with_group_figures(neighbours, per("node", least=F.min(neighbour))).where(neighbour > node)
+    return greater.select(neighbour, F.least(least, node), least < node).toDF("high", "low", "moved")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
     moves = F.col("low") != F.col("least")
-    return edges.join(least, "high").select(
+    return with_group_figures(edges, per("high", least=F.min("low"))).select(
         F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"),
         F.col("least").alias("low"),
         (moves | F.col("moved")).alias("moved"),

@@ -12,6 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from auditloom.operators.groups import per, with_group_figures
 from auditloom.storage import materialize, materialize_measuring
 
 # A token's index entries are dealt into blocks of about this size, each joined in its own task.
@@ -40,10 +41,10 @@ def _owned_sets(members: DataFrame, min_size: int) -> DataFrame:
 
 def _shared_tokens(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Each set's tokens that another owner has too, with a `grade` that orders them rarest first."""
-    holders = members.groupBy("token").count().where(F.col("count") > 1)
-    frequency = F.floor(4 * F.log2("count"))
+    shared = with_group_figures(members, per("token", holders=F.count("*"))).where(F.col("holders") > 1)
+    frequency = F.floor(4 * F.log2("holders"))
     grade = frequency * _GRADES_PER_FREQUENCY + F.pmod(F.xxhash64("token"), F.lit(_GRADES_PER_FREQUENCY))
-    return members.join(sets, "owner").join(holders, "token").select("set_id", "size", "token", grade.alias("grade"))
+    return shared.join(sets, "owner").select("set_id", "size", "token", grade.alias("grade"))
 
 
 def _prefixes(tokens: DataFrame, threshold: float) -> DataFrame:
@@ -59,10 +60,12 @@ def _prefixes(tokens: DataFrame, threshold: float) -> DataFrame:
 def _candidates(prefixes: DataFrame, threshold: float, block_size: int) -> DataFrame:
     """Pairs of a set and a smaller one whose first common token leaves room for enough overlap."""
     overlap_share = threshold / (1 + threshold)
-    index = prefixes.where(F.col("remaining") >= _at_least(2 * overlap_share, F.col("size")))
-    blocks = index.groupBy("token").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    small = index.join(blocks, "token").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
-    large = prefixes.join(blocks, "token").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    # As the smaller of a pair, a set needs only a shorter prefix.
+    is_indexed = F.col("remaining") >= _at_least(2 * overlap_share, F.col("size"))
+    blocks = F.col("blocks")
+    blocked = with_group_figures(prefixes, per("token", blocks=F.ceil(F.count_if(is_indexed) / block_size)))
+    small = blocked.where(is_indexed & (blocks > 0)).withColumn("block", F.pmod(F.xxhash64("set_id"), blocks))
+    large = blocked.where(blocks > 0).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
 
     needed = _at_least(overlap_share, F.col("large.size") + F.col("small.size"))
     is_smaller = F.struct("small.size", "small.set_id") < F.struct("large.size", "large.set_id")

@@ -45,20 +45,12 @@ def _newest(copies: DataFrame) -> DataFrame:
 
 def _upsert(table: SnapshotTable, records: DataFrame) -> None:
     """Append the new events, and rewrite only the days that hold an older copy of one of `records`."""
-    incoming = records.withColumns({"first_delivered_at": F.col("delivered_at"), "event_date": utc_day("event_time")})
-    # Ids alone show which events have several copies. All others need no choosing.
-    arriving = records.groupBy("event_id").agg(F.count("*").alias("copies"))
-    # A new copy may carry another time, so the older one can be in any day.
-    known = table.read().select("event_id", "event_date", F.lit(True).alias("is_stored"))
-    contested = storage.materialize(
-        known.join(arriving, "event_id")
-        .unionByName(arriving.where(F.col("copies") > 1), allowMissingColumns=True)
-        .drop("copies")
-    )
-    outdated_days = table.partitions_of(contested.where("is_stored"))
-    rows = table.read(outdated_days).unionByName(incoming.select(*table.schema.names))
-    settled = _newest(rows.join(contested, "event_id", "left_semi"))
-    table.commit(rows.join(contested, "event_id", "left_anti").unionByName(settled), replacing=outdated_days)
+    # A new copy may carry another time, so the ids of all days are searched.
+    known = table.read().join(records.select("event_id").distinct(), "event_id", "left_semi")
+    outdated_days = table.partitions_of(known)
+    incoming = records.select(*DECLARED_COLUMNS, "delivered_at", F.col("delivered_at").alias("first_delivered_at"))
+    copies = table.read(outdated_days).drop("event_date").unionByName(incoming)
+    table.commit(_newest(copies), replacing=outdated_days)
 
 
 def merge_batch(records: DataFrame, output_dir: str, batch_name: str) -> None:
