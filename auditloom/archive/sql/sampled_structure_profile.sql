@@ -2,7 +2,8 @@ WITH sampled AS (SELECT * FROM json_files ORDER BY file_path LIMIT 5),
 inspected AS (SELECT * FROM elements SEMI JOIN sampled USING (file_path) WHERE record_index < 10 AND is_object)
 SELECT 'summary' AS section_name,
        unnest(['sample_files', 'sample_records', 'inspected_records', 'estimated_total_events']) AS item_name,
-       unnest([files, records, (SELECT count(*) FROM inspected), records * (SELECT count(*) FROM json_files) // files]) AS amount
+       unnest([files, records, (SELECT count(*) FROM inspected),
+               records * (SELECT count(*) FROM json_files) // files]) AS amount
 FROM (SELECT count(*) AS files, sum(record_count)::BIGINT AS records FROM sampled) WHERE records > 0
 UNION ALL
 (SELECT 'field', field_name, count(*) FROM (SELECT unnest(json_keys(record)) AS field_name FROM inspected)

@@ -9,8 +9,15 @@ import logging
 from collections.abc import Callable, Sequence
 
 from auditloom import registry
+from auditloom.archive.coverage import MissingDaysError
+from auditloom.investigations import catalog
 from auditloom.session import build_session
 
+log = logging.getLogger("auditloom")
+
+# Errors in what the user asked for, which need a message and no traceback.
+_MISTAKES = (FileExistsError, FileNotFoundError, KeyError, MissingDaysError, ValueError)
+
 
 def _optional(convert: Callable[[str], object]) -> Callable[[str], object]:
     return lambda text: None if text == "none" else convert(text)
@@ -26,11 +33,14 @@ def _argument_options(annotation: str) -> dict:
     return {"type": _optional(convert) if annotation.endswith(" | None") else convert}
 
 
-def _add_query(commands, name: str, query: Callable) -> None:
-    description = inspect.getdoc(query)
-    command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+def _own_parameters(query: Callable) -> list[inspect.Parameter]:
+    """A query's parameters after the session and the data folder."""
+    return list(inspect.signature(query).parameters.values())[2:]
+
+
+def _add_arguments(command: argparse.ArgumentParser, query: Callable) -> None:
     command.add_argument("data_dir", help="folder with the input tables or log files")
-    for parameter in list(inspect.signature(query).parameters.values())[2:]:
+    for parameter in _own_parameters(query):
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             default=parameter.default,
@@ -48,24 +58,38 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, such as 'local[8]'; spark-submit sets its own")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
+    parser.add_argument("--log-file", help="append the log to this file instead of printing it")
     commands = parser.add_subparsers(dest="query", required=True, metavar="QUERY")
+    listing = commands.add_parser("templates", help="List the investigation templates.")
+    listing.add_argument("--category", choices=catalog.CATEGORIES)
     for name, query in registry.saved_queries().items():
-        _add_query(commands, name, query)
+        description = inspect.getdoc(query)
+        _add_arguments(commands.add_parser(name, help=description.splitlines()[0], description=description), query)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    options = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("auditloom").setLevel(options.log_level)
-
-    settings = dict(setting.split("=", 1) for setting in options.conf)
-    spark = build_session(options.master, settings)
+def _run_query(options: argparse.Namespace) -> None:
+    spark = build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
     query = registry.saved_queries()[options.query]
-    parameters = {name: getattr(options, name) for name in list(inspect.signature(query).parameters)[2:]}
-    result = query(spark, options.data_dir, **parameters)
+    values = {parameter.name: getattr(options, parameter.name) for parameter in _own_parameters(query)}
+    result = query(spark, options.data_dir, **values)
     if options.save:
         result.write.parquet(options.save)
     else:
         result.show(options.show, truncate=60)
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    options = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s", filename=options.log_file)
+    log.setLevel(options.log_level)
+    if options.query == "templates":
+        for template in catalog.select_templates(category=options.category):
+            print(f"{template.name:25}{template.category:19}{template.title}: {template.description}")
+        return 0
+    try:
+        _run_query(options)
+    except _MISTAKES as mistake:
+        log.error("%s", mistake, exc_info=options.log_level == "DEBUG")
+        return 1
     return 0

@@ -75,6 +75,24 @@ def mentioning(events: DataFrame, text: str, *names: str) -> DataFrame:
     return with_identity(events, *names)
 
 
+def tally(events: DataFrame, *columns: str, **figures: Column) -> DataFrame:
+    """Pre-aggregate events by `columns`, which may name identity fields.
+
+    Gives `event_count`, `first_event`, `last_event` and any further `figures`. All calls
+    of a session carry the same identity text, so it is grouped by first and parsed
+    afterwards. The same `columns` can therefore stand in several rows.
+    """
+    unparsed = [name for name in columns if name not in events.columns]
+    keys = dict.fromkeys("user_identity" if name in unparsed else name for name in columns)
+    tallies = events.groupBy(*keys).agg(
+        F.count("*").alias("event_count"),
+        F.min("event_time").alias("first_event"),
+        F.max("event_time").alias("last_event"),
+        *(figure.alias(name) for name, figure in figures.items()),
+    )
+    return with_identity(tallies, *unparsed)
+
+
 def timed(events: DataFrame) -> DataFrame:
     """The events that have a time."""
     return events.where(F.col("event_time").isNotNull())

@@ -120,10 +120,11 @@ def risk_scorecard(events: DataFrame) -> DataFrame:
         "change_events": ev.is_change(),
         "exfiltration_events": ev.is_data_read(),
     }
-    named = ev.with_identity(events, "user_name").where(F.col("user_name").isNotNull())
+    hits = {name: F.count_if(test) for name, test in classes.items()}
     counts = (
-        ev.with_response(named, "error_code")
+        ev.tally(ev.with_response(events, "error_code"), "user_name", **hits)
+        .where(F.col("user_name").isNotNull())
         .groupBy("user_name")
-        .agg(F.count("*").alias("total_events"), *(F.count_if(test).alias(name) for name, test in classes.items()))
+        .agg(F.sum("event_count").alias("total_events"), *(F.sum(name).alias(name) for name in classes))
     )
     return counts.withColumn("templates_hit", sum((F.col(name) > 0).cast("int") for name in classes))

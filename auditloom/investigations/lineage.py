@@ -45,9 +45,9 @@ def role_sessions(events: DataFrame) -> DataFrame:
     facts = ("issued_at", "caller_type", "caller_name", "caller_ip", "role_arn")
     issued = issues.groupBy("access_key_id").agg(F.min(sort_key("is_foreign_copy", *facts)).alias("issue"))
     usage = (
-        ev.attributed(events, "access_key_id")
+        ev.tally(events, "access_key_id")
         .groupBy("access_key_id")
-        .agg(F.count("*").alias("event_count"), F.max("event_time").alias("last_used"))
+        .agg(F.sum("event_count").alias("event_count"), F.max("last_event").alias("last_used"))
     )
     sessions = issued.join(usage, "access_key_id", "left").fillna(0, "event_count")
     return sessions.select("access_key_id", *(f"issue.{fact}" for fact in facts), "event_count", "last_used")
@@ -71,16 +71,17 @@ def blast_radius(events: DataFrame, indicators: DataFrame) -> DataFrame:
         F.col("node").alias("access_key_id"), F.col("hops").cast("int"), F.col("source").alias("start_key")
     )
     usage = (
-        ev.attributed(events, "access_key_id")
+        ev.tally(events, "access_key_id", "recipient_account_id")
         .groupBy("access_key_id")
-        .agg(F.count("*").alias("event_count"), F.count_distinct("recipient_account_id").alias("account_count"))
+        .agg(F.sum("event_count").alias("event_count"), F.count_distinct("recipient_account_id").alias("account_count"))
     )
     return reached.join(usage, "access_key_id", "left").fillna(0, ["event_count", "account_count"])
 
 
 def linked_users(events: DataFrame, max_users_per_address: int = 5) -> DataFrame:
     """Groups of users connected by shared addresses. An address with more users is a gateway and links nobody."""
-    uses = materialize(ev.attributed(events, "user_name").select("user_name", "source_ip_address").distinct())
+    use = ("user_name", "source_ip_address")
+    uses = materialize(ev.tally(events, *use).where(is_filled("user_name")).select(*use).distinct())
     # Tying each user to the address's least user connects them all without listing pairs.
     shared = with_group_figures(
         uses.where(is_filled("source_ip_address")),

@@ -52,10 +52,10 @@ def service_trends(events: DataFrame, days: DayRange) -> DataFrame:
 def top_users(events: DataFrame, count: int = 10) -> DataFrame:
     """The most active pairs of identity type and user name."""
     users = (
-        ev.with_identity(events, "user_type", "user_name")
+        ev.tally(events, "user_type", "user_name", "event_name")
         .where(F.col("user_type").isNotNull())
         .groupBy("user_type", "user_name")
-        .agg(F.count("*").alias("activity_count"), F.count_distinct("event_name").alias("unique_actions"))
+        .agg(F.sum("event_count").alias("activity_count"), F.count_distinct("event_name").alias("unique_actions"))
     )
     display_name = F.when(is_filled("user_name"), F.col("user_name")).otherwise("N/A").alias("display_name")
     named = users.select("user_type", "user_name", display_name, "activity_count", "unique_actions")

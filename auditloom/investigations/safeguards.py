@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.functions import events as ev
+from auditloom.functions.text import is_filled
 from auditloom.functions.times import HOUR, MICROS, hour_start, slot
 from auditloom.operators.timelines import count_nearby
 from auditloom.storage import materialize
@@ -14,7 +15,7 @@ ROOT_TYPE = "Root"
 
 
 def root_activity(events: DataFrame) -> DataFrame:
-    """For each account whose root identity was used: how much, from how many addresses, and to change what."""
+    """For each account whose root identity was used: how much, from how many addresses, and when."""
     calls = ev.mentioning(events, ROOT_TYPE, "user_type").where(F.col("user_type") == ROOT_TYPE)
     return calls.groupBy("recipient_account_id").agg(
         F.count("*").alias("event_count"),
@@ -30,13 +31,14 @@ def roles_without_mfa(events: DataFrame) -> DataFrame:
     """The roles that were used in sessions opened without a second factor, and how much."""
     unprotected = F.col("mfa_authenticated") == "false"
     return (
-        ev.attributed(events, "role_name", "caller_account", "access_key_id", "mfa_authenticated")
+        ev.tally(events, "role_name", "caller_account", "access_key_id", "mfa_authenticated")
+        .where(is_filled("role_name"))
         .groupBy("caller_account", "role_name")
         .agg(
-            F.count("*").alias("event_count"),
-            F.count_if(unprotected).alias("events_without_mfa"),
+            F.sum("event_count").alias("event_count"),
+            F.sum(F.when(unprotected, F.col("event_count"))).alias("events_without_mfa"),
             F.count_distinct(F.when(unprotected, F.col("access_key_id"))).alias("keys_without_mfa"),
-            F.max(F.when(unprotected, F.col("event_time"))).alias("last_without_mfa"),
+            F.max(F.when(unprotected, F.col("last_event"))).alias("last_without_mfa"),
         )
         .where(F.col("events_without_mfa") > 0)
     )

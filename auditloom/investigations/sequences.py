@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditloom.functions import events as ev
+from auditloom.functions.text import is_filled
 from auditloom.functions.times import (
     DAY,
     HOUR,
@@ -16,6 +17,7 @@ from auditloom.functions.times import (
     midnight,
     seconds_between,
     slot,
+    utc_day,
 )
 from auditloom.operators.groups import per, with_group_figures
 from auditloom.operators.ordering import sort_key, stack_values
@@ -79,12 +81,13 @@ def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
 def first_seen(events: DataFrame, days: DayRange) -> DataFrame:
     """The addresses, regions and actions of `days` that a user with earlier history never had before."""
     in_history = F.col("event_time") < midnight(days.start)
-    named = ev.attributed(events.where(in_history | days.has_instant(F.col("event_time"))), "user_name")
+    relevant = events.where(in_history | days.has_instant(F.col("event_time")))
     kinds = {"source_ip": "source_ip_address", "region": "aws_region", "action": "event_name"}
+    named = ev.tally(relevant, "user_name", *kinds.values()).where(is_filled("user_name"))
     habits = materialize(
-        stack_values(named, kinds, "user_name", "event_time")
+        stack_values(named, kinds, "user_name", "first_event", "event_count")
         .groupBy("user_name", F.col("section_name").alias("item_kind"), "item_name")
-        .agg(F.min("event_time").alias("first_seen"), F.count("*").alias("event_count"))
+        .agg(F.min("first_event").alias("first_seen"), F.sum("event_count").alias("event_count"))
     )
     is_old = F.col("first_seen") < midnight(days.start)
     of_known_users = with_group_figures(habits, per("user_name", is_known=F.bool_or(is_old))).where("is_known")
@@ -93,13 +96,15 @@ def first_seen(events: DataFrame, days: DayRange) -> DataFrame:
 
 def keys_on_many_addresses(events: DataFrame, min_addresses: int = 2) -> DataFrame:
     """Access keys used from several addresses within one clock hour, as a stolen key would be."""
+    hourly = ev.timed(events).withColumn("hour_start", hour_start("event_time"))
     return (
-        ev.attributed(ev.timed(events), "access_key_id")
-        .groupBy("access_key_id", hour_start("event_time").alias("hour_start"))
+        ev.tally(hourly, "access_key_id", "hour_start", "source_ip_address", "aws_region")
+        .where(is_filled("access_key_id"))
+        .groupBy("access_key_id", "hour_start")
         .agg(
             F.count_distinct("source_ip_address").alias("unique_ips"),
             F.count_distinct("aws_region").alias("unique_regions"),
-            F.count("*").alias("event_count"),
+            F.sum("event_count").alias("event_count"),
         )
         .where(F.col("unique_ips") >= min_addresses)
     )
@@ -111,14 +116,15 @@ def reawakened_keys(events: DataFrame, idle_days: int = 14) -> DataFrame:
         raise ValueError("idle_days must be at least 1")
     # No such silence fits inside a day, so the window needs only one row per key and day.
     active_days = (
-        ev.attributed(ev.timed(events), "access_key_id")
-        .groupBy("access_key_id", slot("event_time", DAY).alias("day"))
-        .agg(F.min(sort_key("event_time", "source_ip_address")).alias("first"), F.max("event_time").alias("last"))
+        ev.tally(ev.timed(events).withColumn("day", utc_day("event_time")), "access_key_id", "day", "source_ip_address")
+        .where(is_filled("access_key_id"))
+        .groupBy("access_key_id", "day")
+        .agg(F.min(sort_key("first_event", "source_ip_address")).alias("first"), F.max("last_event").alias("last"))
     )
     gaps = active_days.select(
         "access_key_id",
         F.lag("last").over(Window.partitionBy("access_key_id").orderBy("day")).alias("last_used"),
-        F.col("first.event_time").alias("woke_at"),
+        F.col("first.first_event").alias("woke_at"),
         "first.source_ip_address",
     )
     idle = floor_divide(seconds_between("last_used", "woke_at"), DAY).cast("int")

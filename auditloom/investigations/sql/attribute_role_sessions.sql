@@ -7,7 +7,8 @@ WITH issues AS (
 chosen AS (
     SELECT * FROM issues
     QUALIFY row_number() OVER (PARTITION BY access_key_id
-        ORDER BY caller_type IS NOT DISTINCT FROM 'AWSAccount', issued_at, caller_type, caller_name, caller_ip, role_arn) = 1
+        ORDER BY caller_type IS NOT DISTINCT FROM 'AWSAccount',
+                 issued_at, caller_type, caller_name, caller_ip, role_arn) = 1
 )
 SELECT chosen.*, count(calls.access_key_id) AS event_count, max(event_time) AS last_used
 FROM chosen LEFT JOIN calls ON calls.access_key_id = chosen.access_key_id GROUP BY ALL

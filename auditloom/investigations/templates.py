@@ -75,14 +75,14 @@ def resource_creation(events: DataFrame, ordered: bool = True) -> DataFrame:
 def service_usage(events: DataFrame, ordered: bool = True) -> DataFrame:
     """Each service's events, distinct actions and users, and first and last use."""
     rows = (
-        ev.with_identity(events, "user_name")
+        ev.tally(events, "event_source", "event_name", "user_name")
         .groupBy("event_source")
         .agg(
-            F.count("*").alias("event_count"),
+            F.sum("event_count").alias("event_count"),
             F.count_distinct("event_name").alias("unique_events"),
             F.count_distinct("user_name").alias("unique_users"),
-            F.min("event_time").alias("first_event"),
-            F.max("event_time").alias("last_event"),
+            F.min("first_event").alias("first_event"),
+            F.max("last_event").alias("last_event"),
         )
     )
     return _sorted(rows, ordered, F.desc("event_count"), F.asc_nulls_last("event_source"))
@@ -111,15 +111,15 @@ def timeline_reconstruction(
 def user_activity(events: DataFrame, ordered: bool = True) -> DataFrame:
     """Each named user's events, distinct actions and addresses, and first and last activity."""
     rows = (
-        ev.with_identity(events, "user_name", "user_type")
+        ev.tally(events, "user_name", "user_type", "event_name", "source_ip_address")
         .where(F.col("user_name").isNotNull())
         .groupBy("user_name", "user_type")
         .agg(
-            F.count("*").alias("total_events"),
+            F.sum("event_count").alias("total_events"),
             F.count_distinct("event_name").alias("unique_events"),
             F.count_distinct("source_ip_address").alias("unique_ips"),
-            F.min("event_time").alias("first_activity"),
-            F.max("event_time").alias("last_activity"),
+            F.min("first_event").alias("first_activity"),
+            F.max("last_event").alias("last_activity"),
         )
     )
     return _sorted(rows, ordered, F.desc("total_events"), F.asc("user_name"))
@@ -138,10 +138,10 @@ def anomalous_behavior(
 ) -> DataFrame:
     """Addresses with very many events, or with activity in many regions."""
     rows = (
-        ev.with_identity(events, "user_name")
+        ev.tally(events, "source_ip_address", "event_name", "user_name", "aws_region")
         .groupBy("source_ip_address")
         .agg(
-            F.count("*").alias("event_count"),
+            F.sum("event_count").alias("event_count"),
             F.count_distinct("event_name").alias("unique_events"),
             F.count_distinct("user_name").alias("unique_users"),
             F.count_distinct("aws_region").alias("regions_accessed"),

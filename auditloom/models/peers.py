@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditloom.functions import events as ev
+from auditloom.functions.text import is_filled
 from auditloom.models.training import in_fixed_order
 from auditloom.operators.ordering import top
 from auditloom.operators.similarity import similar_sets
@@ -20,9 +21,14 @@ from auditloom.storage import materialize, materialize_measuring
 MAX_DIMENSIONS = 512
 
 
+def _named_calls(events: DataFrame, *columns: str) -> DataFrame:
+    """The tally of the events that have a user name and all of `columns`."""
+    return ev.tally(events.dropna(subset=columns), "user_name", *columns).where(is_filled("user_name"))
+
+
 def similar_users(events: DataFrame, threshold: float = 0.5, min_pairs: int = 5) -> DataFrame:
     """All pairs of users whose sets of (account, action) have a Jaccard similarity of at least `threshold`."""
-    calls = ev.attributed(events.dropna(subset=["recipient_account_id", "event_name"]), "user_name")
+    calls = _named_calls(events, "recipient_account_id", "event_name")
     # The length keeps two different pairs from being spelled the same.
     token = F.concat_ws(":", F.length("recipient_account_id"), "recipient_account_id", "event_name")
     members = calls.select(F.col("user_name").alias("owner"), token.alias("token"))
@@ -31,7 +37,9 @@ def similar_users(events: DataFrame, threshold: float = 0.5, min_pairs: int = 5)
 
 def service_shares(events: DataFrame, min_events: int) -> DataFrame:
     """The `share` of each service in the events of each user who has at least `min_events`."""
-    uses = ev.attributed(events.dropna(subset="event_source"), "user_name").groupBy("user_name", "event_source").count()
+    calls = _named_calls(events, "event_source")
+    uses = calls.groupBy("user_name", "event_source").agg(F.sum("event_count").alias("count"))
+    # The window sees one row per service.
     totals = uses.withColumn("event_count", F.sum("count").over(Window.partitionBy("user_name")))
     active = totals.where(F.col("event_count") >= min_events)
     return active.withColumn("share", F.col("count") / F.col("event_count")).drop("count")

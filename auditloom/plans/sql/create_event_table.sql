@@ -4,7 +4,8 @@ SELECT field_name, field_position,
        true AS is_nullable, row_count, filled_count
 FROM (SELECT unnest(['eventVersion', 'userIdentity', 'eventTime', 'eventSource', 'eventName', 'awsRegion',
                      'sourceIPAddress', 'userAgent', 'requestParameters', 'responseElements', 'requestID', 'eventID',
-                     'eventType', 'recipientAccountId', 'sharedEventID', 'vpcEndpointId', 'eventCategory']) AS field_name,
+                     'eventType', 'recipientAccountId', 'sharedEventID', 'vpcEndpointId',
+                     'eventCategory']) AS field_name,
              unnest(range(1, 18))::INT AS field_position, count(*) AS row_count,
              unnest([count(event_version), count(user_identity), count(event_time), count(event_source),
                      count(event_name), count(aws_region), count(source_ip_address), count(user_agent),

@@ -59,13 +59,9 @@ def describe_event_table(table: DataFrame) -> DataFrame:
 def activity_totals(events: DataFrame) -> DataFrame:
     """Events, errors and distinct users per day, account and service, with subtotals and a grand total."""
     keys = ["event_date", "recipient_account_id", "event_source"]
-    # The roll-up copies each row for every level, so it starts from one row per user and finest group.
-    per_user = (
-        ev.with_response(ev.with_identity(ev.timed(events), "user_name"), "error_code")
-        .withColumn("event_date", utc_day("event_time"))
-        .groupBy(*keys, "user_name")
-        .agg(F.count("*").alias("events"), F.count_if(ev.is_refused()).alias("errors"))
-    )
+    dated = ev.with_response(ev.timed(events), "error_code").withColumn("event_date", utc_day("event_time"))
+    # The roll-up copies each row for every level, so it starts from counts per caller and finest group.
+    per_user = ev.tally(dated, *keys, "user_name", errors=F.count_if(ev.is_refused()))
     level = (
         F.when(F.grouping("event_date") == 1, "all")
         .when(F.grouping("recipient_account_id") == 1, "day")
@@ -76,7 +72,7 @@ def activity_totals(events: DataFrame) -> DataFrame:
         per_user.rollup(*keys)
         .agg(
             level.alias("total_level"),
-            F.sum("events").alias("event_count"),
+            F.sum("event_count").alias("event_count"),
             F.sum("errors").alias("error_count"),
             F.count_distinct("user_name").alias("unique_users"),
         )

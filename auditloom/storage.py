@@ -6,6 +6,7 @@ so they outlive any executor.
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 
@@ -13,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -88,7 +91,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     """The caller's output folder, or else a new one for this run of `job` in the shared folder."""
-    return str(chosen) if chosen else join(shared_folder(spark), f"{job}-{uuid.uuid4().hex}")
+    folder = str(chosen) if chosen else join(shared_folder(spark), f"{job}-{uuid.uuid4().hex}")
+    log.info("Writing to %s", folder)
+    return folder
 
 
 def checkpoint_of(table_root: str) -> str:

@@ -97,10 +97,13 @@ class _Dice(random.Random):
     def spoil(self, value) -> str | None:
         """JSON text for `value`, at times written oddly or damaged."""
         text = json.dumps(value, ensure_ascii=self.random() < 0.5, indent=self.choice([None, None, 1]))
-        escaped = text.replace("LKEY", "\\u004cKEY").replace("deploy_bot", "deploy\\u005fbot").replace("-vault", "\\u002dvault")
+        escaped = text.replace("LKEY", "\\u004cKEY").replace("deploy_bot", "deploy\\u005fbot")
+        escaped = escaped.replace("-vault", "\\u002dvault")
         damaged = [None, "null", "{}", "", "[]", '"text"', text[:-1], text[: len(text) // 2], text + "}", f"[{text}]"]
         roll = self.random()
-        return self.choice([*damaged, text.replace('"', "'"), text + " x"]) if roll < 0.08 else escaped if roll < 0.2 else text
+        if roll < 0.08:
+            return self.choice([*damaged, text.replace('"', "'"), text + " x"])
+        return escaped if roll < 0.2 else text
 
 
 def _identity(dice: _Dice) -> dict:
@@ -116,7 +119,9 @@ def _identity(dice: _Dice) -> dict:
 
 
 def _instances(dice: _Dice) -> dict:
-    items = [dice.maybe([{"instanceId": f"i-{dice.randrange(60)}"}] * 5 + [{}, {"instanceId": None}, 3]) for _ in range(2)]
+    items = [
+        dice.maybe([{"instanceId": f"i-{dice.randrange(60)}"}] * 5 + [{}, {"instanceId": None}, 3]) for _ in range(2)
+    ]
     return {"items": items}
 
 
@@ -160,7 +165,9 @@ def _audit_record(dice: _Dice) -> dict:
 def _audit_records(dice: _Dice) -> list[dict]:
     rows = [_audit_record(dice) for _ in range(4000)]
     for original in dice.sample(rows, 200):
-        change = dice.choice([{}, {"delivered_at": at("2025-08-03")}, {"user_agent": None}, {"event_time": dice.instant()}])
+        change = dice.choice(
+            [{}, {"delivered_at": at("2025-08-03")}, {"user_agent": None}, {"event_time": dice.instant()}]
+        )
         rows.append({**original, **change})
 
     # A silence of exactly 14 days, and one a tick shorter.
@@ -168,7 +175,9 @@ def _audit_records(dice: _Dice) -> list[dict]:
         rows += [call(time, {"accessKeyId": key}, source_ip_address="10.9.9.9") for time in ("2025-07-08 10:00", wakes)]
     # Users chained by addresses, and a long chain of keys that hangs on a watched one.
     for n in range(30):
-        rows += [call(identity={"userName": f"chain{(m * 7) % 31}"}, source_ip_address=f"10.7.0.{n}") for m in (n, n + 1)]
+        rows += [
+            call(identity={"userName": f"chain{(m * 7) % 31}"}, source_ip_address=f"10.7.0.{n}") for m in (n, n + 1)
+        ]
         issued = json.dumps({"credentials": {"accessKeyId": f"CHAIN{n + 1}"}})
         rows.append(call(identity={"accessKeyId": f"CHAIN{n}"}, event_name="AssumeRole", response_elements=issued))
     return rows + _safeguard_calls()
@@ -197,8 +206,20 @@ def _safeguard_calls() -> list[dict]:
 def _log_record(dice: _Dice):
     if dice.random() < 0.08:
         return dice.choice([None, 17, "lost record", '{"eventName":"GetObject"}', [], [{"eventName": "Get"}], {}, True])
-    times = ["2025-07-25T00:00:00Z", "2025-07-31T23:59:59.999999Z", "2025-08-01T01:30:00+02:00", "2025-07-24t23:00:00.5z"]
-    nonsense = ["2025-07-26 10:00:00Z", "2025-07-26T10:00:00", "2025-02-30T10:00:00Z", "2025-07-26T24:00:00Z", "", "now"]
+    times = [
+        "2025-07-25T00:00:00Z",
+        "2025-07-31T23:59:59.999999Z",
+        "2025-08-01T01:30:00+02:00",
+        "2025-07-24t23:00:00.5z",
+    ]
+    nonsense = [
+        "2025-07-26 10:00:00Z",
+        "2025-07-26T10:00:00",
+        "2025-02-30T10:00:00Z",
+        "2025-07-26T24:00:00Z",
+        "",
+        "now",
+    ]
     record = {
         "eventVersion": "1.08",
         "eventTime": dice.maybe(times * 6 + nonsense),
@@ -227,10 +248,19 @@ def _log_text(dice: _Dice) -> str:
 
 
 def _object_key(dice: _Dice, number: int) -> str:
-    folder = dice.choice([FOLDER] * 6 + ["AWSLogs/02/Trail/eu-ridge-1"] * 3 + ["AWSLogs/02/Trail-Digest/x", "manual", f"/{FOLDER}"])
-    days = ["2025/07/24", "2025/07/25", "2025/07/26", "2025/07/27", "2025/07/31", "2025/08/01", "2025/08/03", "2025/08/04"]
-    day = dice.choice(days * 3 + ["2025/7/26", "2025/02/30", "2025/07/25/retry", "2025/07/260", "2025/07/25/2025/07/26"])
-    names = [f"{number}.gz", f".{number}.json.gz", f"{number} é+%41.json.gz", f"{number}.gz.json.gz", f"{number}.json.gz\n"]
+    odd_folders = ["AWSLogs/02/Trail-Digest/x", "manual", f"/{FOLDER}"]
+    folder = dice.choice([FOLDER] * 6 + ["AWSLogs/02/Trail/eu-ridge-1"] * 3 + odd_folders)
+    days = [f"2025/{day}" for day in ("07/24", "07/25", "07/26", "07/27", "07/31", "08/01", "08/03", "08/04")]
+    day = dice.choice(
+        days * 3 + ["2025/7/26", "2025/02/30", "2025/07/25/retry", "2025/07/260", "2025/07/25/2025/07/26"]
+    )
+    names = [
+        f"{number}.gz",
+        f".{number}.json.gz",
+        f"{number} é+%41.json.gz",
+        f"{number}.gz.json.gz",
+        f"{number}.json.gz\n",
+    ]
     return f"{folder}/{day}/" + dice.choice([f"{number}.json.gz"] * 15 + names + [f"{number}/", f"a..{number}.gz"])
 
 
@@ -238,7 +268,15 @@ def _download(dice: _Dice, text: str) -> bytes:
     whole = zipped(text)
     wrong_checksum = whole[:-8] + bytes(4) + whole[-4:]
     two_members = zipped(text.encode()[:7]) + zipped(text.encode()[7:])
-    odd = [whole[:-1], wrong_checksum, text.encode(), b"", zipped(b'{"Records":["\xff"]}'), two_members, whole + b"junk"]
+    odd = [
+        whole[:-1],
+        wrong_checksum,
+        text.encode(),
+        b"",
+        zipped(b'{"Records":["\xff"]}'),
+        two_members,
+        whole + b"junk",
+    ]
     return dice.choice(odd) if dice.random() < 0.2 else whole
 
 
@@ -252,7 +290,13 @@ def _archive(dice: _Dice) -> dict[str, list[dict]]:
             checksum = dice.maybe([true_digest, true_digest.upper()], 0.3)
             etag = dice.choice(['"abc"', '""a"b""', ""])
             listing.append(
-                {"object_key": key, "size_bytes": len(zipped(text)), "etag": etag, "last_modified": listed_at, "checksum_sha256": checksum}
+                {
+                    "object_key": key,
+                    "size_bytes": len(zipped(text)),
+                    "etag": etag,
+                    "last_modified": listed_at,
+                    "checksum_sha256": checksum,
+                }
             )
         if dice.random() < 0.88:
             raw.append({"file_path": key, "gz_bytes": body, "modified_at": listed_at + wait})
@@ -265,7 +309,8 @@ def _archive(dice: _Dice) -> dict[str, list[dict]]:
 
 
 def _fetch_requests(dice: _Dice) -> list[dict]:
-    days = ["2025/07/25", "2025-07-26", "2025/08/03", "2025-07-20"] * 4 + ["2025/7/26", "2025-07/26", "2025/02/30", "soon"]
+    days = ["2025/07/25", "2025-07-26", "2025/08/03", "2025-07-20"] * 4
+    days += ["2025/7/26", "2025-07/26", "2025/02/30", "soon"]
     buckets = ["arn:aws:s3:::audit-archive-example"] * 4 + ["audit-archive-example", "a:::b:::other", ""]
     prefixes = [FOLDER, FOLDER, f"{FOLDER}/", f"{FOLDER}/2025/07/25", "manual", "AWSLogs", ""]
     return [
@@ -281,11 +326,24 @@ def _fetch_requests(dice: _Dice) -> list[dict]:
 
 
 def _watch_indicators(dice: _Dice) -> list[dict]:
-    texts = {"ip": ADDRESSES, "access_key": [*KEYS[1:6], "unused"], "user_name": USERS, "role_name": ["deploy_bot"], "domain": ADDRESSES}
+    texts = {
+        "ip": ADDRESSES,
+        "access_key": [*KEYS[1:6], "unused"],
+        "user_name": USERS,
+        "role_name": ["deploy_bot"],
+        "domain": ADDRESSES,
+    }
     rows = [{"indicator_id": 0, "indicator_kind": "access_key", "indicator_text": "CHAIN2"}]
     for number, kind in enumerate(dice.choices(list(texts), k=70), start=1):
         period = {name: dice.maybe([dice.instant()], 0.4) for name in ("valid_from", "valid_to")}
-        rows.append({"indicator_id": number, "indicator_kind": dice.maybe([kind]), "indicator_text": dice.maybe(texts[kind]), **period})
+        rows.append(
+            {
+                "indicator_id": number,
+                "indicator_kind": dice.maybe([kind]),
+                "indicator_text": dice.maybe(texts[kind]),
+                **period,
+            },
+        )
     return rows
 
 
@@ -311,7 +369,12 @@ def _hunt_rules() -> list[dict]:
 
 def _triage_labels(dice: _Dice) -> list[dict]:
     return [
-        {"label_id": n, "event_id": f"e{dice.randrange(3000)}", "is_malicious": dice.maybe([True, False]), "labelled_at": dice.instant()}
+        {
+            "label_id": n,
+            "event_id": f"e{dice.randrange(3000)}",
+            "is_malicious": dice.maybe([True, False]),
+            "labelled_at": dice.instant(),
+        }
         for n in range(200)
     ]
 

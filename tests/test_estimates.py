@@ -54,7 +54,9 @@ def test_rolling_and_free_periods_come_from_the_stored_sketches(spark, data_dir,
         assert_period(figures, period(figures.aws_region, figures.event_date, 7))
 
     fortnight = DayRange.of("2025-07-12", "2025-07-25")
-    for figures in estimates.period_estimates(spark.read.parquet(str(tmp_path / "daily_sketches")), fortnight).collect():
+    for figures in estimates.period_estimates(
+        spark.read.parquet(str(tmp_path / "daily_sketches")), fortnight
+    ).collect():
         assert_period(figures, period(figures.aws_region, fortnight.end, 14))
 
 

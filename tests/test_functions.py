@@ -58,8 +58,19 @@ def test_a_string_is_found_only_as_a_whole_value(spark, value):
 
 
 def test_only_rfc_3339_text_is_an_instant(spark):
-    texts = ["2025-07-25T10:00:00Z", "2025-07-25t10:00:00.25z", "2025-07-25T00:10:00.1234567-05:30", "1969-12-31T23:59:59.5Z"]
-    texts += ["2025-07-25", "2025-07-25 10:00:00Z", "2025-07-25T10:00:00", "2025-02-29T10:00:00Z", "2025-07-25T10:00:00Z\n"]
+    texts = [
+        "2025-07-25T10:00:00Z",
+        "2025-07-25t10:00:00.25z",
+        "2025-07-25T00:10:00.1234567-05:30",
+        "1969-12-31T23:59:59.5Z",
+    ]
+    texts += [
+        "2025-07-25",
+        "2025-07-25 10:00:00Z",
+        "2025-07-25T10:00:00",
+        "2025-02-29T10:00:00Z",
+        "2025-07-25T10:00:00Z\n",
+    ]
     texts += ["2025-07-25T10:00:00+0200", "2025-07-25T24:00:00Z", "now", "", None]
     expected = [row[0] for row in plain_rows([(by_hand.instant(value),) for value in texts])]
     assert evaluate(spark, texts, times.parse_instant) == expected
@@ -95,7 +106,17 @@ def test_keys_and_processed_paths_map_to_each_other(spark):
 
 
 def test_paths_that_could_leave_their_folder_are_recognised(spark):
-    inside, outside = ["a/b.json", "a..b/.c", "..."], ["../a", "a/../../b", "a/..", "/a", "a//b", "a/./b", "a/", "", "a\x00"]
+    inside, outside = ["a/b.json", "a..b/.c", "..."], [
+        "../a",
+        "a/../../b",
+        "a/..",
+        "/a",
+        "a//b",
+        "a/./b",
+        "a/",
+        "",
+        "a\x00",
+    ]
     assert evaluate(spark, inside + outside, paths.stays_inside) == [True] * len(inside) + [False] * len(outside)
 
 

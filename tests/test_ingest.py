@@ -22,19 +22,26 @@ def read_report(output_dir: Path) -> tuple[dict, list[dict]]:
     return json.loads((output_dir / "reports" / "integrity_report.json").read_text()), failures
 
 
+def selected_objects(data_dir: str) -> list[dict]:
+    """The listed objects that the ingest jobs take by default."""
+    days = ((by_hand.path_day(row["object_key"], r".*\.gz"), row) for row in read_rows(data_dir, "store_listing"))
+    return [row for day, row in days if day and date(2025, 7, 8) <= day <= date(2025, 8, 3)]
+
+
 def test_ingest_equals_a_file_by_file_run(spark, data_dir, tmp_path):
     downloads = {row["file_path"]: row["gz_bytes"] for row in read_rows(data_dir, "raw_files")}
     expected, files = [], {}
-    for listed in read_rows(data_dir, "store_listing"):
+    for listed in selected_objects(data_dir):
         key = listed["object_key"]
-        if date(2025, 7, 8) <= (by_hand.path_day(key, r".*\.gz") or date.min) <= date(2025, 8, 3):
-            body = downloads.get(key)
-            text = by_hand.unzipped(body)
-            records, path = by_hand.records_of(text), None if text is None else key.replace(".gz", ".json")
-            flags = (body is not None, body is not None and len(body) == listed["size_bytes"], text is not None, records is not None)
-            expected.append((key, *flags, None if records is None else len(records), path))
-            if path:
-                files[path] = text.encode()
+        body = downloads.get(key)
+        text = by_hand.unzipped(body)
+        records = by_hand.records_of(text)
+        path = None if text is None else key.replace(".gz", ".json")
+        has_listed_size = body is not None and len(body) == listed["size_bytes"]
+        flags = (body is not None, has_listed_size, text is not None, records is not None)
+        expected.append((key, *flags, None if records is None else len(records), path))
+        if path:
+            files[path] = text.encode()
 
     for _ in range(2):
         assert_same_rows(plans.ingest_log_archive(spark, data_dir, output_dir=str(tmp_path)), expected)
@@ -44,9 +51,29 @@ def test_ingest_equals_a_file_by_file_run(spark, data_dir, tmp_path):
     assert report["validation_result"]["decompressed_files"] == len(files)
 
 
+def test_downloading_copies_the_listed_logs_and_a_rerun_keeps_the_whole_ones(spark, data_dir, tmp_path):
+    bodies = {row["file_path"]: row["gz_bytes"] for row in read_rows(data_dir, "raw_files")}
+    sizes = {row["object_key"]: row["size_bytes"] for row in selected_objects(data_dir)}
+
+    def outcome(key: str, if_whole: str) -> str:
+        if key not in bodies:
+            return "missing"
+        return if_whole if len(bodies[key]) == sizes[key] else "size_mismatch"
+
+    for if_whole in ("copied", "kept"):
+        result = plans.download_log_files(spark, data_dir, output_dir=str(tmp_path))
+        assert_same_rows(result, [(key, size, outcome(key, if_whole)) for key, size in sizes.items()])
+        assert read_tree(tmp_path / "raw") == {key: bodies[key] for key in sizes if key in bodies}
+
+
 def test_no_key_makes_ingest_write_outside_its_folder(spark, tmp_path, caplog):
     day = f"{FOLDER}/2025/07/25"
-    keys = [f"{day}/a.json.gz", f"{day}/{'../' * 9}escaped.json.gz", f"{day}/{'n' * 300}.json.gz", f"{day}/nul\x00.json.gz"]
+    keys = [
+        f"{day}/a.json.gz",
+        f"{day}/{'../' * 9}escaped.json.gz",
+        f"{day}/{'n' * 300}.json.gz",
+        f"{day}/nul\x00.json.gz",
+    ]
     time, body = at("2025-07-25"), zipped(GOOD)
     source = write_tables(
         tmp_path,
@@ -63,7 +90,9 @@ def test_no_key_makes_ingest_write_outside_its_folder(spark, tmp_path, caplog):
 
 def test_ingest_reads_one_prefix_and_day_of_a_bucket_in_place(spark, tmp_path):
     keys = [f"{FOLDER}/2025/07/25/a.json.gz", f"{FOLDER}/2025/07/26/b.json.gz", f"{FOLDER}0/2025/07/25/c.json.gz"]
-    bucket = write_tree(tmp_path / "bucket", {**dict.fromkeys(keys, zipped(GOOD)), f"{FOLDER}/2025/07/25/empty.gz": b""})
+    bucket = write_tree(
+        tmp_path / "bucket", {**dict.fromkeys(keys, zipped(GOOD)), f"{FOLDER}/2025/07/25/empty.gz": b""}
+    )
     result = plans.ingest_log_archive(spark, bucket, FOLDER, "2025-07-25", None, str(tmp_path / "out"))
     assert_same_rows(
         result,
@@ -72,7 +101,11 @@ def test_ingest_reads_one_prefix_and_day_of_a_bucket_in_place(spark, tmp_path):
             (f"{FOLDER}/2025/07/25/empty.gz", True, True, False, False, None, None),
         ],
     )
-    assert read_report(tmp_path / "out")[0]["summary"] == {"status": "PARTIAL_SUCCESS", "total_files_processed": 1, "issues_found": 1}
+    assert read_report(tmp_path / "out")[0]["summary"] == {
+        "status": "PARTIAL_SUCCESS",
+        "total_files_processed": 1,
+        "issues_found": 1,
+    }
 
 
 def test_the_integrity_report_names_its_failures_and_replaces_an_earlier_one(spark, awkward_dir, empty_dir, tmp_path):
@@ -81,7 +114,9 @@ def test_the_integrity_report_names_its_failures_and_replaces_an_earlier_one(spa
     assert report["timestamp"].endswith("Z")
     assert report["validation_result"]["success_rate"] == figures.success_rate
     assert report["summary"]["issues_found"] == figures.issues_found == len(failures)
-    assert_same_rows([tuple(failure.values()) for failure in failures], archive.failed_files_by_stage(spark, awkward_dir))
+    assert_same_rows(
+        [tuple(failure.values()) for failure in failures], archive.failed_files_by_stage(spark, awkward_dir)
+    )
 
     plans.integrity_report(spark, empty_dir, str(tmp_path))
     report, failures = read_report(tmp_path)
@@ -94,8 +129,11 @@ def test_resuming_writes_only_what_is_missing_or_differs(spark, data_dir, tmp_pa
     for row in read_rows(data_dir, "raw_files"):
         if row["file_path"].endswith(".gz"):
             path, text = row["file_path"].replace(".gz", ".json"), by_hand.unzipped(row["gz_bytes"])
-            outcome = "failed" if text is None else "written" if path not in finished else "kept" if finished[path] == text else "rewritten"
-            expected.append((row["file_path"], path, outcome, None if text is None else hashlib.sha256(text.encode()).hexdigest()))
+            if text is None:
+                expected.append((row["file_path"], path, "failed", None))
+                continue
+            outcome = {None: "written", text: "kept"}.get(finished.get(path), "rewritten")
+            expected.append((row["file_path"], path, outcome, hashlib.sha256(text.encode()).hexdigest()))
             if outcome in ("written", "rewritten") and not path.startswith("/"):
                 due[path] = text.encode()
 
@@ -108,13 +146,26 @@ def test_resuming_writes_only_what_is_missing_or_differs(spark, data_dir, tmp_pa
 def test_resuming_completes_a_tree_in_place(spark, tmp_path):
     texts = {"kept": GOOD, "empty": "", "half": GOOD, "lost": GOOD}
     write_tree(tmp_path / "raw", {f"{name}.json.gz": zipped(text) for name, text in texts.items()})
-    left_behind = {"kept.json.json": GOOD.encode(), "empty.json.json": b"", "half.json.json": GOOD[:9].encode(), "stray.json": b"x"}
+    left_behind = {
+        "kept.json.json": GOOD.encode(),
+        "empty.json.json": b"",
+        "half.json.json": GOOD[:9].encode(),
+        "stray.json": b"x",
+    }
     write_tree(tmp_path / "processed", left_behind)
     untouched = (tmp_path / "processed" / "kept.json.json").stat()
 
     outcomes = {row.file_path: row.outcome for row in plans.resume_interrupted_ingest(spark, str(tmp_path)).collect()}
-    assert outcomes == {"kept.json.gz": "kept", "empty.json.gz": "kept", "half.json.gz": "rewritten", "lost.json.gz": "written"}
-    assert read_tree(tmp_path / "processed") == {**{f"{n}.json.json": t.encode() for n, t in texts.items()}, "stray.json": b"x"}
+    assert outcomes == {
+        "kept.json.gz": "kept",
+        "empty.json.gz": "kept",
+        "half.json.gz": "rewritten",
+        "lost.json.gz": "written",
+    }
+    assert read_tree(tmp_path / "processed") == {
+        **{f"{n}.json.json": t.encode() for n, t in texts.items()},
+        "stray.json": b"x",
+    }
     assert (tmp_path / "processed" / "kept.json.json").stat().st_ino == untouched.st_ino
 
 

@@ -73,7 +73,9 @@ def test_record_level_error_codes_count_on_request(spark, tmp_path):
 
 
 def test_a_rule_set_too_large_to_compile_gives_the_same_hits(spark, data_dir):
-    joined = hunting.rule_hits(read_events(spark, data_dir), read_table(spark, data_dir, "hunt_rules"), max_compiled_terms=0)
+    joined = hunting.rule_hits(
+        read_events(spark, data_dir), read_table(spark, data_dir, "hunt_rules"), max_compiled_terms=0
+    )
     assert_matches_sql(joined, investigations.custom_rule_hits, data_dir)
 
 
@@ -89,6 +91,15 @@ def test_own_sql_binds_values_and_passes_errors_on(spark, tmp_path):
         investigations.adhoc_sql_query(spark, data_dir, "SELECT absent FROM audit_events")
 
 
+def test_own_sql_can_group_by_json_fields_of_log_files(spark, awkward_tables, tmp_path):
+    data_dir = write_tables(tmp_path, processed_files=awkward_tables["processed_files"])
+    statement = """SELECT json_extract_string(userIdentity, '$.userName') AS user_name, count(raw_record) AS calls
+                   FROM logs WHERE json_extract_string(userIdentity, '$.userName') IS NOT NULL
+                   GROUP BY user_name HAVING calls > 0 ORDER BY calls DESC"""
+    rows = investigations.adhoc_sql_query(spark, data_dir, statement, declared_names=True, view_name="logs")
+    assert_same_rows(rows, investigations.user_risk_scorecard(spark, data_dir).select("user_name", "total_events"))
+
+
 def test_escalations_are_announced(spark, awkward_dir, caplog):
     with caplog.at_level(logging.INFO, "auditloom"):
         found = investigations.privilege_escalation_in_range(spark, awkward_dir)
@@ -149,7 +160,10 @@ def test_an_empty_range_exports_nothing(spark, awkward_dir, tmp_path):
 
 def test_the_range_analysis_checks_days_first_and_delivers_its_reports(spark, tmp_path):
     escalation = log_record(eventName="AssumeRole", userIdentity={"type": "IAMUser", "userName": "ann"})
-    files = {f"{FOLDER}/2025/07/25/a.json": envelope(escalation), f"{FOLDER}/2025/08/20/late.json": envelope(log_record())}
+    files = {
+        f"{FOLDER}/2025/07/25/a.json": envelope(escalation),
+        f"{FOLDER}/2025/08/20/late.json": envelope(log_record()),
+    }
     write_tree(tmp_path / "processed", {path: text.encode() for path, text in files.items()})
     data_dir, reports = str(tmp_path), tmp_path / "out" / "reports"
 
@@ -180,4 +194,6 @@ def test_the_profile_delivers_days_fields_services_and_unreadable_files(spark, a
     }
     plans.data_profile_report(spark, awkward_dir, str(tmp_path))
     for name, expected in from_archive.items():
-        assert_same_rows(spark.read.parquet(str(tmp_path / "reports" / f"profile_{name}")).select(*expected.columns), expected)
+        assert_same_rows(
+            spark.read.parquet(str(tmp_path / "reports" / f"profile_{name}")).select(*expected.columns), expected
+        )

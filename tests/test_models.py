@@ -79,7 +79,11 @@ def test_triage_scores_separate_later_verdicts(spark, scaled_dir, tmp_path):
     assert scores.risk_score.between(0, 1).all()
     assert (tmp_path / "triage_model").is_dir()
 
-    held_out = {event: min(said) for event, said in later.items() if len(said) == 1 and event not in early and event in scores.index}
+    held_out = {
+        event: min(said)
+        for event, said in later.items()
+        if len(said) == 1 and event not in early and event in scores.index
+    }
     rarer_class = min(list(held_out.values()).count(verdict) for verdict in (True, False))
     if rarer_class >= 5:
         area = area_under_curve(scores.risk_score[list(held_out)].tolist(), list(held_out.values()))
@@ -98,7 +102,11 @@ def test_triage_scores_ignore_later_verdicts_and_the_file_layout(spark, sample_d
 @pytest.mark.parametrize("verdict", [True, False])
 def test_triage_copes_with_verdicts_of_one_kind(spark, tmp_path, verdict):
     events = frame(spark, "audit_records", [call(event_id="a"), call(None, event_id="b")])
-    verdicts = frame(spark, "triage_labels", [{"label_id": 1, "event_id": "a", "is_malicious": verdict, "labelled_at": at("2025-07-01")}])
+    verdicts = frame(
+        spark,
+        "triage_labels",
+        [{"label_id": 1, "event_id": "a", "is_malicious": verdict, "labelled_at": at("2025-07-01")}],
+    )
     scores = triage.train_and_score(events, verdicts, TRAIN_BEFORE, str(tmp_path / "model")).collect()
     assert len(scores) == 2 and all(0 <= row.risk_score <= 1 for row in scores)
 
@@ -131,7 +139,9 @@ def test_the_forecast_learns_a_strong_weekly_rhythm(spark):
         time = FORECAST_FROM + timedelta(hours=hour)
         rate = 2 + 40 * (time.weekday() < 5 and 8 <= time.hour < 18) + 150 * (time.weekday() == 6 and time.hour == 3)
         records += [{"event_time": time, "aws_region": "r"}] * dice.poisson(rate)
-    assert_beats_last_week(forecast.forecast_hourly_volume(frame(spark, "audit_records", records), FORECAST_FROM), records)
+    assert_beats_last_week(
+        forecast.forecast_hourly_volume(frame(spark, "audit_records", records), FORECAST_FROM), records
+    )
 
 
 def test_later_records_change_no_forecast(spark, sample_dir):
@@ -150,19 +160,29 @@ def test_a_stolen_key_ranks_above_an_unusual_but_steady_user(spark):
     for day in range(10, 24):
         for user, habits in {"ann": usual, "bob": usual, "cy": usual, "traveller": foreign}.items():
             who = {"userName": user, "accessKeyId": f"key-{user}"}
-            records += [call(f"2025-07-{day} 09:0{n}", who, event_name=dice.choice(["List", "Get"]), **habits) for n in range(3)]
-    records += [call("2025-07-20 15:00", {"userName": "ann", "accessKeyId": "key-ann"}, event_name="Get", **foreign)] * 50
+            records += [
+                call(f"2025-07-{day} 09:0{n}", who, event_name=dice.choice(["List", "Get"]), **habits) for n in range(3)
+            ]
+    records += [
+        call("2025-07-20 15:00", {"userName": "ann", "accessKeyId": "key-ann"}, event_name="Get", **foreign),
+    ] * 50
 
     ranked = session_ranking.rank_sessions(frame(spark, "audit_records", records)).collect()
     assert len(ranked) == 14 * 4 + 1
     assert (ranked[0].anomaly_rank, ranked[0].actor, ranked[0].event_count) == (1, "ann", 50)
     assert ranked[0].anomaly_score > 2 * ranked[1].anomaly_score
-    assert all(row.anomaly_rank == 1 + sum(other.anomaly_score > row.anomaly_score for other in ranked) for row in ranked)
+    assert all(
+        row.anomaly_rank == 1 + sum(other.anomaly_score > row.anomaly_score for other in ranked) for row in ranked
+    )
 
 
 def test_session_scores_agree_with_verdicts_that_they_never_saw(spark):
     data_dir = str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
-    verdicts = {row["event_id"]: row["is_malicious"] for row in read_rows(data_dir, "triage_labels") if row["is_malicious"] is not None}
+    verdicts = {
+        row["event_id"]: row["is_malicious"]
+        for row in read_rows(data_dir, "triage_labels")
+        if row["is_malicious"] is not None
+    }
     sessions = defaultdict(list)
     for session in models.rank_anomalous_sessions(spark, data_dir).toArrow().to_pylist():
         sessions[session["access_key_id"]].append(session)
@@ -180,16 +200,29 @@ def test_an_intrusion_becomes_one_case_with_its_entry_point(spark):
     ann, role = {"userName": "ann", "accessKeyId": "LKEY-ann"}, {"type": "AssumedRole", "accessKeyId": "TKEY-1"}
     failure, issued = json.dumps({"ConsoleLogin": "Failure"}), json.dumps({"credentials": {"accessKeyId": "TKEY-1"}})
     intrusion = [
-        call("2025-07-20 01:00", ann, event_name="ConsoleLogin", source_ip_address="198.18.0.9", response_elements=failure),
-        call("2025-07-20 01:30", ann, event_name="AssumeRole", source_ip_address="198.18.0.9", response_elements=issued),
+        call(
+            "2025-07-20 01:00",
+            ann,
+            event_name="ConsoleLogin",
+            source_ip_address="198.18.0.9",
+            response_elements=failure,
+        ),
+        call(
+            "2025-07-20 01:30", ann, event_name="AssumeRole", source_ip_address="198.18.0.9", response_elements=issued
+        ),
         call("2025-07-20 02:20", role, event_name="GetObject", source_ip_address="198.18.7.7"),
         call("2025-07-20 03:10", role, event_name="ListBuckets", source_ip_address="203.0.113.7"),
     ]
     next_day = call("2025-07-21 09:00", ann, event_name="GetObject", source_ip_address="198.18.0.9")
-    via_gateway = [call("2025-07-20 01:10", {"userName": f"u{n}"}, event_name="GetObject", source_ip_address="10.0.0.1") for n in range(6)]
+    via_gateway = [
+        call("2025-07-20 01:10", {"userName": f"u{n}"}, event_name="GetObject", source_ip_address="10.0.0.1")
+        for n in range(6)
+    ]
     harmless = call("2025-07-20 01:05", ann, event_name="ListBuckets")
     events = frame(spark, "audit_records", [*intrusion, intrusion[2], next_day, *via_gateway, harmless])
-    watched = frame(spark, "watch_indicators", [{"indicator_id": 1, "indicator_kind": "ip", "indicator_text": "203.0.113.7"}])
+    watched = frame(
+        spark, "watch_indicators", [{"indicator_id": 1, "indicator_kind": "ip", "indicator_text": "203.0.113.7"}]
+    )
 
     worst, *others = incidents.summarize_cases(incidents.assign_cases(incidents.alerts(events, watched))).collect()
     assert (worst.alert_count, worst.key_count, worst.address_count) == (4, 2, 3)

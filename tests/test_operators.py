@@ -6,9 +6,10 @@ from datetime import timedelta
 from itertools import combinations
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from auditloom.operators import graphs, ordering, similarity, timelines
+from auditloom.operators import graphs, groups, ordering, similarity, timelines
 from tests.comparing import assert_same_rows, plain_rows
 from tests.made_up import TICK, at
 
@@ -52,7 +53,9 @@ def test_nearest_sources(spark, seed):
         frontier = {node: offer for offer, node in reversed(offers)}
         best = {**best, **frontier}
     reached = graphs.nearest_sources(
-        spark.createDataFrame(links * 2, "node int, parent int"), spark.createDataFrame([(n,) for n in sources], "node int")
+        spark.createDataFrame(links * 2, "node int, parent int"), spark.createDataFrame(
+            [(n,) for n in sources], "node int"
+        )
     )
     assert_same_rows(reached, [(node, *found) for node, found in best.items()])
 
@@ -87,10 +90,14 @@ def test_sessions(spark, seed):
 @pytest.mark.parametrize("span", [(-600_000_000, 0), (1, 600_000_000), (0, 0), (-60_000_000, 119_999_999)])
 def test_counting_nearby(spark, span):
     dice = random.Random(0)
-    instants = {(dice.choice("ab"), random_time(dice, 200)): (dice.random() < 0.5, dice.randrange(3)) for _ in range(300)}
+    instants = {
+        (dice.choice("ab"), random_time(dice, 200)): (dice.random() < 0.5, dice.randrange(3)) for _ in range(300)
+    }
     expected = []
     for (key, anchor), (is_anchor, _) in instants.items():
-        near = {t: w for (k, t), (_, w) in instants.items() if k == key and w and span[0] <= (t - anchor) / TICK <= span[1]}
+        near = {
+            t: w for (k, t), (_, w) in instants.items() if k == key and w and span[0] <= (t - anchor) / TICK <= span[1]
+        }
         if is_anchor:
             expected.append((key, anchor, sum(near.values()), min(near, default=None), max(near, default=None)))
     schema = "key string, event_time timestamp, is_anchor boolean, weight bigint"
@@ -125,6 +132,25 @@ def test_similar_sets(spark, threshold):
     assert_same_rows(similarity.similar_sets(members, threshold, min_size=3, block_size=4, shard_size=3), expected)
 
 
+def test_group_figures_equal_those_of_a_window(spark):
+    dice = random.Random(0)
+    values = [(n, dice.choice(["hot", "hot", None, "", f"k{n % 40}"]), dice.choice([1, 2, None])) for n in range(900)]
+    rows = spark.createDataFrame(values, "id int, key string, part int")
+    figured = groups.with_group_figures(
+        rows, groups.per("key", size=F.count("*")), groups.per("key", "part", least=F.min("id"))
+    )
+    size, least = F.count("*").over(Window.partitionBy("key")), F.min("id").over(Window.partitionBy("key", "part"))
+    assert_same_rows(figured, rows.select("*", size, least))
+
+
+def test_a_huge_group_gets_its_figures_in_many_tasks(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(8000).withColumn("key", F.greatest("id", F.lit(7900)))
+    sizes = groups.with_group_figures(rows, groups.per("key", size=F.count("*"))).rdd.glom().map(len).collect()
+    assert sum(sizes) == 8000 and max(sizes) <= 2000
+
+
 def test_a_run_of_ties_is_shared_among_tasks(spark, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(8000, numPartitions=8).select(F.lit(None).cast("int").alias("key"))

@@ -57,7 +57,9 @@ def test_all_ways_of_reading_agree_on_damaged_envelopes(spark):
 
 
 def test_a_repeated_key_does_not_spoil_a_file(spark):
-    files = spark.createDataFrame([("a.json", '{"Records":[{"eventName":"A","eventName":"B"}]}')], "file_path string, json_text string")
+    files = spark.createDataFrame(
+        [("a.json", '{"Records":[{"eventName":"A","eventName":"B"}]}')], "file_path string, json_text string"
+    )
     assert [row.event_name for row in envelopes.flatten(files).collect()] == ["B"]
 
 
@@ -73,7 +75,9 @@ def test_unzipping_tells_why_a_file_fails(spark):
         "no bytes": (b"", "bad_gzip"),
         "not text": (zipped(b"\xff"), "not_utf8"),
     }
-    rows = [{"file_path": name, "gz_bytes": body, "modified_at": at("2025-07-25")} for name, (body, _) in bodies.items()]
+    rows = [
+        {"file_path": name, "gz_bytes": body, "modified_at": at("2025-07-25")} for name, (body, _) in bodies.items()
+    ]
     assert_same_rows(
         unzip(frame(spark, "raw_files", rows)).select("file_path", "json_text", "unzip_error"),
         [(name, by_hand.unzipped(body), error) for name, (body, error) in bodies.items()],
@@ -81,7 +85,15 @@ def test_unzipping_tells_why_a_file_fails(spark):
 
 
 def test_a_tree_is_read_whole_whatever_its_names(spark, tmp_path):
-    names = ["top.json", "a b+c%41é/x=1/f.json", ".hidden.json", "_under/f.json", "_x=1/f.json", "f._COPYING_", "1/2/3/4/5/6/7/8/9/deep"]
+    names = [
+        "top.json",
+        "a b+c%41é/x=1/f.json",
+        ".hidden.json",
+        "_under/f.json",
+        "_x=1/f.json",
+        "f._COPYING_",
+        "1/2/3/4/5/6/7/8/9/deep",
+    ]
     files = {**{name: name.encode() for name in names}, "empty.json": b""}
     root = write_tree(tmp_path / "odd root é", files)
     expected = [(path, len(body), body) for path, body in files.items()]
@@ -117,7 +129,10 @@ def test_trees_and_tables_give_the_same_results(spark, sample_dir, tree_dir, que
 
 
 def test_raw_files_stand_in_for_days_without_processed_ones(spark, data_dir, caplog):
-    stages = {"processed": ("processed_files", r"/[^/]*\.json", "json_text", str), "raw": ("raw_files", r"/[^/]*\.gz", "gz_bytes", by_hand.unzipped)}
+    stages = {
+        "processed": ("processed_files", r"/[^/]*\.json", "json_text", str),
+        "raw": ("raw_files", r"/[^/]*\.gz", "gz_bytes", by_hand.unzipped),
+    }
     result = plain_rows(archive.read_with_raw_fallback(spark, data_dir))
     assert len(result) == 11
     for day, *found in result:
@@ -132,7 +147,9 @@ def test_raw_files_stand_in_for_days_without_processed_ones(spark, data_dir, cap
 
 def test_investigations_run_straight_on_raw_files(spark, tmp_path, caplog):
     record = log_record(eventName="AssumeRole", userIdentity={"type": "IAMUser", "userName": "ann"})
-    write_tree(tmp_path / "raw", {f"{FOLDER}/2025/07/25/a.json.gz": zipped(envelope(record, 5)), "b.json.gz": b"damaged"})
+    write_tree(
+        tmp_path / "raw", {f"{FOLDER}/2025/07/25/a.json.gz": zipped(envelope(record, 5)), "b.json.gz": b"damaged"}
+    )
     with caplog.at_level(logging.WARNING):
         rows = investigations.privilege_escalation(spark, str(tmp_path))
     assert_same_rows(rows, [(at("2025-07-25 12:00"), "AssumeRole", "IAMUser", "ann", None, None)])
@@ -143,3 +160,9 @@ def test_investigations_run_straight_on_raw_files(spark, tmp_path, caplog):
 def test_a_folder_without_data_fails_clearly(spark, tmp_path, read):
     with pytest.raises(FileNotFoundError):
         read(spark, str(tmp_path))
+
+
+def test_a_folder_of_json_files_can_be_given_itself(spark, tmp_path):
+    root = write_tree(tmp_path, {"2025/07/25/a.json": envelope(log_record(), log_record()).encode(), "notes.txt": b""})
+    profile = plans.data_profile_report(spark, root).first()
+    assert (profile.total_files, profile.total_events, profile.total_days) == (1, 2, 1)

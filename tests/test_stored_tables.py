@@ -65,7 +65,9 @@ def test_landing_adds_new_and_mended_files_and_redoes_an_unfinished_load(spark,
 def test_good_and_bad_records_together_are_all_records(spark, awkward_dir, tmp_path):
     for _ in range(2):
         bad = plans.quarantine_bad_records(spark, awkward_dir, str(tmp_path)).count()
-    clean, quarantine = (spark.read.parquet(str(tmp_path / "records" / f"area={area}")) for area in ("clean", "quarantine"))
+    clean, quarantine = (
+        spark.read.parquet(str(tmp_path / "records" / f"area={area}")) for area in ("clean", "quarantine")
+    )
     assert quarantine.dropna(subset=["reason", "raw_record"]).count() == bad > 0
     assert clean.dropna(subset="event_time").count() + bad == plans.flatten_log_files(spark, awkward_dir).count()
 

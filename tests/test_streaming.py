@@ -7,11 +7,24 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from auditloom.plans import queries as plans
+from auditloom.sources import landed
 from auditloom.streaming import files, monitors, runtime
 from auditloom.streaming import queries as streaming
 from tests import by_hand
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.made_up import FOLDER, arrow_table, at, call, envelope, log_record, read_rows, write_tables, write_tree, zipped
+from tests.made_up import (
+    FOLDER,
+    arrow_table,
+    at,
+    call,
+    envelope,
+    log_record,
+    read_rows,
+    write_tables,
+    write_tree,
+    zipped,
+)
 
 
 def arrive(data_dir: Path, name: str, *batches: list[dict]) -> None:
@@ -67,7 +80,11 @@ def test_records_in_batches_with_a_stop_and_a_replay(spark, awkward_tables, awkw
     assert_matches_sql(query(spark, data_dir, str(output_dir), files_per_batch=1), query, awkward_dir)
 
     if query is streaming.stream_hourly_timeline:
-        late = [row for row in records if row["event_time"] and (row["delivered_at"] - row["event_time"]).total_seconds() > 86_400]
+        late = [
+            row
+            for row in records
+            if row["event_time"] and (row["delivered_at"] - row["event_time"]).total_seconds() > 86_400
+        ]
         assert spark.read.parquet(str(output_dir / "late_records")).count() == len(late) > 0
 
 
@@ -81,7 +98,9 @@ def test_an_address_is_published_in_the_batch_that_takes_it_over_a_threshold(spa
 def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
     arrive(tmp_path, "audit_records", [call(identity={"userName": "ann"}, source_ip_address="new")])
     output_dir = str(tmp_path / "out")
-    query = monitors.start_user_activity(runtime.stream_table(spark, str(tmp_path), "audit_records"), output_dir, "1 second")
+    query = monitors.start_user_activity(
+        runtime.stream_table(spark, str(tmp_path), "audit_records"), output_dir, "1 second"
+    )
     try:
         query.processAllAvailable()
         arrive(tmp_path, "audit_records", [call("2025-07-01 00:00", {"userName": "ann"}, source_ip_address="a-older")])
@@ -103,7 +122,9 @@ def landing_outcomes(downloads: list[dict]) -> list[tuple]:
 
 
 def test_landing_in_one_batch(spark, data_dir):
-    assert_same_rows(streaming.stream_land_log_files(spark, data_dir), landing_outcomes(read_rows(data_dir, "raw_files")))
+    assert_same_rows(
+        streaming.stream_land_log_files(spark, data_dir), landing_outcomes(read_rows(data_dir, "raw_files"))
+    )
 
 
 def test_landing_in_batches_with_a_stop_and_a_replay(spark, awkward_tables, tmp_path):
@@ -139,3 +160,20 @@ def test_reconciliation_with_either_stream_ahead(spark, awkward_tables, awkward_
     assert_matches_sql(query(spark, str(tmp_path), str(output_dir), files_per_batch=1), query, awkward_dir)
     # The watermark, and not only the end of the streams, has declared downloads overdue.
     assert files.verdicts_table(spark, str(output_dir)).read().where("status = 'overdue'").count() > 0
+
+
+def test_a_stream_and_a_batch_job_never_share_a_table(spark, tmp_path):
+    data_dir = write_tree(tmp_path, {"raw/a.json.gz": zipped(envelope(log_record()))})
+    jobs = [plans.land_events_by_day, streaming.stream_land_log_files]
+    for first, second in (jobs, jobs[::-1]):
+        output_dir = str(tmp_path / first.__name__)
+        first(spark, data_dir, output_dir)
+        with pytest.raises(FileExistsError):
+            second(spark, data_dir, output_dir)
+        assert landed.events(landed.open_table(spark, output_dir)).count() == 1
+
+
+def test_state_is_kept_on_disk_and_the_session_stays_as_it_was(spark, awkward_dir, tmp_path):
+    streaming.stream_anomalous_sources(spark, awkward_dir, str(tmp_path))
+    assert "RocksDB" in (tmp_path / "checkpoints" / "anomalous_sources" / "offsets" / "0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
