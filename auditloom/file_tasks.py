@@ -143,15 +143,18 @@ def _store_file(store: fs.FileSystem, path: str, body: bytes) -> bool:
 
 
 def store_files(uri: str, compress: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write each non-null `_content` to its `_path` below `uri`, and replace the two by `stored`."""
+    """Write each `_content` to its `_path` below `uri`, and replace the two by `stored`."""
     store, root = _open_store(uri)
+
+    def outcome(path: str | None, body: bytes | None) -> bool | None:
+        if body is None:
+            return None
+        if compress:
+            body = gzip.compress(body, compresslevel=6, mtime=0)
+        return path is not None and _store_file(store, f"{root}/{path}", body)
+
     for batch in batches:
-        stored = []
-        for path, content in zip(batch["_path"].to_pylist(), batch["_content"]):
-            body = content.as_py()
-            if body is not None and compress:
-                body = gzip.compress(body, compresslevel=6, mtime=0)
-            stored.append(body is not None and _store_file(store, f"{root}/{path}", body))
+        stored = [outcome(path.as_py(), body.as_py()) for path, body in zip(batch["_path"], batch["_content"])]
         yield batch.drop_columns(["_path", "_content"]).append_column("stored", pa.array(stored, pa.bool_()))
 
 

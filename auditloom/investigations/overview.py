@@ -99,8 +99,12 @@ def announce(found: DataFrame, what: str, newest: int = 3) -> DataFrame:
 
 def latest_events(events: DataFrame, count: int = 1000) -> DataFrame:
     """The newest events in five columns, in an order that leaves no ties open."""
+    # The times alone give the cut-off. With it, the scan skips older row groups and parses next to nothing.
+    newest = top(ev.timed(events).select("event_time"), count, "event_time")
+    (cut_off,) = newest.agg(F.unix_micros(F.min("event_time"))).first()
+    recent = events.where(F.col("event_time") >= F.timestamp_micros(F.lit(cut_off).cast("bigint")))
     ties = ("event_source", "event_name", "source_ip_address", "user_type")
-    return top(ev.with_identity(ev.timed(events), "user_type").select("event_time", *ties), count, "event_time", *ties)
+    return top(ev.with_identity(recent, "user_type").select("event_time", *ties), count, "event_time", *ties)
 
 
 def log_safe_events(events: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ from auditloom.sources.data_folder import read_events, read_table
 
 
 def _events_in(spark: SparkSession, data_dir: str, start: str, end: str | None) -> DataFrame:
-    return DayRange.of(start, end).restrict(read_events(spark, data_dir))
+    return read_events(spark, data_dir, DayRange.of(start, end))
 
 
 def failed_logins(spark: SparkSession, data_dir: str) -> DataFrame:

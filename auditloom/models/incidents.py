@@ -30,6 +30,9 @@ RULE_WEIGHTS = {
     "refused_call": 1,
 }
 
+# What it adds if a user comes from a network that none of their other cases has.
+NEW_NETWORK_WEIGHT = 4
+
 _CALLER = ("actor", "user_name", "access_key_id", "issued_key", "source_ip_address")
 _FACTS = ("event_id", "event_name", *_CALLER)
 
@@ -108,6 +111,23 @@ def _stages(timelines: DataFrame) -> DataFrame:
     return stages.withColumn("description", F.to_json(facts, {"timeZone": "UTC"}))
 
 
+def _reach(timelines: DataFrame) -> DataFrame:
+    """Each case's distinct actors, keys and addresses, and whether a known user came `from_new_network`."""
+    callers = timelines.select("incident_id", "actor", "user_name", "access_key_id", "source_ip_address").distinct()
+    compared = with_group_figures(
+        materialize(callers.withColumn("network", ev.network(F.col("source_ip_address")))),
+        per("user_name", user_cases=F.count_distinct("incident_id")),
+        per("user_name", "network", network_cases=F.count_distinct("incident_id")),
+    )
+    is_new = is_filled("user_name") & is_filled("network") & (F.col("network_cases") == 1) & (F.col("user_cases") > 1)
+    return compared.groupBy("incident_id").agg(
+        F.count_distinct("actor").alias("actor_count"),
+        F.count_distinct("access_key_id").alias("key_count"),
+        F.count_distinct("source_ip_address").alias("address_count"),
+        (F.count_if(is_new) > 0).alias("from_new_network"),
+    )
+
+
 def summarize_cases(timelines: DataFrame) -> DataFrame:
     """One row per case, most severe first, with its stages in time order and its likely entry point.
 
@@ -119,29 +139,26 @@ def summarize_cases(timelines: DataFrame) -> DataFrame:
         _stages(timelines)
         .groupBy("incident_id")
         .agg(
-            F.sum(weights[F.col("rule_name")]).alias("severity"),
+            F.sum(weights[F.col("rule_name")]).alias("rule_weight"),
             F.sum("alerts").alias("alert_count"),
             F.min("first").alias("entry"),
             F.max("last").alias("ended_at"),
             F.concat(F.lit("["), in_order, F.lit("]")).alias("timeline"),
         )
     )
-    reach = timelines.groupBy("incident_id").agg(
-        F.count_distinct("actor").alias("actor_count"),
-        F.count_distinct("access_key_id").alias("key_count"),
-        F.count_distinct("source_ip_address").alias("address_count"),
-    )
+    severity = F.col("rule_weight") + NEW_NETWORK_WEIGHT * F.col("from_new_network").cast("int")
     return (
-        cases.join(reach, "incident_id")
+        cases.join(_reach(timelines), "incident_id")
         .select(
             "incident_id",
-            "severity",
+            severity.alias("severity"),
             F.col("entry.event_time").alias("started_at"),
             "ended_at",
             "alert_count",
             "actor_count",
             "key_count",
             "address_count",
+            "from_new_network",
             F.col("entry.event_name").alias("entry_action"),
             F.col("entry.actor").alias("entry_actor"),
             F.col("entry.access_key_id").alias("entry_key"),

@@ -1,4 +1,4 @@
-"""Analysis jobs that deliver several results from one pass over the log."""
+"""Analysis jobs that deliver their results as views, tables and CSV reports."""
 
 from __future__ import annotations
 
@@ -23,21 +23,6 @@ from auditloom.sources import envelopes
 
 log = logging.getLogger(__name__)
 
-# What the templates read. Parsing it once serves all ten.
-_TEMPLATE_COLUMNS = (
-    "event_time",
-    "event_source",
-    "event_name",
-    "aws_region",
-    "source_ip_address",
-    "user_agent",
-    "request_parameters",
-    "request_id",
-    "user_type",
-    "user_name",
-    "error_code",
-)
-
 
 def register_flat_view(files: DataFrame, view_name: str) -> DataFrame:
     """Offer the records of log files as a view, and the skipped files as `<view_name>_unreadable`."""
@@ -52,25 +37,24 @@ def register_flat_view(files: DataFrame, view_name: str) -> DataFrame:
 
 def export_latest(events: DataFrame, days: DayRange, output_dir: str, count: int = 1000) -> DataFrame:
     """Write the newest events of `days` as CSV to `reports/analysis_<start>`, unless there are none."""
-    latest = overview.latest_events(days.restrict(events), count)
-    stored, counts = storage.materialize_measuring(latest, rows=F.count("*"))
-    in_order = overview.latest_events(stored, count)
-    if counts["rows"]:
-        write_csv(in_order, storage.join(output_dir, REPORTS, f"analysis_{days.label}"))
-    else:
+    in_range = days.restrict(events)
+    latest = overview.latest_events(in_range, count)
+    if in_range.isEmpty():
         log.warning("No events in the range; nothing was exported")
-    return in_order
+    else:
+        write_csv(latest, storage.join(output_dir, REPORTS, f"analysis_{days.label}"))
+    return latest
 
 
 def run_templates(events: DataFrame, chosen: list[Template], output_dir: str, **parameters) -> DataFrame:
-    """Write each template's result to `templates/<name>`, and return how many rows each found."""
+    """Write each template's result to `templates/<name>`, and return how many rows each found.
+
+    Each template scans just the columns that it needs, so `events` should be stored as a table.
+    """
     if not chosen:
         raise ValueError("No template matches the given name and category")
     if unknown := set(parameters).difference(*(template.parameters for template in TEMPLATES)):
         raise KeyError(f"No template takes {', '.join(sorted(unknown))}")
-    if len(chosen) > 1 and not parameters.get("record_level_codes"):
-        parsed = ev.with_response(ev.with_identity(events, "user_type", "user_name"), "error_code")
-        events = storage.materialize(parsed.select(*_TEMPLATE_COLUMNS))
 
     def deliver(template: Template) -> DataFrame:
         result = write_table(template.run(events, **parameters), storage.join(output_dir, "templates", template.name))

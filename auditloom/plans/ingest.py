@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +18,6 @@ from auditloom.sources import envelopes
 from auditloom.sources.data_folder import read_stage_tree, tree_path
 from auditloom.sources.gzip_files import gzip_files, unzip
 
-log = logging.getLogger(__name__)
-
 REPORT_NAME = "integrity_report.json"
 FAILURES_NAME = "integrity_failures"
 
@@ -50,11 +46,6 @@ def write_integrity_report(progress: DataFrame, output_dir: str) -> DataFrame:
     return summary
 
 
-def _warn_of_unstored(written: DataFrame, wanted: str) -> None:
-    if refused := written.where(F.col(wanted) & ~F.col("stored")).count():
-        log.warning("%d texts were not written: their paths leave the output folder or are no legal names", refused)
-
-
 def _select(listing: DataFrame, raw_files: DataFrame, is_wanted: Column) -> tuple[DataFrame, DataFrame]:
     """The wanted keys with their listed `size_bytes`, and their files with `actual_size` and `gz_bytes`."""
     keys = listing.where(is_wanted).select("object_key", "size_bytes")
@@ -121,7 +112,6 @@ def ingest(
         F.col("json_text"),
         keep=["object_key", "actual_size", "decompressed", "record_count"],
     )
-    _warn_of_unstored(written, "decompressed")
     progress = storage.materialize(
         selected.join(written, "object_key", "left").select(
             key,
@@ -166,10 +156,8 @@ def resume(raw_files: DataFrame, output_dir: str, left_elsewhere: DataFrame | No
         unzip(downloads.join(storage.materialize(existing), "processed_path", "left"))
         .withColumn("text_sha256", digest(F.col("json_text")))
         .withColumn("outcome", outcome)
-        .withColumn("is_due", F.col("outcome").isin("written", "rewritten"))
     )
     columns = ["file_path", "processed_path", "outcome", "text_sha256"]
-    root, due_text = tree_path(output_dir, "processed_files"), F.when(F.col("is_due"), F.col("json_text"))
-    written = write_files(texts, root, F.col("processed_path"), due_text, keep=[*columns, "is_due"])
-    _warn_of_unstored(written, "is_due")
-    return written.select(*columns)
+    due_text = F.when(F.col("outcome").isin("written", "rewritten"), F.col("json_text"))
+    root = tree_path(output_dir, "processed_files")
+    return write_files(texts, root, F.col("processed_path"), due_text, keep=columns).drop("stored")

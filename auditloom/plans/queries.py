@@ -112,8 +112,8 @@ def merge_late_deliveries(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Merge deliveries batch by batch into a table that holds each event once, in its newest form."""
-    cuts = [midnight(day) for day in cut_days]
-    events = merging.merge_in_batches(read_events(spark, data_dir), cuts, output_folder(spark, output_dir, "merge"))
+    records, cuts = read_events(spark, data_dir, stored=True), [midnight(day) for day in cut_days]
+    events = merging.merge_in_batches(records, cuts, output_folder(spark, output_dir, "merge"))
     return events.select("event_id", *merging.TIE_BREAKERS, "delivered_at", "first_delivered_at")
 
 
@@ -191,7 +191,7 @@ def run_template_catalog(
 ) -> DataFrame:
     """Run one template, one category or all ten over a date range, store each result and count its rows."""
     chosen = catalog.select_templates(name, category)
-    events = DayRange.of(start, end).restrict(read_events(spark, data_dir))
+    events = read_events(spark, data_dir, DayRange.of(start, end), stored=True)
     target = output_folder(spark, output_dir, "templates")
     return analysis.run_templates(events, chosen, target, ip_address=ip_address, username=username)
 
@@ -205,5 +205,5 @@ def export_latest_events_csv(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Export the latest events of a date range as a CSV report."""
-    target = output_folder(spark, output_dir, "export")
-    return analysis.export_latest(read_events(spark, data_dir), DayRange.of(start, end), target, count)
+    days, target = DayRange.of(start, end), output_folder(spark, output_dir, "export")
+    return analysis.export_latest(read_events(spark, data_dir, days, stored=True), days, target, count)

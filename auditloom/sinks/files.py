@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -11,18 +12,24 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from auditloom import file_tasks, storage
 from auditloom.functions.paths import stays_inside
 
+log = logging.getLogger(__name__)
+
 
 def write_files(
     rows: DataFrame, root: str, path: Column, content: Column, keep: list[str], compress: bool = False
 ) -> DataFrame:
-    """Write each row's non-null `content` to `path` below `root`; return `keep` and the flag `stored`.
+    """Write each row's `content` to `path` below `root`; return `keep` and the flag `stored`.
 
-    A file appears whole or not at all and replaces an older one, so a retried
-    task is harmless. A path that could leave `root`, or that the file system
-    cannot hold, is not written and has `stored` false.
+    A file appears whole or not at all and replaces an older one, so a retried task
+    is harmless. `stored` is null for a row without content. It is false, with a
+    warning, if the path could leave `root` or the file system cannot hold it.
     """
-    body = F.when(stays_inside(path), content.cast("binary"))
-    requests = rows.select(*keep, path.alias("_path"), body.alias("_content"))
-    schema = StructType([*requests.schema.fields[:-2], StructField("stored", BooleanType())])
+    safe_path = F.when(stays_inside(path), path)
+    requests = rows.select(*keep, safe_path.alias("_path"), content.cast("binary").alias("_content"))
+    schema = StructType([*(requests.schema[name] for name in keep), StructField("stored", BooleanType())])
     task = partial(file_tasks.store_files, storage.qualified_uri(rows.sparkSession, root), compress)
-    return storage.materialize(requests.mapInArrow(task, schema))
+    outcomes = requests.mapInArrow(task, schema)
+    written, counts = storage.materialize_measuring(outcomes, refused=F.count_if(~F.col("stored")))
+    if counts["refused"]:
+        log.warning("%d texts were not written: their paths leave %s or are no legal names", counts["refused"], root)
+    return written

@@ -18,6 +18,7 @@ class LoadedTable:
     root: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
     def _folder(self, number: int) -> str:
         return storage.join(self.root, f"load={number}")
@@ -35,6 +36,8 @@ class LoadedTable:
     def write(self, rows: DataFrame, number: int) -> None:
         """Write load `number`, in place of whatever an earlier attempt at it left."""
         balanced = rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
+        if self.sort_by:
+            balanced = balanced.sortWithinPartitions(*self.partition_by, *self.sort_by)
         options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         writer = balanced.write.mode("overwrite").options(**options)
         writer.parquet(self._folder(number), partitionBy=list(self.partition_by))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from auditloom import storage
 from auditloom.sinks.files import write_files
 
 REPORTS = "reports"
@@ -14,25 +17,31 @@ _UTC_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSS
 # RFC 4180: quotes are doubled, and spaces belong to the value.
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# What Spark leaves in a result folder: parts, markers, their checksums, and partition folders.
+_SPARK_OUTPUT = re.compile(r"\.?(part-\d|_[A-Za-z])|\.spark-staging-|\w+=")
+
 
-def _replacing(rows: DataFrame) -> DataFrameWriter:
+def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier result at `path`, but nothing else that has that name."""
+    if not all(_SPARK_OUTPUT.match(name) for name in storage.child_names(rows.sparkSession, path)):
+        raise FileExistsError(f"{path} holds something other than an earlier result; choose another output folder")
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the Parquet table at `path` by `rows`, and read it back."""
-    _replacing(rows).parquet(path, partitionBy=list(partition_by))
+    _replacing(rows, path).parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the CSV folder at `path` by `rows`, with a header and in their order."""
-    _replacing(rows).options(**_CSV, **_UTC_TIMES).csv(path)
+    _replacing(rows, path).options(**_CSV, **_UTC_TIMES).csv(path)
 
 
 def write_json_lines(rows: DataFrame, path: str) -> None:
     """Replace the folder at `path` by `rows`, one JSON object per line."""
-    _replacing(rows).options(**_UTC_TIMES).json(path)
+    _replacing(rows, path).options(**_UTC_TIMES).json(path)
 
 
 def write_json_document(row: DataFrame, folder: str, name: str) -> None:

@@ -151,11 +151,20 @@ def read_log_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return files
 
 
-def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events to investigate: the `audit_records` table, else the landed table, else those in the log files."""
+def read_events(spark: SparkSession, data_dir: str, days: DayRange | None = None, stored: bool = False) -> DataFrame:
+    """The events of `days`, or all: from the `audit_records` table, else the landed table, else the log files.
+
+    A job that scans them many times asks for `stored`, so that log files are parsed only once.
+    """
+
+    def chosen(events: DataFrame) -> DataFrame:
+        return days.restrict(events) if days else events
+
     if has_table(spark, data_dir, "audit_records"):
-        return read_table(spark, data_dir, "audit_records")
+        return chosen(read_table(spark, data_dir, "audit_records"))
     table = landed.open_table(spark, data_dir)
     if table.finished_loads():
-        return landed.events(table)
-    return envelopes.events_of(read_log_texts(spark, data_dir))
+        log.info("Reading %s; files that were not landed yet are not in it", table.root)
+        return chosen(landed.events(table))
+    parsed = chosen(envelopes.events_of(read_log_texts(spark, data_dir)))
+    return storage.materialize(parsed.drop("raw_record")) if stored else parsed

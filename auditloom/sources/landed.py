@@ -22,7 +22,9 @@ def open_table(spark: SparkSession, data_dir: str) -> LoadedTable:
     for name in (*IDENTITY_FIELDS, *RESPONSE_FIELDS, "raw_record", "file_path", "reason", "area"):
         schema.add(name, "string")
     schema.add("record_index", "integer").add("event_date", "date")
-    return LoadedTable(spark, storage.join(data_dir, "landing"), schema, ("area", "event_date"))
+    root = storage.join(data_dir, "landing")
+    # Sorted by action, a file lets a search for some actions skip the pages of all others.
+    return LoadedTable(spark, root, schema, partition_by=("area", "event_date"), sort_by=("event_name", "event_time"))
 
 
 def events(table: LoadedTable) -> DataFrame:

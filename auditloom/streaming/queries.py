@@ -16,9 +16,13 @@ from auditloom.storage import output_folder
 from auditloom.streaming import files, monitors
 from auditloom.streaming.runtime import await_all, stream_raw_files, stream_table
 
+# A backlog is worked off in batches of this many files, so that a stop loses little. The alerts and the
+# reconciliation take it whole unless told otherwise: they need their batches in order, which a backfill may not be.
+BACKLOG_FILES = 10_000
+
 
 def stream_land_log_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = BACKLOG_FILES
 ) -> DataFrame:
     """Land arriving gzip logs exactly once, and report each file's outcome."""
     target = output_folder(spark, output_dir, "stream-landing")
@@ -42,7 +46,7 @@ def stream_download_reconciliation(
 
 
 def stream_hourly_timeline(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = BACKLOG_FILES
 ) -> DataFrame:
     """Keep the hourly timeline current, counting very late records apart."""
     target = output_folder(spark, output_dir, "stream-timeline")
@@ -60,7 +64,7 @@ def stream_security_alerts(
 
 
 def stream_anomalous_sources(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = BACKLOG_FILES
 ) -> DataFrame:
     """Watch for addresses with very many events, or activity in many regions, within a day."""
     target = output_folder(spark, output_dir, "stream-sources")
@@ -69,7 +73,7 @@ def stream_anomalous_sources(
 
 
 def stream_user_activity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = BACKLOG_FILES
 ) -> DataFrame:
     """Keep each user's totals and latest address current."""
     target = output_folder(spark, output_dir, "stream-users")
@@ -78,7 +82,7 @@ def stream_user_activity(
 
 
 def stream_watch_list_hits(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = BACKLOG_FILES
 ) -> DataFrame:
     """Count the hits of arriving records on watched addresses and keys, per indicator and day."""
     target = output_folder(spark, output_dir, "stream-hits")

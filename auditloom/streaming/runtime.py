@@ -77,9 +77,10 @@ def start(spark: SparkSession, writer: DataStreamWriter, table_root: str, every:
 
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until the queries have stopped. If one fails, the others are stopped and its error is raised."""
+    running = queries
     try:
-        while not all([query.awaitTermination(timeout=1) for query in queries]):
-            continue
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()

@@ -15,7 +15,7 @@ from auditloom.investigations import queries as investigations
 from auditloom.plans import queries as plans
 from auditloom.sources.data_folder import read_events, read_table
 from tests.comparing import assert_matches_sql, assert_same_rows, plain_rows
-from tests.made_up import FOLDER, at, call, envelope, frame, log_record, write_tables, write_tree
+from tests.made_up import FOLDER, at, call, envelope, frame, log_record, read_tree, write_tables, write_tree
 
 HOSTILE = "x' OR '1'='1"
 
@@ -153,6 +153,13 @@ def test_the_csv_export_holds_the_rows_in_order_and_replaces_an_earlier_one(spar
     assert [line[2] for line in read_csv(tmp_path / "reports" / "analysis_20250725")] == ["event_name", awkward]
 
 
+def test_an_export_spares_files_that_it_did_not_write(spark, awkward_dir, tmp_path):
+    notes = {"reports/analysis_20250725/notes.txt": b"an analyst's own"}
+    with pytest.raises(FileExistsError):
+        plans.export_latest_events_csv(spark, awkward_dir, output_dir=write_tree(tmp_path, notes))
+    assert read_tree(tmp_path) == notes
+
+
 def test_an_empty_range_exports_nothing(spark, awkward_dir, tmp_path):
     assert plans.export_latest_events_csv(spark, awkward_dir, "2030-01-01", None, output_dir=str(tmp_path)).count() == 0
     assert not list(tmp_path.iterdir())

@@ -232,6 +232,26 @@ def test_an_intrusion_becomes_one_case_with_its_entry_point(spark):
     assert [case.alert_count for case in others] == [1] * 7
 
 
+def test_a_case_from_a_new_network_outranks_a_users_routine(spark):
+    addresses = {10: "10.1.0.1", 11: "10.1.0.2", 12: "198.18.0.9", 13: "10.1.0.1"}
+    reads = [
+        call(f"2025-07-{day} 09:00", {"userName": "ann"}, event_name="GetObject", source_ip_address=address)
+        for day, address in addresses.items()
+    ]
+    found = incidents.alerts(frame(spark, "audit_records", reads), frame(spark, "watch_indicators", []))
+    worst, *routine = incidents.summarize_cases(incidents.assign_cases(found)).collect()
+    assert (worst.entry_address, worst.from_new_network) == ("198.18.0.9", True)
+    assert [case.severity for case in routine] == [worst.severity - incidents.NEW_NETWORK_WEIGHT] * 3
+
+
+def test_severe_cases_hold_the_events_judged_malicious(spark, sample_dir, tmp_path):
+    cases = models.group_alerts_into_incidents(spark, sample_dir, output_dir=str(tmp_path))
+    alerted = spark.read.parquet(str(tmp_path / "incident_timelines")).select("incident_id", "event_id").distinct()
+    verdicts = read_table(spark, sample_dir, "triage_labels").dropna()
+    judged = alerted.join(verdicts, "event_id").join(cases, "incident_id").collect()
+    assert area_under_curve([row.severity for row in judged], [row.is_malicious for row in judged]) >= 0.8
+
+
 def test_every_alert_lands_in_exactly_one_case(spark, awkward_dir, tmp_path):
     cases = models.group_alerts_into_incidents(spark, awkward_dir, output_dir=str(tmp_path))
     timelines = spark.read.parquet(str(tmp_path / "incident_timelines"))
