@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from auditloom.functions import events as ev
 from auditloom.functions.times import seconds_between
+from auditloom.operators.groups import join_totals
 from auditloom.schema import DECLARED_COLUMNS
 from auditloom.storage import materialize
 
@@ -16,22 +17,20 @@ LAG_QUANTILES = {"p50_lag": 0.5, "p95_lag": 0.95, "p99_lag": 0.99}
 def redeliveries(events: DataFrame) -> DataFrame:
     """The events that were delivered more than once, and in how many different versions."""
     identified = events.where(F.col("event_id").isNotNull())
-    repeated = materialize(identified.groupBy("event_id").count().where(F.col("count") > 1).drop("count"))
+    copies = identified.groupBy("event_id").agg(F.count("*").alias("row_count"))
     # A digest crosses the network in place of the record.
     exact = identified.withColumn("event_time", F.unix_micros("event_time"))
     version = F.unhex(F.sha2(F.to_json(F.struct(*DECLARED_COLUMNS)), 256))
     versions = exact.select("event_id", "delivered_at", version.alias("version"))
     return (
-        versions.join(repeated, "event_id")
-        .groupBy("event_id")
+        join_totals(versions, materialize(copies.where(F.col("row_count") > 1)), ["event_id"])
+        .groupBy("event_id", F.col("row_count").alias("copies"))
         .agg(
-            F.count("*").alias("copies"),
             F.count_distinct("delivered_at").alias("deliveries"),
             F.count_distinct("version").alias("versions"),
             F.min("delivered_at").alias("first_delivered_at"),
             F.max("delivered_at").alias("last_delivered_at"),
         )
-        .where(F.col("copies") > 1)
     )
 
 

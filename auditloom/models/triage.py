@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from auditloom.functions import events as ev
 from auditloom.functions.times import DAY, slot
 from auditloom.models.training import in_fixed_order
-from auditloom.operators.groups import per, with_group_figures
+from auditloom.operators.groups import join_totals, per, with_group_figures
 from auditloom.storage import materialize, materialize_measuring
 
 log = logging.getLogger(__name__)
@@ -40,7 +40,7 @@ def _scaled_log(count: Column) -> Column:
 
 
 def _habits(calls: DataFrame) -> DataFrame:
-    """`MEASURES` for each combination of actor, address, region and agent."""
+    """`MEASURES` and `row_count` for each combination of actor, address, region and agent."""
     errors = F.count_if(F.col("error_code") != _ABSENT)
     daily = materialize(calls.groupBy(*_CONTEXT, "day").agg(F.count("*").alias("calls"), errors.alias("errors")))
     total = F.sum("calls")
@@ -51,30 +51,36 @@ def _habits(calls: DataFrame) -> DataFrame:
         per("actor", "user_agent", with_agent=total),
         per("actor", in_all=total),
     )
-    return counted.select(
+    measured = counted.select(
         *_CONTEXT,
+        "calls",
         (F.col("from_address") / F.col("in_all")).alias("address_share"),
         _scaled_log(F.col("days")).alias("address_days"),
         _scaled_log(F.col("from_address") / F.col("days")).alias("address_rate"),
         (F.col("refused") / F.col("from_address")).alias("address_errors"),
         (F.col("in_region") / F.col("in_all")).alias("region_share"),
         (F.col("with_agent") / F.col("in_all")).alias("agent_share"),
-    ).distinct()
+    )
+    return measured.groupBy(*_CONTEXT, *MEASURES).agg(F.sum("calls").alias("row_count"))
 
 
-def event_features(events: DataFrame) -> DataFrame:
-    """`event_id`, `CATEGORIES` and `MEASURES` for each record that has an id. No verdict goes into them."""
+def _calls(events: DataFrame) -> DataFrame:
+    """`event_id`, `day`, `CATEGORIES` and the context of each record that has an id."""
     parsed = ev.with_response(ev.with_identity(events, *ev.ACTOR_FIELDS), "error_code")
-    texts = {name: F.col(name) for name in ("source_ip_address", *CATEGORIES) if name != "network"}
-    texts.update(actor=ev.actor(), network=ev.network(F.col("source_ip_address")))
-    calls = materialize(
-        parsed.where(F.col("event_id").isNotNull()).select(
-            "event_id",
-            F.coalesce(slot("event_time", DAY), F.lit(0)).alias("day"),
-            *(F.coalesce(text, F.lit(_ABSENT)).alias(name) for name, text in texts.items()),
-        )
-    )
-    return calls.join(materialize(_habits(calls)), _CONTEXT).select("event_id", *CATEGORIES, *MEASURES)
+    described = parsed.withColumns({"actor": ev.actor(), "network": ev.network(F.col("source_ip_address"))})
+    texts = list(dict.fromkeys([*_CONTEXT, *CATEGORIES]))
+    day = F.coalesce(slot("event_time", DAY), F.lit(0)).alias("day")
+    return described.dropna(subset="event_id").select("event_id", day, *texts).fillna(_ABSENT)
+
+
+def _features(calls: DataFrame, habits: DataFrame) -> DataFrame:
+    return join_totals(calls, habits, _CONTEXT).drop("day", "row_count")
+
+
+def event_features(events: DataFrame) -> DataFrame:
+    """`CATEGORIES` and `MEASURES` for each record that has an id, for `score`. No verdict goes into them."""
+    calls = materialize(_calls(events))
+    return _features(calls, materialize(_habits(calls)))
 
 
 def training_labels(verdicts: DataFrame, before: datetime) -> DataFrame:
@@ -84,9 +90,9 @@ def training_labels(verdicts: DataFrame, before: datetime) -> DataFrame:
     return decided.groupBy("event_id").agg((malicious_share >= 0.5).cast("double").alias("label"))
 
 
-def train(features: DataFrame, labels: DataFrame, model_path: str) -> bool:
-    """Fit a logistic regression and save it. Returns False, saving nothing, if no labelled event is known."""
-    examples, counts = materialize_measuring(features.join(labels, "event_id").distinct(), rows=F.count("*"))
+def train(labelled_features: DataFrame, model_path: str) -> bool:
+    """Fit a logistic regression and save it. Returns False, saving nothing, if there is nothing to learn from."""
+    examples, counts = materialize_measuring(labelled_features.distinct(), rows=F.count("*"))
     if not counts["rows"]:
         return False
     hasher = FeatureHasher(inputCols=[*CATEGORIES, *MEASURES], outputCol="features", numFeatures=_HASH_BUCKETS)
@@ -108,12 +114,13 @@ def score(features: DataFrame, model_path: str) -> DataFrame:
 
 def train_and_score(events: DataFrame, verdicts: DataFrame, before: datetime, model_path: str) -> DataFrame:
     """Learn from the verdicts given before an instant, and score every event with the saved model."""
-    features, labels = event_features(events), training_labels(verdicts, before)
-    if train(features, labels, model_path):
-        scores = score(features, model_path)
+    calls, labels = materialize(_calls(events)), materialize(training_labels(verdicts, before))
+    habits = materialize(_habits(calls))
+    if train(_features(calls.join(labels, "event_id"), habits), model_path):
+        scores = score(_features(calls, habits), model_path)
     else:
         log.warning("No verdict before %s names a known event; all events score alike", before)
-        scores = features.select("event_id", F.lit(0.5).alias("risk_score")).distinct()
+        scores = calls.select("event_id", F.lit(0.5).alias("risk_score")).distinct()
     return scores.join(labels, "event_id", "left").select(
         "event_id", F.col("label").isNotNull().alias("in_training"), "risk_score"
     )

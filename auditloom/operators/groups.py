@@ -2,7 +2,7 @@
 
 A window would send that group to one task. So would joining rows to their own
 aggregate, since Spark does not split a skewed join whose side ends in an aggregation.
-Here each row is salted with a lane, and a group's totals go to just the lanes that it occupies.
+Here rows are salted with a lane, and a group's totals go to each lane that it occupies.
 """
 
 from __future__ import annotations
@@ -12,9 +12,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from auditloom.operators.ordering import top
+
 # One for each bit of a long. Spark can split a lane that is still too large.
 LANES = 64
 
+# `join_totals` spreads the groups with more rows than this, but at most that many of them.
+HEAVY_ROWS = 10_000
+MAX_HEAVY_GROUPS = 1_000
+
 
 class Grouping(NamedTuple):
     keys: tuple[str, ...]
@@ -39,7 +45,7 @@ def with_group_figures(rows: DataFrame, *groupings: Grouping) -> DataFrame:
     """Add the figures of each `per(...)` to every row.
 
     `rows` are read once more per grouping, so they should be stored or aggregated.
-    Equal rows share a lane, so they should also be distinct.
+    Equal rows share a lane, so they should also be distinct; else see `join_totals`.
     """
     laned = rows.withColumn("_lane", F.pmod(F.xxhash64(*rows.columns), F.lit(LANES)).cast("int"))
     result = laned
@@ -48,3 +54,17 @@ def with_group_figures(rows: DataFrame, *groupings: Grouping) -> DataFrame:
         joined = result.join(_figures_by_lane(laned, grouping), [*same_group, F.col("_lane") == F.col("_group_lane")])
         result = joined.select(*result.columns, *grouping.figures)
     return result.drop("_lane")
+
+
+def join_totals(rows: DataFrame, totals: DataFrame, keys: list[str], heavy_rows: int = HEAVY_ROWS) -> DataFrame:
+    """An inner join with stored `totals`, which have one row per group and its `row_count`.
+
+    Only the heaviest groups are salted, and by the task that reads a row, so that equal rows spread too.
+    Any other group is small, or has at most one in `MAX_HEAVY_GROUPS` of the rows.
+    """
+    heavy = top(totals.where(F.col("row_count") > heavy_rows), MAX_HEAVY_GROUPS, "row_count", *keys)
+    marked = rows.join(F.broadcast(heavy.select(*keys, F.lit(True).alias("_is_heavy"))), keys, "left")
+    lane = F.when(F.col("_is_heavy"), F.spark_partition_id() % LANES).otherwise(0)
+    further_lanes = heavy.withColumn("_lane", F.explode(F.sequence(F.lit(1), F.lit(LANES - 1))))
+    by_lane = totals.withColumn("_lane", F.lit(0)).union(further_lanes)
+    return marked.withColumn("_lane", lane).join(by_lane, [*keys, "_lane"]).drop("_is_heavy", "_lane")

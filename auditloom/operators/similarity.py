@@ -1,8 +1,10 @@
 """An exact similarity join on sets, by prefix filtering (Xiao et al., "Efficient Similarity Joins").
 
 With tokens in one common order, rarest first, two similar sets must share one
-of their first tokens. So common tokens pair nobody. No set is ever held whole:
-prefixes come from counts, and overlaps are added up shard by shard.
+of their first tokens. So common tokens pair nobody. Where a crowd has only
+common ones, bit signatures rule out most pairs before they are shuffled (Sandes
+et al., "Bitmap Filter"). No set is ever held whole: prefixes come from counts,
+and overlaps are added up shard by shard.
 """
 
 from __future__ import annotations
@@ -24,6 +26,9 @@ SHARD_SIZE = 10_000
 # Tokens of about the same frequency are spread over this many grades.
 _GRADES_PER_FREQUENCY = 64
 
+# A signature has this many words of 64 bits. Each token of the set flips one bit.
+_SIGNATURE_WORDS = 4
+
 # Keeps an error in the last digit of a product from tightening a bound.
 _SLACK = 1e-9
 
@@ -32,10 +37,24 @@ def _at_least(share: float, size: Column) -> Column:
     return F.ceil(size * share - _SLACK)
 
 
+def _signature() -> Column:
+    position = F.pmod(F.hash("token"), F.lit(64 * _SIGNATURE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position % 64)
+    words = (F.when(F.shiftright(position, 6) == word, bit).otherwise(0) for word in range(_SIGNATURE_WORDS))
+    return F.array(*map(F.bit_xor, words))
+
+
+def _differing_bits(one: Column, other: Column) -> Column:
+    """Two sets differ in at least as many tokens as their signatures differ in bits."""
+    return sum(F.bit_count(one[word].bitwiseXOR(other[word])) for word in range(_SIGNATURE_WORDS))
+
+
 def _owned_sets(members: DataFrame, min_size: int) -> DataFrame:
-    """Each owner's `size` and `set_id`, a 128-bit digest that does not depend on the order of the tokens."""
+    """Each owner's `size`, `signature` and `set_id`, a 128-bit digest that the order of tokens does not change."""
     halves = (F.bit_xor(F.xxhash64(F.lit(half), "token")).alias(half) for half in ("high", "low"))
-    owned = members.groupBy("owner").agg(F.count("*").alias("size"), F.struct(*halves).alias("set_id"))
+    owned = members.groupBy("owner").agg(
+        F.count("*").alias("size"), _signature().alias("signature"), F.struct(*halves).alias("set_id")
+    )
     return owned.where(F.col("size") >= min_size)
 
 
@@ -44,7 +63,7 @@ def _shared_tokens(members: DataFrame, sets: DataFrame) -> DataFrame:
     shared = with_group_figures(members, per("token", holders=F.count("*"))).where(F.col("holders") > 1)
     frequency = F.floor(4 * F.log2("holders"))
     grade = frequency * _GRADES_PER_FREQUENCY + F.pmod(F.xxhash64("token"), F.lit(_GRADES_PER_FREQUENCY))
-    return shared.join(sets, "owner").select("set_id", "size", "token", grade.alias("grade"))
+    return shared.join(sets, "owner").select("set_id", "size", "signature", "token", grade.alias("grade"))
 
 
 def _prefixes(tokens: DataFrame, threshold: float) -> DataFrame:
@@ -67,10 +86,13 @@ def _candidates(prefixes: DataFrame, threshold: float, block_size: int) -> DataF
     small = blocked.where(is_indexed & (blocks > 0)).withColumn("block", F.pmod(F.xxhash64("set_id"), blocks))
     large = blocked.where(blocks > 0).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
 
-    needed = _at_least(overlap_share, F.col("large.size") + F.col("small.size"))
+    both_sizes = F.col("large.size") + F.col("small.size")
+    needed = _at_least(overlap_share, both_sizes)
     is_smaller = F.struct("small.size", "small.set_id") < F.struct("large.size", "large.set_id")
     pairs = large.alias("large").join(small.alias("small").hint("shuffle_hash"), ["token", "block"])
-    promising = pairs.where(is_smaller & (F.least("large.remaining", "small.remaining") >= needed))
+    has_room = F.least("large.remaining", "small.remaining") >= needed
+    may_agree = _differing_bits(F.col("large.signature"), F.col("small.signature")) <= both_sizes - 2 * needed
+    promising = pairs.where(may_agree & has_room & is_smaller)
     return promising.select(F.col("large.set_id").alias("set_a"), F.col("small.set_id").alias("set_b")).distinct()
 
 
@@ -103,7 +125,7 @@ def similar_sets(
         raise ValueError("threshold must be above 0 and at most 1")
     members = materialize(members.select("owner", "token").distinct())
     owned, measured = materialize_measuring(_owned_sets(members, min_size), largest=F.max("size"))
-    sets = owned.groupBy("set_id", "size").agg(F.min("owner").alias("owner"), F.count("*").alias("owners"))
+    sets = owned.groupBy("set_id", "size", "signature").agg(F.min("owner").alias("owner"), F.count("*").alias("owners"))
     tokens = materialize(_shared_tokens(members, sets))
 
     candidates = _candidates(materialize(_prefixes(tokens, threshold)), threshold, block_size)

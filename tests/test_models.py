@@ -99,6 +99,12 @@ def test_triage_scores_ignore_later_verdicts_and_the_file_layout(spark, sample_d
     )
 
 
+def test_a_saved_model_scores_events_without_verdicts(spark, awkward_dir, tmp_path):
+    trained = models.score_events_from_triage(spark, awkward_dir, output_dir=str(tmp_path))
+    again = triage.score(triage.event_features(read_events(spark, awkward_dir)), str(tmp_path / "triage_model"))
+    assert_same_rows(again, trained.drop("in_training"))
+
+
 @pytest.mark.parametrize("verdict", [True, False])
 def test_triage_copes_with_verdicts_of_one_kind(spark, tmp_path, verdict):
     events = frame(spark, "audit_records", [call(event_id="a"), call(None, event_id="b")])

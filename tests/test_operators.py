@@ -132,6 +132,13 @@ def test_similar_sets(spark, threshold):
     assert_same_rows(similarity.similar_sets(members, threshold, min_size=3, block_size=4, shard_size=3), expected)
 
 
+def test_similar_sets_that_outgrow_their_signatures(spark):
+    sets = {n: set(range(100 * n, 100 * n + 900)) for n in range(8)}
+    pairs = ((a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sets, 2))
+    members = spark.createDataFrame([(n, token) for n in sets for token in sets[n]], "owner int, token int")
+    assert_same_rows(similarity.similar_sets(members, 0.5), [pair for pair in pairs if pair[2] >= 0.5])
+
+
 def test_group_figures_equal_those_of_a_window(spark):
     dice = random.Random(0)
     values = [(n, dice.choice(["hot", "hot", None, "", f"k{n % 40}"]), dice.choice([1, 2, None])) for n in range(900)]
@@ -151,6 +158,16 @@ def test_a_huge_group_gets_its_figures_in_many_tasks(spark, setting):
     assert sum(sizes) == 8000 and max(sizes) <= 2000
 
 
+def test_a_huge_group_of_equal_rows_meets_its_totals_in_many_tasks(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(8000, numPartitions=64).select(F.greatest("id", F.lit(7900)).alias("key"))
+    totals = rows.groupBy("key").agg(F.count("*").alias("row_count")).where("key < 7990")
+    joined = groups.join_totals(rows, totals, ["key"], heavy_rows=100)
+    assert_same_rows(joined, rows.join(totals, "key"))
+    assert max(joined.rdd.glom().map(len).collect()) <= 2000
+
+
 def test_a_run_of_ties_is_shared_among_tasks(spark, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(8000, numPartitions=8).select(F.lit(None).cast("int").alias("key"))
