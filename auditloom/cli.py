@@ -53,7 +53,10 @@ def _add_arguments(command: argparse.ArgumentParser, query: Callable) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
-        prog="auditloom", description="Run a saved query. An optional parameter is unset by the value 'none'."
+        prog="auditloom",
+        description="Run a saved query. An optional parameter is unset by the value 'none'.",
+        epilog="@FILE stands for the arguments in that file, one to a line.",
+        fromfile_prefix_chars="@",
     )
     parser.add_argument("--master", help="Spark master, such as 'local[8]'; spark-submit sets its own")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")

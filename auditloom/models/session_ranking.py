@@ -78,7 +78,10 @@ def _surprises(sessions: DataFrame, traits: DataFrame) -> DataFrame:
 
 
 def _with_rank(scored: DataFrame) -> DataFrame:
-    """Rank by `anomaly_score`. It has two decimals, so the window sees a few thousand rows at most."""
+    """Rank by `anomaly_score`. The window and the broadcast see one row per distinct score.
+
+    A score has two decimals and stays below a thousand bits, however many sessions there are.
+    """
     higher_first = Window.orderBy(F.desc("anomaly_score"))
     ranks = scored.groupBy("anomaly_score").count().select(
         "anomaly_score", (F.sum("count").over(higher_first) - F.col("count") + 1).alias("anomaly_rank")
@@ -92,13 +95,12 @@ def rank_sessions(events: DataFrame, gap_seconds: int = 1_800) -> DataFrame:
     The score adds up the most surprising value of each kind of trait.
     """
     sessions, traits = _sessions_and_traits(events, gap_seconds)
-    strangest = (
+    kinds = (*_CALL_TRAITS, *_SESSION_TRAITS)
+    bits = sum(F.max(F.when(F.col("trait") == kind, F.col("bits")).otherwise(0.0)) for kind in kinds)
+    scores = (
         traits.join(materialize(_surprises(sessions, traits)), ["account_id", "actor", *_TRAIT])
-        .groupBy(*_SESSION, "trait")
-        .agg(F.max(F.struct(F.col("bits").cast("decimal(12,6)").alias("bits"), "trait", "value")).alias("strangest"))
-    )
-    scores = strangest.groupBy(*_SESSION).agg(
-        F.round(F.sum("strangest.bits"), 2).cast("double").alias("anomaly_score"), F.max("strangest").alias("main")
+        .groupBy(*_SESSION)
+        .agg(F.round(bits, 2).alias("anomaly_score"), F.max(F.struct("bits", *_TRAIT)).alias("main"))
     )
     scored = sessions.join(scores, _SESSION).select(
         "access_key_id",

@@ -132,11 +132,17 @@ def daily_activity_totals(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def rolling_distinct_sources(
-    spark: SparkSession, data_dir: str, period_days: int = 7, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, period_days: int = 7, output_dir: str | None = None, refresh: bool = True
 ) -> DataFrame:
-    """Store daily sketches per region, and estimate from them the addresses and keys of the last days."""
+    """Store daily sketches per region, and estimate from them the addresses and keys of the last days.
+
+    Without `refresh`, the sketches that an earlier run left in `output_dir` answer, and no event is read.
+    """
     path = storage.join(output_folder(spark, output_dir, "sketches"), "daily_sketches")
-    sketches = write_table(estimates.daily_sketches(read_events(spark, data_dir)), path)
+    if refresh:
+        sketches = write_table(estimates.daily_sketches(read_events(spark, data_dir)), path)
+    else:
+        sketches = spark.read.parquet(path)
     return estimates.rolling_estimates(sketches, period_days)
 
 

@@ -125,11 +125,17 @@ def read_all_stages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     )
 
 
+def source_path(source: str) -> str:
+    """A bucket given by its ARN as a path; any other path as it is."""
+    return f"s3a://{source.rpartition(':::')[2]}/" if str(source).startswith("arn:") else source
+
+
 def read_source(spark: SparkSession, source: str, prefix: str | None, days: DayRange) -> tuple[DataFrame, DataFrame]:
     """The listing and the gzip files to take in.
 
     `source` is a data folder with both, or else a bucket or tree of logs, which is listed and read in place.
     """
+    source = source_path(source)
     if has_input(spark, source, "store_listing") and has_input(spark, source, "raw_files"):
         return read_listing(spark, source, prefix, days), read_stage(spark, source, "raw_files", days)
     trees = (tree_path(source, name) for name in ("store_listing", "raw_files"))

@@ -26,7 +26,8 @@ def join(root: str, *parts: str) -> str:
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system of `path`, and the path in fully qualified form."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    # Without the slash, Hadoop would take a bare bucket to mean the user's home folder in it.
+    location = spark._jvm.org.apache.hadoop.fs.Path(join(path, ""))
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(location)
 

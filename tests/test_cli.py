@@ -1,4 +1,6 @@
-"""The command line."""
+"""The command line and its documents."""
+
+from pathlib import Path
 
 import pytest
 
@@ -20,6 +22,12 @@ def test_help_names_every_query(capsys):
     assert all(name in printed for name in saved_queries())
 
 
+def test_the_documents_name_every_query():
+    top = Path(__file__).parents[1]
+    readme, details = ((top / name).read_text("utf-8") for name in ("README.md", "QUERIES.md"))
+    assert [name for name in saved_queries() if f"`{name}`" not in readme or f"### {name}\n" not in details] == []
+
+
 def test_options_reach_the_query_and_its_result_is_saved(spark, awkward_dir, tmp_path):
     target = str(tmp_path / "result")
     options = ["--start", "2025/07/26", "--end", "none", "--count", "3", "--save", target]
@@ -28,6 +36,12 @@ def test_options_reach_the_query_and_its_result_is_saved(spark, awkward_dir, tmp
     assert_same_rows(spark.read.parquet(target), expected)
 
 
+def test_options_can_be_kept_in_a_file(tmp_path):
+    (tmp_path / "week.args").write_text("--start=2025/07/01\n--end=2025/07/07\n")
+    options = cli.build_parser().parse_args(["ingest_log_archive", "bucket", f"@{tmp_path / 'week.args'}"])
+    assert (options.start, options.end) == ("2025/07/01", "2025/07/07")
+
+
 def test_own_sql_is_printed(awkward_dir, capsys):
     statement = "SELECT DISTINCT :word AS said FROM logs"
     options = ["--view-name", "logs", "--statement", statement, "--parameters", '{"word": "it\'s bound"}']

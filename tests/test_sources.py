@@ -166,3 +166,8 @@ def test_a_folder_of_json_files_can_be_given_itself(spark, tmp_path):
     root = write_tree(tmp_path, {"2025/07/25/a.json": envelope(log_record(), log_record()).encode(), "notes.txt": b""})
     profile = plans.data_profile_report(spark, root).first()
     assert (profile.total_files, profile.total_events, profile.total_days) == (1, 2, 1)
+
+
+def test_a_bucket_can_be_named_by_its_arn():
+    assert data_folder.source_path("arn:aws:s3:::made-up-bucket") == "s3a://made-up-bucket/"
+    assert data_folder.source_path("/logs") == "/logs"

@@ -151,3 +151,9 @@ def test_the_totals_table_is_replaced_by_a_rerun(spark, awkward_dir, tmp_path):
     for _ in range(2):
         totals = plans.daily_activity_totals(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(totals, plans.daily_activity_totals, awkward_dir)
+
+
+def test_stored_sketches_answer_another_period_without_the_events(spark, awkward_dir, tmp_path):
+    plans.rolling_distinct_sources(spark, awkward_dir, 7, str(tmp_path))
+    from_store = plans.rolling_distinct_sources(spark, str(tmp_path / "absent"), 3, str(tmp_path), refresh=False)
+    assert_same_rows(from_store, plans.rolling_distinct_sources(spark, awkward_dir, 3))
