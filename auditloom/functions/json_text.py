@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping
 from functools import reduce
 from operator import or_
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
 
+# Follows a text inside its wrapper, to show that the parser got that far. It is random so that no text can forge it.
+END_MARK = f"end_{secrets.token_hex(4)}"
+
 
 def parse_exactly(text: Column, value_type: str) -> Column:
     """`text` as the DDL type `value_type`; null unless it is one valid JSON value of that shape.
@@ -18,11 +22,11 @@ def parse_exactly(text: Column, value_type: str) -> Column:
     On its own, Spark's parser overlooks whatever follows the first value and
     salvages fields from broken text. Inside a wrapper, both faults show.
     """
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(wrapped, f"values array<{value_type}>, closed boolean, damaged string", _STRICT)
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit(f'],"{END_MARK}":true}}'))
+    parsed = F.from_json(wrapped, f"values array<{value_type}>, {END_MARK} boolean, damaged string", _STRICT)
 
     def is_sound(result: Column) -> Column:
-        return result["damaged"].isNull() & result["closed"] & (F.array_size(result["values"]) == 1)
+        return result["damaged"].isNull() & result[END_MARK] & (F.array_size(result["values"]) == 1)
 
     return F.get(F.get(F.filter(F.array(parsed), is_sound), 0)["values"], 0)
 

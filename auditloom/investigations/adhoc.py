@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditloom.functions.json_text import allow_repeated_keys
+from auditloom.functions.json_text import END_MARK, allow_repeated_keys
 from auditloom.schema import DECLARED_FIELDS
 
 EVENT_VIEW = "audit_events"
@@ -23,9 +23,11 @@ WHERE event_time >= :since
 GROUP BY event_category, aws_region
 """
 
-# JSON accessors under the names that many SQL dialects use. Unlike get_json_object, they
-# give null for all invalid JSON; the wrapper makes trailing text invalid, as in `parse_exactly`.
-_MEMBER = """try_parse_json('[{"value":' || doc || '}]'), '$[0].value' || substr(path, 2)"""
+# JSON accessors under the names that many SQL dialects use. Unlike get_json_object, they give
+# null for all invalid JSON: `doc` is one whole value only if the end mark is the next in the list.
+_DOCUMENT = f"""get(filter(array(try_parse_json('[' || doc || ',"{END_MARK}"]')),
+                           pair -> try_variant_get(pair, '$[1]', 'string') = '{END_MARK}'), 0)"""
+_MEMBER = f"{_DOCUMENT}, '$[0]' || substr(path, 2)"
 _JSON_FUNCTIONS = {
     "json_extract_string": f"try_variant_get({_MEMBER}, 'string')",
     "json_extract": f"nullif(to_json(try_variant_get({_MEMBER}, 'variant')), 'null')",

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditloom.functions import events as ev
 from auditloom.functions.text import is_filled
 from auditloom.functions.times import HOUR, MICROS, hour_start, slot
+from auditloom.operators.groups import join_totals
 from auditloom.operators.timelines import count_nearby
 from auditloom.storage import materialize
 
@@ -65,10 +66,11 @@ def logging_changes(events: DataFrame, within_seconds: int = HOUR) -> DataFrame:
     calls = events.withColumn("slot", slot("event_time", within_seconds)).dropna(subset=place)
     is_change = ev.is_logging_change().eqNullSafe(True)
     # Such changes are rare, so identities are parsed only in the slots around them.
-    neighbours = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
-    around = materialize(calls.where(is_change).select("recipient_account_id", neighbours).toDF(*place).distinct())
+    slots = calls.groupBy(*place).agg(F.count("*").alias("row_count"), F.bool_or(is_change).alias("has_change"))
+    neighbours = Window.partitionBy("recipient_account_id").orderBy("slot").rangeBetween(-1, 1)
+    marked = materialize(slots.withColumn("is_near", F.bool_or("has_change").over(neighbours)))
     instants = (
-        ev.with_identity(calls.join(around, place, "left_semi"), *ev.ACTOR_FIELDS)
+        ev.with_identity(join_totals(calls, marked, place).where("is_near"), *ev.ACTOR_FIELDS)
         .groupBy(F.struct("recipient_account_id", ev.actor().alias("actor")).alias("caller"), "event_time")
         .agg(F.bool_or(is_change).alias("is_anchor"), F.count_if(~is_change).alias("weight"))
     )

@@ -61,10 +61,12 @@ def join_totals(rows: DataFrame, totals: DataFrame, keys: list[str], heavy_rows:
 
     Only the heaviest groups are salted, and by the task that reads a row, so that equal rows spread too.
     Any other group is small, or has at most one in `MAX_HEAVY_GROUPS` of the rows.
+    A large group that `totals` leaves out is not salted, so drop such groups after the join.
     """
-    heavy = top(totals.where(F.col("row_count") > heavy_rows), MAX_HEAVY_GROUPS, "row_count", *keys)
-    marked = rows.join(F.broadcast(heavy.select(*keys, F.lit(True).alias("_is_heavy"))), keys, "left")
-    lane = F.when(F.col("_is_heavy"), F.spark_partition_id() % LANES).otherwise(0)
-    further_lanes = heavy.withColumn("_lane", F.explode(F.sequence(F.lit(1), F.lit(LANES - 1))))
-    by_lane = totals.withColumn("_lane", F.lit(0)).union(further_lanes)
-    return marked.withColumn("_lane", lane).join(by_lane, [*keys, "_lane"]).drop("_is_heavy", "_lane")
+    group = F.xxhash64(*keys)
+    heaviest = top(totals.where(F.col("row_count") > heavy_rows), MAX_HEAVY_GROUPS, "row_count").select(group)
+    is_heavy = group.isin([heavy for (heavy,) in heaviest.collect()])
+    own_lane = F.when(is_heavy, F.spark_partition_id() % LANES).otherwise(0)
+    each_lane = F.explode(F.sequence(F.lit(0), F.when(is_heavy, LANES - 1).otherwise(0)))
+    laned = rows.withColumn("_lane", own_lane)
+    return laned.join(totals.withColumn("_lane", each_lane), [*keys, "_lane"]).drop("_lane")

@@ -2,7 +2,6 @@
 
 import hashlib
 import json
-import random
 from datetime import date
 
 import pytest
@@ -10,9 +9,10 @@ from pyspark.sql import functions as F
 
 from auditloom.functions import json_text, paths, text, times
 from auditloom.functions.times import DayRange
+from auditloom.investigations import adhoc
 from tests import by_hand
 from tests.comparing import plain_rows
-from tests.made_up import at, call, frame
+from tests.made_up import at, call, frame, mutations
 
 
 def evaluate(spark, values, expression, data_type="string") -> list:
@@ -20,19 +20,6 @@ def evaluate(spark, values, expression, data_type="string") -> list:
     return [row[1] for row in sorted(plain_rows(rows.select("position", expression(F.col("value")))))]
 
 
-def mutations(document: str, count: int) -> list[str]:
-    """Every prefix and suffix of a JSON text, and random small edits of it."""
-    dice = random.Random(0)
-    texts = [part for cut in range(len(document) + 1) for part in (document[:cut], document[cut:])]
-    for _ in range(count):
-        edited = list(document)
-        for _ in range(dice.choice([1, 1, 2])):
-            position = dice.randrange(len(edited) + 1)
-            edited[position : position + dice.randrange(2)] = dice.choice(["", *'{}[]",:\\ x\'\n'])
-        texts.append("".join(edited))
-    return texts
-
-
 def test_fields_of_damaged_json_are_null(spark):
     document = '{"a":"x","skipped":[1,{"k":null}],"b":{"other":{"z":true},"c":"y"},"d":"w"}'
     texts = mutations(document, 6000)
@@ -42,6 +29,15 @@ def test_fields_of_damaged_json_are_null(spark):
         assert (row.a, row.c, row.d) == tuple(by_hand.member(value, *path) for path in ("a", "bc", "d")), row.doc
 
 
+def test_no_trailing_text_passes_for_valid_json(spark):
+    whole = '{"a":"x"}'
+    tails = ["", " ", " junk", ',"y":2', ",1", "]", "}] tail", '],"closed":true} tail', ',"end"] tail']
+    adhoc.register_view(spark.createDataFrame([(whole + tail,) for tail in tails], "doc string"), "documents")
+    in_sql = spark.sql("SELECT doc, json_extract_string(doc, '$.a') AS from_sql FROM documents")
+    for row in json_text.with_json_fields(in_sql, "doc", {"a": "a"}).collect():
+        assert row.a == row.from_sql == ("x" if row.doc.strip() == whole else None), row.doc
+
+
 def test_fields_of_other_types_are_read_as_text(spark):
     rows = spark.createDataFrame([('{"a":7,"b":{"c":true},"d":[1]}',), ('{"a":"1","a":"2","b":""}',)], "doc string")
     fields = json_text.with_json_fields(rows, "doc", {"a": "a", "c": "b.c", "d": "d"}).drop("doc")

@@ -60,6 +60,12 @@ def test_a_sorted_list_takes_its_range_bounds_from_a_shuffle(spark, sample_dir,
     assert plan.index("rangepartitioning") < plan.index("REBALANCE") < plan.index("FileScan")
 
 
+def test_top_services_and_their_total_share_one_pass(spark, sample_dir, plan_of):
+    result = archive.archive_top_services(spark, sample_dir)
+    result.collect()
+    assert "ReusedExchange" in plan_of(result)
+
+
 def test_queries_on_landed_logs_prune_days_and_parse_no_json(spark, awkward_tables, tmp_path, plan_of):
     data_dir = write_tables(tmp_path, raw_files=awkward_tables["raw_files"])
     queries = (investigations.top_users_in_range, investigations.failed_logins, investigations.role_activity)

@@ -14,8 +14,7 @@ from auditloom.sources import data_folder, envelopes, folders
 from auditloom.sources.gzip_files import unzip
 from tests import by_hand
 from tests.comparing import assert_same_rows, plain_rows
-from tests.made_up import FOLDER, at, envelope, frame, log_record, read_rows, write_tree, zipped
-from tests.test_functions import mutations
+from tests.made_up import FOLDER, at, envelope, frame, log_record, mutations, read_rows, write_tree, zipped
 
 
 def test_flattening_keeps_every_element_and_value(spark, data_dir, empty_dir):
