@@ -1,6 +1,7 @@
 """The archive checks as saved queries over a data folder.
 
-Dates name day folders, both included; an `end` of None means the start day alone.
+Dates name day folders, both included. A `start` without an `end` means that day alone;
+without either, a range in `defaults` applies.
 `trail_folder` is the provider's folder name between account and region.
 """
 
@@ -11,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from auditloom import defaults
 from auditloom.archive import coverage, listing, profile, quality, reconciliation, undeclared
 from auditloom.functions.paths import TRAIL_FOLDER, Layout
-from auditloom.functions.times import DayRange
 from auditloom.sources.data_folder import (
     read_all_stages,
     read_both_stages,
@@ -29,11 +29,11 @@ def list_log_objects(
     spark: SparkSession,
     data_dir: str,
     prefix: str = defaults.KEY_PREFIX,
-    start: str = "2025/07/25",
-    end: str | None = "2025/07/27",
+    start: str | None = None,
+    end: str | None = None,
 ) -> DataFrame:
     """The gzip logs of one prefix and date range, as the manifest for a download."""
-    days = DayRange.of(start, end)
+    days = defaults.LISTED_DAYS.unless_given(start, end)
     return listing.manifest(read_listing(spark, data_dir, prefix, days), days, prefix)
 
 
@@ -89,12 +89,12 @@ def duplicate_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def day_coverage(
     spark: SparkSession,
     data_dir: str,
-    start: str = "2025-07-05",
-    end: str | None = "2025-08-07",
+    start: str | None = None,
+    end: str | None = None,
     trail_folder: str = TRAIL_FOLDER,
 ) -> DataFrame:
     """Whether each day has processed files, only raw ones or none, and how many."""
-    days = DayRange.of(start, end)
+    days = defaults.COVERAGE_DAYS.unless_given(start, end)
     return coverage.day_coverage(*read_both_stages(spark, data_dir, days), days, Layout(trail_folder))
 
 
@@ -107,12 +107,12 @@ def coverage_gaps_by_trail(spark: SparkSession, data_dir: str, trail_folder: str
 def read_with_raw_fallback(
     spark: SparkSession,
     data_dir: str,
-    start: str = "2025-07-25",
-    end: str | None = "2025-08-04",
+    start: str | None = None,
+    end: str | None = None,
     trail_folder: str = TRAIL_FOLDER,
 ) -> DataFrame:
     """Files and events per day, read from processed files where there are any and else from raw ones."""
-    days = DayRange.of(start, end)
+    days = defaults.FALLBACK_DAYS.unless_given(start, end)
     return coverage.read_summary(*read_both_stages(spark, data_dir, days), days, Layout(trail_folder))
 
 

@@ -44,7 +44,7 @@ def _add_arguments(command: argparse.ArgumentParser, query: Callable) -> None:
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             default=parameter.default,
-            help="default: %(default)s",
+            help=None if parameter.default is None else "default: %(default)s",
             **_argument_options(parameter.annotation),
         )
     command.add_argument("--save", metavar="PATH", help="write the whole result to this new Parquet folder")

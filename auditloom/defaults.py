@@ -1,10 +1,14 @@
 """The subject of the standing investigation: what the saved queries look at unless told otherwise."""
 
-START_DATE = "2025-07-25"
-END_DATE = "2025-07-31"
+from __future__ import annotations
 
-INGEST_START_DATE = "2025/07/08"
-INGEST_END_DATE = "2025/08/03"
+from auditloom.functions.times import DayRange
+
+INVESTIGATED_DAYS = DayRange.of("2025-07-25", "2025-07-31")
+INGESTED_DAYS = DayRange.of("2025-07-08", "2025-08-03")
+LISTED_DAYS = DayRange.of("2025-07-25", "2025-07-27")
+COVERAGE_DAYS = DayRange.of("2025-07-05", "2025-08-07")
+FALLBACK_DAYS = DayRange.of("2025-07-25", "2025-08-04")
 
 ACCESS_KEY_ID = "LKEY0000000000000001"
 LOOKUP_KEY_ID = "LKEY0000000000000002"
@@ -15,3 +19,10 @@ RESOURCE = "payroll-vault"
 
 BUCKET = "audit-archive-example"
 KEY_PREFIX = "AWSLogs/000100000001/Trail/na-lake-1"
+
+
+def suspect(ip_address: str | None, username: str | None) -> dict[str, str | None]:
+    """Whose timeline to rebuild. The standing address and user apply only if neither is given."""
+    if ip_address is None and username is None:
+        ip_address, username = IP_ADDRESS, USERNAME
+    return {"ip_address": ip_address, "username": username}

@@ -96,12 +96,15 @@ def descend(uri: str, levels: int | None, batches: Iterable[pa.RecordBatch]) ->
 
 
 def fetch(uri: str, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
-    """The bytes of each path below `uri`."""
+    """The bytes of each path below `uri`; null for a file that has expired since it was listed."""
     store, root = _open_store(uri)
 
-    def read(path: str) -> bytes:
-        with store.open_input_stream(f"{root}/{path}", compression=None) as stream:
-            return stream.read()
+    def read(path: str) -> bytes | None:
+        try:
+            with store.open_input_stream(f"{root}/{path}", compression=None) as stream:
+                return stream.read()
+        except FileNotFoundError:
+            return None
 
     for paths in batches:
         yield from _in_slices(map(read, paths.to_pylist()))

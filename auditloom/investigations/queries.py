@@ -1,6 +1,7 @@
 """The investigations as saved queries over a data folder.
 
-Dates are UTC days, both included; an `end` of None leaves the range open.
+Dates are UTC days, both included. A `start` without an `end` leaves the range open;
+without either, the range in `defaults` applies.
 """
 
 from __future__ import annotations
@@ -10,8 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from auditloom import defaults
-from auditloom.defaults import END_DATE, START_DATE
-from auditloom.functions.times import DayRange, midnight
+from auditloom.functions.times import midnight
 from auditloom.investigations import (
     adhoc,
     deliveries,
@@ -31,7 +31,7 @@ from auditloom.sources.data_folder import read_events, read_table
 
 
 def _events_in(spark: SparkSession, data_dir: str, start: str, end: str | None) -> DataFrame:
-    return read_events(spark, data_dir, DayRange.of(start, end))
+    return read_events(spark, data_dir, defaults.INVESTIGATED_DAYS.unless_given(start, end))
 
 
 def failed_logins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,11 +67,11 @@ def configuration_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def timeline_reconstruction(
     spark: SparkSession,
     data_dir: str,
-    ip_address: str | None = defaults.IP_ADDRESS,
-    username: str | None = defaults.USERNAME,
+    ip_address: str | None = None,
+    username: str | None = None,
 ) -> DataFrame:
     """Everything done from one address or by one user, oldest first."""
-    return templates.timeline_reconstruction(read_events(spark, data_dir), ip_address, username)
+    return templates.timeline_reconstruction(read_events(spark, data_dir), **defaults.suspect(ip_address, username))
 
 
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,47 +95,47 @@ def data_exfiltration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def range_overview(
-    spark: SparkSession, data_dir: str, start: str = START_DATE, end: str | None = END_DATE
+    spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None
 ) -> DataFrame:
     """A date range in one row: events, distinct services, actions and addresses, and the time span."""
     return overview.overview(_events_in(spark, data_dir, start, end))
 
 
 def top_services_in_range(
-    spark: SparkSession, data_dir: str, start: str = START_DATE, end: str | None = END_DATE, count: int = 10
+    spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None, count: int = 10
 ) -> DataFrame:
     """The busiest services of a date range, with their numbers of distinct actions."""
     return overview.top_services(_events_in(spark, data_dir, start, end), count)
 
 
-def service_trends(spark: SparkSession, data_dir: str, start: str = START_DATE, end: str = END_DATE) -> DataFrame:
+def service_trends(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """Each service's events in a date range against the equally long period before it."""
-    return overview.service_trends(read_events(spark, data_dir), DayRange.of(start, end))
+    return overview.service_trends(read_events(spark, data_dir), defaults.INVESTIGATED_DAYS.unless_given(start, end))
 
 
 def top_users_in_range(
-    spark: SparkSession, data_dir: str, start: str = START_DATE, end: str | None = END_DATE, count: int = 10
+    spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None, count: int = 10
 ) -> DataFrame:
     """The most active users and identity types of a date range."""
     return overview.top_users(_events_in(spark, data_dir, start, end), count)
 
 
 def hourly_timeline(
-    spark: SparkSession, data_dir: str, start: str = START_DATE, end: str | None = END_DATE
+    spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None
 ) -> DataFrame:
     """Events and distinct services for each hour of a date range."""
     return overview.hourly_timeline(_events_in(spark, data_dir, start, end))
 
 
 def unusual_api_calls_in_range(
-    spark: SparkSession, data_dir: str, start: str = START_DATE, end: str | None = END_DATE, highlights: int = 5
+    spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None, highlights: int = 5
 ) -> DataFrame:
     """The actions that are rare within a date range, with the rarest marked."""
     return overview.rarest_calls(_events_in(spark, data_dir, start, end), highlights)
 
 
 def privilege_escalation_in_range(
-    spark: SparkSession, data_dir: str, start: str = START_DATE, end: str | None = END_DATE
+    spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None
 ) -> DataFrame:
     """The role assumptions and policy grants of a date range. Their number and the newest three are logged."""
     found = templates.privilege_escalation(_events_in(spark, data_dir, start, end), ordered=False)
@@ -172,8 +172,8 @@ def access_key_activity(
     spark: SparkSession,
     data_dir: str,
     access_key_id: str = defaults.ACCESS_KEY_ID,
-    start: str = START_DATE,
-    end: str | None = END_DATE,
+    start: str | None = None,
+    end: str | None = None,
 ) -> DataFrame:
     """Everything done with one access key in a date range, newest first."""
     return principals.key_activity(_events_in(spark, data_dir, start, end), access_key_id)
@@ -183,8 +183,8 @@ def access_key_summary(
     spark: SparkSession,
     data_dir: str,
     access_key_id: str = defaults.ACCESS_KEY_ID,
-    start: str = START_DATE,
-    end: str | None = END_DATE,
+    start: str | None = None,
+    end: str | None = None,
 ) -> DataFrame:
     """One access key's use in a date range: time span and distinct services, actions and addresses."""
     return principals.summary(principals.key_events(_events_in(spark, data_dir, start, end), access_key_id))
@@ -194,8 +194,8 @@ def access_key_breakdown(
     spark: SparkSession,
     data_dir: str,
     access_key_id: str = defaults.ACCESS_KEY_ID,
-    start: str = START_DATE,
-    end: str | None = END_DATE,
+    start: str | None = None,
+    end: str | None = None,
 ) -> DataFrame:
     """One access key's ten commonest actions and all its addresses in a date range."""
     return principals.breakdown(principals.key_events(_events_in(spark, data_dir, start, end), access_key_id))
@@ -205,8 +205,8 @@ def role_activity(
     spark: SparkSession,
     data_dir: str,
     role_name: str = defaults.ROLE_NAME,
-    start: str = START_DATE,
-    end: str | None = END_DATE,
+    start: str | None = None,
+    end: str | None = None,
 ) -> DataFrame:
     """Everything done under a role name in a date range, newest first."""
     return principals.role_activity(_events_in(spark, data_dir, start, end), role_name)
@@ -216,8 +216,8 @@ def role_summary(
     spark: SparkSession,
     data_dir: str,
     role_name: str = defaults.ROLE_NAME,
-    start: str = START_DATE,
-    end: str | None = END_DATE,
+    start: str | None = None,
+    end: str | None = None,
 ) -> DataFrame:
     """A role's use in a date range: time span and distinct services, actions and addresses."""
     return principals.summary(principals.role_events(_events_in(spark, data_dir, start, end), role_name))
@@ -227,8 +227,8 @@ def role_breakdown(
     spark: SparkSession,
     data_dir: str,
     role_name: str = defaults.ROLE_NAME,
-    start: str = START_DATE,
-    end: str | None = END_DATE,
+    start: str | None = None,
+    end: str | None = None,
 ) -> DataFrame:
     """A role's ten commonest actions, all its addresses and all its identity types in a date range."""
     events = principals.role_events(_events_in(spark, data_dir, start, end), role_name)
@@ -296,10 +296,10 @@ def user_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = sequenc
 
 
 def first_seen_activity(
-    spark: SparkSession, data_dir: str, start: str = START_DATE, end: str | None = END_DATE
+    spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None
 ) -> DataFrame:
     """The addresses, regions and actions that are new for a known user in a date range."""
-    return sequences.first_seen(read_events(spark, data_dir), DayRange.of(start, end))
+    return sequences.first_seen(read_events(spark, data_dir), defaults.INVESTIGATED_DAYS.unless_given(start, end))
 
 
 def keys_used_from_many_addresses(spark: SparkSession, data_dir: str, min_addresses: int = 2) -> DataFrame:

@@ -24,6 +24,10 @@ WATCHED_COLUMNS = {
 }
 ALL_KINDS = tuple(WATCHED_COLUMNS)
 
+# A list of up to this size is within what Spark broadcasts by default.
+SMALL_LIST_BYTES = 8 * 2**20
+_BYTES_BESIDE_TEXT = 40
+
 _VALUE = ["indicator_kind", "indicator_text"]
 
 
@@ -32,6 +36,11 @@ def usable(indicators: DataFrame, kinds: Sequence[str] = ALL_KINDS) -> DataFrame
     return indicators.where(F.col("indicator_kind").isin(*kinds) & is_filled("indicator_text"))
 
 
+def _is_small(indicators: DataFrame) -> bool:
+    (size,) = indicators.agg(F.sum(F.octet_length("indicator_text") + _BYTES_BESIDE_TEXT)).first()
+    return (size or 0) <= SMALL_LIST_BYTES
+
+
 def _is_valid_at(instant: Column) -> Column:
     started = F.col("valid_from").isNull() | (instant >= F.col("valid_from"))
     return started & (F.col("valid_to").isNull() | (instant < F.col("valid_to")))
@@ -67,10 +76,13 @@ def _hit_slices(events: DataFrame, indicators: DataFrame, kinds: Sequence[str],
     indicators = usable(indicators, kinds)
     bounds = indicators.select(*_VALUE, F.explode(F.array("valid_from", "valid_to")).alias("bound"))
     cut_hours = bounds.select(*_VALUE, slot("bound", HOUR).alias("hour"), F.lit(True).alias("is_cut")).distinct()
+    sightings = _sightings(events, kinds, keep)
+    # A small list filters during the scan. A large one would shuffle a busy address's
+    # events to one task, so then all values are sliced first, spread by the hour.
+    if _is_small(indicators):
+        sightings = sightings.join(indicators, _VALUE, "left_semi")
     slices = (
-        _sightings(events, kinds, keep)
-        .join(indicators, _VALUE, "left_semi")
-        .withColumn("hour", slot("event_time", HOUR))
+        sightings.withColumn("hour", slot("event_time", HOUR))
         .join(cut_hours, [*_VALUE, "hour"], "left")
         .groupBy(*_VALUE, *keep, "hour", F.when(F.col("is_cut"), F.col("event_time")).alias("instant"))
         .agg(F.count("*").alias("hits"), F.min("event_time").alias("first"), F.max("event_time").alias("last"))

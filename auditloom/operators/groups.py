@@ -66,6 +66,7 @@ def join_totals(rows: DataFrame, totals: DataFrame, keys: list[str], heavy_rows:
     group = F.xxhash64(*keys)
     heaviest = top(totals.where(F.col("row_count") > heavy_rows), MAX_HEAVY_GROUPS, "row_count").select(group)
     is_heavy = group.isin([heavy for (heavy,) in heaviest.collect()])
+    # A retried task reads the same rows, so they get the same lane again.
     own_lane = F.when(is_heavy, F.spark_partition_id() % LANES).otherwise(0)
     each_lane = F.explode(F.sequence(F.lit(0), F.when(is_heavy, LANES - 1).otherwise(0)))
     laned = rows.withColumn("_lane", own_lane)

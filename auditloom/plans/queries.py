@@ -1,8 +1,8 @@
 """The whole jobs as saved queries over a data folder.
 
 Each writes below `output_dir`; without one, it takes a new folder in the shared
-folder. Dates are UTC days, both included. `trail_folder` is the provider's
-folder name between account and region.
+folder. Dates are UTC days, both included; without any, a range in `defaults`
+applies. `trail_folder` is the provider's folder name between account and region.
 """
 
 from __future__ import annotations
@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from auditloom import defaults, storage
 from auditloom.archive import reconciliation
-from auditloom.defaults import END_DATE, START_DATE
 from auditloom.functions.paths import TRAIL_FOLDER, Layout
-from auditloom.functions.times import DayRange, midnight
+from auditloom.functions.times import midnight
 from auditloom.investigations import catalog, estimates
 from auditloom.plans import analysis, compaction, ingest, landing, merging, profiling, tables
 from auditloom.sinks.reports import write_table
@@ -28,8 +27,8 @@ def download_log_files(
     spark: SparkSession,
     source: str,
     prefix: str | None = None,
-    start: str = defaults.INGEST_START_DATE,
-    end: str | None = defaults.INGEST_END_DATE,
+    start: str | None = None,
+    end: str | None = None,
     output_dir: str | None = None,
     trail_folder: str = TRAIL_FOLDER,
 ) -> DataFrame:
@@ -37,7 +36,7 @@ def download_log_files(
 
     Without `prefix` all accounts and regions are taken; without `end`, the start day alone.
     """
-    days, target = DayRange.of(start, end), output_folder(spark, output_dir, "download")
+    days, target = defaults.INGESTED_DAYS.unless_given(start, end), output_folder(spark, output_dir, "download")
     listing, store_files = data_folder.read_source(spark, source, prefix, days)
     return ingest.download(listing, store_files, days, target, prefix, Layout(trail_folder))
 
@@ -46,8 +45,8 @@ def ingest_log_archive(
     spark: SparkSession,
     source: str,
     prefix: str | None = None,
-    start: str = defaults.INGEST_START_DATE,
-    end: str | None = defaults.INGEST_END_DATE,
+    start: str | None = None,
+    end: str | None = None,
     output_dir: str | None = None,
     trail_folder: str = TRAIL_FOLDER,
 ) -> DataFrame:
@@ -55,7 +54,7 @@ def ingest_log_archive(
 
     Without `prefix` all accounts and regions are taken; without `end`, the start day alone.
     """
-    days, target = DayRange.of(start, end), output_folder(spark, output_dir, "ingest")
+    days, target = defaults.INGESTED_DAYS.unless_given(start, end), output_folder(spark, output_dir, "ingest")
     listing, raw_files = data_folder.read_source(spark, source, prefix, days)
     return ingest.ingest(listing, raw_files, days, target, prefix, Layout(trail_folder))
 
@@ -108,7 +107,7 @@ def compact_log_files(
 def merge_late_deliveries(
     spark: SparkSession,
     data_dir: str,
-    cut_days: Sequence[str] = (START_DATE, "2025-07-30"),
+    cut_days: Sequence[str] = ("2025-07-25", "2025-07-30"),
     output_dir: str | None = None,
 ) -> DataFrame:
     """Merge deliveries batch by batch into a table that holds each event once, in its newest form."""
@@ -154,8 +153,8 @@ def flatten_log_files(spark: SparkSession, data_dir: str, view_name: str = "log_
 def date_range_analysis(
     spark: SparkSession,
     data_dir: str,
-    start: str = START_DATE,
-    end: str | None = END_DATE,
+    start: str | None = None,
+    end: str | None = None,
     allow_missing_days: bool = True,
     export_csv: bool = False,
     folder_slack_days: int | None = None,
@@ -166,8 +165,8 @@ def date_range_analysis(
 
     As a standing report it goes on despite missing days; `allow_missing_days=False` stops it instead.
     """
-    days = DayRange.of(start, end)
-    walked_days = days.widened(folder_slack_days) if end and folder_slack_days is not None else None
+    days = defaults.INVESTIGATED_DAYS.unless_given(start, end)
+    walked_days = days.widened(folder_slack_days) if days.end and folder_slack_days is not None else None
     return analysis.analyse_range(
         *data_folder.read_both_stages(spark, data_dir, walked_days),
         days,
@@ -187,29 +186,29 @@ def data_profile_report(spark: SparkSession, data_dir: str, output_dir: str | No
 def run_template_catalog(
     spark: SparkSession,
     data_dir: str,
-    start: str = START_DATE,
-    end: str | None = END_DATE,
+    start: str | None = None,
+    end: str | None = None,
     name: str | None = None,
     category: str | None = None,
-    ip_address: str | None = defaults.IP_ADDRESS,
-    username: str | None = defaults.USERNAME,
+    ip_address: str | None = None,
+    username: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Run one template, one category or all ten over a date range, store each result and count its rows."""
     chosen = catalog.select_templates(name, category)
-    events = read_events(spark, data_dir, DayRange.of(start, end), stored=True)
+    events = read_events(spark, data_dir, defaults.INVESTIGATED_DAYS.unless_given(start, end), stored=True)
     target = output_folder(spark, output_dir, "templates")
-    return analysis.run_templates(events, chosen, target, ip_address=ip_address, username=username)
+    return analysis.run_templates(events, chosen, target, **defaults.suspect(ip_address, username))
 
 
 def export_latest_events_csv(
     spark: SparkSession,
     data_dir: str,
-    start: str = START_DATE,
-    end: str | None = END_DATE,
+    start: str | None = None,
+    end: str | None = None,
     count: int = 1000,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Export the latest events of a date range as a CSV report."""
-    days, target = DayRange.of(start, end), output_folder(spark, output_dir, "export")
+    days, target = defaults.INVESTIGATED_DAYS.unless_given(start, end), output_folder(spark, output_dir, "export")
     return analysis.export_latest(read_events(spark, data_dir, days, stored=True), days, target, count)

@@ -8,7 +8,10 @@ from pathlib import Path
 import pytest
 
 from auditloom.archive import queries as archive
+from auditloom.functions.times import DayRange
+from auditloom.plans import ingest
 from auditloom.plans import queries as plans
+from auditloom.sources.data_folder import read_source
 from tests import by_hand
 from tests.comparing import assert_same_rows, plain_rows
 from tests.made_up import FOLDER, at, envelope, log_record, read_rows, read_tree, write_tables, write_tree, zipped
@@ -66,6 +69,15 @@ def test_downloading_copies_the_listed_logs_and_a_rerun_keeps_the_whole_ones(spa
         assert read_tree(tmp_path / "raw") == {key: bodies[key] for key in sizes if key in bodies}
 
 
+def test_a_log_that_expires_after_listing_is_reported_missing(spark, tmp_path):
+    body, days = zipped(GOOD), DayRange.of("2025-07-25")
+    stays, expires = (f"{FOLDER}/2025/07/25/{name}.json.gz" for name in "ab")
+    listing, files = read_source(spark, write_tree(tmp_path / "bucket", {stays: body, expires: body}), None, days)
+    (tmp_path / "bucket" / expires).unlink()
+    outcomes = ingest.download(listing, files, days, str(tmp_path / "out"))
+    assert_same_rows(outcomes.drop("size_bytes"), [(stays, "copied"), (expires, "missing")])
+
+
 def test_no_key_makes_ingest_write_outside_its_folder(spark, tmp_path, caplog):
     day = f"{FOLDER}/2025/07/25"
     keys = [

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException, ParseException
 
 from auditloom.archive import queries as archive
 from auditloom.archive.coverage import MissingDaysError
-from auditloom.investigations import catalog, hunting, principals, templates
+from auditloom.investigations import catalog, hunting, principals, templates, watch_list
 from auditloom.investigations import queries as investigations
 from auditloom.plans import queries as plans
 from auditloom.sources.data_folder import read_events, read_table
@@ -65,6 +65,13 @@ def test_adjoining_ranges_add_up_to_an_open_one(spark, awkward_dir):
     assert total("2025-07-01", "2025-07-24") + total("2025-07-25", "2025-12-31") == total("2025-07-01", None)
 
 
+def test_a_given_value_is_never_mixed_with_a_default_one(spark, tmp_path):
+    later = [call("2026-01-05 08:00", {"userName": "ann"}), call("2026-02-05 08:00", source_ip_address="203.0.113.7")]
+    data_dir = write_tables(tmp_path, audit_records=later)
+    assert investigations.range_overview(spark, data_dir, start="2026-01-01").first().total_events == 2
+    assert investigations.timeline_reconstruction(spark, data_dir, username="ann").count() == 1
+
+
 def test_record_level_error_codes_count_on_request(spark, tmp_path):
     write_tree(tmp_path / "processed", {"a.json": envelope(log_record(errorCode="Denied"), log_record()).encode()})
     events = read_events(spark, str(tmp_path))
@@ -79,6 +86,12 @@ def test_a_rule_set_too_large_to_compile_gives_the_same_hits(spark, data_dir):
     assert_matches_sql(joined, investigations.custom_rule_hits, data_dir)
 
 
+def test_a_watch_list_too_large_to_broadcast_gives_the_same_hits(spark, data_dir, setting, monkeypatch):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(watch_list, "SMALL_LIST_BYTES", -1)
+    assert_matches_sql(investigations.watch_list_sweep(spark, data_dir), investigations.watch_list_sweep, data_dir)
+
+
 def test_own_sql_binds_values_and_passes_errors_on(spark, tmp_path):
     data_dir = write_tables(tmp_path, audit_records=[call(identity={"userName": name}) for name in (HOSTILE, "ann")])
     statement = """SELECT json_extract(userIdentity, '$.userName') FROM audit_events
@@ -185,7 +198,7 @@ def test_the_range_analysis_checks_days_first_and_delivers_its_reports(spark, tm
     assert not reports.exists()
 
     assert total(folder_slack_days=2) == 1
-    assert total(end=None, allow_missing_days=False, export_csv=True) == 2
+    assert total(start="2025-07-25", allow_missing_days=False, export_csv=True) == 2
     assert len(read_csv(reports / "analysis_20250725")) == 3
     assert plain_rows(spark.read.parquet(str(reports / "top_users_20250725"))) == [("IAMUser", "ann", "ann", 1, 1)]
     escalations = spark.read.parquet(str(reports / "privilege_escalation_20250725"))
