@@ -31,7 +31,8 @@ def envelope_verdicts(files: DataFrame) -> DataFrame:
 def unreadable_files(files: DataFrame) -> DataFrame:
     """The files that readers skip, with the `reason`."""
     skipped = files.where(envelopes.record_count().isNull())
-    return skipped.select("file_path", envelopes.envelope_fault().alias("reason"))
+    unzip_error = {"unzip_error"}.intersection(files.columns)
+    return skipped.select("file_path", F.coalesce(*unzip_error, envelopes.envelope_fault()).alias("reason"))
 
 
 def duplicate_files(files: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def judge_records(files: DataFrame) -> DataFrame:
         .when(envelopes.record_time(record).isNull(), "bad_time")
     )
     return (
-        envelopes.explode_records(files)
+        envelopes.explode_records(files, exact_numbers=True)
         .withColumn("missing_keys", envelopes.missing_keys(record))
         .withColumn("reason", reason)
         .withColumn("missing_keys", F.when(F.col("reason") == "missing_fields", lacking))

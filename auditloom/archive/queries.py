@@ -1,7 +1,6 @@
 """The archive checks as saved queries over a data folder.
 
-Dates name day folders, both included. A `start` without an `end` means that day alone;
-without either, a range in `defaults` applies.
+Dates name day folders, both included. A `start` without an `end` means that day alone.
 `trail_folder` is the provider's folder name between account and region.
 """
 
@@ -9,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auditloom import defaults
 from auditloom.archive import coverage, listing, profile, quality, reconciliation, undeclared
 from auditloom.functions.paths import TRAIL_FOLDER, Layout
+from auditloom.functions.times import DayRange
 from auditloom.sources.data_folder import (
     read_all_stages,
     read_both_stages,
@@ -28,22 +27,26 @@ from auditloom.sources.envelopes import json_files
 def list_log_objects(
     spark: SparkSession,
     data_dir: str,
-    prefix: str = defaults.KEY_PREFIX,
-    start: str | None = None,
+    start: str,
     end: str | None = None,
+    prefix: str | None = None,
+    trail_folder: str = TRAIL_FOLDER,
 ) -> DataFrame:
-    """The gzip logs of one prefix and date range, as the manifest for a download."""
-    days = defaults.LISTED_DAYS.unless_given(start, end)
-    return listing.manifest(read_listing(spark, data_dir, prefix, days), days, prefix)
+    """The gzip logs of a date range, below one prefix or all, as the manifest for a download.
+
+    The folder may be the bucket itself.
+    """
+    days = DayRange.of(start, end)
+    return listing.manifest(read_listing(spark, data_dir, prefix, days), days, prefix, Layout(trail_folder))
 
 
-def plan_fetch_requests(spark: SparkSession, data_dir: str, bucket: str = defaults.BUCKET) -> DataFrame:
+def plan_fetch_requests(spark: SparkSession, data_dir: str, bucket: str) -> DataFrame:
     """Every fetch request checked and sized: its days, objects and bytes."""
     return listing.plan_requests(read_table(spark, data_dir, "fetch_requests"), read_listing(spark, data_dir), bucket)
 
 
 def fetch_request_progress(
-    spark: SparkSession, data_dir: str, bucket: str = defaults.BUCKET, trail_folder: str = TRAIL_FOLDER
+    spark: SparkSession, data_dir: str, bucket: str, trail_folder: str = TRAIL_FOLDER
 ) -> DataFrame:
     """How far the logs of each sound fetch request have got, with its success rate and status."""
     progress = reconciliation.stages(*read_all_stages(spark, data_dir), Layout(trail_folder))
@@ -89,12 +92,12 @@ def duplicate_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def day_coverage(
     spark: SparkSession,
     data_dir: str,
-    start: str | None = None,
+    start: str,
     end: str | None = None,
     trail_folder: str = TRAIL_FOLDER,
 ) -> DataFrame:
     """Whether each day has processed files, only raw ones or none, and how many."""
-    days = defaults.COVERAGE_DAYS.unless_given(start, end)
+    days = DayRange.of(start, end)
     return coverage.day_coverage(*read_both_stages(spark, data_dir, days), days, Layout(trail_folder))
 
 
@@ -107,12 +110,12 @@ def coverage_gaps_by_trail(spark: SparkSession, data_dir: str, trail_folder: str
 def read_with_raw_fallback(
     spark: SparkSession,
     data_dir: str,
-    start: str | None = None,
+    start: str,
     end: str | None = None,
     trail_folder: str = TRAIL_FOLDER,
 ) -> DataFrame:
     """Files and events per day, read from processed files where there are any and else from raw ones."""
-    days = defaults.FALLBACK_DAYS.unless_given(start, end)
+    days = DayRange.of(start, end)
     return coverage.read_summary(*read_both_stages(spark, data_dir, days), days, Layout(trail_folder))
 
 

@@ -41,10 +41,13 @@ def _own_parameters(query: Callable) -> list[inspect.Parameter]:
 def _add_arguments(command: argparse.ArgumentParser, query: Callable) -> None:
     command.add_argument("data_dir", help="folder with the input tables or log files")
     for parameter in _own_parameters(query):
+        required = parameter.default is parameter.empty
+        default = None if required else parameter.default
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
-            default=parameter.default,
-            help=None if parameter.default is None else "default: %(default)s",
+            required=required,
+            default=default,
+            help=None if default is None else "default: %(default)s",
             **_argument_options(parameter.annotation),
         )
     command.add_argument("--save", metavar="PATH", help="write the whole result to this new Parquet folder")

@@ -9,18 +9,31 @@ from __future__ import annotations
 import errno
 import gzip
 import hashlib
+import io
 import posixpath
+import re
+import struct
 import sys
 import zlib
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import TaskContext, cloudpickle
 
+from auditloom.functions.paths import LEAVES_FOLDER
+
 BATCH_BYTES = 32 * 2**20
 BATCH_ENTRIES = 10_000
 
+# A file becomes one value in one row. Beyond this size it is reported, so that it cannot stop the job.
+MAX_INFLATED_BYTES = 2**29
+TOO_LARGE = b"\xfftoo large"
+
+# The folder for files whose own path is unsafe or no legal name. Beside each, a note holds that path.
+RENAMED_FOLDER, PATH_NOTE = "_renamed", ".path"
+
 ENTRY_SCHEMA = pa.schema(
     [
         ("file_path", pa.string()),
@@ -54,10 +67,17 @@ def _in_slices(bodies: Iterable[bytes | None]) -> Iterator[pa.Array]:
 
 
 def _inflate(data: bytes | None) -> bytes | None:
+    if not data:
+        return None
+    text = io.BytesIO()
     try:
-        return gzip.decompress(data) if data else None
+        with gzip.GzipFile(fileobj=io.BytesIO(data)) as members:
+            while text.write(members.read(2**18)):
+                if text.tell() > MAX_INFLATED_BYTES:
+                    return TOO_LARGE
     except (gzip.BadGzipFile, EOFError, zlib.error):
         return None
+    return text.getvalue()
 
 
 def inflate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,12 +89,39 @@ def inflate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             waiting = waiting.slice(len(bodies))
 
 
+def _read(store: fs.FileSystem, path: str) -> bytes | None:
+    try:
+        with store.open_input_stream(path, compression=None) as stream:
+            return stream.read()
+    except OSError as error:
+        if isinstance(error, FileNotFoundError) or error.errno in _NAME_ERRORS or not store.get_file_info(path).is_file:
+            return None
+        raise
+
+
+def _renamed(path: str) -> str:
+    ending = re.search(r"(?:\.[a-z]{1,8})?\Z", path)[0]
+    return f"{RENAMED_FOLDER}/{hashlib.sha256(path.encode()).hexdigest()}{ending}"
+
+
+def _own_path(store: fs.FileSystem, root: str, path: str) -> str | None:
+    """The path that a file stands for: its own unless it was renamed, and none if it is the note of such a file."""
+    if not re.match(f"{RENAMED_FOLDER}/[0-9a-f]{{64}}", path):
+        return path
+    renamed = path.removesuffix(PATH_NOTE)
+    noted = (_read(store, f"{root}/{renamed}{PATH_NOTE}") or b"").decode(errors="replace")
+    if _renamed(noted) != renamed:
+        return path
+    return noted if path == renamed else None
+
+
 def _entries_below(store: fs.FileSystem, root: str, folder: str, levels: int | None) -> Iterator[dict]:
     selector = fs.FileSelector(f"{root}/{folder}".rstrip("/"), allow_not_found=True, recursive=levels is None)
     for info in store.get_file_info(selector):
         path = info.path[len(root) :].lstrip("/")
         if info.is_file:
-            yield {"file_path": path, "is_folder": False, "size_bytes": info.size, "modified_at": info.mtime}
+            if (path := _own_path(store, root, path)) is not None:
+                yield {"file_path": path, "is_folder": False, "size_bytes": info.size, "modified_at": info.mtime}
         elif levels == 1:
             yield {"file_path": path, "is_folder": True}
         elif levels:
@@ -100,11 +147,8 @@ def fetch(uri: str, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
     store, root = _open_store(uri)
 
     def read(path: str) -> bytes | None:
-        try:
-            with store.open_input_stream(f"{root}/{path}", compression=None) as stream:
-                return stream.read()
-        except FileNotFoundError:
-            return None
+        body = None if re.search(LEAVES_FOLDER, path) else _read(store, f"{root}/{path}")
+        return _read(store, f"{root}/{_renamed(path)}") if body is None else body
 
     for paths in batches:
         yield from _in_slices(map(read, paths.to_pylist()))
@@ -145,20 +189,38 @@ def _store_file(store: fs.FileSystem, path: str, body: bytes) -> bool:
     return True
 
 
-def store_files(uri: str, compress: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def store_files(uri: str, compress: bool, rename: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each `_content` to its `_path` below `uri`, and replace the two by `stored`."""
     store, root = _open_store(uri)
 
-    def outcome(path: str | None, body: bytes | None) -> bool | None:
+    def outcome(path: str, body: bytes | None) -> bool | None:
         if body is None:
             return None
         if compress:
             body = gzip.compress(body, compresslevel=6, mtime=0)
-        return path is not None and _store_file(store, f"{root}/{path}", body)
+        if not re.search(LEAVES_FOLDER, path) and _store_file(store, f"{root}/{path}", body):
+            return True
+        other = f"{root}/{_renamed(path)}"
+        return rename and _store_file(store, other + PATH_NOTE, path.encode()) and _store_file(store, other, body)
 
     for batch in batches:
         stored = [outcome(path.as_py(), body.as_py()) for path, body in zip(batch["_path"], batch["_content"])]
         yield batch.drop_columns(["_path", "_content"]).append_column("stored", pa.array(stored, pa.bool_()))
 
 
+def parquet_file(with_checksums: bool, name: pa.Table, rows: pa.Table) -> pa.Table:
+    """The `path` and `content` of a Parquet file of `rows`, whose name both tables hold in a column of their own.
+
+    On a local disk, Hadoop checks a file against the CRC of each 512 bytes, kept in a hidden file beside it.
+    """
+    path, sink = name[0][0].as_py(), io.BytesIO()
+    pq.write_table(rows.drop_columns(name.column_names), sink)
+    files = {path: (body := sink.getvalue())}
+    if with_checksums:
+        sums = [zlib.crc32(body[start : start + 512]) for start in range(0, len(body), 512)]
+        folder, file_name = posixpath.split(path)
+        files[posixpath.join(folder, f".{file_name}.crc")] = struct.pack(f">4sI{len(sums)}I", b"crc", 512, *sums)
+    return pa.table({"path": list(files), "content": list(files.values())})
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -68,6 +68,12 @@ def with_response(events: DataFrame, *names: str) -> DataFrame:
     return with_json_fields(events, "response_elements", {name: RESPONSE_FIELDS[name] for name in sorted(missing)})
 
 
+def with_any_error_code(events: DataFrame) -> DataFrame:
+    """Add `error_code` from the response, or else from the top of `raw_record`."""
+    both = with_json_fields(with_response(events, "error_code"), "raw_record", {"record_code": "errorCode"})
+    return both.withColumn("error_code", F.coalesce("error_code", "record_code")).drop("record_code")
+
+
 def mentioning(events: DataFrame, text: str, *names: str) -> DataFrame:
     """`with_identity` for a search: identities that cannot hold `text` are ruled out before they are parsed."""
     if not set(names) <= set(events.columns):

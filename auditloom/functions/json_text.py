@@ -15,6 +15,12 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 # Follows a text inside its wrapper, to show that the parser got that far. It is random so that no text can forge it.
 END_MARK = f"end_{secrets.token_hex(4)}"
 
+# Begins the string that stands in for a number which a variant would alter.
+_NUMBER_MARK = f"number_{secrets.token_hex(4)}"
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_VALUE_END = r"(?=\s*+[,\]}])"
+
 
 def parse_exactly(text: Column, value_type: str) -> Column:
     """`text` as the DDL type `value_type`; null unless it is one valid JSON value of that shape.
@@ -83,13 +89,41 @@ def holds_string(text: Column, value: str) -> Column:
     """Whether valid JSON holds the string `value` at any depth, as a value and not as a key."""
     # Written out again, JSON has one spelling per string, and a key is followed directly by a colon.
     canonical = F.to_json(parse_exactly(text, "variant"))
-    strings = F.regexp_extract_all(canonical, F.lit(r'"(?:[^"\\]++|\\.)*+":?'), 0)
+    strings = F.regexp_extract_all(canonical, F.lit(f"{_STRING}:?"), 0)
     return may_hold(text, value) & F.array_contains(strings, F.to_json(F.lit(value).cast("variant")))
 
 
 def allow_repeated_keys(rows: DataFrame) -> None:
-    """Let variants accept an object that repeats a key, as JSON does; the last value wins."""
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Let variants accept an object that repeats a key, as JSON does; the last value wins.
+
+    Spark reads the setting when a query runs, so it has to stay. A session that has made its own choice keeps it.
+    """
+    setting, conf = "spark.sql.variant.allowDuplicateKeys", rows.sparkSession.conf
+    if conf.get(setting, None) is None:
+        conf.set(setting, "true")
+
+
+def shield_numbers(text: Column) -> Column:
+    """JSON text with marked strings for the numbers that a variant cannot hold: long ones, and those with exponents."""
+    harmless = rf'(?:{_STRING}|[^"0-9-]++|-?[0-9.]{{1,38}}+{_VALUE_END})*+'
+    number = rf"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?{_VALUE_END}"
+    shielded = F.regexp_replace(text, rf"\G({harmless})({number})", f'$1"{_NUMBER_MARK}$2"')
+    return F.when(text.rlike(rf"[0-9.](?:[eE][+-]?[0-9]++|[0-9.]{{38}}){_VALUE_END}"), shielded).otherwise(text)
+
+
+def exact_json(value: Column) -> Column:
+    """A variant as JSON text, with any shielded numbers as they were written."""
+
+    def restored(text: Column) -> Column:
+        numbers = F.regexp_replace(text, f'"{_NUMBER_MARK}([^"]*)"', "$1")
+        return F.when(text.contains(_NUMBER_MARK), numbers).otherwise(text)
+
+    return F.get(F.transform(F.array(F.to_json(value)), restored), 0)
+
+
+def exact_text_at(value: Column, path: str) -> Column:
+    """`text_at` for a variant that may hold shielded numbers."""
+    return F.replace(text_at(value, path), F.lit(_NUMBER_MARK))
 
 
 def text_at(value: Column, path: str) -> Column:
@@ -105,7 +139,13 @@ def member_at(value: Column, path: str) -> Column:
 def json_at(value: Column, path: str) -> Column:
     """The member of a variant at a dotted path as JSON text; null if absent or JSON null."""
     member = member_at(value, path)
-    return F.when(~F.is_variant_null(member), F.to_json(member))
+    return F.when(~F.is_variant_null(member), exact_json(member))
+
+
+def string_at(value: Column, path: str) -> Column:
+    """The member of a variant at a dotted path if it is a JSON string, else null."""
+    member = member_at(value, path)
+    return F.when(F.schema_of_variant(member) == "STRING", member.try_cast("string"))
 
 
 def integer_at(value: Column, path: str) -> Column:

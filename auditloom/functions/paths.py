@@ -18,6 +18,9 @@ TRAIL_FOLDER = "Trail"
 MAX_KEY_LENGTH = 1024
 MAX_NAME_LENGTH = 255
 
+# Found in a path unless it names exactly one place below whichever folder it is joined to.
+LEAVES_FOLDER = r"(?<![^/])\.{0,2}(?![^/])|\x00"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -92,8 +95,3 @@ def is_valid_name(name: Column) -> Column:
     """Of sane length, not hidden, without `..`, and made of ASCII letters, digits and `._-`."""
     suspect = name.contains("..") | name.startswith(".") | name.rlike(r"[^A-Za-z0-9._-]")
     return F.length(name).between(1, MAX_NAME_LENGTH) & ~suspect
-
-
-def stays_inside(path: Column) -> Column:
-    """Whether a path names exactly one place below whichever folder it is joined to."""
-    return ~path.rlike(r"(?:\A|/)\.{0,2}(?:/|\z)|\x00")

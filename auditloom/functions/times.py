@@ -84,10 +84,6 @@ class DayRange:
     def of(cls, start: str | date, end: str | date | None = None) -> DayRange:
         return cls(parse_day(start), parse_day(end) if end else None)
 
-    def unless_given(self, start: str | date | None, end: str | date | None) -> DayRange:
-        """This range as a default. A given start replaces all of it, so that it never meets a leftover end."""
-        return DayRange.of(start, end) if start else DayRange.of(self.start, end or self.end)
-
     @property
     def last_folder_day(self) -> date:
         return self.end or self.start
@@ -97,10 +93,6 @@ class DayRange:
         """The start day as yyyyMMdd, for naming reports."""
         return self.start.strftime("%Y%m%d")
 
-    def widened(self, days: int) -> DayRange:
-        slack = timedelta(days=days)
-        return DayRange(self.start - slack, self.end and self.end + slack)
-
     def preceding(self) -> DayRange:
         """The range of equal length that ends the day before this one starts."""
         if self.end is None:

@@ -12,17 +12,6 @@ from auditloom.schema import DECLARED_FIELDS
 
 EVENT_VIEW = "audit_events"
 
-# Events per category and region since an instant, and how many came from user names with a given start.
-MARKED_USERS_STATEMENT = f"""
-SELECT event_category,
-       aws_region,
-       count(*) AS event_count,
-       count_if(startswith(json_extract_string(user_identity, '$.userName'), :mark)) AS marked_count
-FROM {EVENT_VIEW}
-WHERE event_time >= :since
-GROUP BY event_category, aws_region
-"""
-
 # JSON accessors under the names that many SQL dialects use. Unlike get_json_object, they give
 # null for all invalid JSON: `doc` is one whole value only if the end mark is the next in the list.
 _DOCUMENT = f"""get(filter(array(try_parse_json('[' || doc || ',"{END_MARK}"]')),

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from auditloom.functions import events as ev
 from auditloom.functions.json_text import holds_string, parse_exactly
 from auditloom.functions.text import is_filled
+from auditloom.operators.groups import look_up
+from auditloom.operators.key_sets import KeySet
+from auditloom.storage import materialize
 
 RULE_FIELDS = ("event_name", "event_source", "aws_region", "source_ip_address", "user_agent", "request_parameters")
 
@@ -44,25 +47,29 @@ def _pieces(value: Column, length: Column) -> Column:
 
 def _matches_by_join(events: DataFrame, terms: DataFrame) -> DataFrame:
     """Find the rules that each distinct field value meets, then attach them to the records."""
-    columns = list(dict.fromkeys((*_FACTS, *RULE_FIELDS)))
-    records = events.groupBy(*columns).agg(F.count("*").alias("copies"))
     identity = F.sha2(F.to_json(F.struct(F.unix_micros("event_time").alias("micros"), *RULE_FIELDS)), 256)
     fields = (F.struct(F.lit(name).alias("field_name"), F.col(name).alias("value")) for name in RULE_FIELDS)
-    cells = records.select(identity.alias("record"), *_FACTS, "copies", F.inline(F.array(*fields)))
-    values = cells.select("field_name", "value").dropna().distinct()
+    cells = events.withColumn("record", identity).select("record", *_FACTS, F.inline(F.array(*fields)))
+    cells = cells.dropna(subset="value")
 
     is_equals = F.col("match_kind") == "equals"
     equal = terms.where(is_equals).select("field_name", F.col("match_text").alias("value"), "rule_name")
     anchored = terms.where(~is_equals).withColumn("anchor", F.left("match_text", F.lit(_ANCHOR_LENGTH)))
     lengths = anchored.select("field_name", F.length("anchor").alias("length")).distinct()
+    lengths = F.broadcast(lengths)  # at most _ANCHOR_LENGTH rows for each of RULE_FIELDS
+    values = cells.select("field_name", "value").join(lengths, "field_name", "left_semi").distinct()
     containing = (
-        values.join(F.broadcast(lengths), "field_name")  # at most _ANCHOR_LENGTH rows for each of RULE_FIELDS
+        values.join(lengths, "field_name")
         .select("field_name", "value", F.explode(_pieces(F.col("value"), F.col("length"))).alias("anchor"))
         .join(anchored, ["field_name", "anchor"])
         .where(F.col("value").contains(F.col("match_text")))
         .select(*equal.columns)
     )
-    met = cells.join(equal.union(containing).distinct(), ["field_name", "value"])
+    # From here on a value travels as its digest, and only if it may meet a rule.
+    cell = F.sha2(F.concat_ws(":", "field_name", "value"), 256).alias("cell")
+    meeting = materialize(equal.union(containing).select(cell, "rule_name").distinct())
+    likely = KeySet(meeting, "cell").likely(cells.select("record", *_FACTS, cell))
+    met = look_up(materialize(likely.groupBy(*likely.columns).agg(F.count("*").alias("copies"))), meeting, ["cell"])
     return met.select("rule_name", "record", *_FACTS, "copies").distinct().drop("record")
 
 

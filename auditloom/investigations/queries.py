@@ -1,7 +1,6 @@
 """The investigations as saved queries over a data folder.
 
-Dates are UTC days, both included. A `start` without an `end` leaves the range open;
-without either, the range in `defaults` applies.
+Dates are UTC days, both included. A `start` without an `end` leaves the range open.
 """
 
 from __future__ import annotations
@@ -10,9 +9,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auditloom import defaults
-from auditloom.functions.times import midnight
+from auditloom import storage
+from auditloom.functions.times import DayRange
 from auditloom.investigations import (
+    access,
     adhoc,
     deliveries,
     estimates,
@@ -27,16 +27,23 @@ from auditloom.investigations import (
     watch_list,
 )
 from auditloom.operators.ordering import newest_first
-from auditloom.sources.data_folder import read_events, read_table
+from auditloom.sinks.reports import write_json_lines
+from auditloom.sources.data_folder import has_table, read_events, read_table
 
 
 def _events_in(spark: SparkSession, data_dir: str, start: str, end: str | None) -> DataFrame:
-    return read_events(spark, data_dir, defaults.INVESTIGATED_DAYS.unless_given(start, end))
+    return read_events(spark, data_dir, DayRange.of(start, end))
 
 
-def failed_logins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sign-in and authentication calls, and every call that returned an error code."""
-    return templates.failed_logins(read_events(spark, data_dir))
+def failed_logins(spark: SparkSession, data_dir: str, record_level_codes: bool = False) -> DataFrame:
+    """Sign-in and authentication calls, and every call that returned an error code.
+
+    `record_level_codes` also counts a code at the top of a record, which only log files and landed logs keep.
+    """
+    events = read_events(spark, data_dir)
+    if record_level_codes and "raw_record" not in events.columns:
+        raise ValueError("The table of records keeps no record-level codes; read log files or landed logs")
+    return templates.failed_logins(events, record_level_codes)
 
 
 def privilege_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +78,9 @@ def timeline_reconstruction(
     username: str | None = None,
 ) -> DataFrame:
     """Everything done from one address or by one user, oldest first."""
-    return templates.timeline_reconstruction(read_events(spark, data_dir), **defaults.suspect(ip_address, username))
+    if ip_address is None and username is None:
+        raise ValueError("Give an address, a user name or both")
+    return templates.timeline_reconstruction(read_events(spark, data_dir), ip_address, username)
 
 
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,49 +103,43 @@ def data_exfiltration(spark: SparkSession, data_dir: str) -> DataFrame:
     return templates.data_exfiltration(read_events(spark, data_dir))
 
 
-def range_overview(
-    spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None
-) -> DataFrame:
+def range_overview(spark: SparkSession, data_dir: str, start: str, end: str | None = None) -> DataFrame:
     """A date range in one row: events, distinct services, actions and addresses, and the time span."""
     return overview.overview(_events_in(spark, data_dir, start, end))
 
 
 def top_services_in_range(
-    spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None, count: int = 10
+    spark: SparkSession, data_dir: str, start: str, end: str | None = None, count: int = 10
 ) -> DataFrame:
     """The busiest services of a date range, with their numbers of distinct actions."""
     return overview.top_services(_events_in(spark, data_dir, start, end), count)
 
 
-def service_trends(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+def service_trends(spark: SparkSession, data_dir: str, start: str, end: str) -> DataFrame:
     """Each service's events in a date range against the equally long period before it."""
-    return overview.service_trends(read_events(spark, data_dir), defaults.INVESTIGATED_DAYS.unless_given(start, end))
+    return overview.service_trends(read_events(spark, data_dir), DayRange.of(start, end))
 
 
 def top_users_in_range(
-    spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None, count: int = 10
+    spark: SparkSession, data_dir: str, start: str, end: str | None = None, count: int = 10
 ) -> DataFrame:
     """The most active users and identity types of a date range."""
     return overview.top_users(_events_in(spark, data_dir, start, end), count)
 
 
-def hourly_timeline(
-    spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None
-) -> DataFrame:
+def hourly_timeline(spark: SparkSession, data_dir: str, start: str, end: str | None = None) -> DataFrame:
     """Events and distinct services for each hour of a date range."""
     return overview.hourly_timeline(_events_in(spark, data_dir, start, end))
 
 
 def unusual_api_calls_in_range(
-    spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None, highlights: int = 5
+    spark: SparkSession, data_dir: str, start: str, end: str | None = None, highlights: int = 5
 ) -> DataFrame:
     """The actions that are rare within a date range, with the rarest marked."""
     return overview.rarest_calls(_events_in(spark, data_dir, start, end), highlights)
 
 
-def privilege_escalation_in_range(
-    spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None
-) -> DataFrame:
+def privilege_escalation_in_range(spark: SparkSession, data_dir: str, start: str, end: str | None = None) -> DataFrame:
     """The role assumptions and policy grants of a date range. Their number and the newest three are logged."""
     found = templates.privilege_escalation(_events_in(spark, data_dir, start, end), ordered=False)
     return newest_first(overview.announce(found, "privilege escalation events"))
@@ -145,15 +148,12 @@ def privilege_escalation_in_range(
 def adhoc_sql_query(
     spark: SparkSession,
     data_dir: str,
-    statement: str | None = None,
+    statement: str,
     parameters: Mapping[str, object] | None = None,
     declared_names: bool = False,
     view_name: str = adhoc.EVENT_VIEW,
 ) -> DataFrame:
     """An analyst's own SQL on a view of the events, with values bound to its `:name` markers."""
-    if statement is None:
-        statement = adhoc.MARKED_USERS_STATEMENT
-        parameters = {"since": midnight("2025-07-30"), "mark": "o'", **(parameters or {})}
     adhoc.register_view(read_events(spark, data_dir), view_name, declared_names)
     return adhoc.run_statement(spark, statement, parameters)
 
@@ -163,7 +163,7 @@ def log_safe_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.log_safe_events(read_events(spark, data_dir))
 
 
-def access_key_lookup(spark: SparkSession, data_dir: str, access_key_id: str = defaults.LOOKUP_KEY_ID) -> DataFrame:
+def access_key_lookup(spark: SparkSession, data_dir: str, access_key_id: str) -> DataFrame:
     """Whether an access key was ever used, and when first and last."""
     return principals.presence(principals.key_events(read_events(spark, data_dir), access_key_id))
 
@@ -171,8 +171,8 @@ def access_key_lookup(spark: SparkSession, data_dir: str, access_key_id: str = d
 def access_key_activity(
     spark: SparkSession,
     data_dir: str,
-    access_key_id: str = defaults.ACCESS_KEY_ID,
-    start: str | None = None,
+    access_key_id: str,
+    start: str,
     end: str | None = None,
 ) -> DataFrame:
     """Everything done with one access key in a date range, newest first."""
@@ -182,8 +182,8 @@ def access_key_activity(
 def access_key_summary(
     spark: SparkSession,
     data_dir: str,
-    access_key_id: str = defaults.ACCESS_KEY_ID,
-    start: str | None = None,
+    access_key_id: str,
+    start: str,
     end: str | None = None,
 ) -> DataFrame:
     """One access key's use in a date range: time span and distinct services, actions and addresses."""
@@ -193,8 +193,8 @@ def access_key_summary(
 def access_key_breakdown(
     spark: SparkSession,
     data_dir: str,
-    access_key_id: str = defaults.ACCESS_KEY_ID,
-    start: str | None = None,
+    access_key_id: str,
+    start: str,
     end: str | None = None,
 ) -> DataFrame:
     """One access key's ten commonest actions and all its addresses in a date range."""
@@ -204,8 +204,8 @@ def access_key_breakdown(
 def role_activity(
     spark: SparkSession,
     data_dir: str,
-    role_name: str = defaults.ROLE_NAME,
-    start: str | None = None,
+    role_name: str,
+    start: str,
     end: str | None = None,
 ) -> DataFrame:
     """Everything done under a role name in a date range, newest first."""
@@ -215,8 +215,8 @@ def role_activity(
 def role_summary(
     spark: SparkSession,
     data_dir: str,
-    role_name: str = defaults.ROLE_NAME,
-    start: str | None = None,
+    role_name: str,
+    start: str,
     end: str | None = None,
 ) -> DataFrame:
     """A role's use in a date range: time span and distinct services, actions and addresses."""
@@ -226,8 +226,8 @@ def role_summary(
 def role_breakdown(
     spark: SparkSession,
     data_dir: str,
-    role_name: str = defaults.ROLE_NAME,
-    start: str | None = None,
+    role_name: str,
+    start: str,
     end: str | None = None,
 ) -> DataFrame:
     """A role's ten commonest actions, all its addresses and all its identity types in a date range."""
@@ -245,7 +245,7 @@ def custom_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return hunting.rule_hits(read_events(spark, data_dir), read_table(spark, data_dir, "hunt_rules"))
 
 
-def search_request_values(spark: SparkSession, data_dir: str, resource: str = defaults.RESOURCE) -> DataFrame:
+def search_request_values(spark: SparkSession, data_dir: str, resource: str) -> DataFrame:
     """Who touched a named resource, wherever its name stands in the request."""
     return hunting.resource_mentions(read_events(spark, data_dir), resource)
 
@@ -285,6 +285,34 @@ def login_bursts(spark: SparkSession, data_dir: str, within_seconds: int = 600,
     return sequences.login_bursts(read_events(spark, data_dir), within_seconds, min_failures)
 
 
+def password_spraying(spark: SparkSession, data_dir: str, min_users: int = 5) -> DataFrame:
+    """Addresses whose failed console logins spread over many user names in a day, and how many they got in as.
+
+    Sign-ins that are kept apart, in the table `signin_records`, count too.
+    """
+    events = read_events(spark, data_dir)
+    if has_table(spark, data_dir, "signin_records"):
+        sign_ins = read_table(spark, data_dir, "signin_records")
+        events = sign_ins.union(events.select(*sign_ins.columns))
+    return access.password_spraying(events, min_users)
+
+
+def least_privilege_policies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The narrowest statements that allow each user's and role's accepted calls.
+
+    `<output_dir>/policies` is replaced by one JSON policy document per principal, each on a line.
+    """
+    statements = storage.materialize(access.needed_statements(read_events(spark, data_dir)))
+    path = storage.join(storage.output_folder(spark, output_dir, "policies"), "policies")
+    write_json_lines(access.policy_documents(statements), path)
+    return statements.drop("resource_list", "action_list")
+
+
+def bucket_exposure_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each bucket was open to everyone or to another account, and how often it was read meanwhile."""
+    return access.bucket_exposure_periods(read_events(spark, data_dir))
+
+
 def escalation_then_exfiltration(spark: SparkSession, data_dir: str, within_seconds: int = 3_600) -> DataFrame:
     """Privilege escalations that the same user soon follows with data reads."""
     return sequences.escalation_then_exfiltration(read_events(spark, data_dir), within_seconds)
@@ -295,11 +323,9 @@ def user_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = sequenc
     return sequences.user_sessions(read_events(spark, data_dir), gap_seconds)
 
 
-def first_seen_activity(
-    spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None
-) -> DataFrame:
+def first_seen_activity(spark: SparkSession, data_dir: str, start: str, end: str | None = None) -> DataFrame:
     """The addresses, regions and actions that are new for a known user in a date range."""
-    return sequences.first_seen(read_events(spark, data_dir), defaults.INVESTIGATED_DAYS.unless_given(start, end))
+    return sequences.first_seen(read_events(spark, data_dir), DayRange.of(start, end))
 
 
 def keys_used_from_many_addresses(spark: SparkSession, data_dir: str, min_addresses: int = 2) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.functions import events as ev
-from auditloom.functions.json_text import may_hold, with_json_fields
+from auditloom.functions.json_text import may_hold
 from auditloom.operators.ordering import newest_first, sort_spread
 from auditloom.storage import materialize
 
@@ -34,10 +34,7 @@ def failed_logins(events: DataFrame, record_level_codes: bool = False, ordered:
 
     `record_level_codes` also counts a code at the top of the record, for events with `raw_record`.
     """
-    events = ev.with_response(events, "error_code")
-    if record_level_codes:
-        events = with_json_fields(events, "raw_record", {"record_code": "errorCode"})
-        events = events.withColumn("error_code", F.coalesce("error_code", "record_code"))
+    events = ev.with_any_error_code(events) if record_level_codes else ev.with_response(events, "error_code")
     columns = ("event_time", "source_ip_address", "user_agent", "user_type", "user_name", "event_name", "error_code")
     return list_events(events.where(ev.is_sign_in_or_refused()), columns, ordered)
 

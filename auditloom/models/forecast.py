@@ -22,7 +22,7 @@ def _per_region(aggregate: Column) -> Column:
     return aggregate.over(Window.partitionBy("aws_region"))
 
 
-def _hourly_grid(events: DataFrame, origin: int, history_weeks: int) -> DataFrame:
+def _hourly_grid(events: DataFrame, origin: int) -> DataFrame:
     """`events` for each region with history and each `hour` from its first to a week after `origin`."""
     counts = materialize(
         ev.timed(events)
@@ -31,7 +31,7 @@ def _hourly_grid(events: DataFrame, origin: int, history_weeks: int) -> DataFram
         .agg(F.count("*").alias("events"))
     )
     regions = counts.groupBy("aws_region").agg(F.min("hour").alias("first")).where(F.col("first") < origin)
-    hours = F.sequence(F.greatest("first", F.lit(origin - history_weeks * WEEK_HOURS)), F.lit(origin + WEEK_HOURS - 1))
+    hours = F.sequence("first", F.lit(origin + WEEK_HOURS - 1))
     grid = regions.select("aws_region", F.explode(hours).alias("hour"))
     return grid.join(counts, ["aws_region", "hour"], "left").fillna(0, "events")
 
@@ -60,8 +60,8 @@ def _fit_effect(grid: DataFrame, cell: Column) -> DataFrame:
     )
 
 
-def forecast_hourly_volume(events: DataFrame, origin: datetime, history_weeks: int = 8) -> DataFrame:
-    """`forecast_count` beside `actual_count` for the 168 hours from `origin`, learned only from earlier events."""
+def forecast_hourly_volume(events: DataFrame, origin: datetime) -> DataFrame:
+    """`forecast_count` beside `actual_count` for the 168 hours from `origin`, learned from all earlier events."""
     first_hour = int(origin.timestamp()) // HOUR
     hour = F.col("hour")
     is_future = hour >= first_hour
@@ -71,7 +71,7 @@ def forecast_hourly_volume(events: DataFrame, origin: datetime, history_weeks: i
     # The level is halfway between last week and the usual week, which may not outweigh a recent drop.
     week_total = (last_week + F.least(mean * WEEK_HOURS, 2 * last_week)) / 2
 
-    grid = _hourly_grid(events, first_hour, history_weeks).repartition("aws_region")
+    grid = _hourly_grid(events, first_hour).repartition("aws_region")
     grid = grid.withColumns({"fitted": mean, "residual": history - mean, "week_total": week_total})
     hour_of_week = F.pmod(hour, F.lit(WEEK_HOURS))
     for cell in (F.pmod(hour, F.lit(24)), floor_divide(hour_of_week, 24), hour_of_week):

@@ -38,18 +38,23 @@ _FACTS = ("event_id", "event_name", *_CALLER)
 
 
 def alerts(events: DataFrame, indicators: DataFrame) -> DataFrame:
-    """One row per event and rule that it meets, redeliveries counted once."""
+    """One row per event and rule that it meets, redeliveries counted once.
+
+    An event without a time is placed at its first delivery. Only the watch list, with its periods, needs a time.
+    """
 
     def with_caller(calls: DataFrame) -> DataFrame:
         identified = ev.with_identity(calls, *ev.ACTOR_FIELDS, "access_key_id")
         return identified.withColumn("actor", ev.actor())
 
-    calls = ev.with_response(ev.timed(events), *ev.RESPONSE_FIELDS)
+    calls = ev.with_response(events, *ev.RESPONSE_FIELDS)
     rules = {**ev.alert_rules(), "failed_login": ev.is_failed_login(), "logging_change": ev.is_logging_change()}
     by_rule = with_caller(calls.withColumn("rule_name", F.explode(ev.names_that_hold(rules))))
-    watched = watch_list.hitting_records(with_caller(calls), indicators, _FACTS)
+    watched = watch_list.hitting_records(with_caller(calls), indicators, [*_FACTS, "delivered_at"])
     watched = watched.withColumn("rule_name", F.lit("watch_list"))
-    return by_rule.select(*watched.columns).union(watched).distinct()
+    copies = by_rule.select(*watched.columns).union(watched).groupBy("event_time", *_FACTS, "rule_name")
+    found = copies.agg(F.min("delivered_at").alias("delivered_at"))
+    return found.withColumn("event_time", F.coalesce("event_time", "delivered_at")).drop("delivered_at")
 
 
 def _with_entities(bundles: DataFrame, max_actors_per_address: int) -> DataFrame:

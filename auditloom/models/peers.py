@@ -5,21 +5,19 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from auditloom.functions import events as ev
 from auditloom.functions.text import is_filled
 from auditloom.models.training import in_fixed_order
-from auditloom.operators.ordering import top
+from auditloom.operators.groups import join_totals, row_counts
 from auditloom.operators.similarity import similar_sets
 from auditloom.session import run_together
 from auditloom.storage import materialize, materialize_measuring
 
-# Clusters are learned on this many of the most used services. Distances cover all services.
-MAX_DIMENSIONS = 512
-
 
 def _named_calls(events: DataFrame, *columns: str) -> DataFrame:
     """The tally of the events that have a user name and all of `columns`."""
@@ -45,21 +43,29 @@ def service_shares(events: DataFrame, min_events: int) -> DataFrame:
     return active.withColumn("share", F.col("count") / F.col("event_count")).drop("count")
 
 
+def _sparse_vector(size: int, entries: Column) -> Column:
+    """A vector from an array of `dimension` and `share`. Spark has no function for that, but reads one from JSON."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": entries["dimension"], "values": entries["share"]}
+    stored = F.struct(F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector"))
+    return F.from_json(F.to_json(stored), StructType().add("vector", VectorUDT()))["vector"]
+
+
 def _assign(shares: DataFrame, clusters: int, attempts: int) -> DataFrame:
-    """`user_name` and `cluster_id` from the best of several runs of k-means."""
-    usage = shares.groupBy("event_source").count()
-    services = [row.event_source for row in top(usage, MAX_DIMENSIONS, "count", "event_source").collect()]
-    if not services:
-        return shares.select("user_name", F.lit(0).alias("cluster_id"))
-    entry = F.when(F.col("event_source").isin(services), F.struct("event_source", "share"))
-    profile = F.map_from_entries(F.collect_list(entry))
-    vector = F.transform(F.lit(services), lambda name: F.coalesce(F.try_element_at("profile", name), F.lit(0.0)))
-    profiles = shares.groupBy("user_name").agg(profile.alias("profile"))
-    points, counts = materialize_measuring(profiles.select("user_name", vector.alias("point")), users=F.count("*"))
-    points = points.select("user_name", array_to_vector("point").alias("features"))
+    """`user_name` and `cluster_id` from the best of several runs of k-means, with one dimension for every service."""
+    # This window sees one row per service, as many as each centre has numbers.
+    dimension = F.row_number().over(Window.orderBy("event_source")) - 1
+    services = row_counts(shares, ["event_source"]).withColumn("dimension", dimension)
+    services, size = materialize_measuring(services, services=F.count("*"))
+    profile = F.sort_array(F.collect_list(F.struct("dimension", "share")))
+    profiles = join_totals(shares, services, ["event_source"]).groupBy("user_name").agg(profile.alias("profile"))
+    profiles, counts = materialize_measuring(profiles, users=F.count("*"))
+    clusters = profiles.select("profile").distinct().limit(clusters).count()
+    if clusters < 2:
+        return profiles.select("user_name", F.lit(0).alias("cluster_id"))
+    points = profiles.select("user_name", _sparse_vector(size["services"], F.col("profile")).alias("features"))
     training = in_fixed_order(points, counts["users"], "user_name").persist()
     try:
-        learners = (KMeans(k=clusters, seed=seed, predictionCol="cluster_id") for seed in range(attempts))
+        learners = (KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster_id") for seed in range(attempts))
         models = run_together(shares.sparkSession, (partial(learner.fit, training) for learner in learners))
         best = min(models, key=lambda model: model.summary.trainingCost)
     finally:

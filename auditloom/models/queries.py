@@ -22,7 +22,7 @@ def cluster_user_behaviour(spark: SparkSession, data_dir: str, clusters: int = 8
 
 
 def score_events_from_triage(
-    spark: SparkSession, data_dir: str, train_before: str = "2025-07-28", output_dir: str | None = None
+    spark: SparkSession, data_dir: str, train_before: str, output_dir: str | None = None
 ) -> DataFrame:
     """Learn from the verdicts given before a day, save the model, and score every event with it."""
     model_path = storage.join(storage.output_folder(spark, output_dir, "triage"), "triage_model")
@@ -30,7 +30,7 @@ def score_events_from_triage(
     return triage.train_and_score(read_events(spark, data_dir), verdicts, midnight(train_before), model_path)
 
 
-def forecast_hourly_volume(spark: SparkSession, data_dir: str, start: str = "2025-07-29") -> DataFrame:
+def forecast_hourly_volume(spark: SparkSession, data_dir: str, start: str) -> DataFrame:
     """Each region's forecast and actual hourly events for the week from `start`."""
     return forecast.forecast_hourly_volume(read_events(spark, data_dir), midnight(start))
 
@@ -41,9 +41,17 @@ def rank_anomalous_sessions(spark: SparkSession, data_dir: str, gap_seconds: int
 
 
 def group_alerts_into_incidents(
-    spark: SparkSession, data_dir: str, gap_seconds: int = 3_600, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    gap_seconds: int = 3_600,
+    output_dir: str | None = None,
+    max_actors_per_address: int = 5,
 ) -> DataFrame:
-    """Template and watch-list hits gathered into cases. Every alert is stored in `incident_timelines`."""
+    """Template and watch-list hits gathered into cases. Every alert is stored in `incident_timelines`.
+
+    An address with more than `max_actors_per_address` callers is taken for a gateway, and links none of them.
+    """
     found = incidents.alerts(read_events(spark, data_dir), read_table(spark, data_dir, "watch_indicators"))
     path = storage.join(storage.output_folder(spark, output_dir, "incidents"), "incident_timelines")
-    return incidents.summarize_cases(write_table(incidents.assign_cases(found, gap_seconds), path))
+    cases = incidents.assign_cases(found, gap_seconds, max_actors_per_address)
+    return incidents.summarize_cases(write_table(cases, path))

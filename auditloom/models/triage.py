@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from auditloom.functions import events as ev
 from auditloom.functions.times import DAY, slot
 from auditloom.models.training import in_fixed_order
-from auditloom.operators.groups import join_totals, per, with_group_figures
+from auditloom.operators.groups import join_totals, look_up, per, with_group_figures
+from auditloom.operators.key_sets import KeySet
 from auditloom.storage import materialize, materialize_measuring
 
 log = logging.getLogger(__name__)
@@ -116,7 +117,8 @@ def train_and_score(events: DataFrame, verdicts: DataFrame, before: datetime, mo
     """Learn from the verdicts given before an instant, and score every event with the saved model."""
     calls, labels = materialize(_calls(events)), materialize(training_labels(verdicts, before))
     habits = materialize(_habits(calls))
-    if train(_features(calls.join(labels, "event_id"), habits), model_path):
+    judged = materialize(KeySet(labels, "event_id").likely(calls).distinct())
+    if train(_features(look_up(judged, labels, ["event_id"]), habits), model_path):
         scores = score(_features(calls, habits), model_path)
     else:
         log.warning("No verdict before %s names a known event; all events score alike", before)

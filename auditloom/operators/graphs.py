@@ -6,11 +6,16 @@ most. Every loop runs until the result is exact; there is no limit on depth.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditloom.operators.groups import per, with_group_figures
-from auditloom.storage import materialize, materialize_measuring
+from auditloom.operators.groups import heavy_groups, join_in_lanes, per, row_counts, with_group_figures
+from auditloom.storage import materialize, materialize_measuring, release
+
+# After this many passes, the tables that they stored are merged into one, to keep plans short.
+MAX_STORED_PASSES = 8
 
 
 def follow_parents(links: DataFrame) -> DataFrame:
@@ -56,29 +61,37 @@ def follow_parents(links: DataFrame) -> DataFrame:
     )
 
 
-def _relax(best: DataFrame, edges: DataFrame) -> DataFrame:
-    """Extend `node`, `hops`, `source` rows over `root`, `node`, `depth` edges until none improves."""
-    improved = best
-    while True:
-        offers = _extend(improved, edges).withColumn("is_new", F.lit(True))
-        winners = (
-            best.withColumn("is_new", F.lit(False))
-            .union(offers)
-            .groupBy("node")
-            .agg(F.min(F.struct("hops", "source", "is_new")).alias("winner"))
-            .select("node", "winner.*")
-        )
-        winners, counts = materialize_measuring(winners, improved=F.count_if("is_new"))
-        best, improved = winners.drop("is_new"), winners.where("is_new").drop("is_new")
-        if not counts["improved"]:
-            return best
+def _nearest(offers: DataFrame) -> DataFrame:
+    return offers.groupBy("node").agg(F.min(F.struct("hops", "source")).alias("best")).select("node", "best.*")
+
 
+def _busy_roots(edges: DataFrame) -> Column:
+    return heavy_groups(row_counts(edges, ["root"]), ["root"])
 
-def _extend(reached: DataFrame, edges: DataFrame) -> DataFrame:
-    onward = reached.withColumnRenamed("node", "root").join(edges, "root")
+
+def _extend(reached: DataFrame, edges: DataFrame, is_busy: Column) -> DataFrame:
+    onward = join_in_lanes(edges, reached.withColumnRenamed("node", "root"), ["root"], is_busy)
     return onward.select("node", (F.col("hops") + F.col("depth")).alias("hops"), "source")
 
 
+def _relax(reached: DataFrame, edges: DataFrame) -> DataFrame:
+    """Extend `node`, `hops`, `source` rows over `root`, `node`, `depth` edges. A pass stores just what it improves."""
+    passes, is_busy = [materialize(reached)], _busy_roots(edges)
+    while True:
+        known = reduce(DataFrame.union, passes)
+        earlier = known.select(F.col("node").alias("known_node"), F.struct("hops", "source").alias("known"))
+        is_beaten = (F.col("node") == F.col("known_node")) & (F.col("known") <= F.struct("hops", "source"))
+        improved = _nearest(_extend(passes[-1], edges, is_busy)).join(earlier, is_beaten, "left_anti")
+        improved, counts = materialize_measuring(improved, rows=F.count("*"))
+        if not counts["rows"]:
+            return materialize(_nearest(known))
+        if len(passes) == MAX_STORED_PASSES:
+            merged = materialize(_nearest(known))
+            release(*passes)
+            passes = [merged]
+        passes.append(improved)
+
+
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Each `node` reachable from `sources` along `parent` to `node` links, with `hops` and `source`.
 
@@ -101,7 +114,7 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
             (F.coalesce("depth", F.lit(0)) + 1).alias("depth"),
         )
         reached = _relax(reached, materialize(shortcuts))
-    return reached.union(_extend(reached, chains))
+    return reached.union(_extend(reached, chains, _busy_roots(chains)))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -135,8 +148,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     while True:
         stepped = _small_star(_large_star(stars)).groupBy("high", "low").agg(F.max("moved").alias("moved"))
         stepped, counts = materialize_measuring(stepped, moved=F.count_if("moved"))
-        stars = stepped.drop("moved")
+        release(stars)
+        stars = stepped
         if not counts["moved"]:
             break
-    labelled = nodes.join(stars.withColumnRenamed("high", "node"), "node", "left")
+    labelled = nodes.join(stars.select(F.col("high").alias("node"), "low"), "node", "left")
     return labelled.withColumn("component", F.coalesce("low", "node")).drop("low")

@@ -17,7 +17,7 @@ from auditloom.operators.ordering import top
 # One for each bit of a long. Spark can split a lane that is still too large.
 LANES = 64
 
-# `join_totals` spreads the groups with more rows than this, but at most that many of them.
+# The joins here spread the groups with more rows than this, but at most that many of them.
 HEAVY_ROWS = 10_000
 MAX_HEAVY_GROUPS = 1_000
 
@@ -56,18 +56,37 @@ def with_group_figures(rows: DataFrame, *groupings: Grouping) -> DataFrame:
     return result.drop("_lane")
 
 
-def join_totals(rows: DataFrame, totals: DataFrame, keys: list[str], heavy_rows: int = HEAVY_ROWS) -> DataFrame:
-    """An inner join with stored `totals`, which have one row per group and its `row_count`.
+def heavy_groups(totals: DataFrame, keys: list[str], heavy_rows: int = HEAVY_ROWS) -> Column:
+    """Whether a row is in one of the groups with the greatest `row_count` in `totals`.
 
-    Only the heaviest groups are salted, and by the task that reads a row, so that equal rows spread too.
     Any other group is small, or has at most one in `MAX_HEAVY_GROUPS` of the rows.
-    A large group that `totals` leaves out is not salted, so drop such groups after the join.
     """
     group = F.xxhash64(*keys)
     heaviest = top(totals.where(F.col("row_count") > heavy_rows), MAX_HEAVY_GROUPS, "row_count").select(group)
-    is_heavy = group.isin([heavy for (heavy,) in heaviest.collect()])
+    return group.isin([heavy for (heavy,) in heaviest.collect()])
+
+
+def row_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
+
+
+def join_in_lanes(rows: DataFrame, lookup: DataFrame, keys: list[str], is_heavy: Column) -> DataFrame:
+    """An inner join that salts the heavy groups of `rows` by the task that reads them, so equal rows spread too."""
     # A retried task reads the same rows, so they get the same lane again.
     own_lane = F.when(is_heavy, F.spark_partition_id() % LANES).otherwise(0)
     each_lane = F.explode(F.sequence(F.lit(0), F.when(is_heavy, LANES - 1).otherwise(0)))
     laned = rows.withColumn("_lane", own_lane)
-    return laned.join(totals.withColumn("_lane", each_lane), [*keys, "_lane"]).drop("_lane")
+    return laned.join(lookup.withColumn("_lane", each_lane), [*keys, "_lane"]).drop("_lane")
+
+
+def join_totals(rows: DataFrame, totals: DataFrame, keys: list[str], heavy_rows: int = HEAVY_ROWS) -> DataFrame:
+    """`join_in_lanes` with stored `totals`, which have one row per group and its `row_count`.
+
+    A large group that `totals` leaves out is not salted, so drop such groups after the join.
+    """
+    return join_in_lanes(rows, totals, keys, heavy_groups(totals, keys, heavy_rows))
+
+
+def look_up(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+    """`join_in_lanes` for stored `rows`, whose groups are counted first."""
+    return join_in_lanes(rows, lookup, keys, heavy_groups(row_counts(rows, keys), keys))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from auditloom.operators.groups import per, with_group_figures
 from auditloom.storage import materialize, materialize_measuring
 
-# A token's index entries are dealt into blocks of about this size, each joined in its own task.
+# A token's index entries, and a set's owners, are dealt into blocks of about this size, each joined in its own task.
 BLOCK_SIZE = 256
 
 # The largest set is cut into shards of about this many tokens.
@@ -114,6 +114,28 @@ def _measure(candidates: DataFrame, tokens: DataFrame, shard_count: int) -> Data
     )
 
 
+def _owner_pairs(set_pairs: DataFrame, owned: DataFrame, block_size: int) -> DataFrame:
+    """Each pair of an owner of `set_a` and another of `set_b`, once. Tasks share them by pairs of blocks of owners."""
+    sized = with_group_figures(owned.select("set_id", "owner"), per("set_id", blocks=F.ceil(F.count("*") / block_size)))
+    dealt = sized.groupBy("set_id", "blocks", F.pmod(F.xxhash64("owner"), "blocks").alias("block"))
+    blocks = materialize(dealt.agg(F.collect_list("owner").alias("owners")))
+    counts = blocks.select("set_id", "blocks").distinct()
+
+    tiles = set_pairs.join(counts.toDF("set_a", "blocks_a"), "set_a").join(counts.toDF("set_b", "blocks_b"), "set_b")
+    for side in "ab":
+        key = [f"set_{side}", f"block_{side}"]
+        tiles = tiles.withColumn(key[1], F.explode(F.sequence(F.lit(0), F.col(f"blocks_{side}") - 1)))
+        tiles = tiles.join(blocks.select("set_id", "block", "owners").toDF(*key, f"owners_{side}"), key)
+    differ = F.col("set_a") != F.col("set_b")
+    tiles = tiles.where(differ | (F.col("block_a") <= F.col("block_b")))
+    # Tiles are few bytes but many pairs, so Spark must not merge their partitions by size.
+    tasks = owned.sparkSession.sparkContext.defaultParallelism
+    tiles = tiles.repartition(tasks, "set_a", "block_a", "set_b", "block_b")
+    pairs = tiles.withColumn("a", F.explode("owners_a")).withColumn("b", F.explode("owners_b"))
+    once = pairs.where(differ | (F.col("block_a") < F.col("block_b")) | (F.col("a") < F.col("b")))
+    return once.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "similarity")
+
+
 def similar_sets(
     members: DataFrame, threshold: float, min_size: int = 1, block_size: int = BLOCK_SIZE, shard_size: int = SHARD_SIZE
 ) -> DataFrame:
@@ -132,8 +154,4 @@ def similar_sets(
     shard_count = math.ceil((measured["largest"] or 1) / shard_size)
     different = _measure(candidates, tokens, shard_count).where(F.col("similarity") >= threshold)
     equal = sets.where(F.col("owners") > 1).select("set_id", "set_id", F.lit(1.0))
-
-    owners = owned.select("set_id", "owner")
-    pairs = different.union(equal).join(owners.toDF("set_a", "a"), "set_a").join(owners.toDF("set_b", "b"), "set_b")
-    once = pairs.where((F.col("set_a") != F.col("set_b")) | (F.col("a") < F.col("b")))
-    return once.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "similarity")
+    return _owner_pairs(different.union(equal), owned, block_size)

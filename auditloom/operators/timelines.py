@@ -44,6 +44,31 @@ def sessionize(events: DataFrame, key: str, gap_seconds: int, details: list[str]
     return with_session_start(pieces, key, gap_seconds).drop("slot")
 
 
+def _with_other_hours(
+    instants: DataFrame, key: str, figure: Column, of_others: Callable[[WindowSpec], Column]
+) -> DataFrame:
+    """Add each row's `hour`, and as `other_hours` what `of_others` makes of the `figure` of its key's hours."""
+    by_hour = instants.withColumn("hour", slot("event_time", HOUR))
+    hours = by_hour.groupBy(key, "hour").agg(figure.alias("figure"))
+    hours = hours.select(key, "hour", of_others(Window.partitionBy(key).orderBy("hour")).alias("other_hours"))
+    return by_hour.join(hours, [key, "hour"])
+
+
+def with_next_time(instants: DataFrame, key: str) -> DataFrame:
+    """Add to one row per `key` and `event_time` the key's `next_time`, or null."""
+    rows = _with_other_hours(instants, key, F.min("event_time"), F.lead("figure").over)
+    within_hour = F.lead("event_time").over(Window.partitionBy(key, "hour").orderBy("event_time"))
+    return rows.select(*instants.columns, F.coalesce(within_hour, "other_hours").alias("next_time"))
+
+
+def with_total_before(instants: DataFrame, key: str) -> DataFrame:
+    """Add to one row per `key` and `event_time` the sum of `weight` over the key's earlier rows, as `total_before`."""
+    hourly = F.col("figure")
+    rows = _with_other_hours(instants, key, F.sum("weight"), lambda hours: F.sum(hourly).over(hours) - hourly)
+    within_hour = F.sum("weight").over(Window.partitionBy(key, "hour").orderBy("event_time")) - F.col("weight")
+    return rows.select(*instants.columns, (within_hour + F.col("other_hours")).alias("total_before"))
+
+
 def count_nearby(instants: DataFrame, key: str, from_micros: int, to_micros: int) -> DataFrame:
     """For each anchor, total the weights of its key's instants within a span relative to it.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from auditloom import storage
 from auditloom.archive import coverage, quality
 from auditloom.functions import events as ev
-from auditloom.functions.paths import DEFAULT_LAYOUT, Layout, folder_day
+from auditloom.functions.paths import DEFAULT_LAYOUT, Layout
 from auditloom.functions.times import DayRange, hour_of_day, hour_start, utc_day
 from auditloom.investigations import adhoc, overview, templates
 from auditloom.investigations.catalog import TEMPLATES, Template
@@ -91,7 +91,6 @@ def analyse_range(
     output_dir: str,
     allow_missing_days: bool = False,
     export_csv: bool = False,
-    folder_slack_days: int | None = None,
     layout: Layout = DEFAULT_LAYOUT,
 ) -> DataFrame:
     """Check that `days` have data, then report on their events in the processed files.
@@ -99,8 +98,7 @@ def analyse_range(
     Returns the overview, top services, rare calls, hourly timeline and available
     days in long form. Privilege escalations and the most active users go to `reports/`.
 
-    A late event may lie in any later folder, so all files are read. Where delays
-    are known, `folder_slack_days` skips the day folders further than that from the range.
+    A late event may lie in any later folder, so all files are read.
     """
     statuses = coverage.status_by_day(processed_files, raw_files, days, layout)
     coverage.require_days(statuses, allow_missing_days)
@@ -108,9 +106,6 @@ def analyse_range(
         log.warning("Only raw files exist for %s; ingest them to include their events", ", ".join(map(str, raw_days)))
 
     files = envelopes.json_files(processed_files)
-    if folder_slack_days is not None:
-        log_day = folder_day(F.col("file_path"))
-        files = files.where(log_day.isNull() | days.widened(folder_slack_days).has_date(log_day))
     events = storage.materialize(
         days.restrict(envelopes.events_of(files)).select(
             "event_time",

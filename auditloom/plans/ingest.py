@@ -11,11 +11,12 @@ from auditloom.archive.listing import is_selected
 from auditloom.functions.paths import DEFAULT_LAYOUT, Layout, processed_path
 from auditloom.functions.text import digest
 from auditloom.functions.times import DayRange
+from auditloom.operators.key_sets import KeySet
 from auditloom.session import run_together
 from auditloom.sinks.files import write_files
 from auditloom.sinks.reports import REPORTS, write_json_document, write_json_lines
-from auditloom.sources import envelopes
-from auditloom.sources.data_folder import read_stage_tree, tree_path
+from auditloom.sources import envelopes, listings
+from auditloom.sources.data_folder import has_input, read_stage_tree, tree_path
 from auditloom.sources.gzip_files import gzip_files, unzip
 
 REPORT_NAME = "integrity_report.json"
@@ -56,6 +57,13 @@ def _select(listing: DataFrame, raw_files: DataFrame, is_wanted: Column) -> tupl
     return keys, files.join(unlisted, "object_key", "left_anti")
 
 
+def _note_listing(listing: DataFrame, is_wanted: Column, output_dir: str) -> None:
+    """Keep what the store holds of the wanted keys for later checks, unless the folder was given a whole listing."""
+    spark = listing.sparkSession
+    if listings.is_saved(spark, output_dir) or not has_input(spark, output_dir, "store_listing"):
+        listings.save(listing, output_dir, covering=is_wanted)
+
+
 def download(
     listing: DataFrame,
     store_files: DataFrame,
@@ -70,12 +78,14 @@ def download(
     another size than listed, 'missing' if the store has no such file, or 'unsafe_path'.
     """
     key = F.col("object_key")
-    selected, files = _select(listing, store_files, is_selected(key, days, prefix, layout))
+    is_wanted = is_selected(key, days, prefix, layout)
+    _note_listing(listing, is_wanted, output_dir)
+    selected, files = _select(listing, store_files, is_wanted)
     present = read_stage_tree(listing.sparkSession, output_dir, "raw_files", days).select(
         F.col("file_path").alias("object_key"), "size_bytes", F.lit(True).alias("is_kept")
     )
     selected = storage.materialize(selected.join(present, ["object_key", "size_bytes"], "left"))
-    due = files.join(selected.where("is_kept"), "object_key", "left_anti")
+    due = KeySet(selected.where(F.col("is_kept").isNull()), "object_key").matching(files)
     root = tree_path(output_dir, "raw_files")
     written = write_files(due, root, key, F.col("gz_bytes"), keep=["object_key", "actual_size"])
     outcome = (
@@ -101,7 +111,11 @@ def ingest(
     Returns how far each selected key got. No bad file stops the run, and a rerun gives the same files.
     """
     key = F.col("object_key")
-    selected, downloads = _select(listing, raw_files, is_selected(key, days, prefix, layout))
+    is_wanted = is_selected(key, days, prefix, layout)
+    (selected, downloads), _ = run_together(
+        listing.sparkSession,
+        [lambda: _select(listing, raw_files, is_wanted), lambda: _note_listing(listing, is_wanted, output_dir)],
+    )
     texts = unzip(downloads).withColumns(
         {"decompressed": F.col("unzip_error").isNull(), "record_count": envelopes.record_count().cast("bigint")}
     )
@@ -111,6 +125,7 @@ def ingest(
         processed_path(key),
         F.col("json_text"),
         keep=["object_key", "actual_size", "decompressed", "record_count"],
+        rename_unsafe=True,
     )
     progress = storage.materialize(
         selected.join(written, "object_key", "left").select(
@@ -137,14 +152,15 @@ def resume(raw_files: DataFrame, output_dir: str, left_elsewhere: DataFrame | No
 
     `left_elsewhere` are processed files that count as present unless the folder has their path.
     Returns each gzip file's outcome: 'failed', 'written', 'kept' or 'rewritten'.
-    Existing files are compared by digest, so no unzipped text is shuffled.
+    Only paths and digests are joined, and then just the files that are due are read again.
     """
     existing = _text_digests(read_stage_tree(raw_files.sparkSession, output_dir, "processed_files"))
     if left_elsewhere is not None:
         both = existing.join(_text_digests(left_elsewhere).toDF("processed_path", "older"), "processed_path", "full")
         existing = both.select("processed_path", F.coalesce("found", "older").alias("found"))
-    downloads = gzip_files(raw_files).select(
-        "file_path", processed_path(F.col("file_path")).alias("processed_path"), "gz_bytes"
+    downloads, target = gzip_files(raw_files).select("file_path", "gz_bytes"), processed_path(F.col("file_path"))
+    wanted = unzip(downloads).select(
+        "file_path", target.alias("processed_path"), digest(F.col("json_text")).alias("text_sha256")
     )
     outcome = (
         F.when(F.col("text_sha256").isNull(), "failed")
@@ -152,12 +168,10 @@ def resume(raw_files: DataFrame, output_dir: str, left_elsewhere: DataFrame | No
         .when(F.col("found") == F.col("text_sha256"), "kept")
         .otherwise("rewritten")
     )
-    texts = (
-        unzip(downloads.join(storage.materialize(existing), "processed_path", "left"))
-        .withColumn("text_sha256", digest(F.col("json_text")))
-        .withColumn("outcome", outcome)
-    )
-    columns = ["file_path", "processed_path", "outcome", "text_sha256"]
-    due_text = F.when(F.col("outcome").isin("written", "rewritten"), F.col("json_text"))
-    root = tree_path(output_dir, "processed_files")
-    return write_files(texts, root, F.col("processed_path"), due_text, keep=columns).drop("stored")
+    compared = wanted.join(existing, "processed_path", "left").withColumn("outcome", outcome)
+    outcomes = storage.materialize(compared.select("file_path", "processed_path", "outcome", "text_sha256"))
+    due = KeySet(outcomes.where(F.col("outcome").isin("written", "rewritten")), "file_path")
+    if due.size:
+        root = tree_path(output_dir, "processed_files")
+        write_files(unzip(due.matching(downloads)), root, target, F.col("json_text"), keep=[], rename_unsafe=True)
+    return outcomes

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from auditloom import storage
 from auditloom.archive.quality import judge_records
-from auditloom.functions.json_text import is_object
+from auditloom.functions.json_text import exact_json, is_object
 from auditloom.functions.times import utc_day
+from auditloom.operators.key_sets import KeySet
 from auditloom.sinks.loads import LoadedTable
 from auditloom.sinks.reports import write_table
 from auditloom.sources import envelopes, landed
@@ -21,14 +22,14 @@ from auditloom.sources.gzip_files import gzip_files, unzip
 def _with_event_columns(elements: DataFrame) -> DataFrame:
     """Add the columns of an event. `raw_record` is kept for any element, so that a bad one can be looked at."""
     record = F.col("record")
-    return elements.withColumns({**envelopes.event_columns(record), "raw_record": F.to_json(record)})
+    return elements.withColumns({**envelopes.event_columns(record), "raw_record": exact_json(record)})
 
 
 def entries(raw_files: DataFrame) -> DataFrame:
     """One row for each gzip file, with a null `record_index`, and one for each element of its list."""
     records = F.col("records")
     # A file is judged before its list is exploded. In the same step, every element would carry the whole text.
-    files = envelopes.with_records(unzip(gzip_files(raw_files))).withColumn(
+    files = envelopes.with_records(unzip(gzip_files(raw_files)), exact_numbers=True).withColumn(
         "file_fault", F.coalesce("unzip_error", F.when(records.isNull(), envelopes.envelope_fault()))
     )
     own_row = F.array(F.lit(None).cast("variant"))
@@ -49,18 +50,12 @@ def entries(raw_files: DataFrame) -> DataFrame:
     )
 
 
-def _not_yet_taken(raw_files: DataFrame, table: LoadedTable) -> DataFrame:
-    # The whole ledger meets paths only. File bodies meet just the new paths, which are broadcast while few.
-    taken = landed.ledger(table).withColumnRenamed("file_path", "taken_path")
-    is_settled = (F.col("status") == "landed") | (F.col("delivered_at") == F.col("modified_at"))
-    new = gzip_files(raw_files).join(taken, (F.col("file_path") == F.col("taken_path")) & is_settled, "left_anti")
-    return raw_files.join(storage.materialize(new.select("file_path")), "file_path", "left_semi")
-
-
 def land(raw_files: DataFrame, output_dir: str) -> LoadedTable:
     """Add the files that the table has not yet taken. A quarantined file is tried again once it changes."""
     table = landed.open_table(raw_files.sparkSession, output_dir)
-    table.append(entries(_not_yet_taken(raw_files, table) if table.finished_loads() else raw_files))
+    if table.finished_loads():
+        raw_files = KeySet(landed.paths_not_taken(raw_files, table), "file_path").matching(raw_files)
+    table.append(entries(raw_files))
     return table
 
 

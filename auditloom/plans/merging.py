@@ -11,10 +11,11 @@ from pyspark.sql.types import StructType
 
 from auditloom import storage
 from auditloom.functions.times import utc_day
+from auditloom.operators.key_sets import KeySet
 from auditloom.operators.ordering import sort_key
 from auditloom.schema import DECLARED_COLUMNS, TABLE_SCHEMAS
 from auditloom.session import run_together
-from auditloom.sinks.reports import write_table
+from auditloom.sinks.loads import LoadedTable
 from auditloom.sinks.snapshots import SnapshotTable
 
 # Copies delivered at the same instant are told apart by these columns first, then by all others.
@@ -27,6 +28,10 @@ def merged_table(spark: SparkSession, output_dir: str) -> SnapshotTable:
     return SnapshotTable(spark, storage.join(output_dir, "events"), schema, "event_date")
 
 
+def rejected_table(spark: SparkSession, output_dir: str) -> LoadedTable:
+    return LoadedTable(spark, storage.join(output_dir, "rejected"), TABLE_SCHEMAS["audit_records"])
+
+
 def _newest(copies: DataFrame) -> DataFrame:
     """One row per event. The choice is a minimum, so neither order nor repetition can change it."""
     content = [name for name in dict.fromkeys((*TIE_BREAKERS, *DECLARED_COLUMNS)) if name != "event_id"]
@@ -44,17 +49,36 @@ def _newest(copies: DataFrame) -> DataFrame:
 
 
 def _upsert(table: SnapshotTable, records: DataFrame) -> None:
-    """Append the new events, and rewrite only the days that hold an older copy of one of `records`."""
+    """Append the new events, and rewrite only the days that hold an older copy of one of `records`.
+
+    Just the copies of those events are compared. The other rows of such a day are copied without a shuffle.
+    """
+    copies = records.select(*DECLARED_COLUMNS, "delivered_at", F.col("delivered_at").alias("first_delivered_at"))
+    if table.read().isEmpty():
+        table.commit(_newest(copies))
+        return
+    ids = KeySet(records, "event_id")
     # A new copy may carry another time, so the ids of all days are searched.
-    known = table.read().join(records.select("event_id").distinct(), "event_id", "left_semi")
-    outdated_days = table.partitions_of(known)
-    incoming = records.select(*DECLARED_COLUMNS, "delivered_at", F.col("delivered_at").alias("first_delivered_at"))
-    copies = table.read(outdated_days).drop("event_date").unionByName(incoming)
-    table.commit(_newest(copies), replacing=outdated_days)
+    outdated_days = table.partitions_of(ids.matching(table.read()))
+    stored = table.read(outdated_days)
+    copies = copies.unionByName(ids.matching(stored).drop("event_date"))
+    table.commit(_newest(copies), replacing=outdated_days, carried_over=ids.others(stored))
+
+
+def _reject(table: LoadedTable, records: DataFrame) -> None:
+    """Add the records that the table does not hold yet.
+
+    Equal records share their time of delivery and so their batch. One that is stored already is thus a replay.
+    """
+    records, delivered = records.select(*table.schema.names), F.col("delivered_at")
+    first, last = records.agg(F.min(F.unix_micros(delivered)), F.max(F.unix_micros(delivered))).first()
+    if first is not None or not table.finished_loads():
+        same_period = delivered.between(*(F.timestamp_micros(F.lit(end).cast("bigint")) for end in (first, last)))
+        table.append(records.exceptAll(table.read().where(same_period)))
 
 
-def merge_batch(records: DataFrame, output_dir: str, batch_name: str) -> None:
-    """Merge one batch of records; those without an id go to `rejected/batch=<batch_name>`.
+def merge_batch(records: DataFrame, output_dir: str) -> None:
+    """Merge one batch of records; those without an id go to `rejected`.
 
     All days change together. After a stop, run the batch again: merging it twice changes nothing.
     """
@@ -62,7 +86,7 @@ def merge_batch(records: DataFrame, output_dir: str, batch_name: str) -> None:
     run_together(
         spark,
         [
-            lambda: write_table(records.where(~has_id), storage.join(output_dir, "rejected", f"batch={batch_name}")),
+            lambda: _reject(rejected_table(spark, output_dir), records.where(~has_id)),
             lambda: _upsert(merged_table(spark, output_dir), records.where(has_id)),
         ],
     )
@@ -74,5 +98,5 @@ def merge_in_batches(records: DataFrame, cuts: Sequence[datetime], output_dir: s
     for since, until in zip([None, *sorted(cuts)], [*sorted(cuts), None]):
         batch = records.where(delivered >= since) if since else records
         batch = batch.where(delivered < until) if until else batch
-        merge_batch(batch, output_dir, f"since-{since:%Y%m%dT%H%M%S}" if since else "initial")
+        merge_batch(batch, output_dir)
     return merged_table(records.sparkSession, output_dir).read()

@@ -1,8 +1,8 @@
 """The whole jobs as saved queries over a data folder.
 
 Each writes below `output_dir`; without one, it takes a new folder in the shared
-folder. Dates are UTC days, both included; without any, a range in `defaults`
-applies. `trail_folder` is the provider's folder name between account and region.
+folder. Dates are UTC days, both included. `trail_folder` is the provider's folder
+name between account and region.
 """
 
 from __future__ import annotations
@@ -11,32 +11,64 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auditloom import defaults, storage
-from auditloom.archive import reconciliation
+from auditloom import storage
+from auditloom.archive import digests, reconciliation
 from auditloom.functions.paths import TRAIL_FOLDER, Layout
-from auditloom.functions.times import midnight
+from auditloom.functions.times import DayRange, midnight, parse_day
 from auditloom.investigations import catalog, estimates
-from auditloom.plans import analysis, compaction, ingest, landing, merging, profiling, tables
+from auditloom.plans import (
+    analysis,
+    compaction,
+    ingest,
+    inventory,
+    landing,
+    merging,
+    profiling,
+    retention,
+    scanning,
+    tables,
+)
 from auditloom.sinks.reports import write_table
-from auditloom.sources import data_folder, landed
-from auditloom.sources.data_folder import read_events, read_log_texts, read_processed_files, read_raw_files
+from auditloom.sources import data_folder, landed, listings
+from auditloom.sources.data_folder import read_events, read_log_texts, read_processed_files, read_raw_files, read_table
 from auditloom.storage import output_folder
 
 
+def inventory_log_bucket(
+    spark: SparkSession, bucket: str, output_dir: str | None = None, earlier_listing: str | None = None
+) -> DataFrame:
+    """List a bucket with checksums, save that for the archive checks, and tell what was added, changed or removed.
+
+    `earlier_listing` is a Parquet table or a data folder with a listing. Without it, the
+    last one saved in `output_dir` is compared, or else the table that lies beside the files.
+    """
+    bucket, target = data_folder.source_path(bucket), output_folder(spark, output_dir, "inventory")
+    if earlier_listing and data_folder.has_listing(spark, earlier_listing):
+        earlier = data_folder.read_listing(spark, earlier_listing)
+    elif earlier_listing:
+        earlier = spark.read.parquet(earlier_listing)
+    elif data_folder.has_table(spark, bucket, "store_listing") and not listings.is_saved(spark, target):
+        earlier = read_table(spark, bucket, "store_listing")
+    else:
+        earlier = listings.newest(spark, target)
+    return inventory.take_stock(data_folder.read_objects(spark, bucket), earlier, target)
+
+
 def download_log_files(
     spark: SparkSession,
     source: str,
-    prefix: str | None = None,
-    start: str | None = None,
+    start: str,
     end: str | None = None,
+    prefix: str | None = None,
     output_dir: str | None = None,
     trail_folder: str = TRAIL_FOLDER,
 ) -> DataFrame:
     """Copy a date range of logs from the store to the raw folder, checking sizes and skipping finished files.
 
     Without `prefix` all accounts and regions are taken; without `end`, the start day alone.
+    The listing of those logs is saved for the archive checks.
     """
-    days, target = defaults.INGESTED_DAYS.unless_given(start, end), output_folder(spark, output_dir, "download")
+    days, target = DayRange.of(start, end), output_folder(spark, output_dir, "download")
     listing, store_files = data_folder.read_source(spark, source, prefix, days)
     return ingest.download(listing, store_files, days, target, prefix, Layout(trail_folder))
 
@@ -44,17 +76,18 @@ def download_log_files(
 def ingest_log_archive(
     spark: SparkSession,
     source: str,
-    prefix: str | None = None,
-    start: str | None = None,
+    start: str,
     end: str | None = None,
+    prefix: str | None = None,
     output_dir: str | None = None,
     trail_folder: str = TRAIL_FOLDER,
 ) -> DataFrame:
     """Check, unzip and validate a date range of logs, and write the processed folder and an integrity report.
 
     Without `prefix` all accounts and regions are taken; without `end`, the start day alone.
+    The listing of those logs is saved for the archive checks.
     """
-    days, target = defaults.INGESTED_DAYS.unless_given(start, end), output_folder(spark, output_dir, "ingest")
+    days, target = DayRange.of(start, end), output_folder(spark, output_dir, "ingest")
     listing, raw_files = data_folder.read_source(spark, source, prefix, days)
     return ingest.ingest(listing, raw_files, days, target, prefix, Layout(trail_folder))
 
@@ -67,6 +100,19 @@ def integrity_report(
     return ingest.write_integrity_report(storage.materialize(progress), output_folder(spark, output_dir, "integrity"))
 
 
+def verify_digest_chain(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trail_folder: str = TRAIL_FOLDER
+) -> DataFrame:
+    """Follow the digest files back from their seals, and report the logs and digests altered or removed since."""
+    return digests.verify_chain(
+        read_table(spark, data_dir, "digest_files"),
+        data_folder.read_listing(spark, data_dir),
+        data_folder.read_stage(spark, data_dir, "raw_files"),
+        output_folder(spark, output_dir, "digests"),
+        Layout(trail_folder),
+    )
+
+
 def resume_interrupted_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Finish unzipping after a stop: keep whole files, rewrite half-written ones and write the missing.
 
@@ -107,10 +153,13 @@ def compact_log_files(
 def merge_late_deliveries(
     spark: SparkSession,
     data_dir: str,
-    cut_days: Sequence[str] = ("2025-07-25", "2025-07-30"),
+    cut_days: Sequence[str] = (),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Merge deliveries batch by batch into a table that holds each event once, in its newest form."""
+    """Merge deliveries batch by batch into a table that holds each event once, in its newest form.
+
+    A new batch begins with the deliveries of each of `cut_days`. The result does not depend on them.
+    """
     records, cuts = read_events(spark, data_dir, stored=True), [midnight(day) for day in cut_days]
     events = merging.merge_in_batches(records, cuts, output_folder(spark, output_dir, "merge"))
     return events.select("event_id", *merging.TIE_BREAKERS, "delivered_at", "first_delivered_at")
@@ -119,11 +168,34 @@ def merge_late_deliveries(
 def create_event_table(
     spark: SparkSession, data_dir: str, table_name: str = "declared_events", output_dir: str | None = None
 ) -> DataFrame:
-    """Create and load the table of the 17 declared fields, and count each field's filled values."""
-    location = storage.join(output_folder(spark, output_dir, "event-table"), "declared_events")
+    """Create and load the table of the 17 declared fields, and count each field's filled values.
+
+    A table that exists is loaded where it is, and another `output_dir` for it is refused.
+    """
+    location = None
+    if output_dir or not tables.location_of(spark, table_name):
+        location = storage.join(output_folder(spark, output_dir, "event-table"), "declared_events")
     return tables.describe_event_table(tables.load_event_table(read_events(spark, data_dir), table_name, location))
 
 
+def apply_event_retention(
+    spark: SparkSession, data_dir: str, cutoff: str, table: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Delete a stored table's records of the days before `cutoff`, except those held as evidence, and report on it.
+
+    Evidence is what hits the folder's watch list or was judged malicious. `table` is a folder of Parquet files
+    with records. Without it, the job keeps its own copy of the folder's events in `<output_dir>/retained_events`.
+    """
+    day, target = parse_day(cutoff), output_folder(spark, output_dir, "retention")
+    indicators, verdicts = (read_table(spark, data_dir, name) for name in ("watch_indicators", "triage_labels"))
+    if table is None:
+        table = storage.join(target, "retained_events")
+        retention.store_records(read_events(spark, data_dir), table)
+    elif storage.overlap(spark, table, data_folder.table_path(data_dir, "audit_records")):
+        raise ValueError(f"{table} holds the input records; retention applies to a table stored from them")
+    return retention.apply_retention(table, day, indicators, verdicts, target)
+
+
 def daily_activity_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store events, errors and users per day, account and service, with subtotals."""
     path = storage.join(output_folder(spark, output_dir, "totals"), "daily_activity_totals")
@@ -150,30 +222,42 @@ def flatten_log_files(spark: SparkSession, data_dir: str, view_name: str = "log_
     return analysis.register_flat_view(read_log_texts(spark, data_dir), view_name)
 
 
+def scan_mixed_log_folder(
+    spark: SparkSession,
+    root: str,
+    view_name: str = "scanned_events",
+    unique_events: bool = False,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Read all plain and gzip logs below a folder as one view, and count per account and day what is only zipped.
+
+    With `unique_events`, the view has one record per event id. The counts always cover all records.
+    """
+    files = data_folder.read_mixed_texts(spark, root)
+    return scanning.scan(files, view_name, output_folder(spark, output_dir, "scan"), unique_events)
+
+
 def date_range_analysis(
     spark: SparkSession,
     data_dir: str,
-    start: str | None = None,
+    start: str,
     end: str | None = None,
-    allow_missing_days: bool = True,
+    allow_missing_days: bool = False,
     export_csv: bool = False,
-    folder_slack_days: int | None = None,
     output_dir: str | None = None,
     trail_folder: str = TRAIL_FOLDER,
 ) -> DataFrame:
     """Check which days are present, then report overview, services, rare calls and timeline for a range.
 
-    As a standing report it goes on despite missing days; `allow_missing_days=False` stops it instead.
+    A day without log files stops it, unless `allow_missing_days` is set.
     """
-    days = defaults.INVESTIGATED_DAYS.unless_given(start, end)
-    walked_days = days.widened(folder_slack_days) if days.end and folder_slack_days is not None else None
+    days = DayRange.of(start, end)
     return analysis.analyse_range(
-        *data_folder.read_both_stages(spark, data_dir, walked_days),
+        *data_folder.read_both_stages(spark, data_dir),
         days,
         output_folder(spark, output_dir, "analysis"),
         allow_missing_days,
         export_csv,
-        folder_slack_days,
         Layout(trail_folder),
     )
 
@@ -186,7 +270,7 @@ def data_profile_report(spark: SparkSession, data_dir: str, output_dir: str | No
 def run_template_catalog(
     spark: SparkSession,
     data_dir: str,
-    start: str | None = None,
+    start: str,
     end: str | None = None,
     name: str | None = None,
     category: str | None = None,
@@ -196,19 +280,19 @@ def run_template_catalog(
 ) -> DataFrame:
     """Run one template, one category or all ten over a date range, store each result and count its rows."""
     chosen = catalog.select_templates(name, category)
-    events = read_events(spark, data_dir, defaults.INVESTIGATED_DAYS.unless_given(start, end), stored=True)
+    events = read_events(spark, data_dir, DayRange.of(start, end), stored=True)
     target = output_folder(spark, output_dir, "templates")
-    return analysis.run_templates(events, chosen, target, **defaults.suspect(ip_address, username))
+    return analysis.run_templates(events, chosen, target, ip_address=ip_address, username=username)
 
 
 def export_latest_events_csv(
     spark: SparkSession,
     data_dir: str,
-    start: str | None = None,
+    start: str,
     end: str | None = None,
     count: int = 1000,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Export the latest events of a date range as a CSV report."""
-    days, target = defaults.INVESTIGATED_DAYS.unless_given(start, end), output_folder(spark, output_dir, "export")
+    days, target = DayRange.of(start, end), output_folder(spark, output_dir, "export")
     return analysis.export_latest(read_events(spark, data_dir, days, stored=True), days, target, count)

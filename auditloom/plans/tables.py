@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditloom import storage
@@ -27,9 +27,23 @@ def create_table_sql(table_name: str, location: str | None = None) -> str:
     return f"{statement} LOCATION '" + re.sub(r"(['\\])", r"\\\1", location) + "'"
 
 
+def location_of(spark: SparkSession, table_name: str) -> str | None:
+    """Where a table keeps its files; None if there is no such table."""
+    if not spark.catalog.tableExists(_quoted(table_name)):
+        return None
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {_quoted(table_name)}").where("col_name = 'Location'").first()
+    return details and details.data_type
+
+
 def load_event_table(events: DataFrame, table_name: str, location: str | None = None) -> DataFrame:
-    """Create the table if need be and make `events` its content, so a rerun doubles nothing."""
+    """Create the table if need be and make `events` its content, so a rerun doubles nothing.
+
+    A table of that name with other columns, or in another place than a given `location`, is left alone.
+    """
     spark = events.sparkSession
+    present = location_of(spark, table_name)
+    if location and present and storage.qualified_uri(spark, present) != storage.qualified_uri(spark, location):
+        raise FileExistsError(f"Table {table_name} is stored in {present}; choose that folder or another table name")
     spark.sql(create_table_sql(table_name, location))
     stored_keys = spark.table(_quoted(table_name)).columns
     if stored_keys != declared_schema().names:

@@ -8,6 +8,8 @@ from importlib import import_module, resources
 
 from pyspark.sql import DataFrame
 
+from auditloom import worked_example
+
 AREAS = ("investigations", "archive", "plans", "streaming", "models")
 
 
@@ -25,13 +27,19 @@ def saved_queries() -> dict[str, Callable[..., DataFrame]]:
     return {name: query for area in AREAS for name, query in queries_of(area).items()}
 
 
+def example_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The saved queries, each in a form that needs only a session and a data folder."""
+    return {name: getattr(worked_example, name, query) for name, query in saved_queries().items()}
+
+
 def expected_sql(query: Callable[..., DataFrame]) -> str | None:
-    """A DuckDB statement over the input tables that gives the query's rows under its default parameters.
+    """A DuckDB statement over the input tables that gives the query's rows in the worked example.
 
     It is kept in `sql/<name>.sql` beside the query and may use the relations of
     `sources/sql/relations.sql`. Sketches, models and unzipping have none.
     """
-    statement = resources.files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    package = saved_queries().get(query.__name__, query).__module__.rpartition(".")[0]
+    statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
     if not statement.is_file():
         return None
     relations = resources.files("auditloom.sources") / "sql" / "relations.sql"

@@ -64,13 +64,17 @@ def declared_schema() -> StructType:
 
 _TEXT, _LONG, _TIME = StringType(), LongType(), TimestampType()
 
+_RECORDS = _struct(**{field.column: field.data_type for field in DECLARED_FIELDS}, delivered_at=_TIME)
+
 TABLE_SCHEMAS = {
-    "audit_records": _struct(**{field.column: field.data_type for field in DECLARED_FIELDS}, delivered_at=_TIME),
+    "audit_records": _RECORDS,
+    "signin_records": _RECORDS,
     "store_listing": _struct(
         object_key=_TEXT, size_bytes=_LONG, etag=_TEXT, last_modified=_TIME, checksum_sha256=_TEXT
     ),
     "raw_files": _struct(file_path=_TEXT, gz_bytes=BinaryType(), modified_at=_TIME),
     "processed_files": _struct(file_path=_TEXT, json_text=_TEXT, modified_at=_TIME),
+    "digest_files": _struct(file_path=_TEXT, gz_bytes=BinaryType(), modified_at=_TIME, sealed_sha256=_TEXT),
     "fetch_requests": _struct(fetch_id=_LONG, bucket_arn=_TEXT, key_prefix=_TEXT, start_date=_TEXT, end_date=_TEXT),
     "watch_indicators": _struct(
         indicator_id=_LONG, indicator_kind=_TEXT, indicator_text=_TEXT, valid_from=_TIME, valid_to=_TIME

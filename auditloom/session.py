@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Microsecond timestamps carry min/max statistics, which date ranges prune by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # JSON allows an object to repeat a key.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

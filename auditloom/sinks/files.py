@@ -10,24 +10,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from auditloom import file_tasks, storage
-from auditloom.functions.paths import stays_inside
 
 log = logging.getLogger(__name__)
 
 
 def write_files(
-    rows: DataFrame, root: str, path: Column, content: Column, keep: list[str], compress: bool = False
+    rows: DataFrame,
+    root: str,
+    path: Column,
+    content: Column,
+    keep: list[str],
+    compress: bool = False,
+    rename_unsafe: bool = False,
 ) -> DataFrame:
     """Write each row's `content` to `path` below `root`; return `keep` and the flag `stored`.
 
     A file appears whole or not at all and replaces an older one, so a retried task
     is harmless. `stored` is null for a row without content. It is false, with a
-    warning, if the path could leave `root` or the file system cannot hold it.
+    warning, if the path could leave `root` or the file system cannot hold it. With
+    `rename_unsafe`, such a file is kept under a safe name, and readers of the tree show it under its own.
     """
-    safe_path = F.when(stays_inside(path), path)
-    requests = rows.select(*keep, safe_path.alias("_path"), content.cast("binary").alias("_content"))
+    requests = rows.select(*keep, path.alias("_path"), content.cast("binary").alias("_content"))
     schema = StructType([*(requests.schema[name] for name in keep), StructField("stored", BooleanType())])
-    task = partial(file_tasks.store_files, storage.qualified_uri(rows.sparkSession, root), compress)
+    task = partial(file_tasks.store_files, storage.qualified_uri(rows.sparkSession, root), compress, rename_unsafe)
     outcomes = requests.mapInArrow(task, schema)
     written, counts = storage.materialize_measuring(outcomes, refused=F.count_if(~F.col("stored")))
     if counts["refused"]:

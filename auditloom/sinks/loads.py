@@ -1,10 +1,11 @@
-"""An append-only table made of numbered loads, so that writing a load again cannot double it."""
+"""Append-only tables made of numbered loads, so that writing a load again cannot double it."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from auditloom import storage
@@ -19,6 +20,7 @@ class LoadedTable:
     schema: StructType
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    file_records: int = 0
 
     def _folder(self, number: int) -> str:
         return storage.join(self.root, f"load={number}")
@@ -39,15 +41,53 @@ class LoadedTable:
         if self.sort_by:
             balanced = balanced.sortWithinPartitions(*self.partition_by, *self.sort_by)
         options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        writer = balanced.write.mode("overwrite").options(**options)
-        writer.parquet(self._folder(number), partitionBy=list(self.partition_by))
+        writer = balanced.write.mode("overwrite").options(maxRecordsPerFile=self.file_records, **options)
+        folder = draft = self._folder(number)
+        # Where it can, a load appears in one step, so that a stream which follows the table sees no part of one.
+        if storage.renames_at_once(self.spark, folder) and not storage.exists(self.spark, folder):
+            draft = storage.join(self.root, f"_draft-{number}")
+        writer.parquet(draft, partitionBy=list(self.partition_by))
+        if draft != folder:
+            storage.publish(self.spark, draft, folder)
 
-    def append(self, rows: DataFrame) -> None:
-        """Write the next load. A table that a stream fills takes its numbers from that stream alone."""
+    def append(self, rows: DataFrame) -> int:
+        """Write the next load and return its number. A table that a stream fills takes numbers from that alone."""
         if storage.exists(self.spark, storage.checkpoint_of(self.root)):
             raise FileExistsError(f"{self.root} is filled by a stream; choose another output folder")
-        self.write(rows, max(self.finished_loads(), default=-1) + 1)
+        number = max(self.finished_loads(), default=-1) + 1
+        self.write(rows, number)
+        return number
+
+    def read_loads(self, numbers: list[int]) -> DataFrame:
+        return storage.read_folders(self.spark, self.schema, self.root, list(map(self._folder, numbers)))
+
+    def read(self) -> DataFrame:
+        return self.read_loads(self.finished_loads())
+
+
+@dataclass(frozen=True)
+class UpsertedTable(LoadedTable):
+    """A table with one row per key, to which a load adds just the changed rows. The greatest `version` counts.
+
+    Every so many loads, one holds all current rows, and readers need none of the earlier ones.
+    """
+
+    key: str = ""
+    version: str = ""
+    whole_every: int = 32
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self.key).agg(F.max_by(F.struct(*self.schema.names), self.version).alias("row")).select("row.*")
+
+    def _current_loads(self) -> DataFrame:
+        numbers = self.finished_loads()
+        last_whole = max(numbers, default=0) // self.whole_every * self.whole_every
+        return self.read_loads([number for number in numbers if number >= last_whole])
+
+    def write(self, rows: DataFrame, number: int) -> None:
+        if number and number % self.whole_every == 0:
+            rows = self._newest(self._current_loads().unionByName(rows))
+        super().write(rows, number)
 
     def read(self) -> DataFrame:
-        folders = [self._folder(number) for number in self.finished_loads()]
-        return storage.read_folders(self.spark, self.schema, self.root, folders)
+        return self._newest(self._current_loads())

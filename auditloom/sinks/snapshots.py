@@ -60,12 +60,23 @@ class SnapshotTable:
         ]
         return storage.read_folders(self.spark, self.schema, self._data, folders)
 
-    def commit(self, rows: DataFrame, replacing: Iterable[str] = (), batch_id: int | None = None) -> None:
-        """Add `rows` and, in the same step, retire what the partitions named in `replacing` held before."""
+    def commit(
+        self,
+        rows: DataFrame,
+        replacing: Iterable[str] = (),
+        batch_id: int | None = None,
+        carried_over: DataFrame | None = None,
+    ) -> None:
+        """Add `rows` and, in the same step, retire what the partitions named in `replacing` held before.
+
+        Rows that are `carried_over` from those partitions are already laid out by them, and are not shuffled.
+        """
         latest, replaced = self._latest(), set(replacing)
         number = latest["number"] + 1
         write = f"write=w{number}-{uuid.uuid4().hex}"
         balanced = rows.select(*self.schema.names).hint("rebalance", self.partition_by)
+        if carried_over is not None:
+            balanced = balanced.unionByName(carried_over)
         balanced.write.parquet(storage.join(self._data, write), partitionBy=self.partition_by)
 
         written = storage.child_names(self.spark, storage.join(self._data, write))

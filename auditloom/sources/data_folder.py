@@ -2,6 +2,7 @@
 
 Each input is a Parquet table `<name>.parquet`. The two stages of log files may
 instead be folder trees, `raw/` and `processed/`, and so may the store, as `store/`.
+A listing that a job has saved in the folder comes before both forms of the store.
 Where a reader takes `prefix` or `days`, they only spare walking the rest of a tree.
 """
 
@@ -13,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditloom import storage
+from auditloom.functions.paths import processed_path
 from auditloom.functions.times import DayRange
+from auditloom.operators.key_sets import KeySet
 from auditloom.schema import TABLE_SCHEMAS
-from auditloom.sources import envelopes, folders, landed
+from auditloom.sinks.loads import LoadedTable
+from auditloom.sources import envelopes, folders, landed, listings
 from auditloom.sources.gzip_files import gzip_files, unzip
 
 log = logging.getLogger(__name__)
@@ -57,18 +61,6 @@ def stage_of_tree(files: DataFrame, stage: str) -> DataFrame:
     return files.select("file_path", F.col("content").cast(body.dataType).alias(body.name), "modified_at", "size_bytes")
 
 
-def _listing_of_tree(files: DataFrame) -> DataFrame:
-    """The files of a tree as a store listing. A file system gives no etags or checksums."""
-    unknown = F.lit(None).cast("string")
-    return files.select(
-        F.col("file_path").alias("object_key"),
-        "size_bytes",
-        unknown.alias("etag"),
-        F.col("modified_at").alias("last_modified"),
-        unknown.alias("checksum_sha256"),
-    )
-
-
 def read_stage_tree(spark: SparkSession, data_dir: str, stage: str, days: DayRange | None = None) -> DataFrame:
     """The files in a stage's tree; none if there is no such tree yet."""
     root = tree_path(data_dir, stage)
@@ -107,13 +99,29 @@ def read_both_stages(spark: SparkSession, data_dir: str, days: DayRange | None =
     return read_stage(spark, data_dir, "processed_files", days), read_stage(spark, data_dir, "raw_files", days)
 
 
+def _has_stages(spark: SparkSession, data_dir: str) -> bool:
+    return any(has_input(spark, data_dir, stage) for stage in BODY_COLUMNS)
+
+
+def has_listing(spark: SparkSession, data_dir: str) -> bool:
+    return listings.is_saved(spark, data_dir) or has_input(spark, data_dir, "store_listing")
+
+
 def read_listing(
     spark: SparkSession, data_dir: str, prefix: str | None = None, days: DayRange | None = None
 ) -> DataFrame:
-    """The store's objects."""
+    """The store's objects. A folder that has neither a listing nor stages of log files is taken to be the bucket."""
+    data_dir = source_path(data_dir)
+    if listings.is_saved(spark, data_dir):
+        return listings.newest(spark, data_dir)
     if has_table(spark, data_dir, "store_listing"):
         return read_table(spark, data_dir, "store_listing")
-    return _listing_of_tree(folders.read_files(spark, tree_path(data_dir, "store_listing"), prefix, days))
+    root = tree_path(data_dir, "store_listing")
+    if not storage.exists(spark, root):
+        if _has_stages(spark, data_dir) or not storage.has_children(spark, data_dir):
+            raise FileNotFoundError(f"No listing of the store in {data_dir}; take an inventory of the bucket first")
+        root = data_dir
+    return listings.of_files(folders.read_files(spark, root, prefix, days))
 
 
 def read_all_stages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -136,29 +144,69 @@ def read_source(spark: SparkSession, source: str, prefix: str | None, days: DayR
     `source` is a data folder with both, or else a bucket or tree of logs, which is listed and read in place.
     """
     source = source_path(source)
-    if has_input(spark, source, "store_listing") and has_input(spark, source, "raw_files"):
+    if has_listing(spark, source) and has_input(spark, source, "raw_files"):
         return read_listing(spark, source, prefix, days), read_stage(spark, source, "raw_files", days)
     trees = (tree_path(source, name) for name in ("store_listing", "raw_files"))
     root = next((tree for tree in trees if storage.exists(spark, tree)), source)
     files = folders.read_files(spark, root, prefix, days)
-    return _listing_of_tree(files), stage_of_tree(files, "raw_files")
+    return listings.of_files(files), stage_of_tree(files, "raw_files")
+
+
+def read_objects(spark: SparkSession, bucket: str) -> DataFrame:
+    """Every file below `bucket`, or the rows of its table 'raw_files', in the shape of `read_raw_files`."""
+    if has_table(spark, bucket, "raw_files"):
+        return read_stage(spark, bucket, "raw_files")
+    return stage_of_tree(folders.read_files(spark, bucket), "raw_files")
+
+
+def _plain_and_zipped(spark: SparkSession, root: str, in_stages: bool) -> tuple[DataFrame, DataFrame]:
+    """The log files of both forms, from the folder's two stages or else from anywhere below it."""
+    if in_stages:
+        plain, zipped = read_both_stages(spark, root)
+    else:
+        files = folders.read_files(spark, root)
+        plain, zipped = stage_of_tree(files, "processed_files"), stage_of_tree(files, "raw_files")
+    return envelopes.json_files(plain), gzip_files(zipped)
+
+
+def _as_texts(plain: DataFrame, zipped: DataFrame) -> DataFrame:
+    return plain.unionByName(unzip(zipped), allowMissingColumns=True)
+
+
+def read_mixed_texts(spark: SparkSession, root: str) -> DataFrame:
+    """All plain and gzip log files below `root` as text, in any layout. File tables stand for folders."""
+    root = source_path(root)
+    plain, zipped = _plain_and_zipped(spark, root, any(has_table(spark, root, stage) for stage in BODY_COLUMNS))
+    if plain.isEmpty() and zipped.isEmpty():
+        raise FileNotFoundError(f"No plain or gzip log files in {root}")
+    return _as_texts(plain, zipped)
 
 
 def read_log_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log files as text: the processed ones, else the raw ones unzipped, else the folder's own JSON files."""
+    """The log files as text: the processed ones, else the raw ones unzipped, else all that lie below the folder."""
     if has_input(spark, data_dir, "processed_files"):
         return envelopes.json_files(read_stage(spark, data_dir, "processed_files"))
     if has_input(spark, data_dir, "raw_files"):
         log.warning("No processed files in %s; unzipping the raw files for this query", data_dir)
         return unzip(gzip_files(read_stage(spark, data_dir, "raw_files")))
-    files = envelopes.json_files(stage_of_tree(folders.read_files(spark, data_dir), "processed_files"))
-    if files.isEmpty():
-        raise FileNotFoundError(f"No processed or raw log files in {data_dir}")
-    return files
+    return read_mixed_texts(spark, data_dir)
+
+
+def _unlanded_texts(spark: SparkSession, data_dir: str, table: LoadedTable) -> DataFrame | None:
+    """The folder's log files that the landed table lacks, each in one form; None if it is up to date."""
+    plain, zipped = _plain_and_zipped(spark, data_dir, _has_stages(spark, data_dir))
+    new_zipped = landed.paths_not_taken(zipped, table)
+    covered = landed.ledger(table).where("status = 'landed'").select("file_path").union(new_zipped)
+    covered = covered.select(processed_path(F.col("file_path")).alias("file_path"))
+    new = KeySet(new_zipped.union(plain.select("file_path").join(covered, "file_path", "left_anti")), "file_path")
+    if not new.size:
+        return None
+    log.warning("%d log files are not in %s and are parsed for this query", new.size, table.root)
+    return _as_texts(new.matching(plain), new.matching(zipped))
 
 
 def read_events(spark: SparkSession, data_dir: str, days: DayRange | None = None, stored: bool = False) -> DataFrame:
-    """The events of `days`, or all: from the `audit_records` table, else the landed table, else the log files.
+    """The events of `days`, or all: from the `audit_records` table, else from the landed table and the files it lacks.
 
     A job that scans them many times asks for `stored`, so that log files are parsed only once.
     """
@@ -166,11 +214,17 @@ def read_events(spark: SparkSession, data_dir: str, days: DayRange | None = None
     def chosen(events: DataFrame) -> DataFrame:
         return days.restrict(events) if days else events
 
+    def parsed(files: DataFrame) -> DataFrame:
+        events = chosen(envelopes.events_of(files))
+        return storage.materialize(events.drop("raw_record")) if stored else events
+
     if has_table(spark, data_dir, "audit_records"):
         return chosen(read_table(spark, data_dir, "audit_records"))
     table = landed.open_table(spark, data_dir)
-    if table.finished_loads():
-        log.info("Reading %s; files that were not landed yet are not in it", table.root)
-        return chosen(landed.events(table))
-    parsed = chosen(envelopes.events_of(read_log_texts(spark, data_dir)))
-    return storage.materialize(parsed.drop("raw_record")) if stored else parsed
+    if not table.finished_loads():
+        return parsed(read_log_texts(spark, data_dir))
+    events, unlanded = chosen(landed.events(table)), _unlanded_texts(spark, data_dir, table)
+    if unlanded is None:
+        return events
+    later = parsed(unlanded)
+    return events.select(*later.columns).union(later)

@@ -21,8 +21,10 @@ def json_files(processed_files: DataFrame) -> DataFrame:
     return processed_files.where(F.col("file_path").endswith(PROCESSED_ENDING))
 
 
-def _records_as(element_type: str) -> Column:
-    return js.parse_exactly(F.col("json_text"), f"struct<Records:array<{element_type}>>")["Records"]
+def _records_as(element_type: str, exact_numbers: bool = False) -> Column:
+    """With `exact_numbers`, the records are fit for `js.exact_json`, but no longer tell every number from a string."""
+    text = js.shield_numbers(F.col("json_text")) if exact_numbers else F.col("json_text")
+    return js.parse_exactly(text, f"struct<Records:array<{element_type}>>")["Records"]
 
 
 def record_count() -> Column:
@@ -36,17 +38,18 @@ def with_record_count(files: DataFrame) -> DataFrame:
     return js.with_computed(files, "record_count", record_count())
 
 
-def with_records(files: DataFrame) -> DataFrame:
+def with_records(files: DataFrame, exact_numbers: bool = False) -> DataFrame:
     """Add `records`, an array of variants; null unless `json_text` is an envelope."""
     js.allow_repeated_keys(files)
-    return js.with_computed(files, "records", _records_as("variant"))
+    return js.with_computed(files, "records", _records_as("variant", exact_numbers))
 
 
 def elements_text() -> Column:
     """The JSON text between the brackets of an envelope's list. Evaluate it only for files that have records."""
     text = F.col("json_text")
     # If the list is the only member, its brackets are the outermost, and the original bytes can be kept.
-    listed = F.when(F.array_size(F.json_object_keys(text)) == 1, text).otherwise(F.to_json(_records_as("variant")))
+    rewritten = js.exact_json(_records_as("variant", exact_numbers=True))
+    listed = F.when(F.array_size(F.json_object_keys(text)) == 1, text).otherwise(rewritten)
     return F.regexp_extract(listed, r"(?s)\[(.*)\]", 1)
 
 
@@ -61,10 +64,11 @@ def envelope_fault() -> Column:
     )
 
 
-def explode_records(files: DataFrame) -> DataFrame:
+def explode_records(files: DataFrame, exact_numbers: bool = False) -> DataFrame:
     """One row per list element, as `record_index` and the variant `record`. Bad files give none."""
     js.allow_repeated_keys(files)
-    return files.select("*", F.posexplode(_records_as("variant")).alias("record_index", "record")).drop("json_text")
+    elements = F.posexplode(_records_as("variant", exact_numbers))
+    return files.select("*", elements.alias("record_index", "record")).drop("json_text")
 
 
 def explode_texts(files: DataFrame, *keep: Column | str, **keys: str) -> DataFrame:
@@ -80,9 +84,9 @@ def explode_texts(files: DataFrame, *keep: Column | str, **keys: str) -> DataFra
     return elements.withColumns({name: F.col("element")[key] for name, key in keys.items()}).drop("element")
 
 
-def object_records(files: DataFrame) -> DataFrame:
+def object_records(files: DataFrame, exact_numbers: bool = False) -> DataFrame:
     """`explode_records` without the elements that are no JSON objects."""
-    return explode_records(files).where(js.is_object(F.col("record")))
+    return explode_records(files, exact_numbers).where(js.is_object(F.col("record")))
 
 
 def missing_keys(record: Column) -> Column:
@@ -97,7 +101,7 @@ def record_time(record: Column) -> Column:
 def declared_text(record: Column) -> dict[str, Column]:
     """The declared fields of a record as text, by column name."""
     return {
-        field.column: (js.json_at if field.declared_type == "JSON" else js.text_at)(record, field.key)
+        field.column: (js.json_at if field.declared_type == "JSON" else js.exact_text_at)(record, field.key)
         for field in DECLARED_FIELDS
     }
 
@@ -105,14 +109,14 @@ def declared_text(record: Column) -> dict[str, Column]:
 def nested_text(record: Column) -> dict[str, Column]:
     """The identity and response fields that investigations read, by column name."""
     return {
-        **{name: js.text_at(record, f"userIdentity.{path}") for name, path in IDENTITY_FIELDS.items()},
-        **{name: js.text_at(record, f"responseElements.{path}") for name, path in RESPONSE_FIELDS.items()},
+        **{name: js.exact_text_at(record, f"userIdentity.{path}") for name, path in IDENTITY_FIELDS.items()},
+        **{name: js.exact_text_at(record, f"responseElements.{path}") for name, path in RESPONSE_FIELDS.items()},
     }
 
 
 def raw_text(record: Column) -> Column:
     """The whole record as JSON text; null if it is no object."""
-    return F.when(js.is_object(record), F.to_json(record))
+    return F.when(js.is_object(record), js.exact_json(record))
 
 
 def event_columns(record: Column) -> dict[str, Column]:
@@ -136,10 +140,10 @@ def flatten(files: DataFrame) -> DataFrame:
         "user_type": nested["user_type"],
         "user_name": nested["user_name"],
     }
-    return explode_records(files).withColumns(columns).select("file_path", "record_index", *columns)
+    return explode_records(files, exact_numbers=True).withColumns(columns).select("file_path", "record_index", *columns)
 
 
 def events_of(files: DataFrame) -> DataFrame:
     """The records of log files in the shape that investigations take, delivered at their file's time."""
     columns = {**event_columns(F.col("record")), "delivered_at": F.col("modified_at")}
-    return object_records(files).withColumns(columns).select("file_path", "record_index", *columns)
+    return object_records(files, exact_numbers=True).withColumns(columns).select("file_path", "record_index", *columns)

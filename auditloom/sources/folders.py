@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from auditloom import file_tasks, storage
 from auditloom.functions.times import DayRange, written_day
+from auditloom.schema import TABLE_SCHEMAS
 
 _ENTRY = "file_path string, is_folder boolean, size_bytes bigint, modified_at timestamp"
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+FILE = "file_path string, size_bytes bigint, modified_at timestamp"
 
 # Folder levels from the root to the accounts, from there to the days, and from a key prefix to its days.
 _TO_ACCOUNTS, _ACCOUNT_TO_DAYS, _PREFIX_TO_DAYS = 2, 5, 3
@@ -35,7 +36,8 @@ def _require_folder(spark: SparkSession, root: str) -> None:
         raise FileNotFoundError(f"No such folder: {root}")
 
 
-def _walk(spark: SparkSession, root: str, prefix: str | None, days: DayRange | None) -> DataFrame:
+def list_files(spark: SparkSession, root: str, prefix: str | None = None, days: DayRange | None = None) -> DataFrame:
+    """The columns of `FILE` for every file in a tree, which is walked anew each time that they are read."""
     _require_folder(spark, root)
     uri = storage.qualified_uri(spark, root)
 
@@ -75,21 +77,21 @@ def read_files(spark: SparkSession, root: str, prefix: str | None = None, days:
     `prefix` keeps the walk to that subfolder, and `days` keeps it out of the folders of other days.
     """
     files, totals = storage.materialize_measuring(
-        _walk(spark, root, prefix, days), files=F.count("*"), bytes=F.coalesce(F.sum("size_bytes"), F.lit(0))
+        list_files(spark, root, prefix, days), files=F.count("*"), bytes=F.coalesce(F.sum("size_bytes"), F.lit(0))
     )
     return spread_reads(files, totals["files"], totals["bytes"]).withColumn("content", content(spark, root))
 
 
-def stream_files(spark: SparkSession, root: str, **options) -> DataFrame:
-    """The files of a tree as they arrive, in the shape of `read_files`. Empty and hidden ones are not seen."""
+def read_parquet_files(spark: SparkSession, root: str, like: str) -> DataFrame:
+    """The Parquet files below `root` with all columns that they hold; without files, with those of the table `like`."""
     _require_folder(spark, root)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(recursiveFileLookup=True, **options)
+    declared = spark.read.schema(TABLE_SCHEMAS[like]).parquet(root, recursiveFileLookup=True)
+    return declared if declared.isEmpty() else spark.read.parquet(root, recursiveFileLookup=True, mergeSchema=True)
+
+
+def relative_path(spark: SparkSession, root: str) -> Column:
+    """The path below `root` of the file that one of Spark's file sources has read a row from."""
     location = F.regexp_replace(F.col("_metadata.file_path"), r"\A[^:]+:(?://[^/]*)?", "")
     path = F.url_decode(F.replace(location, F.lit("+"), F.lit("%2B")))
     root_path = unquote(urlsplit(storage.qualified_uri(spark, root)).path)
-    return reader.load(root).select(
-        F.substr(path, F.lit(len(root_path.rstrip("/")) + 2)).alias("file_path"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-    )
+    return F.substr(path, F.lit(len(root_path.rstrip("/")) + 2))

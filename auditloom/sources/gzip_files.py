@@ -18,11 +18,15 @@ def gzip_files(raw_files: DataFrame) -> DataFrame:
 def unzip(files: DataFrame) -> DataFrame:
     """Replace `gz_bytes` by `json_text` and `unzip_error`, one of which is null.
 
-    The error is 'bad_gzip' or 'not_utf8'. Spark's own gzip codec is no use here:
+    The error is 'bad_gzip', 'too_large' or 'not_utf8'. Spark's own gzip codec is no use here:
     on a damaged file it either fails the job or passes on the readable beginning.
     """
     kept = [field for field in files.schema.fields if field.name != "gz_bytes"]
     inflated = files.mapInArrow(file_tasks.inflate, StructType([*kept, StructField("content", BinaryType())]))
     text = F.col("content").cast("string")
-    error = F.when(F.col("content").isNull(), "bad_gzip").when(~F.is_valid_utf8(text), "not_utf8")
+    error = (
+        F.when(F.col("content").isNull(), "bad_gzip")
+        .when(F.col("content") == file_tasks.TOO_LARGE, "too_large")
+        .when(~F.is_valid_utf8(text), "not_utf8")
+    )
     return inflated.withColumns({"json_text": F.try_validate_utf8(text), "unzip_error": error}).drop("content")

@@ -14,6 +14,7 @@ from auditloom import storage
 from auditloom.functions.events import IDENTITY_FIELDS, RESPONSE_FIELDS
 from auditloom.schema import TABLE_SCHEMAS
 from auditloom.sinks.loads import LoadedTable
+from auditloom.sources.gzip_files import gzip_files
 
 
 def open_table(spark: SparkSession, data_dir: str) -> LoadedTable:
@@ -42,3 +43,11 @@ def ledger(table: LoadedTable) -> DataFrame:
     files = table.read().where(F.col("area").isin("files", "quarantine") & F.col("record_index").isNull())
     status = F.when(F.col("area") == "files", "landed").otherwise("quarantined")
     return files.select("file_path", status.alias("status"), "delivered_at")
+
+
+def paths_not_taken(raw_files: DataFrame, table: LoadedTable) -> DataFrame:
+    """The `file_path` of each gzip file that is new to the table, or was quarantined and has changed since."""
+    taken = ledger(table).withColumnRenamed("file_path", "taken_path")
+    is_settled = (F.col("status") == "landed") | (F.col("delivered_at") == F.col("modified_at"))
+    paths = gzip_files(raw_files).select("file_path", "modified_at")
+    return paths.join(taken, (F.col("file_path") == F.col("taken_path")) & is_settled, "left_anti").select("file_path")

@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,12 @@ log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The file systems that rename a folder in one step. Object stores copy it file by file.
+_RENAMING_SCHEMES = ("file", "hdfs", "viewfs")
+
+# Where this run has written each of its intermediate tables.
+_intermediates: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def join(root: str, *parts: str) -> str:
     """Join parts of a path or URI."""
@@ -37,6 +44,12 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return _locate(spark, path)[1].toUri().toASCIIString()
 
 
+def overlap(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two paths are the same, or one lies below the other."""
+    shorter, longer = sorted((join(qualified_uri(spark, path), "") for path in (one, other)), key=len)
+    return longer.startswith(shorter)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -47,6 +60,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def has_children(spark: SparkSession, folder: str) -> bool:
+    file_system, location = _locate(spark, folder)
+    return file_system.exists(location) and file_system.listStatusIterator(location).hasNext()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names directly below a table's own folder; none if the folder is absent."""
     file_system, location = _locate(spark, folder)
@@ -74,7 +92,17 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
+    publish(spark, draft.toString(), path)
+
+
+def renames_at_once(spark: SparkSession, path: str) -> bool:
+    return qualified_uri(spark, path).partition(":")[0] in _RENAMING_SCHEMES
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its name, which nothing may have yet."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
         raise FileExistsError(f"{path} was written by another job")
 
 
@@ -119,14 +147,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a table in the shared folder, and read that table.
 
     This cuts the lineage and gives the planner the real size, so that the
-    result is broadcast only if it is small. The table goes when the application ends.
+    result is broadcast only if it is small. The table goes at `release`, or when the application ends.
     """
     spark = rows.sparkSession
     path = join(shared_folder(spark), f"intermediate-{uuid.uuid4().hex}")
     rows.write.parquet(path)
     file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _intermediates[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that `materialize` has returned and that nothing reads any more."""
+    for table in tables:
+        file_system, location = _locate(table.sparkSession, _intermediates.pop(table))
+        file_system.cancelDeleteOnExit(location)
+        file_system.delete(location, True)
 
 
 def materialize_measuring(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:

@@ -12,7 +12,6 @@ from auditloom.functions.paths import DEFAULT_LAYOUT, Layout
 from auditloom.functions.times import seconds_between
 from auditloom.plans import landing
 from auditloom.sinks.loads import LoadedTable
-from auditloom.sinks.reports import write_table
 from auditloom.sources import landed
 from auditloom.streaming import runtime
 
@@ -41,9 +40,10 @@ def file_outcomes(table: LoadedTable) -> DataFrame:
     return landed.ledger(table).select("file_path", "status").join(events, "file_path", "left").fillna(0, "event_count")
 
 
-def verdicts_table(spark: SparkSession, output_dir: str) -> LoadedTable:
+def verdicts_table(spark: SparkSession, output_dir: str, at_end: bool = False) -> LoadedTable:
+    """The verdicts that the stream has reached, or those that were given `at_end` to the keys still waiting."""
     schema = StructType.fromDDL("object_key string, status string, wait_seconds bigint")
-    return LoadedTable(spark, storage.join(output_dir, "download_verdicts"), schema)
+    return LoadedTable(spark, storage.join(output_dir, "download_verdicts" + "_at_end" * at_end), schema)
 
 
 def start_reconciliation(
@@ -76,16 +76,21 @@ def start_reconciliation(
     verdicts = objects.join(downloads, (F.col("object_key") == F.col("file_path")) & on_time, "left").select(
         "object_key", status.alias("status"), seconds_between("last_modified", "modified_at").alias("wait_seconds")
     )
+    closed = verdicts_table(listing.sparkSession, output_dir, at_end=True)
+    if closed.finished_loads():
+        verdicts = verdicts.join(closed.read(), "object_key", "left_anti")
     return runtime.append_batches(verdicts, verdicts_table(listing.sparkSession, output_dir), every, "append")
 
 
-def close_reconciliation(listing: DataFrame, output_dir: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
-    """All verdicts, once both streams have ended.
+def all_verdicts(spark: SparkSession, output_dir: str) -> DataFrame:
+    return verdicts_table(spark, output_dir).read().union(verdicts_table(spark, output_dir, at_end=True).read())
 
-    No watermark will pass the newest keys any more. Those still waiting are
-    written as overdue to `download_verdicts_at_end`.
-    """
-    verdicts = verdicts_table(listing.sparkSession, output_dir).read()
-    waiting = listing.where(layout.is_log_key(F.col("object_key"))).join(verdicts, "object_key", "left_anti")
-    overdue = waiting.select("object_key", F.lit("overdue"), F.lit(None).cast("bigint")).toDF(*verdicts.columns)
-    return verdicts.union(write_table(overdue, storage.join(output_dir, "download_verdicts_at_end")))
+
+def close_reconciliation(listing: DataFrame, output_dir: str, layout: Layout = DEFAULT_LAYOUT) -> None:
+    """Declare the keys that are still waiting overdue, for good. Once both streams have ended, no watermark will."""
+    spark = listing.sparkSession
+    keys = listing.where(layout.is_log_key(F.col("object_key")))
+    overdue = keys.join(all_verdicts(spark, output_dir), "object_key", "left_anti").withColumns(
+        {"status": F.lit("overdue"), "wait_seconds": F.lit(None).cast("bigint")}
+    )
+    verdicts_table(spark, output_dir, at_end=True).append(overdue)

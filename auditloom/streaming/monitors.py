@@ -17,12 +17,11 @@ from auditloom.functions import events as ev
 from auditloom.functions.times import HOUR, MICROS, hour_start, utc_day
 from auditloom.investigations import templates, watch_list
 from auditloom.operators.ordering import sort_key
-from auditloom.sinks.loads import LoadedTable
+from auditloom.sinks.loads import LoadedTable, UpsertedTable
 from auditloom.sinks.snapshots import SnapshotTable
 from auditloom.streaming import runtime
 
 LATE_AFTER_HOURS = 24
-USER_BUCKETS = 16
 STREAM_WATCHED_KINDS = ("ip", "access_key")
 
 
@@ -92,12 +91,11 @@ def start_anomalous_sources(
     return runtime.keep_current(sources, table, ["source_ip_address", "event_date"], every)
 
 
-def users_table(spark: SparkSession, output_dir: str) -> SnapshotTable:
-    columns = (
-        "user_name string, total_events bigint, first_activity timestamp, last_activity timestamp,"
-        " last_ip string, bucket int"
-    )
-    return _snapshots(spark, output_dir, "user_activity", columns, "bucket")
+def users_table(spark: SparkSession, output_dir: str) -> UpsertedTable:
+    """A user's total only grows, so it tells which of their rows is the newest."""
+    columns = "user_name string, total_events bigint, first_activity timestamp, last_activity timestamp, last_ip string"
+    root = storage.join(output_dir, "user_activity")
+    return UpsertedTable(spark, root, StructType.fromDDL(columns), key="user_name", version="total_events")
 
 
 def start_user_activity(records: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
@@ -113,10 +111,8 @@ def start_user_activity(records: DataFrame, output_dir: str, every: str | None =
             F.max("event_time").alias("last_activity"),
             F.min(latest)["source_ip_address"].alias("last_ip"),
         )
-        .withColumn("bucket", F.pmod(F.hash("user_name"), F.lit(USER_BUCKETS)))
     )
-    table = users_table(records.sparkSession, output_dir)
-    return runtime.keep_current(users, table, ["user_name"], every)
+    return runtime.append_batches(users, users_table(records.sparkSession, output_dir), every, "update")
 
 
 def hits_table(spark: SparkSession, output_dir: str) -> SnapshotTable:
@@ -152,26 +148,42 @@ def alerts_table(spark: SparkSession, output_dir: str) -> LoadedTable:
     return LoadedTable(spark, storage.join(output_dir, "alerts"), StructType.fromDDL(columns))
 
 
-def start_security_alerts(records: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
-    """Append one alert per event and rule, however often and however much later the event is redelivered.
+def _first_alerts(records: DataFrame, detail: str) -> DataFrame:
+    """One row per event and rule, in the batch that first has it, with the least `detail` of its earliest records.
 
     `dropDuplicates` would keep any one copy of a batch. The aggregation keeps the
     earliest, and knows a new alert by its having been seen in one batch only.
     """
-    matches = ev.with_response(records.where(F.col("event_id").isNotNull()), "error_code").select(
+    matches = records.where(F.col("event_id").isNotNull()).select(
         "event_id",
         F.explode(ev.names_that_hold(ev.alert_rules())).alias("rule_name"),
         "delivered_at",
-        "event_time",
+        detail,
         F.current_timestamp().alias("batch_time"),
     )
-    alerts = (
+    return (
         matches.groupBy("event_id", "rule_name")
         .agg(
-            F.min(sort_key("delivered_at", "event_time")).alias("first"),
+            F.min(sort_key("delivered_at", detail)).alias("first"),
             (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
         )
         .where("is_new")
-        .select("event_id", "rule_name", F.col("first.delivered_at").alias("alerted_at"), "first.event_time")
+        .select("event_id", "rule_name", F.col("first.delivered_at").alias("alerted_at"), f"first.{detail}")
     )
+
+
+def start_security_alerts(records: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
+    """Append one alert per event and rule, however often and however much later the event is redelivered."""
+    alerts = _first_alerts(ev.with_response(records, "error_code"), "event_time")
     return runtime.append_batches(alerts, alerts_table(records.sparkSession, output_dir), every, "update")
+
+
+def file_alerts_table(spark: SparkSession, output_dir: str) -> LoadedTable:
+    columns = "event_id string, rule_name string, alerted_at timestamp, file_path string"
+    return LoadedTable(spark, storage.join(output_dir, "file_alerts"), StructType.fromDDL(columns))
+
+
+def start_file_alerts(landed_events: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
+    """The same alerts from landed logs, each traced to its file. An error code at the top of a record counts too."""
+    alerts = _first_alerts(ev.with_any_error_code(landed_events), "file_path")
+    return runtime.append_batches(alerts, file_alerts_table(landed_events.sparkSession, output_dir), every, "update")

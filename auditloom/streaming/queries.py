@@ -2,7 +2,8 @@
 
 Each works off the files that have arrived in its input, `files_per_batch` at a
 time or all at once, and returns its stored result. Called again with the same
-`output_dir`, it goes on where it stopped.
+`output_dir`, it goes on where it stopped. Records come from the table `audit_records`,
+or else from the folder's landed logs.
 """
 
 from __future__ import annotations
@@ -11,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from auditloom.functions.paths import TRAIL_FOLDER, Layout
 from auditloom.sources import landed
-from auditloom.sources.data_folder import read_table
+from auditloom.sources.data_folder import has_table, read_listing, read_table
 from auditloom.storage import output_folder
 from auditloom.streaming import files, monitors
-from auditloom.streaming.runtime import await_all, stream_raw_files, stream_table
+from auditloom.streaming.inputs import journal_of, stream_landed, stream_listing, stream_raw_files, stream_records
+from auditloom.streaming.runtime import await_all
 
 # A backlog is worked off in batches of this many files, so that a stop loses little. The alerts and the
 # reconciliation take it whole unless told otherwise: they need their batches in order, which a backfill may not be.
@@ -26,23 +28,46 @@ def stream_land_log_files(
 ) -> DataFrame:
     """Land arriving gzip logs exactly once, and report each file's outcome."""
     target = output_folder(spark, output_dir, "stream-landing")
-    await_all(files.start_landing(stream_raw_files(spark, data_dir, files_per_batch), target))
+    arriving = stream_raw_files(spark, data_dir, journal_of(target, "landing"), files_per_batch)
+    await_all(files.start_landing(arriving, target))
     return files.file_outcomes(landed.open_table(spark, target))
 
 
+def monitor_log_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Land the gzip logs that arrive in a folder, and raise alerts from the landed table, each traced to its file.
+
+    The other record streams and all investigations can then take `output_dir` as their data folder.
+    """
+    target = output_folder(spark, output_dir, "monitor")
+    arriving = stream_raw_files(spark, data_dir, journal_of(target, "landing"), files_per_batch, in_order=True)
+    await_all(files.start_landing(arriving, target))
+    await_all(monitors.start_file_alerts(stream_landed(spark, target), target))
+    return monitors.file_alerts_table(spark, target).read()
+
+
 def stream_download_reconciliation(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    streams_ended: bool = False,
     trail_folder: str = TRAIL_FOLDER,
 ) -> DataFrame:
-    """Match new store objects with finished downloads, and flag those that are overdue."""
+    """Match new store objects with finished downloads, and flag those that are overdue.
+
+    An object whose deadline has not passed waits for the next run, unless `streams_ended` says that none will come.
+    """
     target, layout = output_folder(spark, output_dir, "stream-downloads"), Layout(trail_folder)
-    objects = stream_table(spark, data_dir, "store_listing", files_per_batch)
-    downloads = stream_raw_files(spark, data_dir, files_per_batch)
+    objects = stream_listing(spark, data_dir, journal_of(target, "objects"), files_per_batch)
+    downloads = stream_raw_files(spark, data_dir, journal_of(target, "downloads"), files_per_batch, in_order=True)
     await_all(files.start_reconciliation(objects, downloads, target, layout=layout))
-    return files.close_reconciliation(read_table(spark, data_dir, "store_listing"), target, layout)
+    if streams_ended:
+        in_table = has_table(spark, data_dir, "store_listing")
+        listing = read_table(spark, data_dir, "store_listing") if in_table else read_listing(spark, data_dir)
+        files.close_reconciliation(listing, target, layout)
+    return files.all_verdicts(spark, target)
 
 
 def stream_hourly_timeline(
@@ -50,7 +75,7 @@ def stream_hourly_timeline(
 ) -> DataFrame:
     """Keep the hourly timeline current, counting very late records apart."""
     target = output_folder(spark, output_dir, "stream-timeline")
-    await_all(*monitors.start_hourly_timeline(stream_table(spark, data_dir, "audit_records", files_per_batch), target))
+    await_all(*monitors.start_hourly_timeline(stream_records(spark, data_dir, files_per_batch), target))
     return monitors.timeline_table(spark, target).read().drop("month")
 
 
@@ -59,7 +84,7 @@ def stream_security_alerts(
 ) -> DataFrame:
     """Raise one alert per escalation, data read or refused call, however often it is redelivered."""
     target = output_folder(spark, output_dir, "stream-alerts")
-    await_all(monitors.start_security_alerts(stream_table(spark, data_dir, "audit_records", files_per_batch), target))
+    await_all(monitors.start_security_alerts(stream_records(spark, data_dir, files_per_batch, in_order=True), target))
     return monitors.alerts_table(spark, target).read()
 
 
@@ -68,7 +93,7 @@ def stream_anomalous_sources(
 ) -> DataFrame:
     """Watch for addresses with very many events, or activity in many regions, within a day."""
     target = output_folder(spark, output_dir, "stream-sources")
-    await_all(monitors.start_anomalous_sources(stream_table(spark, data_dir, "audit_records", files_per_batch), target))
+    await_all(monitors.start_anomalous_sources(stream_records(spark, data_dir, files_per_batch), target))
     return monitors.sources_table(spark, target).read()
 
 
@@ -77,8 +102,8 @@ def stream_user_activity(
 ) -> DataFrame:
     """Keep each user's totals and latest address current."""
     target = output_folder(spark, output_dir, "stream-users")
-    await_all(monitors.start_user_activity(stream_table(spark, data_dir, "audit_records", files_per_batch), target))
-    return monitors.users_table(spark, target).read().drop("bucket")
+    await_all(monitors.start_user_activity(stream_records(spark, data_dir, files_per_batch), target))
+    return monitors.users_table(spark, target).read()
 
 
 def stream_watch_list_hits(
@@ -86,6 +111,6 @@ def stream_watch_list_hits(
 ) -> DataFrame:
     """Count the hits of arriving records on watched addresses and keys, per indicator and day."""
     target = output_folder(spark, output_dir, "stream-hits")
-    records = stream_table(spark, data_dir, "audit_records", files_per_batch)
+    records = stream_records(spark, data_dir, files_per_batch)
     await_all(monitors.start_watch_list_hits(records, read_table(spark, data_dir, "watch_indicators"), target))
     return monitors.hits_table(spark, target).read()

@@ -1,4 +1,4 @@
-"""Reading inputs as streams, and committing each batch exactly once.
+"""Starting streams, and committing each batch exactly once.
 
 Every job takes `every`, a trigger interval such as "1 minute". Without it, the
 job works off what has arrived and stops; started again, it goes on from there.
@@ -13,10 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from auditloom import storage
-from auditloom.schema import TABLE_SCHEMAS
 from auditloom.sinks.loads import LoadedTable
 from auditloom.sinks.snapshots import SnapshotTable
-from auditloom.sources import data_folder, folders
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
@@ -29,27 +27,6 @@ _STATE_SETTINGS = {
 }
 
 
-def _batch_limit(files_per_batch: int | None) -> dict:
-    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files of a table as they arrive, oldest first, under the declared schema."""
-    if not data_folder.has_table(spark, data_dir, name):
-        raise FileNotFoundError(f"No such table: {data_folder.table_path(data_dir, name)}")
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(**_batch_limit(files_per_batch))
-    # The source takes a folder or a pattern but no plain file. As a pattern, the name fits both.
-    return reader.parquet(storage.join(data_dir, f"{{{name}.parquet}}"))
-
-
-def stream_raw_files(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """The downloads as they arrive in the table or the tree, in the shape of `read_raw_files`."""
-    if data_folder.has_table(spark, data_dir, "raw_files"):
-        return data_folder.stage_of_table(stream_table(spark, data_dir, "raw_files", files_per_batch), "raw_files")
-    files = folders.stream_files(spark, data_folder.tree_path(data_dir, "raw_files"), **_batch_limit(files_per_batch))
-    return data_folder.stage_of_tree(files, "raw_files")
-
-
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply `_STATE_SETTINGS` while a query starts, unless the session has chosen a state store itself."""

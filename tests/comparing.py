@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import os
 from collections import Counter
 from datetime import datetime, timezone
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from auditloom.registry import expected_sql
-from auditloom.schema import TABLE_SCHEMAS
 
 _SQL_TYPES = {
     "string": "VARCHAR",
@@ -46,11 +45,9 @@ def assert_same_rows(actual, expected) -> None:
 def connect(data_dir) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        path = os.path.join(data_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            pattern = os.path.join(path, "*.parquet") if os.path.isdir(path) else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{pattern}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        pattern = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{pattern}')")
     return connection
 
 

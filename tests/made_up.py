@@ -392,6 +392,36 @@ def _triage_labels(dice: _Dice) -> list[dict]:
     ]
 
 
+def _signin_records(dice: _Dice) -> list[dict]:
+    return [
+        {
+            "event_id": dice.maybe(["s1", "s2"]),
+            "event_name": dice.maybe(["ConsoleLogin", "ConsoleLogin", "CheckMfa"]),
+            "event_time": dice.maybe([dice.instant()]),
+            "source_ip_address": dice.maybe(ADDRESSES),
+            "user_identity": dice.spoil({"userName": dice.maybe(USERS)}),
+            "response_elements": dice.spoil({"ConsoleLogin": dice.maybe(["Failure", "Failure", "Success", "failure"])}),
+            "delivered_at": dice.instant(),
+        }
+        for _ in range(900)
+    ]
+
+
+def digest_file(path: str, logs: dict[str, bytes], previous: dict | None = None, sealed: bool = False) -> dict:
+    """A row of digest_files that vouches for `logs` and for the row `previous`."""
+
+    def hashed(body: bytes) -> str:
+        return hashlib.sha256(body).hexdigest().upper()
+
+    document = {
+        "logFiles": [{"s3Object": key, "hashValue": hashed(body)} for key, body in logs.items()],
+        "previousDigestS3Object": previous and previous["file_path"],
+        "previousDigestHashValue": previous and hashed(previous["gz_bytes"]),
+    }
+    body = zipped(json.dumps(document))
+    return {"file_path": path, "gz_bytes": body, "sealed_sha256": hashed(body) if sealed else None}
+
+
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     dice = _Dice(seed)
     return {
@@ -401,4 +431,6 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "watch_indicators": _watch_indicators(dice),
         "hunt_rules": _hunt_rules(),
         "triage_labels": _triage_labels(dice),
+        "signin_records": _signin_records(dice),
+        "digest_files": [digest_file("only.json.gz", {"gone.json.gz": b""}, sealed=True)],
     }

@@ -58,11 +58,27 @@ def test_the_templates_are_listed_by_category(capsys):
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [
-        (["run_template_catalog", "--name", "nope"], "Unknown template"),
+        (["run_template_catalog", "--start", "2025-07-25", "--name", "nope"], "Unknown template"),
         (["range_overview", "--start", "soon"], "Not a day"),
-        (["date_range_analysis", "--no-allow-missing-days"], "No log files for"),
+        (["date_range_analysis", "--start", "2025-07-25", "--end", "2025-07-31"], "No log files for"),
+        (["timeline_reconstruction"], "Give an address"),
     ],
 )
 def test_a_mistake_ends_with_a_message(awkward_dir, caplog, arguments, message):
     assert cli.main([*arguments, awkward_dir]) == 1
     assert message in caplog.text
+
+
+@pytest.mark.parametrize(
+    ("arguments", "option"),
+    [
+        (["ingest_log_archive"], "--start"),
+        (["range_overview", "--end", "2026-01-31"], "--start"),
+        (["access_key_lookup"], "--access-key-id"),
+        (["apply_event_retention"], "--cutoff"),
+    ],
+)
+def test_no_date_or_key_is_assumed(capsys, arguments, option):
+    with pytest.raises(SystemExit):
+        cli.main([*arguments, "folder"])
+    assert f"required: {option}" in capsys.readouterr().err

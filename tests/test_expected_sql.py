@@ -3,10 +3,10 @@
 import pytest
 
 from auditloom.archive.coverage import MissingDaysError
-from auditloom.registry import expected_sql, saved_queries
+from auditloom.registry import example_queries, expected_sql
 from tests.comparing import assert_matches_sql
 
-WITH_SQL = {name: query for name, query in saved_queries().items() if expected_sql(query)}
+WITH_SQL = {name: query for name, query in example_queries().items() if expected_sql(query)}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import re
 from datetime import date
 
 import pytest
@@ -113,7 +114,7 @@ def test_paths_that_could_leave_their_folder_are_recognised(spark):
         "",
         "a\x00",
     ]
-    assert evaluate(spark, inside + outside, paths.stays_inside) == [True] * len(inside) + [False] * len(outside)
+    assert [path for path in inside + outside if re.search(paths.LEAVES_FOLDER, path)] == outside
 
 
 def test_the_trail_folder_is_a_setting(spark):

@@ -7,11 +7,12 @@ from pathlib import Path
 
 import pytest
 
+from auditloom import worked_example
 from auditloom.archive import queries as archive
 from auditloom.functions.times import DayRange
 from auditloom.plans import ingest
 from auditloom.plans import queries as plans
-from auditloom.sources.data_folder import read_source
+from auditloom.sources.data_folder import read_source, read_stage
 from tests import by_hand
 from tests.comparing import assert_same_rows, plain_rows
 from tests.made_up import FOLDER, at, envelope, log_record, read_rows, read_tree, write_tables, write_tree, zipped
@@ -25,8 +26,12 @@ def read_report(output_dir: Path) -> tuple[dict, list[dict]]:
     return json.loads((output_dir / "reports" / "integrity_report.json").read_text()), failures
 
 
+def processed_texts(spark, data_dir: Path) -> dict[str, bytes]:
+    return {row.file_path: row.json_text.encode() for row in read_stage(spark, data_dir, "processed_files").collect()}
+
+
 def selected_objects(data_dir: str) -> list[dict]:
-    """The listed objects that the ingest jobs take by default."""
+    """The listed objects that the ingest jobs take in the worked example."""
     days = ((by_hand.path_day(row["object_key"], r".*\.gz"), row) for row in read_rows(data_dir, "store_listing"))
     return [row for day, row in days if day and date(2025, 7, 8) <= day <= date(2025, 8, 3)]
 
@@ -47,7 +52,7 @@ def test_ingest_equals_a_file_by_file_run(spark, data_dir, tmp_path):
             files[path] = text.encode()
 
     for _ in range(2):
-        assert_same_rows(plans.ingest_log_archive(spark, data_dir, output_dir=str(tmp_path)), expected)
+        assert_same_rows(worked_example.ingest_log_archive(spark, data_dir, output_dir=str(tmp_path)), expected)
         assert read_tree(tmp_path / "processed") == files
     report, _ = read_report(tmp_path)
     assert report["validation_result"]["total_s3_files"] == len(expected)
@@ -64,7 +69,7 @@ def test_downloading_copies_the_listed_logs_and_a_rerun_keeps_the_whole_ones(spa
         return if_whole if len(bodies[key]) == sizes[key] else "size_mismatch"
 
     for if_whole in ("copied", "kept"):
-        result = plans.download_log_files(spark, data_dir, output_dir=str(tmp_path))
+        result = worked_example.download_log_files(spark, data_dir, output_dir=str(tmp_path))
         assert_same_rows(result, [(key, size, outcome(key, if_whole)) for key, size in sizes.items()])
         assert read_tree(tmp_path / "raw") == {key: bodies[key] for key in sizes if key in bodies}
 
@@ -78,7 +83,7 @@ def test_a_log_that_expires_after_listing_is_reported_missing(spark, tmp_path):
     assert_same_rows(outcomes.drop("size_bytes"), [(stays, "copied"), (expires, "missing")])
 
 
-def test_no_key_makes_ingest_write_outside_its_folder(spark, tmp_path, caplog):
+def test_no_key_makes_ingest_write_outside_its_folder(spark, tmp_path):
     day = f"{FOLDER}/2025/07/25"
     keys = [
         f"{day}/a.json.gz",
@@ -92,12 +97,13 @@ def test_no_key_makes_ingest_write_outside_its_folder(spark, tmp_path, caplog):
         store_listing=[{"object_key": key, "size_bytes": len(body), "etag": "", "last_modified": time} for key in keys],
         raw_files=[{"file_path": key, "gz_bytes": body, "modified_at": time} for key in keys],
     )
-    result = plans.ingest_log_archive(spark, source, output_dir=str(tmp_path / "out"))
+    result = worked_example.ingest_log_archive(spark, source, output_dir=str(tmp_path / "out"))
     assert [row.json_valid for row in result.collect()] == [True] * 4
-    assert [path for path in read_tree(tmp_path) if not path.endswith(".parquet") and "reports" not in path] == [
-        f"out/processed/{day}/a.json.json"
-    ]
-    assert "3 texts were not written" in caplog.text
+    assert all(path.endswith(".parquet") or path.startswith("out/") for path in read_tree(tmp_path))
+    assert processed_texts(spark, tmp_path / "out") == {key.replace(".gz", ".json"): GOOD.encode() for key in keys}
+
+    resumed = (plans.resume_interrupted_ingest(spark, source, str(tmp_path / "resumed")).collect() for _ in range(2))
+    assert [[row.outcome for row in rows] for rows in resumed] == [["written"] * 4, ["kept"] * 4]
 
 
 def test_ingest_reads_one_prefix_and_day_of_a_bucket_in_place(spark, tmp_path):
@@ -105,7 +111,7 @@ def test_ingest_reads_one_prefix_and_day_of_a_bucket_in_place(spark, tmp_path):
     bucket = write_tree(
         tmp_path / "bucket", {**dict.fromkeys(keys, zipped(GOOD)), f"{FOLDER}/2025/07/25/empty.gz": b""}
     )
-    result = plans.ingest_log_archive(spark, bucket, FOLDER, "2025-07-25", None, str(tmp_path / "out"))
+    result = plans.ingest_log_archive(spark, bucket, "2025-07-25", None, FOLDER, str(tmp_path / "out"))
     assert_same_rows(
         result,
         [
@@ -146,13 +152,13 @@ def test_resuming_writes_only_what_is_missing_or_differs(spark, data_dir, tmp_pa
                 continue
             outcome = {None: "written", text: "kept"}.get(finished.get(path), "rewritten")
             expected.append((row["file_path"], path, outcome, hashlib.sha256(text.encode()).hexdigest()))
-            if outcome in ("written", "rewritten") and not path.startswith("/"):
+            if outcome in ("written", "rewritten"):
                 due[path] = text.encode()
 
     assert_same_rows(plans.resume_interrupted_ingest(spark, data_dir, str(tmp_path)), expected)
-    assert read_tree(tmp_path / "processed") == due
+    assert processed_texts(spark, tmp_path) == due
     again = plain_rows(plans.resume_interrupted_ingest(spark, data_dir, str(tmp_path)))
-    assert {row[2] for row in again if row[1] in due} <= {"kept"}
+    assert {row[2] for row in again} <= {"kept", "failed"}
 
 
 def test_resuming_completes_a_tree_in_place(spark, tmp_path):
@@ -186,7 +192,7 @@ def test_resuming_completes_a_tree_in_place(spark, tmp_path):
     [("2025-07-25", "2025-07-26", {"25", "26"}), ("2025/07/26", None, {"26"}), ("2025/07/27", "2025/07/25", set())],
 )
 def test_the_manifest_follows_its_dates(spark, awkward_dir, start, end, days):
-    keys = archive.list_log_objects(spark, awkward_dir, FOLDER, start, end).collect()
+    keys = archive.list_log_objects(spark, awkward_dir, start, end, FOLDER).collect()
     assert {row.object_key[len(FOLDER) + 9 :][:2] for row in keys} == days
 
 

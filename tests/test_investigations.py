@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import AnalysisException, ParseException
 
+from auditloom import worked_example
 from auditloom.archive import queries as archive
 from auditloom.archive.coverage import MissingDaysError
 from auditloom.investigations import catalog, hunting, principals, templates, watch_list
@@ -25,18 +26,18 @@ HOSTILE = "x' OR '1'='1"
     [
         (investigations.failed_logins, "event_time", True),
         (investigations.privilege_escalation, "event_time", True),
-        (investigations.privilege_escalation_in_range, "event_time", True),
+        (worked_example.privilege_escalation_in_range, "event_time", True),
         (investigations.resource_creation, "event_time", True),
         (investigations.configuration_changes, "event_time", True),
         (investigations.data_exfiltration, "event_time", True),
-        (investigations.access_key_activity, "event_time", True),
-        (investigations.role_activity, "event_time", True),
-        (investigations.timeline_reconstruction, "event_time", False),
+        (worked_example.access_key_activity, "event_time", True),
+        (worked_example.role_activity, "event_time", True),
+        (worked_example.timeline_reconstruction, "event_time", False),
         (investigations.unusual_api_calls, "call_count", False),
         (investigations.service_usage, "event_count", True),
         (investigations.user_activity, "total_events", True),
         (investigations.anomalous_behavior, "event_count", True),
-        (investigations.hourly_timeline, "event_date", False),
+        (worked_example.hourly_timeline, "event_date", False),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
@@ -65,7 +66,7 @@ def test_adjoining_ranges_add_up_to_an_open_one(spark, awkward_dir):
     assert total("2025-07-01", "2025-07-24") + total("2025-07-25", "2025-12-31") == total("2025-07-01", None)
 
 
-def test_a_given_value_is_never_mixed_with_a_default_one(spark, tmp_path):
+def test_only_the_given_values_apply(spark, tmp_path):
     later = [call("2026-01-05 08:00", {"userName": "ann"}), call("2026-02-05 08:00", source_ip_address="203.0.113.7")]
     data_dir = write_tables(tmp_path, audit_records=later)
     assert investigations.range_overview(spark, data_dir, start="2026-01-01").first().total_events == 2
@@ -74,9 +75,9 @@ def test_a_given_value_is_never_mixed_with_a_default_one(spark, tmp_path):
 
 def test_record_level_error_codes_count_on_request(spark, tmp_path):
     write_tree(tmp_path / "processed", {"a.json": envelope(log_record(errorCode="Denied"), log_record()).encode()})
-    events = read_events(spark, str(tmp_path))
-    assert templates.failed_logins(events).count() == 0
-    assert [row.error_code for row in templates.failed_logins(events, record_level_codes=True).collect()] == ["Denied"]
+    assert investigations.failed_logins(spark, str(tmp_path)).count() == 0
+    found = investigations.failed_logins(spark, str(tmp_path), record_level_codes=True)
+    assert [row.error_code for row in found.collect()] == ["Denied"]
 
 
 def test_a_rule_set_too_large_to_compile_gives_the_same_hits(spark, data_dir):
@@ -115,7 +116,7 @@ def test_own_sql_can_group_by_json_fields_of_log_files(spark, awkward_tables, tm
 
 def test_escalations_are_announced(spark, awkward_dir, caplog):
     with caplog.at_level(logging.INFO, "auditloom"):
-        found = investigations.privilege_escalation_in_range(spark, awkward_dir)
+        found = worked_example.privilege_escalation_in_range(spark, awkward_dir)
     assert caplog.messages[0] == f"Found {found.count()} privilege escalation events"
     assert len(caplog.messages) == 4
 
@@ -138,11 +139,12 @@ def test_the_catalog_lists_and_selects_templates(spark):
     ],
 )
 def test_each_chosen_template_is_delivered_whole(spark, awkward_dir, tmp_path, choice, names):
-    counts = plans.run_template_catalog(spark, awkward_dir, "2025-01-01", None, output_dir=str(tmp_path), **choice)
+    options = {"output_dir": str(tmp_path), **worked_example.SUSPECT, **choice}
+    counts = plans.run_template_catalog(spark, awkward_dir, "2025-01-01", **options)
     assert sorted(row.template_name for row in counts.collect()) == names
     timed = read_events(spark, awkward_dir).dropna(subset="event_time")
     for name in names:
-        expected = catalog.get_template(name).run(timed, ip_address="203.0.113.7", username="amber.heron")
+        expected = catalog.get_template(name).run(timed, **worked_example.SUSPECT)
         assert_same_rows(spark.read.parquet(str(tmp_path / "templates" / name)), expected)
 
 
@@ -153,7 +155,7 @@ def read_csv(folder) -> list[list[str]]:
 
 
 def test_the_csv_export_holds_the_rows_in_order_and_replaces_an_earlier_one(spark, awkward_dir, tmp_path):
-    latest = plans.export_latest_events_csv(spark, awkward_dir, output_dir=str(tmp_path)).toArrow()
+    latest = worked_example.export_latest_events_csv(spark, awkward_dir, output_dir=str(tmp_path)).toArrow()
     header, *lines = read_csv(tmp_path / "reports" / "analysis_20250725")
     assert header == latest.column_names
     assert [[datetime.fromisoformat(line[0]), *line[1:]] for line in lines] == [
@@ -162,14 +164,14 @@ def test_the_csv_export_holds_the_rows_in_order_and_replaces_an_earlier_one(spar
 
     awkward = ' a, "b"\r\nc\\ '
     data_dir = write_tables(tmp_path, audit_records=[call(event_name=awkward)])
-    plans.export_latest_events_csv(spark, data_dir, output_dir=str(tmp_path))
+    worked_example.export_latest_events_csv(spark, data_dir, output_dir=str(tmp_path))
     assert [line[2] for line in read_csv(tmp_path / "reports" / "analysis_20250725")] == ["event_name", awkward]
 
 
 def test_an_export_spares_files_that_it_did_not_write(spark, awkward_dir, tmp_path):
     notes = {"reports/analysis_20250725/notes.txt": b"an analyst's own"}
     with pytest.raises(FileExistsError):
-        plans.export_latest_events_csv(spark, awkward_dir, output_dir=write_tree(tmp_path, notes))
+        worked_example.export_latest_events_csv(spark, awkward_dir, output_dir=write_tree(tmp_path, notes))
     assert read_tree(tmp_path) == notes
 
 
@@ -194,11 +196,11 @@ def test_the_range_analysis_checks_days_first_and_delivers_its_reports(spark, tm
     with pytest.raises(MissingDaysError, match="None of"):
         total(start="2025-06-01", end="2025-06-02")
     with pytest.raises(MissingDaysError, match="2025-07-26"):
-        total(allow_missing_days=False)
+        total(**worked_example.WEEK)
     assert not reports.exists()
 
-    assert total(folder_slack_days=2) == 1
-    assert total(start="2025-07-25", allow_missing_days=False, export_csv=True) == 2
+    assert total(**worked_example.WEEK, allow_missing_days=True) == 2
+    assert total(start="2025-07-25", export_csv=True) == 2
     assert len(read_csv(reports / "analysis_20250725")) == 3
     assert plain_rows(spark.read.parquet(str(reports / "top_users_20250725"))) == [("IAMUser", "ann", "ann", 1, 1)]
     escalations = spark.read.parquet(str(reports / "privilege_escalation_20250725"))

@@ -1,20 +1,19 @@
 """Learned results are judged on held-out data and on planted cases. The intrusions here are made up."""
 
 import json
-import os
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from auditloom import worked_example
 from auditloom.models import forecast, incidents, peers, session_ranking, triage
 from auditloom.models import queries as models
-from auditloom.registry import queries_of
+from auditloom.registry import example_queries, queries_of
 from auditloom.sources.data_folder import read_events, read_table
 from tests.by_hand import identity
 from tests.comparing import assert_same_rows
@@ -25,8 +24,8 @@ FORECAST_FROM = at("2025-07-29")
 
 
 @pytest.fixture(params=["sf0.001", "sf0.01", "sf0.1"])
-def scaled_dir(request) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+def scaled_dir(request, tables_root) -> str:
+    return str(tables_root / request.param)
 
 
 def area_under_curve(scores: list[float], truths: list[bool]) -> float:
@@ -37,7 +36,7 @@ def area_under_curve(scores: list[float], truths: list[bool]) -> float:
 
 @pytest.mark.parametrize("name", queries_of("models"))
 def test_models_cope_with_awkward_and_empty_tables(spark, awkward_dir, empty_dir, name):
-    query = queries_of("models")[name]
+    query = example_queries()[name]
     awkward, empty = query(spark, awkward_dir), query(spark, empty_dir)
     assert awkward.dtypes == empty.dtypes
     assert len(awkward.collect()) > len(empty.collect()) == 0
@@ -59,6 +58,45 @@ def test_clusters_explain_most_of_the_spread(spark, scaled_dir):
     assert (distances**2).sum() <= 0.4 * ((profiles - profiles.mean()) ** 2).sum().sum()
 
 
+def calls_of(spark, services_by_user: list[list]):
+    calls = [
+        call(identity={"userName": f"u{user}"}, event_source=str(service))
+        for user, services in enumerate(services_by_user)
+        for service in services
+    ]
+    return frame(spark, "audit_records", calls)
+
+
+@pytest.mark.parametrize(("profiles", "users", "spread"), [(1, 1, 1), (1, 5, 1), (2, 9, 1), (3, 3, 40), (7, 30, 40)])
+def test_fewer_profiles_than_clusters_get_one_each(spark, profiles, users, spread):
+    services = [[spread * (user % profiles) + place for place in range(10)] for user in range(users)]
+    found = peers.cluster_users(calls_of(spark, services), attempts=1).collect()
+    assert (len(found), len({row.cluster_id for row in found})) == (users, profiles)
+    assert max(row.distance for row in found) < 1e-6
+
+
+def test_the_rarest_of_many_services_still_tell_users_apart(spark):
+    services = [[*range(600), *[f"own{user % 4}"] * 300] for user in range(12)]
+    found = peers.cluster_users(calls_of(spark, services), attempts=1).collect()
+    assert len({row.cluster_id for row in found}) == 4 and max(row.distance for row in found) < 1e-6
+
+
+def test_a_ninth_week_of_history_changes_the_forecast(spark):
+    def total(oldest_calls: int) -> float:
+        weeks = [*range(1, 9), *[9] * oldest_calls]
+        calls = [call(str(FORECAST_FROM - timedelta(weeks=week)), aws_region="r") for week in weeks]
+        forecasts = forecast.forecast_hourly_volume(frame(spark, "audit_records", calls), FORECAST_FROM)
+        return forecasts.agg(F.sum("forecast_count")).first()[0]
+
+    assert total(5) > total(1) + 0.1
+
+
+def test_an_alert_without_a_time_stands_at_its_first_delivery(spark):
+    copies = [call(None, event_id="e", event_name="GetObject", delivered_at=at(f"2025-07-{day}")) for day in (12, 11)]
+    found = incidents.alerts(frame(spark, "audit_records", copies), frame(spark, "watch_indicators", []))
+    assert_same_rows(found.select("event_time"), [(at("2025-07-11"),)])
+
+
 def test_clusters_do_not_depend_on_the_file_layout(spark, sample_dir):
     events = read_events(spark, sample_dir)
     assert_same_rows(peers.cluster_users(events.repartition(5)), peers.cluster_users(events))
@@ -72,7 +110,7 @@ def test_triage_scores_separate_later_verdicts(spark, scaled_dir, tmp_path):
         elif label["is_malicious"] is not None:
             later[label["event_id"]].add(label["is_malicious"])
 
-    scores = models.score_events_from_triage(spark, scaled_dir, output_dir=str(tmp_path)).toPandas()
+    scores = worked_example.score_events_from_triage(spark, scaled_dir, output_dir=str(tmp_path)).toPandas()
     scores = scores.set_index("event_id", verify_integrity=True)
     assert set(scores.index) == {row["event_id"] for row in read_rows(scaled_dir, "audit_records")} - {None}
     assert set(scores.index[scores.in_training]) == early & set(scores.index)
@@ -100,7 +138,7 @@ def test_triage_scores_ignore_later_verdicts_and_the_file_layout(spark, sample_d
 
 
 def test_a_saved_model_scores_events_without_verdicts(spark, awkward_dir, tmp_path):
-    trained = models.score_events_from_triage(spark, awkward_dir, output_dir=str(tmp_path))
+    trained = worked_example.score_events_from_triage(spark, awkward_dir, output_dir=str(tmp_path))
     again = triage.score(triage.event_features(read_events(spark, awkward_dir)), str(tmp_path / "triage_model"))
     assert_same_rows(again, trained.drop("in_training"))
 
@@ -136,7 +174,7 @@ def assert_beats_last_week(result, records: list[dict]) -> None:
 
 
 def test_the_forecast_beats_repeating_last_week(spark, scaled_dir):
-    assert_beats_last_week(models.forecast_hourly_volume(spark, scaled_dir), read_rows(scaled_dir, "audit_records"))
+    assert_beats_last_week(worked_example.forecast_hourly_volume(spark, scaled_dir), read_rows(scaled_dir, "audit_records"))
 
 
 def test_the_forecast_learns_a_strong_weekly_rhythm(spark):
@@ -182,8 +220,8 @@ def test_a_stolen_key_ranks_above_an_unusual_but_steady_user(spark):
     )
 
 
-def test_session_scores_agree_with_verdicts_that_they_never_saw(spark):
-    data_dir = str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def test_session_scores_agree_with_verdicts_that_they_never_saw(spark, tables_root):
+    data_dir = str(tables_root / "sf0.1")
     verdicts = {
         row["event_id"]: row["is_malicious"]
         for row in read_rows(data_dir, "triage_labels")

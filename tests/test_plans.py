@@ -1,23 +1,26 @@
 """What decides the cost at scale: what is scanned, what is shuffled, and what a lost task does."""
 
+import random
 import re
 from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
-from auditloom import storage
+from auditloom import storage, worked_example
 from auditloom.archive import queries as archive
 from auditloom.functions.times import DayRange
 from auditloom.investigations import queries as investigations
-from auditloom.plans import ingest, landing
+from auditloom.operators import graphs, key_sets, similarity
+from auditloom.plans import ingest, landing, merging
 from auditloom.plans import queries as plans
-from auditloom.registry import queries_of
+from auditloom.registry import example_queries, queries_of
 from auditloom.sources import folders, landed
 from auditloom.sources.data_folder import read_listing, read_raw_files
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.made_up import FOLDER, envelope, log_record, read_tree, write_tables, write_tree
+from tests.made_up import FOLDER, call, envelope, frame, log_record, read_tree, write_tables, write_tree, zipped
 
 
 @pytest.fixture
@@ -32,11 +35,90 @@ def plan_of(capsys, setting):
     return explained
 
 
+@pytest.fixture
+def written_plans(monkeypatch, setting, plan_of) -> list[str]:
+    """The plans of all tables written from now on, intermediate ones included, with broadcasts off."""
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    found, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments, **options):
+        found.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return found
+
+
+@pytest.fixture
+def shuffled_bytes(spark):
+    """The number of bytes that the session has shuffled so far."""
+
+    def so_far() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    return so_far
+
+
 @pytest.mark.parametrize("name", queries_of("investigations"))
-def test_investigations_need_no_python_no_broadcast_and_no_cross_join(spark, empty_dir, setting, plan_of, name):
+def test_investigations_need_no_python_no_broadcast_and_no_cross_join(spark, empty_dir, written_plans, plan_of, name):
+    last = plan_of(example_queries()[name](spark, empty_dir))
+    assert not re.search("Python|MapInArrow|Broadcast|CartesianProduct", "".join([*written_plans, last]))
+
+
+def bulk(seed: int) -> str:
+    """20,000 characters that no compression shortens much."""
+    return random.Random(seed).randbytes(10_000).hex()
+
+
+def test_resuming_shuffles_no_file_that_is_kept(spark, tmp_path, setting, shuffled_bytes):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    data_dir = write_tables(
+        tmp_path,
+        raw_files=[{"file_path": f"{number}.gz", "gz_bytes": zipped(bulk(number))} for number in range(200)],
+        processed_files=[{"file_path": f"{number}.json", "json_text": bulk(number)} for number in range(2, 200)],
+    )
+    before = shuffled_bytes()
+    assert plans.resume_interrupted_ingest(spark, data_dir).where("outcome = 'written'").count() == 2
+    assert 20_000 < shuffled_bytes() - before < 200_000
+
+
+def test_a_merge_shuffles_only_the_events_that_it_touches(spark, tmp_path, setting, shuffled_bytes):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    one_day = [call(event_id=str(number), user_agent=bulk(number)) for number in range(200)]
+    merging.merge_batch(frame(spark, "audit_records", one_day), str(tmp_path))
+    before = shuffled_bytes()
+    merging.merge_batch(frame(spark, "audit_records", one_day[:1]), str(tmp_path))
+    assert 20_000 < shuffled_bytes() - before < 400_000
+    assert merging.merged_table(spark, str(tmp_path)).read().count() == 200
+
+
+@pytest.mark.parametrize("max_words", [2, key_sets.MAX_WORDS])
+def test_a_key_set_is_exact_even_when_its_filter_is_full(spark, monkeypatch, max_words):
+    monkeypatch.setattr(key_sets, "MAX_WORDS", max_words)
+    rows = spark.range(5_000).select(F.nullif("id", F.lit(1)).alias("id"))
+    keys = key_sets.KeySet(rows.where("id % 50 = 0"), "id")
+    assert_same_rows(keys.matching(rows), rows.where("id % 50 = 0"))
+    assert_same_rows(keys.others(rows), rows.where("id IS NULL OR id % 50 > 0"))
+    assert (keys.likely(rows).count() < 120) == (max_words > 2)
+
+
+def test_the_pairs_of_many_equal_users_spread_over_tasks(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    plan = plan_of(queries_of("investigations")[name](spark, empty_dir))
-    assert not re.search("Python|MapInArrow|Broadcast|CartesianProduct", plan)
+    members = spark.range(2_000).select(F.col("id").alias("owner"), F.explode(F.lit([1, 2, 3])).alias("token"))
+    by_task = similarity.similar_sets(members, 0.5).select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    counts = [row["count"] for row in by_task.collect()]
+    assert sum(counts) == 1_999_000
+    assert max(counts) <= 3 * sum(counts) / min(spark.sparkContext.defaultParallelism, 8)
+
+
+def test_superseded_passes_over_a_graph_are_freed(spark):
+    shared = Path(storage.shared_folder(spark))
+    nodes, before = spark.range(40).toDF("node"), set(shared.glob("intermediate-*"))
+    found = graphs.connected_components(nodes, nodes.where("node > 0").selectExpr("node AS a", "node - 1 AS b"))
+    assert len(set(shared.glob("intermediate-*")) - before) == 1
+    assert {row.component for row in found.collect()} == {0}
 
 
 @pytest.mark.parametrize(
@@ -50,7 +132,7 @@ def test_joins_give_the_same_rows_when_nothing_is_small(spark, awkward_dir, sett
 
 
 def test_a_date_range_and_the_needed_columns_reach_the_scan(spark, sample_dir, plan_of):
-    plan = plan_of(investigations.hourly_timeline(spark, sample_dir))
+    plan = plan_of(worked_example.hourly_timeline(spark, sample_dir))
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(event_time.*LessThan\(event_time", plan)
     assert "ReadSchema: struct<event_time:timestamp,event_source:string>" in plan
 
@@ -68,7 +150,7 @@ def test_top_services_and_their_total_share_one_pass(spark, sample_dir, plan_of)
 
 def test_queries_on_landed_logs_prune_days_and_parse_no_json(spark, awkward_tables, tmp_path, plan_of):
     data_dir = write_tables(tmp_path, raw_files=awkward_tables["raw_files"])
-    queries = (investigations.top_users_in_range, investigations.failed_logins, investigations.role_activity)
+    queries = (worked_example.top_users_in_range, investigations.failed_logins, worked_example.role_activity)
     from_files = [query(spark, data_dir).toArrow() for query in queries]
 
     plans.land_events_by_day(spark, data_dir, output_dir=data_dir)

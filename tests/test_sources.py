@@ -2,10 +2,12 @@
 
 import json
 import logging
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from auditloom import file_tasks, worked_example
 from auditloom.archive import queries as archive
 from auditloom.investigations import queries as investigations
 from auditloom.plans import queries as plans
@@ -62,6 +64,27 @@ def test_a_repeated_key_does_not_spoil_a_file(spark):
     assert [row.event_name for row in envelopes.flatten(files).collect()] == ["B"]
 
 
+def test_numbers_of_any_size_keep_their_value(spark):
+    numbers = f'{{"a":[{"1234567890" * 5}, 1e400,-2.5E-400 ,0.{"123" * 20},7,1.50],"b":"1e400, \\"1e5]","c":1e2}}'
+    texts = [
+        f'{{"Records":[{{"eventName":{"9" * 45},"requestParameters":{numbers}}}]}}',
+        '{"Records":[{1e400:1,"a":1e400}]}',
+        '{"Records":[{"a":01e400}]}',
+    ]
+    [row] = envelopes.flatten(spark.createDataFrame(enumerate(texts), "file_path int, json_text string")).collect()
+    exact = json.JSONDecoder(parse_float=Decimal).decode
+    assert exact(row.request_parameters) == exact(numbers)
+    assert exact(row.raw_record) == exact(texts[0])["Records"][0]
+    assert row.event_name == "9" * 45
+
+
+def test_a_gzip_bomb_is_reported_instead_of_inflated(spark, monkeypatch):
+    monkeypatch.setattr(file_tasks, "MAX_INFLATED_BYTES", 2**20)
+    rows = [{"file_path": str(size), "gz_bytes": zipped(" " * size)} for size in (2**20, 2**24)]
+    errors = unzip(frame(spark, "raw_files", rows)).select("file_path", "unzip_error")
+    assert_same_rows(errors, [(str(2**20), None), (str(2**24), "too_large")])
+
+
 def test_unzipping_tells_why_a_file_fails(spark):
     whole = zipped("é" * 50)
     bodies = {
@@ -115,9 +138,9 @@ def tree_dir(tmp_path_factory, sample_dir) -> str:
     "query",
     [
         archive.validate_envelopes,
-        archive.day_coverage,
-        archive.read_with_raw_fallback,
-        plans.date_range_analysis,
+        worked_example.day_coverage,
+        worked_example.read_with_raw_fallback,
+        worked_example.date_range_analysis,
         plans.data_profile_report,
         plans.land_events_by_day,
     ],
@@ -132,7 +155,7 @@ def test_raw_files_stand_in_for_days_without_processed_ones(spark, data_dir, cap
         "processed": ("processed_files", r"/[^/]*\.json", "json_text", str),
         "raw": ("raw_files", r"/[^/]*\.gz", "gz_bytes", by_hand.unzipped),
     }
-    result = plain_rows(archive.read_with_raw_fallback(spark, data_dir))
+    result = plain_rows(worked_example.read_with_raw_fallback(spark, data_dir))
     assert len(result) == 11
     for day, *found in result:
         expected = ["none", 0, 0, 0]

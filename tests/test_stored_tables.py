@@ -80,11 +80,19 @@ def test_merging_depends_neither_on_cuts_nor_on_replays(spark, awkward_dir, tmp_
     output_dir = str(tmp_path / "2025-07-27")
     table, records = merging.merged_table(spark, output_dir), read_events(spark, awkward_dir)
     before = plain_rows(table.read())
-    merging.merge_batch(records.where(F.col("delivered_at") < at("2025-07-27")), output_dir, "initial")
+    merging.merge_batch(records.where(F.col("delivered_at") < at("2025-07-27")), output_dir)
+    merging.merge_batch(records.where(F.col("delivered_at") > at("2025-07-20")), output_dir)
     assert_same_rows(table.read(), before)
     assert spark.read.parquet(f"{output_dir}/rejected").count() == records.where("event_id IS NULL").count()
 
 
+def test_rejects_of_one_delivery_survive_the_next(spark, tmp_path):
+    for day in "2025-07-10", "2025-07-11":
+        merging.merge_batch(frame(spark, "audit_records", [call(day), call(day)]), str(tmp_path))
+    rejected = merging.rejected_table(spark, str(tmp_path)).read()
+    assert_same_rows(rejected.select("event_time"), [(at("2025-07-10"),), (at("2025-07-11"),)] * 2)
+
+
 def test_a_stopped_merge_leaves_the_old_table_and_a_restart_completes_it(spark, tmp_path, monkeypatch):
     first = [call("2025-07-10 08:00", event_id="moves"), call("2025-07-11 08:00", event_id="stays")]
     second = frame(spark, "audit_records", [call("2025-07-12 08:00", event_id="moves"), call(None, event_id="new")])
@@ -96,14 +104,14 @@ def test_a_stopped_merge_leaves_the_old_table_and_a_restart_completes_it(spark,
     def stop(*_):
         raise InterruptedError
 
-    merging.merge_batch(frame(spark, "audit_records", first), str(tmp_path), "first")
+    merging.merge_batch(frame(spark, "audit_records", first), str(tmp_path))
     untouched = [path for path in table.read().inputFiles() if "2025-07-11" in path]
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(storage, "publish_text", stop)
-        merging.merge_batch(second, str(tmp_path), "second")
+        merging.merge_batch(second, str(tmp_path))
     assert days() == {"moves": 10, "stays": 11}
 
-    merging.merge_batch(second, str(tmp_path), "second")
+    merging.merge_batch(second, str(tmp_path))
     assert days() == {"moves": 12, "stays": 11, "new": None}
     assert set(untouched) < set(table.read().inputFiles())
     assert len(table.superseded_folders()) == 1
@@ -138,6 +146,13 @@ def test_the_event_table_is_described_and_never_doubled(spark, awkward_dir, tmp_
     assert_same_rows(spark.table("loaded_twice"), read_events(spark, awkward_dir).select(*DECLARED_COLUMNS))
 
 
+def test_another_output_folder_never_changes_the_event_table(spark, awkward_dir, empty_dir, tmp_path):
+    loaded = plans.create_event_table(spark, awkward_dir, "stays_put", str(tmp_path / "first")).first().row_count
+    with pytest.raises(FileExistsError, match="is stored in"):
+        plans.create_event_table(spark, empty_dir, "stays_put", str(tmp_path / "second"))
+    assert spark.table("stays_put").count() == loaded > 0
+
+
 def test_the_event_table_spares_a_foreign_table_of_its_name(spark, awkward_dir):
     spark.range(3).write.saveAsTable("foreign_table")
     with pytest.raises(ValueError, match="other columns"):

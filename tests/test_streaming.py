@@ -2,14 +2,19 @@
 
 import os
 import random
+import re
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
+from auditloom.functions.events import DATA_READ_ACTIONS, ESCALATION_ACTIONS
 from auditloom.plans import queries as plans
+from auditloom.sinks.loads import UpsertedTable
 from auditloom.sources import landed
-from auditloom.streaming import files, monitors, runtime
+from auditloom.streaming import files, inputs, monitors
 from auditloom.streaming import queries as streaming
 from tests import by_hand
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -27,14 +32,14 @@ from tests.made_up import (
 )
 
 
-def arrive(data_dir: Path, name: str, *batches: list[dict]) -> None:
-    """Add one file per batch to a table, each newer than the last."""
+def arrive(data_dir: Path, name: str, *batches: list[dict], days_back: int = 0) -> None:
+    """Add one file per batch to a table, each newer than the last unless it is dated back."""
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(exist_ok=True)
     for rows in batches:
         number = len(list(folder.iterdir()))
         pq.write_table(arrow_table(name, rows), folder / f"{number}.parquet")
-        os.utime(folder / f"{number}.parquet", (1_750_000_000 + number,) * 2)
+        os.utime(folder / f"{number}.parquet", (1_750_000_000 + number - 86_400 * days_back,) * 2)
 
 
 def forget_last_commits(output_dir: Path) -> None:
@@ -76,7 +81,7 @@ def test_records_in_batches_with_a_stop_and_a_replay(spark, awkward_tables, awkw
     arrive(tmp_path, "audit_records", *batches[:2])
     assert_matches_sql(query(spark, data_dir, str(output_dir), files_per_batch=1), query, data_dir)
     forget_last_commits(output_dir)
-    arrive(tmp_path, "audit_records", *batches[2:])
+    arrive(tmp_path, "audit_records", *batches[2:], days_back=30)
     assert_matches_sql(query(spark, data_dir, str(output_dir), files_per_batch=1), query, awkward_dir)
 
     if query is streaming.stream_hourly_timeline:
@@ -99,7 +104,7 @@ def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
     arrive(tmp_path, "audit_records", [call(identity={"userName": "ann"}, source_ip_address="new")])
     output_dir = str(tmp_path / "out")
     query = monitors.start_user_activity(
-        runtime.stream_table(spark, str(tmp_path), "audit_records"), output_dir, "1 second"
+        inputs.stream_table(spark, str(tmp_path), "audit_records"), output_dir, "1 second"
     )
     try:
         query.processAllAvailable()
@@ -132,18 +137,89 @@ def test_landing_in_batches_with_a_stop_and_a_replay(spark, awkward_tables, tmp_
     arrive(tmp_path, "raw_files", *batches[:2])
     streaming.stream_land_log_files(spark, str(tmp_path), str(output_dir), files_per_batch=1)
     forget_last_commits(output_dir)
-    arrive(tmp_path, "raw_files", batches[2])
+    arrive(tmp_path, "raw_files", batches[2], days_back=30)
     landed = streaming.stream_land_log_files(spark, str(tmp_path), str(output_dir), files_per_batch=1)
     assert_same_rows(landed, landing_outcomes(awkward_tables["raw_files"]))
 
 
-def test_landing_files_that_arrive_in_a_tree(spark, tmp_path):
-    expected = []
-    for name in ("a", "b"):
-        path = f"{FOLDER}/2025/07/25/{name}.json.gz"
-        write_tree(tmp_path / "raw", {path: zipped(envelope(log_record()))})
-        expected.append((path, "landed", 1, at("2025-07-25 12:00")))
-        assert_same_rows(streaming.stream_land_log_files(spark, str(tmp_path), str(tmp_path / "out")), expected)
+def test_landing_takes_every_file_of_a_tree_as_the_batch_job_does(spark, tmp_path):
+    body, expected = zipped(envelope(log_record())), []
+    for names in ["a", "b c+%41"], ["_under", ".dot/hidden", "old", "empty"]:
+        for name in names:
+            path = f"{FOLDER}/2025/07/25/{name}.json.gz"
+            write_tree(tmp_path / "raw", {path: b"" if name == "empty" else body})
+            os.utime(tmp_path / "raw" / path, (1e9, 1e9) if name == "old" else None)
+            outcome = ("quarantined", 0, None) if name == "empty" else ("landed", 1, at("2025-07-25 12:00"))
+            expected.append((path, *outcome))
+        assert_same_rows(streaming.stream_land_log_files(spark, str(tmp_path), str(tmp_path / "stream"), 3), expected)
+    plans.land_events_by_day(spark, str(tmp_path), str(tmp_path / "batch"))
+    assert_same_rows(*(landed.open_table(spark, str(tmp_path / job)).read() for job in ("stream", "batch")))
+
+
+def test_a_running_stream_keeps_looking_at_its_tree(spark, tmp_path):
+    root, output_dir = write_tree(tmp_path / "logs", {"a.gz": zipped(envelope(log_record()))}), str(tmp_path / "out")
+    tree = inputs.WatchedTree(spark, root, inputs.journal_of(output_dir, "landing"))
+    running = files.start_landing(tree.stream(), output_dir, "1 second"), tree.arrivals.keep_refreshing("2 seconds")
+    try:
+        write_tree(tmp_path / "logs", {".b.gz": b""})
+        deadline = time.monotonic() + 120
+        while landed.ledger(landed.open_table(spark, output_dir)).count() < 2:
+            assert time.monotonic() < deadline and all(query.isActive for query in running)
+            time.sleep(0.5)
+    finally:
+        for query in running:
+            query.stop()
+
+
+def file_alerts(downloads: list[dict]) -> list[tuple]:
+    alerts = {}
+    for row in sorted(downloads, key=lambda row: (row["modified_at"], row["file_path"])):
+        records = by_hand.records_of(by_hand.unzipped(row["gz_bytes"])) if row["file_path"].endswith(".gz") else None
+        for record in records or []:
+            event_id, name = by_hand.member(record, "eventID"), by_hand.member(record, "eventName")
+            codes = by_hand.member(record, "errorCode"), by_hand.member(record, "responseElements", "errorCode")
+            rules = {
+                "privilege_escalation": name in ESCALATION_ACTIONS,
+                "data_exfiltration": name in DATA_READ_ACTIONS,
+                "refused_call": codes != (None, None),
+            }
+            for rule in (rule for rule, is_met in rules.items() if is_met and event_id is not None):
+                alerts.setdefault((event_id, rule), (row["modified_at"], row["file_path"]))
+    return [(*key, *origin) for key, origin in alerts.items()]
+
+
+def test_monitoring_in_one_batch(spark, data_dir):
+    assert_same_rows(streaming.monitor_log_files(spark, data_dir), file_alerts(read_rows(data_dir, "raw_files")))
+
+
+def test_monitoring_in_batches_with_a_stop_and_a_replay(spark, sample_dir, tmp_path):
+    downloads, output_dir = read_rows(sample_dir, "raw_files"), tmp_path / "out"
+    first, second = in_order(downloads, "modified_at", 2)
+    arrive(tmp_path, "raw_files", first)
+    streaming.monitor_log_files(spark, str(tmp_path), str(output_dir))
+    forget_last_commits(output_dir)
+    arrive(tmp_path, "raw_files", second, days_back=30)
+    assert_same_rows(streaming.monitor_log_files(spark, str(tmp_path), str(output_dir)), file_alerts(downloads))
+
+
+def test_a_key_that_waits_over_a_restart_gets_one_verdict(spark, tmp_path):
+    key, output_dir = f"{FOLDER}/2025/07/25/a.json.gz", str(tmp_path / "out")
+    arrive(tmp_path, "store_listing", [{"object_key": key, "size_bytes": 1, "last_modified": at("2025-07-25 12:00")}])
+    arrive(tmp_path, "raw_files", [])
+    assert streaming.stream_download_reconciliation(spark, str(tmp_path), output_dir).collect() == []
+    arrive(tmp_path, "raw_files", [{"file_path": key, "gz_bytes": b"x", "modified_at": at("2025-07-26 12:00")}])
+    verdicts = streaming.stream_download_reconciliation(spark, str(tmp_path), output_dir, streams_ended=True)
+    assert_same_rows(verdicts, [(key, "ok", 86_400)])
+
+
+def test_changed_rows_are_appended_and_now_and_then_compacted(spark, tmp_path):
+    rows, schema = [("ann", 1), ("bob", 1), ("ann", 2), ("cat", 1)], StructType.fromDDL("name string, total int")
+    table = UpsertedTable(spark, str(tmp_path), schema, key="name", version="total", whole_every=2)
+    for number, row in enumerate(rows):
+        table.write(spark.createDataFrame([row], schema), number)
+    assert [table.read_loads([number]).count() for number in range(4)] == [1, 1, 2, 1]
+    assert_same_rows(table.read(), rows[1:])
+    assert {re.search(r"load=(\d)", path)[1] for path in table.read().inputFiles()} == {"2", "3"}
 
 
 @pytest.mark.parametrize("ahead", ["store_listing", "raw_files"])
@@ -156,8 +232,9 @@ def test_reconciliation_with_either_stream_ahead(spark, awkward_tables, awkward_
     query(spark, str(tmp_path), str(output_dir), files_per_batch=1)
     forget_last_commits(output_dir)
     for name in batches.keys() - {ahead}:
-        arrive(tmp_path, name, *batches[name][1:])
-    assert_matches_sql(query(spark, str(tmp_path), str(output_dir), files_per_batch=1), query, awkward_dir)
+        arrive(tmp_path, name, *batches[name][1:], days_back=30)
+    verdicts = query(spark, str(tmp_path), str(output_dir), files_per_batch=1, streams_ended=True)
+    assert_matches_sql(verdicts, query, awkward_dir)
     # The watermark, and not only the end of the streams, has declared downloads overdue.
     assert files.verdicts_table(spark, str(output_dir)).read().where("status = 'overdue'").count() > 0
 
