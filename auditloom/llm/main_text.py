@@ -27,14 +27,14 @@ from auditloom.storage import materialize_measuring
 
 # Before fitting, the weights of: a constant, the share of linked text, the logarithm of the length, a sentence's
 # end, being a paragraph, being a heading, and lying in the element with the most prose.
-SHAPE_PRIOR = (-4.0, -5.0, 0.4, 0.5, 1.0, 1.5, 2.5)
+SHAPE_PRIOR = (-4.0, -4.0, 0.4, 0.5, 1.0, 1.5, 2.5)
 
 # Log odds: the most that shape can say, and what markup adds inside content, inside boilerplate,
 # and for an unmarked block on a page that marks its content.
 MAX_SHAPE, IN_CONTENT, IN_BOILERPLATE, BESIDE_CONTENT = 4.0, 3.5, -12.0, -5.0
 
 # The cost of different labels for neighbouring siblings, and for siblings with other blocks between them.
-ADJACENT_COST, SIBLING_COST = 1.5, 1.0
+ADJACENT_COST, SIBLING_COST = 2.0, 1.0
 MAX_HOPS = 12
 
 # Capacities are whole multiples of this, so that the flow is exact.
@@ -79,14 +79,15 @@ def _hops(one: Element, other: Element) -> int:
 
 
 def _smoothness(blocks: list[Block]) -> list[tuple[int, int, int]]:
+    """No edge crosses a border that the markup draws, so an advert cannot drag the paragraph beside it along."""
     edges, last_child = [], {}
-    for place, block in enumerate(blocks):
-        if place:
-            nearness = (2 / max(_hops(blocks[place - 1].element, block.element), 2)) ** 2
+    for place, element in enumerate(block.element for block in blocks):
+        if place and (before := blocks[place - 1].element).cue == element.cue:
+            nearness = (2 / max(_hops(before, element), 2)) ** 2
             edges.append((place - 1, place, round(ADJACENT_COST * nearness / UNIT)))
-        if (sibling := last_child.get(block.element.parent, place)) < place - 1:
+        if (sibling := last_child.get((element.parent, element.cue), place)) < place - 1:
             edges.append((sibling, place, round(SIBLING_COST / UNIT)))
-        last_child[block.element.parent] = place
+        last_child[element.parent, element.cue] = place
     return edges
 
 
