@@ -27,6 +27,7 @@ from auditloom.storage import materialize, materialize_measuring
 
 CHAIN_WORDS = 16
 MAX_CUES = 100_000
+_CUE_COUNTS = ("toxic", "clean", "before", "after")
 
 # A word is blamed if its strongest cue has this share of the strength of its document's strongest.
 BLAME_SHARE = 1 / 3
@@ -45,22 +46,21 @@ def _words(texts: pa.Array) -> Words:
 
 
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each cue's uses in toxic and clean texts, and a 64-bit map of the pairs of neighbours that it was seen with."""
+    """Each cue's uses in toxic and clean texts, and 64-bit maps of the pairs of words seen before and after it."""
     for batch in text_portions(batches):
         words = _words(batch["text"])
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct.cast(pa.binary()).to_pylist()), np.uint64)
         hashes, text = hashes[words.codes], owners(words.bounds)
-        context = mix(mix(mix(np.roll(hashes, 1)) + hashes) + np.roll(hashes, -1))
+        around = {shift: np.roll(hashes, shift) * (np.roll(text, shift) == text) for shift in (2, 1, -1, -2)}
+        before, after = (mix(mix(mix(hashes) + around[side]) + around[2 * side]) for side in (1, -1))
         # What a text repeats word for word is used once.
-        _, uses = np.unique(context + mix(text), return_index=True)
+        _, uses = np.unique(mix(before + mix(text)) + after, return_index=True)
         codes, toxic = words.codes[uses], batch["label"].to_numpy()[text[uses]] == 1
-        contexts = np.zeros(len(words.distinct), np.int64)
-        np.bitwise_or.at(contexts, codes, 1 << (context[uses] % 64).astype(np.int64))
-        by_word = {
-            "toxic": np.bincount(codes[toxic], minlength=len(contexts)),
-            "clean": np.bincount(codes[~toxic], minlength=len(contexts)),
-            "contexts": contexts,
-        }
+        by_word = dict(zip(_CUE_COUNTS, np.zeros((len(_CUE_COUNTS), len(words.distinct)), np.int64)))
+        np.add.at(by_word["toxic"], codes[toxic], 1)
+        np.add.at(by_word["clean"], codes[~toxic], 1)
+        for side, context in ("before", before), ("after", after):
+            np.bitwise_or.at(by_word[side], codes, 1 << (context[uses] % 64).astype(np.int64))
         by_cue = {name: np.tile(values, 1 + len(crf.STEM_LENGTHS)) for name, values in by_word.items()}
         yield pa.record_batch({"cue": crf.cues_of(words.distinct), **by_cue}).drop_null()
 
@@ -70,10 +70,9 @@ def _telling_cues(labelled: DataFrame) -> pa.Table:
 
     Uses count only as far as their neighbours differ, so copies of one toxic text do not incriminate all its words.
     """
-    counted = labelled.mapInArrow(_count_cues, "cue string, toxic long, clean long, contexts long")
-    totals = counted.groupBy("cue").agg(
-        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.bit_count(F.bit_or("contexts")).alias("uses")
-    )
+    counted = labelled.mapInArrow(_count_cues, ", ".join(["cue string", *(f"{name} long" for name in _CUE_COUNTS)]))
+    uses = F.least(*(F.bit_count(F.bit_or(side)) for side in ("before", "after"))).alias("uses")
+    totals = counted.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), uses)
     totals, overall = materialize_measuring(totals, toxic=F.sum("toxic"), clean=F.sum("clean"), cues=F.count("*"))
     usual = ((overall["toxic"] or 0) + 1) / ((overall["toxic"] or 0) + (overall["clean"] or 0) + 2)
     share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
