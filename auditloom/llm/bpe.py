@@ -23,13 +23,11 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from auditloom.llm.arrays import chain_lists, from_lists, owners, to_lists, to_struct
 from auditloom.llm.batches import apply_kernel, portions_of, text_of, with_fields
-from auditloom.llm.words import find, split_before_spaces, to_bytes
-
-# The split pattern that the rank files were trained with. Each match is a word.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from auditloom.llm.words import SPLIT_PATTERN, find, split_before_spaces, to_bytes
 
 # The more text is taken at once, the more of its words are repeats.
 TEXT_BYTES = 8 * 2**20
@@ -104,6 +102,21 @@ def read_ranks(path: str) -> Vocabulary:
     )
 
 
+def _split(chunks: pa.Array) -> pa.ListArray:
+    """The words of each chunk.
+
+    The `regex` module may know newer letters than tokenizer libraries do. So the rare chunks with a character
+    that is not long established go to the slower engine of `tokenizers`.
+    """
+    quickly, alike = regex.compile(SPLIT_PATTERN).findall, pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated")
+    is_recent = pc.match_substring_regex(chunks, r"[^\pL\pM\pN\pP\pS\pZ\pC]").to_numpy(zero_copy_only=False)
+    words = (
+        [word for word, _ in alike.pre_tokenize_str(chunk)] if recent else quickly(chunk)
+        for chunk, recent in zip(chunks.to_numpy(zero_copy_only=False), is_recent.tolist())
+    )
+    return pa.array(words, pa.list_(pa.string()))
+
+
 class _Codec:
     """A partition's database, in memory and on the task's one core."""
 
@@ -146,8 +159,7 @@ class _Codec:
         chunks = split_before_spaces(texts)
         if not len(chunks.codes):
             return to_lists(pa.array([], pa.int32()), chunks.bounds)
-        matches = map(regex.compile(SPLIT_PATTERN).findall, chunks.distinct.to_pylist())
-        words, word_bounds = from_lists(pa.array(matches, pa.list_(pa.string())))
+        words, word_bounds = from_lists(_split(chunks.distinct))
         words = words.dictionary_encode()
         encoded = [self._encode_words(words.dictionary[part]) for part in portions_of(words.dictionary, QUERY_ROWS)]
         chunk_ids = chain_lists(pa.concat_arrays(encoded), words.indices, word_bounds)

@@ -18,6 +18,9 @@ WHITE_SPACE = b" \t\n\v\f\r"
 NOT_LETTERS = bytes(byte for byte in range(128) if not chr(byte).isalpha())
 NOT_LETTERS_OR_DIGITS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
+# The split pattern that byte-level BPE vocabularies are trained with. Each match is a word.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 # Every white space character of Unicode begins with one of these bytes in UTF-8.
 _MAY_BEGIN_SPACE = WHITE_SPACE + b"\xc2\xe1\xe2\xe3"
 
@@ -90,7 +93,7 @@ def opens_word(data: np.ndarray) -> np.ndarray:
 def split_before_spaces(texts: pa.Array) -> Words:
     """Cut texts, losing nothing, before each space that opens a word.
 
-    The split pattern of byte-level BPE always cuts there, and cuts the rest alike
+    `SPLIT_PATTERN` always cuts there, and cuts the rest alike
     with or without what follows, so each chunk can be tokenized on its own.
     """
     data, bounds = to_bytes(texts)
