@@ -123,7 +123,7 @@ def test_superseded_passes_over_a_graph_are_freed(spark):
 
 @pytest.mark.parametrize(
     "query",
-    [investigations.watch_list_sweep, investigations.redelivery_report, investigations.first_seen_activity],
+    [investigations.watch_list_sweep, investigations.redelivery_report, worked_example.first_seen_activity],
     ids=lambda query: query.__name__,
 )
 def test_joins_give_the_same_rows_when_nothing_is_small(spark, awkward_dir, setting, query):
