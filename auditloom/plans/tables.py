@@ -42,7 +42,7 @@ def load_event_table(events: DataFrame, table_name: str, location: str | None =
     """
     spark = events.sparkSession
     present = location_of(spark, table_name)
-    if location and present and storage.qualified_uri(spark, present) != storage.qualified_uri(spark, location):
+    if location and present and storage.canonical(spark, present) != storage.canonical(spark, location):
         raise FileExistsError(f"Table {table_name} is stored in {present}; choose that folder or another table name")
     spark.sql(create_table_sql(table_name, location))
     stored_keys = spark.table(_quoted(table_name)).columns

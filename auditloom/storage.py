@@ -44,9 +44,14 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return _locate(spark, path)[1].toUri().toASCIIString()
 
 
+def canonical(spark: SparkSession, path: str) -> str:
+    """The one spelling of a folder, with its file system and a final slash."""
+    return join(_locate(spark, path)[1].toString(), "")
+
+
 def overlap(spark: SparkSession, one: str, other: str) -> bool:
     """Whether two paths are the same, or one lies below the other."""
-    shorter, longer = sorted((join(qualified_uri(spark, path), "") for path in (one, other)), key=len)
+    shorter, longer = sorted((canonical(spark, one), canonical(spark, other)), key=len)
     return longer.startswith(shorter)
 
 
