@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from auditloom import registry
 from auditloom.archive.coverage import MissingDaysError
@@ -39,6 +39,7 @@ def _own_parameters(query: Callable) -> list[inspect.Parameter]:
 
 
 def _add_arguments(command: argparse.ArgumentParser, query: Callable) -> None:
+    command.set_defaults(run=query)
     command.add_argument("data_dir", help="folder with the input tables or log files")
     for parameter in _own_parameters(query):
         required = parameter.default is parameter.empty
@@ -54,7 +55,7 @@ def _add_arguments(command: argparse.ArgumentParser, query: Callable) -> None:
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print unless saving")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(queries: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="auditloom",
         description="Run a saved query. An optional parameter is unset by the value 'none'.",
@@ -66,9 +67,10 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
     parser.add_argument("--log-file", help="append the log to this file instead of printing it")
     commands = parser.add_subparsers(dest="query", required=True, metavar="QUERY")
-    listing = commands.add_parser("templates", help="List the investigation templates.")
-    listing.add_argument("--category", choices=catalog.CATEGORIES)
-    for name, query in registry.saved_queries().items():
+    if queries is None:
+        listing = commands.add_parser("templates", help="List the investigation templates.")
+        listing.add_argument("--category", choices=catalog.CATEGORIES)
+    for name, query in (queries or registry.saved_queries()).items():
         description = inspect.getdoc(query)
         _add_arguments(commands.add_parser(name, help=description.splitlines()[0], description=description), query)
     return parser
@@ -76,7 +78,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _run_query(options: argparse.Namespace) -> None:
     spark = build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
-    query = registry.saved_queries()[options.query]
+    query = options.run
     values = {parameter.name: getattr(options, parameter.name) for parameter in _own_parameters(query)}
     result = query(spark, options.data_dir, **values)
     if options.save:
@@ -85,8 +87,9 @@ def _run_query(options: argparse.Namespace) -> None:
         result.show(options.show, truncate=60)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    options = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, queries: Mapping[str, Callable] | None = None) -> int:
+    """Run one of `queries`, or else one of the saved queries."""
+    options = build_parser(queries).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s", filename=options.log_file)
     log.setLevel(options.log_level)
     if options.query == "templates":
