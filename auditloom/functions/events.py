@@ -56,6 +56,11 @@ DATA_READ_ACTIONS = ("GetObject", "CopyObject", "DownloadDBLogFilePortion", "Get
 LOGGING_ACTIONS = ("StopLogging", "DeleteTrail", "UpdateTrail", "PutEventSelectors")
 
 
+def is_landed(events: DataFrame) -> bool:
+    """Whether all events come from the landed table, which stores their nested fields."""
+    return {"event_date", *IDENTITY_FIELDS} <= set(events.columns)
+
+
 def with_identity(events: DataFrame, *names: str) -> DataFrame:
     """Add the named `IDENTITY_FIELDS`. Those that a landed table already stores cost nothing."""
     missing = set(names).difference(events.columns)

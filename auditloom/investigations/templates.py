@@ -22,7 +22,7 @@ ROAMING_ABOVE_REGIONS = 2
 def list_events(events: DataFrame, columns: tuple[str, ...], ordered: bool = True) -> DataFrame:
     """The events' `columns`, which may include identity fields, newest first."""
     rows = ev.with_identity(events, *(name for name in columns if name in ev.IDENTITY_FIELDS)).select(*columns)
-    return newest_first(rows) if ordered else rows
+    return newest_first(rows, parses=not ev.is_landed(events)) if ordered else rows
 
 
 def _sorted(rows: DataFrame, ordered: bool, *order: Column) -> DataFrame:
@@ -102,7 +102,7 @@ def timeline_reconstruction(
     rows = matches.select(
         "event_time", "event_name", "event_source", "user_name", "source_ip_address", "user_agent", "request_id"
     )
-    return sort_spread(rows, F.asc_nulls_last("event_time")) if ordered else rows
+    return sort_spread(rows, F.asc_nulls_last("event_time"), parses=not ev.is_landed(events)) if ordered else rows
 
 
 def user_activity(events: DataFrame, ordered: bool = True) -> DataFrame:

@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 from auditloom.storage import materialize
 
 
-def sort_spread(rows: DataFrame, *order: Column) -> DataFrame:
+def sort_spread(rows: DataFrame, *order: Column, parses: bool = True) -> DataFrame:
     """A global sort of rows picked from a scan, in which a huge run of ties is shared among tasks.
 
-    A sort reads its input twice, first to find range bounds. Shuffling the picked
-    rows beforehand keeps that from scanning and parsing the whole log again.
+    A sort reads its input twice, first to find range bounds. If the scan `parses` JSON,
+    the picked rows are shuffled beforehand, so that the whole log is not parsed again.
     """
-    return rows.hint("rebalance").orderBy(*order, F.spark_partition_id())
+    return (rows.hint("rebalance") if parses else rows).orderBy(*order, F.spark_partition_id())
 
 
-def newest_first(rows: DataFrame) -> DataFrame:
-    return sort_spread(rows, F.desc_nulls_last("event_time"))
+def newest_first(rows: DataFrame, parses: bool = True) -> DataFrame:
+    return sort_spread(rows, F.desc_nulls_last("event_time"), parses=parses)
 
 
 def top(rows: DataFrame, count: int, by: str, *ties: str) -> DataFrame:

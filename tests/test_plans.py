@@ -157,7 +157,7 @@ def test_queries_on_landed_logs_prune_days_and_parse_no_json(spark, awkward_tabl
     for query, expected in zip(queries, from_files):
         assert expected.num_rows > 0
         assert_same_rows(query(spark, data_dir), spark.createDataFrame(expected))
-        assert "from_json" not in plan_of(query(spark, data_dir))
+        assert not re.search("from_json|REBALANCE", plan_of(query(spark, data_dir)))
     assert re.search(r"PartitionFilters: \[.*event_date#\d+ >= 2025-07-25", plan_of(queries[0](spark, data_dir)))
 
 
