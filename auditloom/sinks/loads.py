@@ -77,7 +77,8 @@ class UpsertedTable(LoadedTable):
     whole_every: int = 32
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(self.key).agg(F.max_by(F.struct(*self.schema.names), self.version).alias("row")).select("row.*")
+        newest = F.max_by(F.struct(*self.schema.names), self.version)
+        return rows.groupBy(self.key).agg(newest.alias("row")).select("row.*")
 
     def _current_loads(self) -> DataFrame:
         numbers = self.finished_loads()

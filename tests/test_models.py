@@ -174,7 +174,8 @@ def assert_beats_last_week(result, records: list[dict]) -> None:
 
 
 def test_the_forecast_beats_repeating_last_week(spark, scaled_dir):
-    assert_beats_last_week(worked_example.forecast_hourly_volume(spark, scaled_dir), read_rows(scaled_dir, "audit_records"))
+    forecasts = worked_example.forecast_hourly_volume(spark, scaled_dir)
+    assert_beats_last_week(forecasts, read_rows(scaled_dir, "audit_records"))
 
 
 def test_the_forecast_learns_a_strong_weekly_rhythm(spark):
