@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import json
 import math
-import os
 from collections.abc import Iterator
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,6 +25,7 @@ from auditloom.llm.arrays import bounds_of, chain_lists, exponential, from_lists
 from auditloom.llm.batches import portions_of, text_of, text_portions
 from auditloom.llm.words import (
     NOT_LETTERS_OR_DIGITS,
+    SPLIT_PATTERN,
     from_bytes,
     opens_word,
     split_before_spaces,
@@ -41,6 +42,9 @@ COUNTERS = 2**20
 # What a document takes in a shard besides its text.
 ROW_BYTES = 256
 
+# Distinct chunks of text are tokenized this many at a time. A call of more characters holds a very long word.
+CALL_CHUNKS, LONG_CALL = 256, 2**14
+
 PIECE_COLUMNS = "start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -164,37 +168,55 @@ def _fill_order(index: _Index, lengths: list[int], window: int) -> list[int]:
     return order
 
 
+def _byte_spelling() -> dict[int, int]:
+    """From the characters of a byte-level vocabulary to its bytes. The unprintable ones were moved to 256 and up."""
+    unprintable = (byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " ")
+    return dict(enumerate(unprintable, 256))
+
+
 class _Tokenizer:
-    """A byte-level tokenizer that sees each distinct chunk of text once."""
+    """The ids that the `tokenizers` library gives for a byte-level BPE file, with each distinct chunk encoded once.
+
+    The file's ids are in the order of its merges, so tiktoken can take them as ranks, and is four times as fast.
+    Very long words overtax it, and go to `tokenizers` itself.
+    """
 
     def __init__(self, path: str):
-        self.definition = Path(path).read_text("utf-8")
-        parsed = json.loads(self.definition)
-        splitter = parsed["pre_tokenizer"] or {}
-        splits_plainly = splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
+        parsed = json.loads(Path(path).read_text("utf-8")) | {"truncation": None, "padding": None}
+        splitter, model = parsed["pre_tokenizer"] or {}, parsed["model"]
+        is_plain = splitter.get("use_regex", True) and not splitter.get("add_prefix_space") and not parsed["normalizer"]
         adds_words = any(not token["special"] for token in parsed["added_tokens"])
-        if splitter.get("type") != "ByteLevel" or not splits_plainly or adds_words or parsed["normalizer"]:
-            raise ValueError(f"{path} is not a plain byte-level tokenizer")
-        vocabulary = parsed["model"]["vocab"]
-        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        if splitter.get("type") != "ByteLevel" or "merges" not in model or not is_plain or adds_words:
+            raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
+        merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError(f"The ids of {path} are not in the order of its merges")
+
+        spelling, special = _byte_spelling(), {token["id"] for token in parsed["added_tokens"]}
+        ordinary = {token: rank for token, rank in model["vocab"].items() if rank not in special}
+        self.ranks = {token.translate(spelling).encode("latin-1"): rank for token, rank in ordinary.items()}
+        self.token_bytes = np.zeros(max(ordinary.values()) + 1, np.int32)
+        self.token_bytes[list(ordinary.values())] = list(map(len, ordinary))
+        self.definition = json.dumps(parsed | {"added_tokens": []})
+
+    def _encode_each(self, calls: list[str]) -> Iterator[np.ndarray]:
+        by_rank = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+        by_merges = None
+        for call in calls:
+            if len(call) <= LONG_CALL:
+                yield by_rank.encode_to_numpy(call)
+            else:
+                by_merges = by_merges or Tokenizer.from_str(self.definition)
+                yield np.array(by_merges.encode(call, add_special_tokens=False).ids, np.uint32)
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
-        # A task has one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        # Chunks that open with a space can follow any other, so hundreds of them make one call.
         chunks = split_before_spaces(texts)
         data, bounds = to_bytes(chunks.distinct)
+        # A chunk that opens with a space can follow any other in one call.
         begins_call = ~opens_word(data)[bounds[:-1]] | (np.diff(bounds) == 1)
-        begins_call[::256] = True
+        begins_call[::CALL_CHUNKS] = True
         calls = from_bytes(data, np.append(bounds[:-1][begins_call], len(data))).to_pylist()
-        encodings = (tokenizer.encode_batch_fast([call], add_special_tokens=False)[0] for call in calls)
-        ids = np.concatenate([*(np.array(encoding.ids, "<u4") for encoding in encodings), np.array([end_id], "<u4")])
+        ids = np.concatenate([*self._encode_each(calls), np.array([end_id], np.uint32)])
 
         id_bounds = np.searchsorted(bounds_of(self.token_bytes[ids[:-1]]), bounds)
         picks = np.insert(chunks.codes, chunks.bounds[1:], len(chunks.distinct))
@@ -251,9 +273,11 @@ def pack(
         return (_route(batch, statistics, shards, shard_bytes) for batch in text_portions(batches))
 
     def pack_shard(shard):
-        shard = shard.sort_by([("id", "ascending"), ("text", "ascending")])
-        own_texts = shard["text"].combine_chunks()
+        shard = shard.sort_by([("id", "ascending"), ("text", "ascending")]).combine_chunks()
+        own_texts = shard["text"].chunk(0)
         id_lists = tokenizer.encode(own_texts, end_id)
+        # Arrow keeps freed memory to itself, where the index could not use it.
+        pa.default_memory_pool().release_unused()
         order = _fill_order(_Index(own_texts, statistics, query_terms), id_lists.value_lengths().to_pylist(), window)
         return _cut_pieces(shard["id"].take(order), id_lists.take(order), window, shard["shard"][0].as_py())
 
