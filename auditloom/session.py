@@ -20,6 +20,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Microsecond timestamps carry min/max statistics, which date ranges prune by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Iterative jobs and streams run the same hundreds of generated classes again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise each stream gets a class loader of its own, and compiles all of them anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # JSON allows an object to repeat a key.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
