@@ -1,7 +1,7 @@
 """Picking out, or leaving out, the wide rows that have one of some keys, without shuffling all the others.
 
 A join shuffles both sides whole once the keys are too many to broadcast. Here a Bloom filter of bounded size
-goes to the scan first, so the join sees little more than the rows that match. The result is exact for any number.
+goes to the scan, and a join settles only the rows that it leaves in doubt. The result is exact for any number.
 """
 
 from __future__ import annotations
@@ -45,8 +45,12 @@ class KeySet:
         return rows.where(self._may_match())
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        return self.likely(rows).join(self.keys, self.key, "left_semi").select(*rows.columns)
+        """The rows that have one of the keys. The filter's mistakes are found from the key column alone."""
+        likely = self.likely(rows).dropna(subset=self.key)
+        mistaken = likely.select(self.key).join(self.keys, self.key, "left_anti")
+        return likely if mistaken.isEmpty() else KeySet(mistaken, self.key).others(likely)
 
     def others(self, rows: DataFrame) -> DataFrame:
+        """The rows that have none of the keys. Only the `likely` ones enter a join."""
         doubtful = self.likely(rows).join(self.keys, self.key, "left_anti")
         return rows.where(~self._may_match()).unionByName(doubtful)

@@ -81,7 +81,7 @@ def test_resuming_shuffles_no_file_that_is_kept(spark, tmp_path, setting, shuffl
     )
     before = shuffled_bytes()
     assert plans.resume_interrupted_ingest(spark, data_dir).where("outcome = 'written'").count() == 2
-    assert 20_000 < shuffled_bytes() - before < 200_000
+    assert 0 < shuffled_bytes() - before < 200_000
 
 
 def test_a_merge_shuffles_only_the_events_that_it_touches(spark, tmp_path, setting, shuffled_bytes):
@@ -171,6 +171,13 @@ def test_a_tree_is_walked_and_read_only_as_far_as_needed(spark, tmp_path, plan_o
     assert plan_of(archive.validate_envelopes(spark, str(tmp_path))).count("fetch(") == 1
 
 
+def test_of_a_tree_only_the_files_in_a_key_set_are_fetched(spark, tmp_path, setting, plan_of):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    files = read_raw_files(spark, write_tree(tmp_path, {"raw/a.gz": b"", "raw/b.gz": b""}))
+    plan = plan_of(key_sets.KeySet(files.where("file_path = 'a.gz'"), "file_path").matching(files))
+    assert plan.index("fetch(") < min(plan.index("Exchange"), plan.index("Subquery"))
+
+
 def failing_once(rows: DataFrame) -> DataFrame:
     """The same rows, from tasks whose first attempt breaks off at the end, as if its executor were lost."""
 
