@@ -19,7 +19,7 @@ from auditloom.investigations.catalog import TEMPLATES, Template
 from auditloom.operators.ordering import figures_section, section, top
 from auditloom.session import run_together
 from auditloom.sinks.reports import REPORTS, write_csv, write_table
-from auditloom.sources import envelopes
+from auditloom.sources import envelopes, time_spans
 
 log = logging.getLogger(__name__)
 
@@ -92,13 +92,15 @@ def analyse_range(
     allow_missing_days: bool = False,
     export_csv: bool = False,
     layout: Layout = DEFAULT_LAYOUT,
+    indexed_in: str | None = None,
 ) -> DataFrame:
     """Check that `days` have data, then report on their events in the processed files.
 
     Returns the overview, top services, rare calls, hourly timeline and available
     days in long form. Privilege escalations and the most active users go to `reports/`.
 
-    A late event may lie in any later folder, so all files are read.
+    A late event may lie in any later folder, so all files are read, except those
+    that the `time_spans` kept in the data folder `indexed_in` rule out.
     """
     statuses = coverage.status_by_day(processed_files, raw_files, days, layout)
     coverage.require_days(statuses, allow_missing_days)
@@ -106,6 +108,8 @@ def analyse_range(
         log.warning("Only raw files exist for %s; ingest them to include their events", ", ".join(map(str, raw_days)))
 
     files = envelopes.json_files(processed_files)
+    if indexed_in:
+        files = time_spans.touching(files, indexed_in, days)
     events = storage.materialize(
         days.restrict(envelopes.events_of(files)).select(
             "event_time",

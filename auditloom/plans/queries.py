@@ -29,7 +29,7 @@ from auditloom.plans import (
     tables,
 )
 from auditloom.sinks.reports import write_table
-from auditloom.sources import data_folder, landed, listings
+from auditloom.sources import data_folder, envelopes, landed, listings, time_spans
 from auditloom.sources.data_folder import read_events, read_log_texts, read_processed_files, read_raw_files, read_table
 from auditloom.storage import output_folder
 
@@ -133,6 +133,15 @@ def land_events_by_day(spark: SparkSession, data_dir: str, output_dir: str | Non
     return landing.daily_summary(landed.events(table))
 
 
+def index_event_times(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Note the first and last event time of each processed file. A rerun parses only new and changed files.
+
+    With the data folder as `output_dir`, queries on a date range then skip the files that have none of its events.
+    """
+    files = envelopes.json_files(read_processed_files(spark, data_dir))
+    return time_spans.update(files, output_folder(spark, output_dir, "time-spans"))
+
+
 def quarantine_bad_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every record for the required fields, store the good and the bad apart, and list the bad."""
     return landing.separate_records(read_log_texts(spark, data_dir), output_folder(spark, output_dir, "records"))
@@ -259,6 +268,7 @@ def date_range_analysis(
         allow_missing_days,
         export_csv,
         Layout(trail_folder),
+        indexed_in=data_dir,
     )
 
 

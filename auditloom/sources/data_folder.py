@@ -19,7 +19,7 @@ from auditloom.functions.times import DayRange
 from auditloom.operators.key_sets import KeySet
 from auditloom.schema import TABLE_SCHEMAS
 from auditloom.sinks.loads import LoadedTable
-from auditloom.sources import envelopes, folders, landed, listings
+from auditloom.sources import envelopes, folders, landed, listings, time_spans
 from auditloom.sources.gzip_files import gzip_files, unzip
 
 log = logging.getLogger(__name__)
@@ -222,7 +222,9 @@ def read_events(spark: SparkSession, data_dir: str, days: DayRange | None = None
         return chosen(read_table(spark, data_dir, "audit_records"))
     table = landed.open_table(spark, data_dir)
     if not table.finished_loads():
-        return parsed(read_log_texts(spark, data_dir))
+        files = read_log_texts(spark, data_dir)
+        may_skip = days and has_input(spark, data_dir, "processed_files")
+        return parsed(time_spans.touching(files, data_dir, days) if may_skip else files)
     events, unlanded = chosen(landed.events(table)), _unlanded_texts(spark, data_dir, table)
     if unlanded is None:
         return events

@@ -71,6 +71,17 @@ def explode_records(files: DataFrame, exact_numbers: bool = False) -> DataFrame:
     return files.select("*", elements.alias("record_index", "record")).drop("json_text")
 
 
+def _members_as_text(*keys: str) -> Column:
+    element_type = "struct<" + ",".join(f"`{key}`:string" for key in keys) + ">"
+    return F.coalesce(_records_as(element_type), _records_as("variant").try_cast(f"array<{element_type}>"))
+
+
+def with_record_times(files: DataFrame) -> DataFrame:
+    """Add `times`, the array of the records' event times."""
+    js.allow_repeated_keys(files)
+    return js.with_computed(files, "times", F.transform(_members_as_text("eventTime")["eventTime"], parse_instant))
+
+
 def explode_texts(files: DataFrame, *keep: Column | str, **keys: str) -> DataFrame:
     """One row per list element with `keep` and only the given top-level keys, as text, by column name.
 
@@ -78,9 +89,7 @@ def explode_texts(files: DataFrame, *keep: Column | str, **keys: str) -> DataFra
     whose way is taken only for a list that holds more than objects.
     """
     js.allow_repeated_keys(files)
-    element_type = "struct<" + ",".join(f"`{key}`:string" for key in keys.values()) + ">"
-    direct, general = _records_as(element_type), _records_as("variant").try_cast(f"array<{element_type}>")
-    elements = files.select(*keep, F.explode(F.coalesce(direct, general)).alias("element"))
+    elements = files.select(*keep, F.explode(_members_as_text(*keys.values())).alias("element"))
     return elements.withColumns({name: F.col("element")[key] for name, key in keys.items()}).drop("element")
 
 

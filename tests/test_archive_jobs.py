@@ -3,17 +3,20 @@
 import hashlib
 from collections import defaultdict
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from auditloom import storage
 from auditloom.archive import queries as archive
+from auditloom.functions.times import DayRange
 from auditloom.investigations import queries as investigations
 from auditloom.plans import queries as plans
 from auditloom.plans import retention
 from auditloom.schema import DECLARED_COLUMNS
-from auditloom.sources.data_folder import read_listing
+from auditloom.sources import time_spans
+from auditloom.sources.data_folder import read_listing, read_processed_files
 from auditloom.streaming import queries as streaming
 from tests import by_hand
 from tests.comparing import assert_same_rows
@@ -60,6 +63,23 @@ def test_from_a_bucket_to_reports_queries_and_alerts(spark, tmp_path):
     assert streaming.stream_user_activity(spark, data, data).first()[:2] == ("ann", 2)
 
 
+def test_noted_time_spans_skip_files_but_lose_no_late_or_new_event(spark, tmp_path):
+    def write(**times: list[str]) -> None:
+        for name, own in times.items():
+            text = envelope(*(log_record(eventTime=f"2025-07-{time}Z") for time in own))
+            write_tree(tmp_path / "processed", {f"2025/09/01/{name}.json": text.encode()})
+
+    before, first, last, beyond = "24T23:59:59.999999", "25T00:00:00", "25T23:59:59.999999", "26T00:00:00"
+    write(early=[before], ends=[before, first], begins=[last, beyond], later=[beyond], empty=[], changes=[before])
+    plans.index_event_times(spark, tmp_path, tmp_path)
+    write(changes=[first], new=[first])
+    read = time_spans.touching(read_processed_files(spark, tmp_path), tmp_path, DayRange.of("2025-07-25", "2025-07-25"))
+    assert {Path(row.file_path).stem for row in read.collect()} == {"ends", "begins", "changes", "new"}
+    assert investigations.range_overview(spark, tmp_path, "2025-07-25", "2025-07-25").first().total_events == 4
+    assert plans.index_event_times(spark, tmp_path, tmp_path).count() == 7
+    assert spark.read.parquet(f"{tmp_path}/time_spans/load=1").count() == 2
+
+
 def test_an_inventory_tells_what_changed_and_survives_a_stop(spark, tmp_path, monkeypatch):
     files = {"raw/same": b"1", ".empty": b"", "_resized": b"1", "edited": b"1", "gone": b"1"}
     bucket, data = write_tree(tmp_path / "bucket", files), str(tmp_path / "data")
