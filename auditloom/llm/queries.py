@@ -36,12 +36,6 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def labelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`doc_id`, `text` and `toxic` of the documents that have labels."""
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    return read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
-
-
 def with_checksums(pieces: DataFrame) -> DataFrame:
     """Packed pieces with `ids_crc32`, the checksum of their ids."""
     checksum = F.crc32("token_ids").alias("ids_crc32")
@@ -108,9 +102,9 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document for toxicity. The labels of a fifth of the documents are held out from learning."""
-    held_out = _fold(5) == 0
-    model = toxicity.fit(labelled_documents(spark, data_dir).where(~held_out))
-    return toxicity.score(read_table(spark, data_dir, "documents"), model).select(
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(5) == 0
+    model = toxicity.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),
         F.col("toxicity").alias("score"),

@@ -144,17 +144,26 @@ def _evidence(tagger: crf.Tagger, words: Words) -> tuple[np.ndarray, np.ndarray]
 
 
 def fit(
-    docs: DataFrame, max_documents: int = 20_000, max_chains: int = 24_000, text: str = "text", label: str = "toxic"
+    docs: DataFrame,
+    labels: DataFrame,
+    max_documents: int = 20_000,
+    max_chains: int = 24_000,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    label: str = "toxic",
 ) -> ToxicityModel:
-    """Learn from documents whose `label` is 0 or 1; others are ignored.
+    """Learn from the documents whose id has a `label` of 0 or 1 in `labels`. Other labels and null ids are ignored.
 
-    Word labels and the score's weights come from a sample of at most `max_documents` distinct whole texts, half of
-    them toxic at most. The tagger is fitted on at most `max_chains` runs of 16 words out of those. Without labels
-    of both kinds, no word is to blame.
+    Word labels and the score's weights come from the distinct whole texts of a sample of at most `max_documents`
+    ids, half of them toxic at most. The tagger is fitted on at most `max_chains` runs of 16 words out of those.
+    Without labels of both kinds, no word is to blame.
     """
-    labelled = docs.select(text_of(text).alias("text"), F.col(label).cast("int").alias("label"))
-    sample = _sample_both_kinds(labelled.where("label IN (0, 1)"), "label", max_documents // 2)
-    sample = materialize(sample.repartition(max_documents // 2000 + 1, "text").sortWithinPartitions("text", "label"))
+    texts = docs.select(F.col(doc_id).alias("id"), text_of(text).alias("text"))
+    known = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
+    # Ids are sampled before they meet the texts, so that the corpus is not shuffled.
+    chosen = _sample_both_kinds(materialize(known.join(texts, "id", "left_semi")), "label", max_documents // 2)
+    sample = texts.join(F.broadcast(chosen), "id").drop("id").repartition(max_documents // 2000 + 1, "text")
+    sample = materialize(sample.distinct().sortWithinPartitions("text", "label"))
 
     kind = "words array<string>, tags array<boolean>, notable boolean"
     tagger = _fit_chains(materialize(sample.mapInArrow(partial(_blame, _telling_cues(sample)), kind)), max_chains)
@@ -163,9 +172,9 @@ def fit(
         return pa.array(_evidence(tagger, _words(texts))[1].tolist())
 
     evidence = apply_kernel(F.col("text"), lambda: aggregates, "array<double>")
-    features, labels, importance = sample.select(evidence, "label", "importance").toArrow().columns
+    features, truth, importance = sample.select(evidence, "label", "importance").toArrow().columns
     features = from_lists(features)[0].to_numpy().reshape(-1, len(SCORE_PRIOR))
-    return ToxicityModel(tagger, fit_logistic(features, labels.to_numpy(), SCORE_PRIOR, importance.to_numpy()))
+    return ToxicityModel(tagger, fit_logistic(features, truth.to_numpy(), SCORE_PRIOR, importance.to_numpy()))
 
 
 def _score(model: ToxicityModel, texts: pa.Array) -> pa.StructArray:

@@ -19,15 +19,17 @@ def text_with(seed, insults, words=60):
     return " ".join(draw.sample(chosen, len(chosen)))
 
 
-def labelled(spark, rows):
-    return with_clashes(table(spark, rows, text=pa.string(), toxic=pa.int32()))
+def fitted(spark, rows):
+    rows = [(None, "vlimp", 0), *((doc_id, *row) for doc_id, row in enumerate(rows))] * bool(rows)
+    labelled = with_clashes(table(spark, rows + rows[:9], doc_id=pa.int64(), text=pa.string(), toxic=pa.int32()))
+    return toxicity.fit(labelled, labelled)
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(text_with(seed, 3 * (seed % 5 == 0)), int(seed % 5 == 0)) for seed in range(300)]
     near_copies = [(f"{prose(9, 80)} zorblat vlimp {number}", 1) for number in range(100)]
-    return toxicity.fit(labelled(spark, [*rows, *near_copies, (None, 0), ("", 1), ("vlimp", None), ("vlimp", 7)]))
+    return fitted(spark, [*rows, *near_copies, (None, 0), ("", 1), ("vlimp", None), ("vlimp", 7)])
 
 
 @pytest.mark.parametrize("coupling", [-6, 0, 2.5, 30])
@@ -85,7 +87,7 @@ def test_odd_rows_are_kept_unchanged(spark, model):
 @pytest.mark.parametrize("rows", [[], [("only clean words", 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, rows):
     docs = documents(spark, [(1, "zorblat vlimp")])
-    assert toxicity.keep_clean(docs, toxicity.fit(labelled(spark, rows))).count() == 1
+    assert toxicity.keep_clean(docs, fitted(spark, rows)).count() == 1
 
 
 def test_held_out_accuracy_on_the_sample_documents(spark, tables_root):
