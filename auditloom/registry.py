@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 from importlib import import_module, resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -38,8 +39,8 @@ def expected_sql(query: Callable[..., DataFrame]) -> str | None:
     It is kept in `sql/<name>.sql` beside the query and may use the relations of
     `sources/sql/relations.sql`. Sketches, models and unzipping have none.
     """
-    package = saved_queries().get(query.__name__, query).__module__.rpartition(".")[0]
-    statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
+    source = Path(inspect.getfile(saved_queries().get(query.__name__, query)))
+    statement = source.parent / "sql" / f"{query.__name__}.sql"
     if not statement.is_file():
         return None
     relations = resources.files("auditloom.sources") / "sql" / "relations.sql"
