@@ -97,10 +97,11 @@ class _Page(HTMLParser):
         if tag in VOID_TAGS:
             return
         attributes, parent = dict(attrs), self.open_blocks[-1]
-        cue = self._cue(tag, attributes) if attrs or is_block else 0
+        if tag == "a" and "href" not in attributes:
+            return
         hidden = "hidden" in attributes or re.search(r"(?i)display\s*:\s*none", attributes.get("style") or "")
         silent = bool(self.open[-1].silent or tag in SILENT_TAGS or hidden)
-        element = Element(tag, parent, parent.depth + 1, cue, silent)
+        element = Element(tag, parent, parent.depth + 1, self._cue(tag, attributes) if is_block else 0, silent)
         self.open.append(element)
         self.open_tags[tag] += 1
         if is_block:
