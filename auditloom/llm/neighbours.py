@@ -131,8 +131,8 @@ def nearest(
 
     Distances are Euclidean, in double precision on the original vectors. Each true neighbour is found with a
     probability of at least `confidence`. A query does not find its own id, and ties go to the smaller id.
-    The cells' borders are fitted on at most `sample_rows` projections, and every row is indexed. A cell
-    is split into shards of about `tile_components`, so no crowd of vectors overloads a task.
+    The cells' borders are fitted on at most `sample_rows` projections, and every vector is indexed, under
+    as many of its ids as can be in a result. A cell is split into shards of about `tile_components`.
 
     Rows without an id, and vectors that are null, zero or have a null or non-finite component, take no part. Only
     vectors of equal length are compared. A repeated id counts once, with its least vector. An empty table on either

@@ -103,6 +103,14 @@ def _statistics(texts: DataFrame) -> Statistics:
     return Statistics(documents, text_bytes or 0, *totals)
 
 
+def _told_apart(salts: np.ndarray) -> np.ndarray:
+    """Each salt plus the number of its earlier repeats, so that even rows that are equal in id and text spread."""
+    order = np.argsort(salts, kind="stable")
+    repeats = np.empty_like(salts)
+    repeats[order] = np.arange(len(salts)) - np.searchsorted(salts[order], salts[order])
+    return salts + repeats
+
+
 def _route(batch: pa.RecordBatch, statistics: Statistics, shards: int, shard_bytes: int) -> pa.RecordBatch:
     """Add the shard of a term that weighted min-hashing draws from each text.
 
@@ -114,7 +122,7 @@ def _route(batch: pa.RecordBatch, statistics: Statistics, shards: int, shard_byt
     np.minimum.at(least, postings.doc, draws)
     drawn = draws == least[postings.doc]
     doc, term = postings.doc[drawn], postings.term[drawn]
-    place = batch["salt"].to_numpy().copy()
+    place = _told_apart(batch["salt"].to_numpy())
     place[doc] = term + place[doc] % (1 + 4 * statistics.holder_bytes[term % COUNTERS] // shard_bytes)
     return batch.drop_columns("salt").append_column("shard", pa.array(place % shards, pa.int32()))
 
@@ -285,3 +293,9 @@ def pack(
     routed = salted.mapInArrow(route, f"{id_column}, text string, shard int")
     by_shard = routed.repartitionById(shards, "shard").groupBy("shard")
     return by_shard.applyInArrow(pack_shard, f"{id_column}, {PIECE_COLUMNS}").withColumnRenamed("id", doc_id)
+
+
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with `ids_crc32`, the checksum of their ids."""
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids")

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditloom import storage
 from auditloom.llm import (
     bpe,
     inner_products,
@@ -22,24 +19,7 @@ from auditloom.llm import (
     toxicity,
     vectors,
 )
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(storage.join(data_dir, f"{name}.parquet"))
-
-
-def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
-    """A vocabulary file in `tokenizer_dir`, or else in the folder that TOKENIZER_DIR names."""
-    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
-    if not folder:
-        raise ValueError(f"Pass tokenizer_dir or set TOKENIZER_DIR to the folder that holds {name}")
-    return os.path.join(folder, name)
-
-
-def with_checksums(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with `ids_crc32`, the checksum of their ids."""
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids")
+from auditloom.llm.inputs import read_table, tokenizer_file
 
 
 def _fold(folds: int) -> Column:
@@ -76,7 +56,7 @@ def packed_sequences(
     """Pack all documents into sequences of related text, and list the pieces with checksums of their ids."""
     docs = read_table(spark, data_dir, "documents")
     pieces = packing.pack(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir), window)
-    return with_checksums(pieces).drop("token_ids")
+    return packing.with_checksums(pieces).drop("token_ids")
 
 
 def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:

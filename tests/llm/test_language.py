@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from auditloom.llm import language, queries
+from auditloom.llm.inputs import read_table
 from tests.llm.made_up import by_id, documents, prose, table, with_clashes
 
 # Two made-up languages with overlapping alphabets, and rows that teach nothing.
@@ -70,7 +71,7 @@ def test_a_model_too_large_to_send_to_tasks_is_refused(spark):
 
 
 def test_held_out_accuracy_on_the_sample_documents(spark, sample_dir):
-    truth = queries.read_table(spark, sample_dir, "documents")
+    truth = read_table(spark, sample_dir, "documents")
     held_out = queries.document_languages(spark, sample_dir).where("held_out").join(truth, "doc_id")
     count, accuracy = held_out.agg(F.count("*"), F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()
     assert count > 250 and accuracy > 0.98

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from auditloom.llm import main_text, queries
+from auditloom.llm.inputs import read_table
 from tests.llm.made_up import by_id, prose, table, with_clashes
 
 # All pages here are made up for the tests.
@@ -51,7 +52,7 @@ def test_the_cut_is_the_cheapest_of_all_labellings(seed):
 
 
 def test_the_story_is_found_in_every_layout_before_and_after_fitting(spark, sample_dir):
-    fitted = main_text.fit(queries.read_table(spark, sample_dir, "pages"))
+    fitted = main_text.fit(read_table(spark, sample_dir, "pages"))
     assert tuple(fitted) != main_text.SHAPE_PRIOR
     for weights in main_text.SHAPE_PRIOR, fitted:
         assert dict(zip(LAYOUTS, extracted(spark, LAYOUTS.values(), weights))) == dict.fromkeys(LAYOUTS, STORY_TEXT)

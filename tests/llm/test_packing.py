@@ -75,8 +75,9 @@ def test_related_documents_follow_each_other_under_any_partitioning(spark, token
     assert sorted(pieces) == sorted(again)
 
 
-def test_a_large_group_of_copies_spreads_over_the_shards(spark, tokenizer_file):
-    docs = documents(spark, [(doc_id, prose(1, 40)) for doc_id in range(2_000)])
+@pytest.mark.parametrize("ids", [range(2_000), [7] * 2_000], ids=["copies", "repeated rows"])
+def test_a_large_group_of_equal_texts_spreads_over_the_shards(spark, tokenizer_file, ids):
+    docs = documents(spark, [(doc_id, prose(1, 40)) for doc_id in ids])
     pieces = packing.pack(docs, tokenizer_file, shard_bytes=200_000).where("start = 0").collect()
     assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 600
 

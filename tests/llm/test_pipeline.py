@@ -2,8 +2,12 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from auditloom import cli
+from auditloom.llm import lines, near_duplicates, packing
+from auditloom.registry import queries_of
 from auditloom.storage import materialize
-from tests.llm.made_up import prose, table, with_clashes
+from tests.llm.made_up import documents, prose, table, with_clashes
+from tests.test_plans import failing_once
 
 COLUMNS = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 FOOTER = "abc cab bac"
@@ -40,3 +44,23 @@ def test_each_stage_removes_just_what_it_is_there_for(spark, tmp_path):
 def test_an_empty_corpus(spark, tmp_path):
     write_corpus(spark, tmp_path, {})
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_retried_tasks_change_no_result(spark, tokenizer_dir):
+    texts = [(doc_id, f"{prose(doc_id % 30, 80)} {doc_id}\n{FOOTER}") for doc_id in range(60)]
+
+    def pieces(docs):
+        unique = near_duplicates.deduplicate(lines.drop_frequent_lines(docs))
+        return packing.pack(unique, f"{tokenizer_dir}/byte_bpe_50k.json").collect()
+
+    docs = materialize(documents(spark, texts))
+    assert sorted(pieces(failing_once(docs))) == sorted(calm := pieces(docs))
+    assert {piece.doc_id for piece in calm} == set(range(30))
+
+
+def test_the_operators_are_commands(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
+    commands, target = queries_of("llm"), str(tmp_path / "result")
+    assert len(commands) == 10
+    assert cli.main(["license_mentions", sample_dir, "--save", target], commands) == 0
+    assert spark.read.parquet(target).where("n_base > 0").count() > 0

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from auditloom.llm import crf, queries, toxicity
+from auditloom.llm.inputs import read_table
 from tests.llm.made_up import ODD_TEXTS, by_id, documents, prose, table, with_clashes
 
 # Made-up words that stand in for insults.
@@ -93,6 +94,6 @@ def test_without_toxic_examples_nothing_is_toxic(spark, rows):
 def test_held_out_accuracy_on_the_sample_documents(spark, tables_root):
     folder = str(tables_root / "sf0.1")
     scores = queries.toxicity_scores(spark, folder).where("held_out")
-    outcomes = scores.join(queries.read_table(spark, folder, "labels"), "doc_id").groupBy("toxic").avg("predicted")
+    outcomes = scores.join(read_table(spark, folder, "labels"), "doc_id").groupBy("toxic").avg("predicted")
     flagged = dict(outcomes.collect())
     assert flagged[1] > 0.9 and flagged[0] < 0.01
