@@ -10,18 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditloom.llm import language, lines, near_duplicates, packing, queries, toxicity
+from auditloom.llm import language, lines, near_duplicates, packing, toxicity
+from auditloom.llm.inputs import read_table, tokenizer_file
 from auditloom.storage import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter, and those for which no learned language is likelier than all others."""
-    return language.keep_identified(docs, language.fit(queries.read_table(spark, sf_dir, "documents")))
+    """Drop the documents without a letter, and those for which no learned language outweighs the rest."""
+    return language.keep_identified(docs, language.fit(read_table(spark, sf_dir, "documents")))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely toxic than not."""
-    return toxicity.keep_clean(docs, toxicity.fit(queries.labelled_documents(spark, sf_dir)))
+    examples, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return toxicity.keep_clean(docs, toxicity.fit(examples, labels))
 
 
 def strip_frequent_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences of 2,048 tokens: one row per piece, with its ids and their checksum."""
-    return queries.with_checksums(packing.pack(docs, queries.tokenizer_file("byte_bpe_50k.json")))
+    return packing.with_checksums(packing.pack(docs, tokenizer_file("byte_bpe_50k.json")))
 
 
 STAGES = [
@@ -51,7 +53,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to the shared folder and read from there."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+    docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
