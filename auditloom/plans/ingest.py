@@ -51,10 +51,13 @@ def _select(listing: DataFrame, raw_files: DataFrame, is_wanted: Column) -> tupl
     """The wanted keys with their listed `size_bytes`, and their files with `actual_size` and `gz_bytes`."""
     keys = listing.where(is_wanted).select("object_key", "size_bytes")
     files = raw_files.select("file_path", "size_bytes", "gz_bytes").toDF("object_key", "actual_size", "gz_bytes")
-    files = files.where(is_wanted)
-    # Joining the whole listing would shuffle every file body. The unlisted paths are broadcast while few.
+    return keys, files.where(is_wanted)
+
+
+def _only_listed(files: DataFrame, keys: DataFrame) -> DataFrame:
+    """Joining the whole listing would shuffle every file body. The unlisted paths are broadcast while few."""
     unlisted = storage.materialize(files.select("object_key").join(keys, "object_key", "left_anti"))
-    return keys, files.join(unlisted, "object_key", "left_anti")
+    return files.join(unlisted, "object_key", "left_anti")
 
 
 def _note_listing(listing: DataFrame, is_wanted: Column, output_dir: str) -> None:
@@ -112,10 +115,9 @@ def ingest(
     """
     key = F.col("object_key")
     is_wanted = is_selected(key, days, prefix, layout)
-    (selected, downloads), _ = run_together(
-        listing.sparkSession,
-        [lambda: _select(listing, raw_files, is_wanted), lambda: _note_listing(listing, is_wanted, output_dir)],
-    )
+    selected, files = _select(listing, raw_files, is_wanted)
+    preparations = [lambda: _only_listed(files, selected), lambda: _note_listing(listing, is_wanted, output_dir)]
+    downloads, _ = run_together(listing.sparkSession, preparations)
     texts = unzip(downloads).withColumns(
         {"decompressed": F.col("unzip_error").isNull(), "record_count": envelopes.record_count().cast("bigint")}
     )

@@ -69,7 +69,7 @@ def download_log_files(
     The listing of those logs is saved for the archive checks.
     """
     days, target = DayRange.of(start, end), output_folder(spark, output_dir, "download")
-    listing, store_files = data_folder.read_source(spark, source, prefix, days)
+    listing, store_files = data_folder.read_source(spark, data_folder.store_of(spark, source), prefix, days)
     return ingest.download(listing, store_files, days, target, prefix, Layout(trail_folder))
 
 

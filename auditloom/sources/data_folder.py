@@ -138,6 +138,12 @@ def source_path(source: str) -> str:
     return f"s3a://{source.rpartition(':::')[2]}/" if str(source).startswith("arn:") else source
 
 
+def store_of(spark: SparkSession, source: str) -> str:
+    """Where to download from: the folder's `store/` if it has one, whatever was downloaded beside it."""
+    store = tree_path(source_path(source), "store_listing")
+    return store if storage.exists(spark, store) else source
+
+
 def read_source(spark: SparkSession, source: str, prefix: str | None, days: DayRange) -> tuple[DataFrame, DataFrame]:
     """The listing and the gzip files to take in.
 

@@ -52,7 +52,8 @@ class Arrivals:
     def keep_refreshing(self, every: str) -> StreamingQuery:
         """Look again at an interval such as "1 minute", for a stream that keeps running."""
         ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        return ticks.writeStream.foreachBatch(lambda *_: self.refresh()).trigger(processingTime=every).start()
+        looking = ticks.writeStream.foreachBatch(lambda *_: self.refresh()).trigger(processingTime=every)
+        return looking.option("checkpointLocation", storage.output_folder(self.spark, None, "ticks")).start()
 
     def stream(self) -> DataFrame:
         self.refresh()

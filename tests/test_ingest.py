@@ -74,6 +74,12 @@ def test_downloading_copies_the_listed_logs_and_a_rerun_keeps_the_whole_ones(spa
         assert read_tree(tmp_path / "raw") == {key: bodies[key] for key in sizes if key in bodies}
 
 
+def test_a_second_download_into_the_folder_of_the_store_still_reads_the_store(spark, tmp_path):
+    write_tree(tmp_path / "store", {f"{FOLDER}/2025/07/{day}/a.json.gz": zipped(GOOD) for day in (25, 26)})
+    for day in "2025-07-25", "2025-07-26":
+        assert plans.download_log_files(spark, tmp_path, day, output_dir=tmp_path).first().outcome == "copied"
+
+
 def test_a_log_that_expires_after_listing_is_reported_missing(spark, tmp_path):
     body, days = zipped(GOOD), DayRange.of("2025-07-25")
     stays, expires = (f"{FOLDER}/2025/07/25/{name}.json.gz" for name in "ab")
