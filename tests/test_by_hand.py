@@ -7,6 +7,7 @@ import pytest
 
 from auditloom.archive import queries as archive
 from auditloom.investigations import queries as investigations
+from auditloom.models import queries as models
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.made_up import FOLDER, at, call, envelope, log_record, write_tables
 
@@ -186,3 +187,163 @@ def test_fetch_request_progress(spark, tmp_path):
     )
     expected = [(0, 1, 1, 1, 1, 100.0, "SUCCESS"), (1, 4, 3, 2, 1, 50.0, "PARTIAL_SUCCESS")]
     assert_same_rows(archive.fetch_request_progress(spark, data_dir, "logs"), expected)
+
+
+@pytest.mark.parametrize(
+    ("query", "names"),
+    [
+        (investigations.failed_logins, ["AuthorizeIngress", "ConsoleLogin", None]),
+        (investigations.privilege_escalation, ["PutRolePolicy"]),
+        (investigations.resource_creation, ["CreateLaunchTemplate", "GetJobRun"]),
+        (investigations.configuration_changes, ["ListChangeSets", "PutRolePolicy"]),
+        (investigations.data_exfiltration, ["GetObject", "GetObject"]),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_the_actions_that_each_list_takes(spark, tmp_path, query, names):
+    actions = "AuthorizeIngress ConsoleLogin PutRolePolicy CreateLaunchTemplate GetJobRun ListChangeSets GetObject"
+    records = [act(0, name) for name in f"{actions} GetObject getobject GetObjectAcl ResetCredential".split()]
+    data_dir = write_tables(tmp_path, audit_records=[*records, act(0, None), act(0, None, response_elements=REFUSED)])
+    assert_same_rows(query(spark, data_dir).select("event_name"), [(name,) for name in names])
+
+
+def test_totals_and_their_thresholds(check):
+    records = [act(0, "Common", source_ip_address=address) for address in ["busy"] * 101 + ["calm"] * 100]
+    records += [act(1, "Five", {"userName": ""}, source_ip_address="roams", aws_region=region) for region in "aabbc"]
+    records += [act(3600, "Four", {"type": "Root"}, source_ip_address="stays", aws_region=region) for region in "aabb"]
+    check(investigations.unusual_api_calls, records, [("Four", 4, 1, 0)])
+    check(investigations.anomalous_behavior, records, [("busy", 101, 1, 1, 0), ("roams", 5, 1, 1, 3)])
+    check(investigations.service_usage, records, [(None, 210, 3, 2, NOON, after(3600))])
+    users = [("ann", None, 201, 1, 2, NOON, NOON), ("", None, 5, 1, 1, after(1), after(1))]
+    check(investigations.user_activity, records, users)
+    check(investigations.top_users_in_range, records, [("Root", None, "N/A", 4, 1)], DAY)
+    check(investigations.hourly_timeline, records, [(DAY, 12, "12:00", 206, 0), (DAY, 13, "13:00", 4, 0)], DAY)
+
+
+def test_rare_calls_of_a_range_and_their_five_highlights(check):
+    records = [act(0, name) for name in [None, *"abcde"]] + [act(-86_400, "a")] * 9
+    expected = [(name, 1, 0, 1, name is not None) for name in [None, *"abcde"]]
+    check(investigations.unusual_api_calls_in_range, records, expected, DAY)
+
+
+def test_summaries_and_breakdowns_of_a_key_and_a_role(check):
+    caller = {"accessKeyId": "a_b", "arn": "role/a_b/1", "userName": "a_b", "type": "T"}
+    records = [act(second, name, caller, source_ip_address="ip") for second, name in enumerate("kkjihgfedcba")]
+    records += [act(0, identity={"accessKeyId": "A_B", "arn": "aXb"}), act(-86_400, identity=caller)]
+    items = [("action", "k", 2), *(("action", name, 1) for name in "abcdefghi"), ("source_ip", "ip", 12)]
+    for summary in investigations.access_key_summary, investigations.role_summary:
+        check(summary, records, [(12, NOON, after(11), 0, 11, 1)], "a_b", DAY)
+    check(investigations.access_key_breakdown, records, items, "a_b", DAY)
+    check(investigations.role_breakdown, records, [*items, ("user_type", "T", 12)], "a_b", DAY)
+
+
+def test_log_safe_export(check):
+    records = [act(0, user_agent=agent) for agent in ("a\r\n\x07", "😀" * 500, "😀" * 501)]
+    agents = [("a__\x07", True), ("😀" * 500, False), ("😀" * 500, True)]
+    check(investigations.log_safe_export, records, [(None, agent, "ann", "None", cut) for agent, cut in agents])
+
+
+def test_a_resource_is_found_only_as_a_whole_value(check):
+    requests = ['{"a":[{"b":"\\u0076ault"}]}', '["vault","vault"]', '{"vault":1}', '{"a":"vaults"}', '{"a":"vault"']
+    records = [act(second, request_parameters=request) for second, request in enumerate(requests)]
+    check(investigations.search_request_values, records, [(None, "Get", None, 2, NOON, after(1))], "vault")
+
+
+def test_policy_grant_periods(check):
+    calls = [(0, "Detach"), (1, "Attach"), (2, "Attach"), (3, "Detach"), (4, "Detach"), (4, "Attach"), (5, "Attach")]
+    columns = {"request_parameters": json.dumps({"userName": "bob", "policyArn": "p"}), "recipient_account_id": "1"}
+    records = [act(second, f"{verb}UserPolicy", **columns) for second, verb in calls]
+    periods = [(after(1), after(3)), (after(4), after(4)), (after(5), None)]
+    check(investigations.policy_grant_periods, records, [("1", "bob", "p", *period) for period in periods])
+
+
+def test_instance_lifetimes(check):
+    def listing(*names: str) -> str:
+        return json.dumps({"instancesSet": {"items": [{"instanceId": name} for name in names]}})
+
+    records = [act(0, "RunInstances", response_elements=listing("ends", "runs"))]
+    ends = {-1: listing("runs"), 9.9: listing("ends", "unknown"), 20: listing("ends")}
+    records += [act(second, "TerminateInstances", request_parameters=named) for second, named in ends.items()]
+    expected = [("ends", None, NOON, after(9.9), 9), ("runs", None, NOON, None, None)]
+    check(investigations.instance_lifetimes, records, expected)
+
+
+def test_chains_of_keys(check, tmp_path):
+    def issue(second: int, caller: str, key: str, kind: str = "User") -> dict:
+        response = json.dumps({"credentials": {"accessKeyId": key}})
+        return act(second, "AssumeRole", {"accessKeyId": caller, "type": kind}, response_elements=response)
+
+    chain = [issue(0, "A", "B", "AWSAccount"), issue(1, "A", "B"), issue(2, "B", "C")]
+    sessions = [("B", after(1), "User", *[None] * 3, 1, after(2)), ("C", after(2), "User", *[None] * 3, 0, None)]
+    check(investigations.attribute_role_sessions, chain, sessions)
+    records = [*chain, issue(3, "Z", "C"), issue(4, "X", "Y"), issue(5, "Y", "X")]
+    origins = [("B", "A", "A", 1), ("C", "B", "A", 2), ("X", "Y", None, None), ("Y", "X", None, None)]
+    check(investigations.trace_key_origins, records, origins)
+    write_tables(tmp_path, watch_indicators=[{"indicator_kind": "access_key", "indicator_text": key} for key in "AZ"])
+    reached = [("A", 0, "A", 2, 0), ("Z", 0, "Z", 1, 0), ("B", 1, "A", 1, 0), ("C", 1, "Z", 0, 0)]
+    check(investigations.compromise_blast_radius, records, reached)
+
+
+def test_an_address_links_five_users_but_not_six(check):
+    users = {"five": "abcde", "two": "ef", "gateway": "abcdeg"}
+    records = [act(0, "Get", {"userName": user}, source_ip_address=place) for place in users for user in users[place]]
+    check(investigations.linked_user_groups, records, [*((user, "a", 6) for user in "abcdef"), ("g", "g", 1)])
+
+
+def test_users_are_similar_from_one_half_and_five_pairs(check):
+    names = {"ann": "abcdef", "bob": "abcdgh", "cat": "abcxyz", "few": "abcd"}
+    records = [act(0, name, {"userName": user}, recipient_account_id="1") for user in names for name in names[user]]
+    check(models.similar_users, records, [("ann", "bob", 0.5)])
+
+
+def test_copies_of_calls(check):
+    copies = [("both", "e1", "2"), ("both", "e2", "1"), ("one", "e3", "1"), ("one", "e3", None), (None, None, "1")]
+    records = [act(0, shared_event_id=shared, event_id=own, recipient_account_id=to) for shared, own, to in copies]
+    calls = [("both", None, "1,2", 2, NOON, False), ("one", None, "1", 1, NOON, True)]
+    check(investigations.cross_account_calls, records, calls)
+    check(investigations.redelivery_report, records, [("e3", 2, 1, 2, NOON, NOON)])
+
+
+def test_checks_of_the_listing(spark, tmp_path):
+    keys = [f"{FOLDER}/2025/07/{day}/a.json.gz" for day in (21, 22, 23, 25)]
+    requests = [("arn:::logs", "2025/07/22", "2025-07-24"), ("logs", "2025-02-30", None), ("x", "2025-07-22", "")]
+    data_dir = write_tables(
+        tmp_path,
+        store_listing=[{"object_key": key, "size_bytes": 2} for key in [*keys, "/rooted", "a/.b"]],
+        raw_files=[{"file_path": key, "gz_bytes": body} for key, body in zip([*keys[:2], "x"], [b"12", b"1", b""])],
+        processed_files=[{"file_path": path, "json_text": "é"} for path in (keys[2][:-2] + "json", "y.tmp")],
+        fetch_requests=[
+            {"fetch_id": number, "bucket_arn": bucket, "key_prefix": FOLDER, "start_date": start, "end_date": end}
+            for number, (bucket, start, end) in enumerate(requests)
+        ],
+    )
+    sizes = [(2, "ok"), (1, "size_mismatch"), (None, "missing"), (None, "missing")]
+    assert_same_rows(archive.verify_download_sizes(spark, data_dir), [(k, 2, *size) for k, size in zip(keys, sizes)])
+    orphans = [("raw", "x", "x", 0), ("processed", "y.tmp", None, 2)]
+    assert_same_rows(archive.orphan_local_files(spark, data_dir), orphans)
+    unsafe = archive.screen_object_keys(spark, data_dir).where("NOT (key_valid AND name_valid)")
+    assert_same_rows(unsafe, [("/rooted", "rooted", False, True), ("a/.b", ".b", True, False)])
+    gaps = archive.coverage_gaps_by_trail(spark, data_dir).drop("account_id", "aws_region")
+    assert_same_rows(gaps, [(date(2025, 7, 21), date(2025, 7, 22), 2, 2, 4), (DAY, DAY, 1, 1, 2)])
+    refused = [(1, "logs", "bad_date", *[None] * 4), (2, "x", "unknown_bucket", *[None] * 4)]
+    assert_same_rows(archive.plan_fetch_requests(spark, data_dir, "logs"), [(0, "logs", "ok", 3, 2, 4, 1), *refused])
+
+
+def test_profiles_of_the_records_in_files(spark, tmp_path):
+    read = {"eventName": "GetObject", "requestParameters": {"bucketName": "b", "key": "k"}}
+    records = [
+        {**read, "eventTime": "2025-07-25T00:30:00+01:00", "additionalEventData": {"bytesTransferredOut": 7}},
+        {**read, "errorCode": "Top", "additionalEventData": {"bytesTransferredOut": "7"}},
+        {"eventSource": "s", "errorCode": True, "responseElements": {"errorCode": ""}, "eventTime": None},
+    ]
+    files = [{"file_path": "2025/7/25/a.json", "json_text": envelope(*records, 7)}]
+    data_dir = write_tables(tmp_path, processed_files=files)
+    assert_same_rows(archive.late_events_by_file_day(spark, data_dir), [(DAY, 1, 1, 1), (DAY, None, 2, 1)])
+    assert_same_rows(archive.error_codes_in_files(spark, data_dir), [(None, "Top", 1, 1, 0.5), ("s", "", 1, 0, 1.0)])
+    reads = [("b", date(2025, 7, 24), None, 1, 1, 7), ("b", None, None, 1, 1, 0)]
+    assert_same_rows(archive.bytes_read_by_bucket(spark, data_dir), reads)
+    drift = archive.schema_drift(spark, data_dir).where("mixed_types")
+    assert_same_rows(drift, [("errorCode", kind, 1, DAY, DAY, True) for kind in ("string", "boolean")])
+    figures = {"sample_files": 1, "sample_records": 4, "inspected_records": 3, "estimated_total_events": 4, "s": 1}
+    sampled = archive.sampled_structure_profile(spark, data_dir).where("section_name != 'field'")
+    assert dict(sampled.drop("section_name").collect()) == figures
