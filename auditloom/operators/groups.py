@@ -37,8 +37,8 @@ def _figures_by_lane(laned: DataFrame, grouping: Grouping) -> DataFrame:
     groups = laned.groupBy(*(F.col(key).alias(f"_group_{key}") for key in grouping.keys)).agg(
         occupied.alias("_occupied"), *(figure.alias(name) for name, figure in grouping.figures.items())
     )
-    lanes = groups.withColumn("_group_lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
-    return lanes.where(F.getbit("_occupied", "_group_lane") == 1)
+    lanes = F.filter(F.sequence(F.lit(0), F.lit(LANES - 1)), lambda lane: F.getbit("_occupied", lane) == 1)
+    return groups.withColumn("_group_lane", F.explode(lanes))
 
 
 def with_group_figures(rows: DataFrame, *groupings: Grouping) -> DataFrame:
