@@ -44,6 +44,8 @@ def apply_kernel(column: Column, make_kernel: Callable[[], Kernel], kind: str, l
         for values in batches:
             for part in portions_of(values, limit):
                 yield kernel(values[part])
+        # The worker outlives the task, and Arrow would keep the freed memory from the executor's next stages.
+        pa.default_memory_pool().release_unused()
 
     # The results are deterministic. The mark keeps Spark from running the kernel a second time for a filter.
     return F.arrow_udf(run, kind).asNondeterministic()(column)
