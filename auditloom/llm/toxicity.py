@@ -26,7 +26,6 @@ from auditloom.llm.words import NOT_LETTERS_OR_DIGITS, Words, character_starts,
 from auditloom.storage import materialize, materialize_measuring
 
 CHAIN_WORDS = 16
-MAX_CUES = 100_000
 _CUE_COUNTS = ("toxic", "clean", "before", "after")
 
 # A word is blamed if its strongest cue has this share of the strength of its document's strongest.
@@ -65,7 +64,7 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"cue": crf.cues_of(words.distinct), **by_cue}).drop_null()
 
 
-def _telling_cues(labelled: DataFrame) -> pa.Table:
+def _telling_cues(labelled: DataFrame, max_cues: int) -> pa.Table:
     """The cues that chance does not explain, with the log-likelihood ratio of their toxic share as `strength`.
 
     Uses count only as far as their neighbours differ, so copies of one toxic text do not incriminate all its words.
@@ -79,7 +78,7 @@ def _telling_cues(labelled: DataFrame) -> pa.Table:
     divergence = share * F.log(share / usual) + F.coalesce((1 - share) * F.log((1 - share) / (1 - usual)), F.lit(0))
     telling = totals.where(share > max(usual, 0.5)).select("cue", (F.col("uses") * divergence).alias("strength"))
     telling = telling.where(F.col("strength") > math.log(overall["cues"] + 1))
-    return telling.orderBy(F.desc("strength"), "cue").limit(MAX_CUES).toArrow()
+    return telling.orderBy(F.desc("strength"), "cue").limit(max_cues).toArrow()
 
 
 def _blame(cues: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,6 +146,7 @@ def fit(
     docs: DataFrame,
     labels: DataFrame,
     max_documents: int = 20_000,
+    max_cues: int = 100_000,
     max_chains: int = 24_000,
     doc_id: str = "doc_id",
     text: str = "text",
@@ -155,18 +155,19 @@ def fit(
     """Learn from the documents whose id has a `label` of 0 or 1 in `labels`. Other labels and null ids are ignored.
 
     Word labels and the score's weights come from the distinct whole texts of a sample of at most `max_documents`
-    ids, half of them toxic at most. The tagger is fitted on at most `max_chains` runs of 16 words out of those.
-    Without labels of both kinds, no word is to blame.
+    ids, half of them toxic at most, and from their `max_cues` most telling words and stems. The tagger is fitted
+    on at most `max_chains` runs of 16 words out of those texts. Without labels of both kinds, no word is to blame.
     """
     texts = docs.select(F.col(doc_id).alias("id"), text_of(text).alias("text"))
     known = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
     # Ids are sampled before they meet the texts, so that the corpus is not shuffled.
     chosen = _sample_both_kinds(materialize(known.join(texts, "id", "left_semi")), "label", max_documents // 2)
-    sample = texts.join(F.broadcast(chosen), "id").drop("id").repartition(max_documents // 2000 + 1, "text")
-    sample = materialize(sample.distinct().sortWithinPartitions("text", "label"))
+    sample = texts.join(F.broadcast(materialize(chosen)), "id").drop("id").distinct()
+    sample = materialize(sample.repartition(max_documents // 2000 + 1, "text").sortWithinPartitions("text", "label"))
 
     kind = "words array<string>, tags array<boolean>, notable boolean"
-    tagger = _fit_chains(materialize(sample.mapInArrow(partial(_blame, _telling_cues(sample)), kind)), max_chains)
+    chains = sample.mapInArrow(partial(_blame, _telling_cues(sample, max_cues)), kind)
+    tagger = _fit_chains(materialize(chains), max_chains)
 
     def aggregates(texts: pa.Array) -> pa.Array:
         return pa.array(_evidence(tagger, _words(texts))[1].tolist())
