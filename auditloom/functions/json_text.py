@@ -15,7 +15,7 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 # Follows a text inside its wrapper, to show that the parser got that far. It is random so that no text can forge it.
 END_MARK = f"end_{secrets.token_hex(4)}"
 
-# Begins the string that stands in for a number which a variant would alter.
+# Begins and ends the string that stands in for a number which a variant would alter.
 _NUMBER_MARK = f"number_{secrets.token_hex(4)}"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -107,18 +107,13 @@ def shield_numbers(text: Column) -> Column:
     """JSON text with marked strings for the numbers that a variant cannot hold: long ones, and those with exponents."""
     harmless = rf'(?:{_STRING}|[^"0-9-]++|-?[0-9.]{{1,38}}+{_VALUE_END})*+'
     number = rf"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?{_VALUE_END}"
-    shielded = F.regexp_replace(text, rf"\G({harmless})({number})", f'$1"{_NUMBER_MARK}$2"')
-    return F.when(text.rlike(rf"[0-9.](?:[eE][+-]?[0-9]++|[0-9.]{{38}}){_VALUE_END}"), shielded).otherwise(text)
+    shielded = F.regexp_replace(text, rf"\G({harmless})({number})", f'$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"')
+    return F.when(text.rlike(r"[:,\[]\s*+-?(?:[0-9.]{39}|[0-9.]++[eE])"), shielded).otherwise(text)
 
 
 def exact_json(value: Column) -> Column:
     """A variant as JSON text, with any shielded numbers as they were written."""
-
-    def restored(text: Column) -> Column:
-        numbers = F.regexp_replace(text, f'"{_NUMBER_MARK}([^"]*)"', "$1")
-        return F.when(text.contains(_NUMBER_MARK), numbers).otherwise(text)
-
-    return F.get(F.transform(F.array(F.to_json(value)), restored), 0)
+    return F.replace(F.replace(F.to_json(value), F.lit(f'"{_NUMBER_MARK}')), F.lit(f'{_NUMBER_MARK}"'))
 
 
 def exact_text_at(value: Column, path: str) -> Column:
