@@ -9,6 +9,8 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -25,6 +27,9 @@ _RENAMING_SCHEMES = ("file", "hdfs", "viewfs")
 # Where this run has written each of its intermediate tables.
 _intermediates: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
+# The intermediate tables that this thread has written for the innermost running `materialize_step`.
+_of_step: ContextVar[list[str]] = ContextVar("intermediates_of_step")
+
 
 def join(root: str, *parts: str) -> str:
     """Join parts of a path or URI."""
@@ -161,15 +166,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     file_system.deleteOnExit(location)
     stored = spark.read.schema(rows.schema).parquet(path)
     _intermediates[stored] = path
+    _of_step.get([]).append(path)
     return stored
 
 
+def _delete_intermediate(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.cancelDeleteOnExit(location)
+    file_system.delete(location, True)
+
+
 def release(*tables: DataFrame) -> None:
     """Delete tables that `materialize` has returned and that nothing reads any more."""
     for table in tables:
-        file_system, location = _locate(table.sparkSession, _intermediates.pop(table))
-        file_system.cancelDeleteOnExit(location)
-        file_system.delete(location, True)
+        _delete_intermediate(table.sparkSession, _intermediates.pop(table))
+
+
+def materialize_step(step: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """`materialize` what `step` returns, and then delete the intermediate tables that it wrote on its way."""
+    written: list[str] = []
+    outer = _of_step.set(written)
+    try:
+        rows = step(*arguments)
+    finally:
+        _of_step.reset(outer)
+    stored = materialize(rows)
+    for path in written:
+        _delete_intermediate(stored.sparkSession, path)
+    return stored
 
 
 def materialize_measuring(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:

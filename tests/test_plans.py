@@ -121,6 +121,18 @@ def test_superseded_passes_over_a_graph_are_freed(spark):
     assert {row.component for row in found.collect()} == {0}
 
 
+def test_a_step_frees_its_own_tables_and_no_others(spark):
+    def doubled(rows):
+        storage.release(storage.materialize(rows))
+        return storage.materialize(rows).selectExpr("2 * id AS id")
+
+    shared, given = Path(storage.shared_folder(spark)), storage.materialize(spark.range(3))
+    before = set(shared.glob("intermediate-*"))
+    result = storage.materialize_step(lambda: doubled(storage.materialize_step(doubled, given)))
+    assert len(set(shared.glob("intermediate-*")) ^ before) == 1
+    assert sorted(row.id for row in result.union(given).collect()) == [0, 0, 1, 2, 4, 8]
+
+
 @pytest.mark.parametrize(
     "query",
     [investigations.watch_list_sweep, investigations.redelivery_report, worked_example.first_seen_activity],
