@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from auditloom.llm import language, lines, near_duplicates, packing, toxicity
 from auditloom.llm.inputs import read_table, tokenizer_file
-from auditloom.storage import materialize
+from auditloom.storage import materialize_step, release
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +52,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read from there."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's documents. Each result is written to the shared folder and read from there.
+
+    Once a result is written, the stage's working tables and the result before it are deleted,
+    so the shared folder never holds more than two versions of the corpus.
+    """
+    docs, superseded = read_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_step(stage, spark, docs, sf_dir)
+        release(*superseded)
+        superseded = [docs]
     return docs
