@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pyarrow as pa
 import pytest
 
@@ -46,6 +48,17 @@ def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
+@pytest.mark.usefixtures("tokenizer_dir")
+def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, tmp_path):
+    write_corpus(spark, tmp_path, {doc_id: prose(doc_id % 8, 50) for doc_id in range(12)})
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("intermediate-*"))
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    assert len(set(shared.glob("intermediate-*")) - before) == 1
+    assert {piece.doc_id for piece in pieces.collect()} == set(range(8))
+    assert spark.read.parquet(f"{tmp_path}/documents.parquet").count() == 13
+
+
 def test_retried_tasks_change_no_result(spark, tokenizer_dir):
     texts = [(doc_id, f"{prose(doc_id % 30, 80)} {doc_id}\n{FOOTER}") for doc_id in range(60)]
 
