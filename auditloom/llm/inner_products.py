@@ -1,6 +1,9 @@
 """Exact top-k search by inner product, pruned after Li et al., "FEXIPRO: Fast and Exact Inner Product Retrieval".
 
-Blocks of queries meet shards of vectors. A task walks its shard by descending length, and a query stops once
+Vectors are dealt into shards by descending length. All queries search the first shard, and each then travels only
+to the shards whose vectors are long enough to reach its k-th best score there.
+
+A task takes a block of queries and walks its shard by descending length too, so that a query stops once
 the product of the lengths cannot reach its k-th best score. Before that, vectors are rotated onto the shard's
 singular vectors: the sum over the leading coordinates, plus the product of the lengths of the rest, bounds a
 score by Cauchy-Schwarz. Only pairs whose bound reaches the k-th best are scored, on the original components.
@@ -13,10 +16,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from auditloom.llm.arrays import bounds_of
 from auditloom.llm.vectors import best, contenders, search_tiles, to_matrix, usable
 from auditloom.storage import materialize, materialize_measuring
 
@@ -26,6 +30,9 @@ LEADING_ENERGY = 0.85
 # Bounds are widened by this share of the product of the lengths, far more than rounding can take away.
 SLACK = 1e-9
 
+# Lengths fall into tiers, each shorter than the one before by this ratio. The last tier takes all the rest.
+TIERS, TIER_RATIO = 256, 1.02
+
 STEP_QUERIES, STEP_ITEMS, STEP_COMPONENTS = 256, 1024, 2**20
 MAX_LONG = 2**63 - 1
 
@@ -66,11 +73,12 @@ class SortedShard:
         self.rotation = _rotation(self.items.astype(float))
         self.bounding, self.lengths = _bounding_form(self.items.astype(float), *self.rotation)
 
-    def top(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pa.Table:
+    def top(self, query_ids: np.ndarray, queries: np.ndarray, k: int, floor: np.ndarray | float = -np.inf) -> pa.Table:
+        """The `k` best hits of each query that reach its `floor`, the k-th best score found elsewhere."""
         bounding, lengths = _bounding_form(queries.astype(float), *self.rotation)
         huge = queries.dtype.kind == "i" and lengths.max() * self.lengths[0] > MAX_LONG / 2
         hits = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, queries.dtype)
-        to_beat, start = np.full(len(queries), -np.inf), 0
+        to_beat, start = np.full(len(queries), floor, float), 0
         while start < len(self.ids):
             going = np.flatnonzero(lengths * self.lengths[start] * (1 + SLACK) >= to_beat)
             if not len(going):
@@ -94,7 +102,46 @@ class SortedShard:
 def _search(k: int, queries: pa.Table, items: pa.Table) -> pa.Table:
     shard = SortedShard(items["id"].to_numpy(), to_matrix(items["vector"]))
     steps = (queries.slice(start, STEP_QUERIES) for start in range(0, len(queries), STEP_QUERIES))
-    return pa.concat_tables(shard.top(step["id"].to_numpy(), to_matrix(step["vector"]), k) for step in steps)
+    return pa.concat_tables(
+        shard.top(step["id"].to_numpy(), to_matrix(step["vector"]), k, step["floor"].to_numpy()) for step in steps
+    )
+
+
+def _length() -> Column:
+    return F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x, F.sqrt)
+
+
+def _tier(length: Column, longest: float) -> Column:
+    """The tier of a length, from 0 for the `longest`. One that is null or not positive is in the last."""
+    steps_down = F.floor(-F.log(TIER_RATIO, F.try_divide(length, F.lit(longest))))
+    return F.greatest(F.least(steps_down, F.lit(TIERS - 1)), F.lit(0)).cast("int")
+
+
+class LengthOrder:
+    """Equal shards in descending order of length, from one count per tier instead of a sort.
+
+    A tier's vectors take its places by hash, so any number of equally long ones spread evenly.
+    """
+
+    def __init__(self, items: DataFrame, longest: float, shard_rows: int):
+        counts = dict(items.groupBy(_tier(_length(), longest)).count().collect())
+        self.bounds = F.lit(bounds_of([counts.get(tier, 0) for tier in range(TIERS)]))
+        self.longest, self.shard_rows = longest, shard_rows
+
+    def _shard_at(self, place: Column) -> Column:
+        return F.floor(place / self.shard_rows)
+
+    def deal(self, items: DataFrame) -> DataFrame:
+        """Add each vector's `shard`."""
+        start, stop = self.bounds[F.col("tier")], self.bounds[F.col("tier") + 1]
+        shard = self._shard_at(start + F.pmod(F.xxhash64("id"), stop - start))
+        return items.withColumn("tier", _tier(_length(), self.longest)).withColumn("shard", shard).drop("tier")
+
+    def later_visits(self, queries: DataFrame) -> DataFrame:
+        """A row for each `shard` after the first in which, by Cauchy-Schwarz, a query may reach its `floor`."""
+        shortest = F.try_divide("floor", _length() * (1 + SLACK))
+        last = self._shard_at(self.bounds[_tier(shortest, self.longest) + 1] - 1)
+        return queries.withColumn("shard", F.explode(F.when(last > 0, F.sequence(F.lit(1), last))))
 
 
 def top_k(
@@ -117,11 +164,18 @@ def top_k(
     types = [rows.select(embedding).schema[0].dataType.elementType for rows in (queries, candidates)]
     kind = "bigint" if all(isinstance(component, IntegralType) for component in types) else "double"
     items = contenders(usable(candidates, vec_id, embedding, kind), k)
-    items, size = materialize_measuring(items, rows=F.count("*"), components=F.sum(F.size("vector")))
-    shards = max(math.ceil((size["components"] or 0) / tile_components), 1)
+    measures = {"rows": F.count("*"), "components": F.sum(F.size("vector")), "longest": F.max(_length())}
+    items, size = materialize_measuring(items, **measures)
+    shard_rows = size["rows"] // max(math.ceil((size["components"] or 0) / tile_components), 1) + 1
+    order = LengthOrder(items, size["longest"] or 0.0, shard_rows)
+    sharded, no_floor = order.deal(items), F.lit(float("-inf"))
+
+    def search(visits: DataFrame) -> DataFrame:
+        return search_tiles(visits, sharded, partial(_search, k), kind, shard_rows)
 
     asked = materialize(usable(queries, vec_id, embedding, kind))
-    visits = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1).cast("bigint"))))
-    sharded = items.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
-    hits = search_tiles(visits, sharded, partial(_search, k), kind, size["rows"] // shards + 1)
-    return best(hits, k, F.desc("score"))
+    first_hits = materialize(search(asked.withColumns({"shard": F.lit(0).cast("bigint"), "floor": no_floor})))
+    kth_score = F.when(F.count("*") == k, F.min("score").cast("double"))
+    floors = first_hits.groupBy(F.col("query_id").alias("id")).agg(kth_score.alias("floor"))
+    asked = materialize(asked.join(floors, "id", "left").withColumn("floor", F.coalesce("floor", no_floor)))
+    return best(first_hits.union(search(order.later_visits(asked))), k, F.desc("score"))

@@ -73,6 +73,31 @@ def test_bounds_spare_most_products_and_change_no_result():
     assert shard.scored < 0.03 * 50 * 5_000
 
 
+@pytest.mark.parametrize("sign, tile_components", [(1, 200), (-1, 200), (1, 12)])
+def test_shards_of_very_different_lengths_change_no_result(spark, sign, tile_components):
+    """With negative scores the shortest vectors win, and in the smallest shards no query finds its k hits."""
+    draw = np.random.default_rng(3)
+    matrix = (draw.uniform(0, 9, (150, 4)) * draw.lognormal(0, 3, (150, 1))).astype(np.int64)
+    matrix[::50] *= sign
+    rows = embeddings(spark, enumerate(matrix.tolist()), pa.int64())
+    found = inner_products.top_k(rows.where("vec_id % 5 = 0"), rows, 6, tile_components)
+    assert_same_rows(found, plain_search(matrix, 5, 6, np.dot, -1))
+
+
+def test_a_query_travels_only_to_shards_that_can_reach_its_floor(spark):
+    items = spark.range(1, 1_001).selectExpr("id", "array(id, 0) AS vector")
+    order = inner_products.LengthOrder(items, 1_000.0, 100)
+    floors = [(0, [2, 0], 1_990.0), (1, [2, 0], 1_500.0), (2, [2, 0], -1.0), (3, [0, 0], 0.0)]
+    visits = order.later_visits(spark.createDataFrame(floors, "id long, vector array<long>, floor double"))
+    assert_same_rows(visits.groupBy("id").max("shard"), [(1, 2), (2, 9), (3, 9)])
+
+
+def test_equally_long_vectors_spread_over_all_shards(spark):
+    items = spark.range(5_000).selectExpr("id", "array(3, 4) AS vector")
+    sizes = inner_products.LengthOrder(items, 5.0, 500).deal(items).groupBy("shard").count().collect()
+    assert len(sizes) == 10 and all(400 < size < 600 for _, size in sizes)
+
+
 def test_large_integers_stay_exact_up_to_the_range_of_a_long(spark):
     rows = embeddings(spark, [(0, [2**31, 1]), (1, [2**31, 2]), (2, [2**31, 3]), (3, [2**62, 0])], pa.int64())
     found = inner_products.top_k(rows.where("vec_id = 0"), rows)
