@@ -35,14 +35,20 @@ IMPLIED_ENDS = {
 }
 
 # Tags, roles and words of classes or ids that mark the main text, and those that mark what surrounds it.
-CONTENT_CUES = frozenset("article content entry main post story".split())
-BOILERPLATE_CUES = frozenset(
-    """ad ads advert advertisement aside banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog footer form header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply search share sidebar social sponsor sponsored subscribe
-    widget""".split()
+ARTICLE_CUES = frozenset("article entry post story".split())
+CONTENT_CUES = ARTICLE_CUES | {"content", "main"}
+ADVERT_CUES = frozenset("ad ads advert advertisement promo sponsor sponsored".split())
+BOILERPLATE_CUES = ADVERT_CUES | frozenset(
+    """aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog
+    footer form header masthead menu modal nav navbar navigation newsletter notice pagination popup related replies
+    reply search share sidebar social subscribe widget""".split()
 )
 
+# Classes that tell what an element is about or comes with, and not what it is.
+_DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|topic|with|without)[-_]\S*")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_HIDING_STYLE = re.compile(r"(?i)display\s*:\s*none|(?<!-)visibility\s*:\s*hidden")
+
 
 @dataclass(eq=False)
 class Element:
@@ -51,6 +57,8 @@ class Element:
     depth: int = 0
     cue: int = 0  # 1 for content, -1 for boilerplate; after parsing, inherited ones too
     silent: bool = False
+    in_article: bool = False
+    inline_advert: bool = False
     prose: int = 0  # characters outside links, of all blocks below
     holds_lead: bool = False  # whether the page's first article, or else its first top heading, is in it
 
@@ -62,6 +70,24 @@ class Block:
     link_share: float
 
 
+def _naming_words(tag: str, attributes: dict, in_article: bool) -> set[str]:
+    """The words by which the markup says what an element is. Those of the whole page say nothing about a part."""
+    if tag in ("html", "body"):
+        return set()
+    if not attributes:
+        return {tag}
+    # The id of an article's heading is an anchor made of its wording.
+    naming = ("class", "role", "itemprop") if in_article and tag in HEADINGS else ("class", "id", "role", "itemprop")
+    names = _DESCRIBING_CLASS.sub("", " ".join(attributes.get(name) or "" for name in naming))
+    return {tag, *map(str.lower, _NAME_WORD.findall(names))}
+
+
+def _cue(words: set[str], in_article: bool) -> int:
+    """An article's own header holds its title, and is no boilerplate."""
+    surrounding = (words - {"header"} if in_article else words) & BOILERPLATE_CUES
+    return -1 if surrounding else int(bool(words & CONTENT_CUES))
+
+
 class _Page(HTMLParser):
     def __init__(self):
         super().__init__()
@@ -70,15 +96,6 @@ class _Page(HTMLParser):
         self.open, self.open_blocks, self.open_tags = [root], [root], Counter()
         self.pieces, self.linked = [], 0
 
-    def _cue(self, tag: str, attributes: dict) -> int:
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-        words = {tag, *map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", names))}
-        if self.open_tags["article"]:
-            words.discard("header")
-        if tag in ("html", "body"):
-            return 0
-        return -1 if words & BOILERPLATE_CUES else int(bool(words & CONTENT_CUES))
-
     def end_block(self) -> None:
         raw = "".join(self.pieces)
         if text := " ".join(raw.split()):
@@ -99,14 +116,19 @@ class _Page(HTMLParser):
         attributes, parent = dict(attrs), self.open_blocks[-1]
         if tag == "a" and "href" not in attributes:
             return
-        hidden = "hidden" in attributes or re.search(r"(?i)display\s*:\s*none", attributes.get("style") or "")
+        hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         silent = bool(self.open[-1].silent or tag in SILENT_TAGS or hidden)
-        element = Element(tag, parent, parent.depth + 1, self._cue(tag, attributes) if is_block else 0, silent)
-        self.open.append(element)
-        self.open_tags[tag] += 1
+        element = Element(tag, parent, parent.depth + 1, silent=silent)
+        words = _naming_words(tag, attributes, parent.in_article)
         if is_block:
+            element.in_article = parent.in_article or bool(words & ARTICLE_CUES)
+            element.cue = _cue(words, element.in_article)
             self.open_blocks.append(element)
             self.elements.append(element)
+        else:
+            element.inline_advert = self.open[-1].inline_advert or bool(words & ADVERT_CUES)
+        self.open.append(element)
+        self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if not self.open_tags[tag]:
@@ -122,7 +144,7 @@ class _Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1].silent:
+        if not (self.open[-1].silent or self.open[-1].inline_advert):
             self.pieces.append(data)
             self.linked += len(data) if self.open_tags["a"] else 0
 

@@ -23,6 +23,12 @@ LAYOUTS = {
         <form><label>Mail</label><input><button>Send</button></form><footer>&copy; Us</footer>""",
     "classes": f"""<div class="page has-sidebar"><div class="cookieNotice">{CHATTER}</div><div class="post-body">
         {STORY.replace("<p>Short", f"<div class='ad slot'>{CHATTER}</div><p>Short")}</div><div>Terms</div></div>""",
+    "topics": f'<main><article class="post tag-social category-search has-comments">{STORY}</article></main>',
+    "anchors": f"""<article>{STORY.replace("<h1>", "<h1 id='a-search-for-cookies'>")}</article>""",
+    "headed": f"""<body class="post"><header>Our site</header><div class="post">
+        {STORY.replace("<h1>", "<header><h1>").replace("</h1>", "</h1></header>")}</div>""",
+    "inline": f"""<article>{STORY.replace("Short", "Short <span class='sponsored'>Buy <b>now</b></span>")}
+        <p style="visibility: hidden">no</p></article>""",
     "plain": f"<div>{LINKS}</div><div>{STORY}</div><div><div>Imprint</div>{LINKS}</div>",
     "table": f"<form><table><tr><td>{LINKS}<td>{STORY}<tr><td><a href='/'>Home</a></table></form>",
     "hidden": f"""<title>Tab</title><script>var end = "</p>";</script><article><style>p {{}}</style><!-- <p>no -->
