@@ -173,8 +173,9 @@ def top_k(
     def search(visits: DataFrame) -> DataFrame:
         return search_tiles(visits, sharded, partial(_search, k), kind, shard_rows)
 
-    asked = materialize(usable(queries, vec_id, embedding, kind))
-    first_hits = materialize(search(asked.withColumns({"shard": F.lit(0).cast("bigint"), "floor": no_floor})))
+    # The shard is stored, since Spark would turn a join on a constant into a nested loop.
+    asked = materialize(usable(queries, vec_id, embedding, kind).withColumn("shard", F.lit(0).cast("bigint")))
+    first_hits = materialize(search(asked.withColumn("floor", no_floor)))
     kth_score = F.when(F.count("*") == k, F.min("score").cast("double"))
     floors = first_hits.groupBy(F.col("query_id").alias("id")).agg(kth_score.alias("floor"))
     asked = materialize(asked.join(floors, "id", "left").withColumn("floor", F.coalesce("floor", no_floor)))
