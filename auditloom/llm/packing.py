@@ -39,6 +39,10 @@ K1, B = 1.2, 0.75
 # Terms share this many counters, which bounds the statistics at 16 MB for any corpus.
 COUNTERS = 2**20
 
+# Counters are added up in slices. The counter after the terms' is held by every document.
+SLICE_COUNTERS = 2**10
+SLICES, WHOLE_CORPUS = COUNTERS // SLICE_COUNTERS + 1, COUNTERS
+
 # What a document takes in a shard besides its text.
 ROW_BYTES = 256
 
@@ -84,23 +88,42 @@ def _postings(texts: pa.Array) -> tuple[Postings, np.ndarray]:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    holders, holder_bytes = np.zeros((2, COUNTERS), np.int64)
+    """For each slice, a triple for each counter in use: its number, its holders and their size."""
+    holders, holder_bytes = np.zeros((2, SLICES * SLICE_COUNTERS), np.int64)
     for batch in text_portions(batches):
         postings, sizes = _postings(batch["text"])
         counter = postings.term % COUNTERS
         np.add.at(holders, counter, 1)
         np.add.at(holder_bytes, counter, sizes[postings.doc] + ROW_BYTES)
+        holders[WHOLE_CORPUS] += len(sizes)
+        holder_bytes[WHOLE_CORPUS] += (sizes + ROW_BYTES).sum()
     used = np.flatnonzero(holders)
-    yield pa.record_batch({"counter": used, "holders": holders[used], "holder_bytes": holder_bytes[used]})
+    triples = np.column_stack([used, holders[used], holder_bytes[used]])
+    bounds = 3 * np.searchsorted(used, np.arange(SLICES + 1) * SLICE_COUNTERS)
+    yield pa.record_batch({"slice": np.arange(SLICES), "triples": to_lists(triples.ravel(), bounds)})
+
+
+def _add_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The `sums` of the slices in a partition: the holders of all their counters, and then the sizes."""
+    sums, is_own = np.zeros((2, SLICES, SLICE_COUNTERS), np.int64), np.zeros(SLICES, bool)
+    for batch in batches:
+        is_own[batch["slice"].to_numpy()] = True
+        counter, *amounts = from_lists(batch["triples"])[0].to_numpy().reshape(-1, 3).T
+        for total, amount in zip(sums, amounts):
+            np.add.at(total.reshape(-1), counter, amount)
+    own = np.flatnonzero(is_own)
+    own_sums = pa.array([sums[:, number].ravel() for number in own], pa.list_(pa.int64()))
+    yield pa.record_batch({"slice": own, "sums": own_sums})
 
 
 def _statistics(texts: DataFrame) -> Statistics:
-    documents, text_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    counted = texts.select("text").mapInArrow(_count_terms, "counter long, holders long, holder_bytes long")
-    counter, *sums = counted.groupBy("counter").sum("holders", "holder_bytes").toArrow().columns
-    totals = np.zeros((2, COUNTERS), np.int64)
-    totals[:, counter.to_numpy()] = [column.to_numpy() for column in sums]
-    return Statistics(documents, text_bytes or 0, *totals)
+    counted = texts.select("text").mapInArrow(_count_terms, "slice long, triples array<long>")
+    added = counted.repartition("slice").mapInArrow(_add_slices, "slice long, sums array<long>").toArrow()
+    sums = np.zeros((SLICES, 2, SLICE_COUNTERS), np.int64)
+    sums[added["slice"].to_numpy()] = from_lists(added["sums"])[0].to_numpy().reshape(-1, 2, SLICE_COUNTERS)
+    holders, holder_bytes = sums.swapaxes(0, 1).reshape(2, -1)
+    documents = int(holders[WHOLE_CORPUS])
+    return Statistics(documents, int(holder_bytes[WHOLE_CORPUS]) - ROW_BYTES * documents, holders, holder_bytes)
 
 
 def _told_apart(salts: np.ndarray) -> np.ndarray:

@@ -102,3 +102,12 @@ def test_the_checksums_of_the_sample_documents(spark, sample_dir, id_bytes):
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][4 * piece.start :][: 4 * piece.length])
     tokens = sum(map(len, ids.values())) // 4
     assert sum(piece.length for piece in pieces) == tokens > 0.99 * 2048 * len(sequences_of(pieces))
+
+
+def test_the_statistics_add_up_over_all_partitions(spark):
+    texts = [f"common word{doc_id % 40}" for doc_id in range(400)] + [""]
+    statistics = packing._statistics(documents(spark, enumerate(texts)))
+    assert (statistics.documents, statistics.text_bytes) == (401, sum(map(len, texts)))
+    holders = statistics.holders[: packing.COUNTERS]
+    assert sorted(holders[holders > 0]) == [10] * 40 + [400]
+    assert statistics.holder_bytes[holders.argmax()] == statistics.text_bytes + 400 * packing.ROW_BYTES
