@@ -93,17 +93,22 @@ def _outcome(listed_files: str) -> dict[str, Column]:
     return {"success_rate": rate, "status": status}
 
 
-def integrity_summary(progress: DataFrame) -> DataFrame:
-    """One row of counts, success rate and status for the keys of `stages`."""
+def integrity_counts() -> dict[str, Column]:
+    """The aggregates that count the keys of `stages` which passed and which failed each stage."""
     failures = {f"failed_{stage}s": F.count_if(failed) for stage, failed in _failures().items()}
-    counts = progress.agg(
-        F.count("*").alias("total_s3_files"),
-        F.count_if("downloaded").alias("downloaded_files"),
-        F.count_if("decompressed").alias("decompressed_files"),
-        F.count_if("json_valid").alias("validated_json_files"),
-        *(count.alias(name) for name, count in failures.items()),
-    )
-    return counts.withColumns({"issues_found": sum(F.col(name) for name in failures), **_outcome("total_s3_files")})
+    return {
+        "total_s3_files": F.count("*"),
+        "downloaded_files": F.count_if("downloaded"),
+        "decompressed_files": F.count_if("decompressed"),
+        "validated_json_files": F.count_if("json_valid"),
+        **failures,
+        "issues_found": sum(failures.values()),
+    }
+
+
+def integrity_summary(counts: DataFrame) -> DataFrame:
+    """Add the success rate and the status to a row of `integrity_counts`."""
+    return counts.withColumns(_outcome("total_s3_files"))
 
 
 def request_progress(requests: DataFrame, progress: DataFrame, bucket: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,19 +25,23 @@ REPORT_NAME = "integrity_report.json"
 FAILURES_NAME = "integrity_failures"
 
 
-def write_integrity_report(progress: DataFrame, output_dir: str) -> DataFrame:
-    """Write `reports/integrity_report.json` for rows like those of `reconciliation.stages`, and return its figures.
+class Integrity(NamedTuple):
+    progress: DataFrame  # one stored row for each key
+    summary: DataFrame  # the report's figures
+
 
-    There may be any number of failed keys, so they go beside the report as JSON lines.
+def write_integrity_report(progress: DataFrame, output_dir: str) -> Integrity:
+    """Write `reports/integrity_report.json` for rows like those of `reconciliation.stages`.
+
+    The pass that stores the rows also counts them. There may be any number
+    of failed keys, so they go beside the report as JSON lines.
     """
     reports = storage.join(output_dir, REPORTS)
-    summary, _ = run_together(
-        progress.sparkSession,
-        [
-            lambda: storage.materialize(reconciliation.integrity_summary(progress)),
-            lambda: write_json_lines(reconciliation.failed_stages(progress), storage.join(reports, FAILURES_NAME)),
-        ],
-    )
+    measures = reconciliation.integrity_counts()
+    progress, counts = storage.materialize_measuring(progress, **measures)
+    write_json_lines(reconciliation.failed_stages(progress), storage.join(reports, FAILURES_NAME))
+    counted = (F.lit(counts[name]).cast("bigint").alias(name) for name in measures)
+    summary = reconciliation.integrity_summary(progress.sparkSession.range(1, numPartitions=1).select(*counted))
     figures = [name for name in summary.columns if name not in ("status", "issues_found")]
     processed_count = F.col("validated_json_files").alias("total_files_processed")
     report = summary.select(
@@ -44,7 +50,7 @@ def write_integrity_report(progress: DataFrame, output_dir: str) -> DataFrame:
         F.struct("status", processed_count, "issues_found").alias("summary"),
     )
     write_json_document(report, reports, REPORT_NAME)
-    return summary
+    return Integrity(progress, summary)
 
 
 def _select(listing: DataFrame, raw_files: DataFrame, is_wanted: Column) -> tuple[DataFrame, DataFrame]:
@@ -129,20 +135,17 @@ def ingest(
         keep=["object_key", "actual_size", "decompressed", "record_count"],
         rename_unsafe=True,
     )
-    progress = storage.materialize(
-        selected.join(written, "object_key", "left").select(
-            key,
-            "size_bytes",
-            F.col("actual_size").isNotNull().alias("downloaded"),
-            F.col("actual_size").eqNullSafe(F.col("size_bytes")).alias("validated"),
-            F.coalesce("decompressed", F.lit(False)).alias("decompressed"),
-            F.col("record_count").isNotNull().alias("json_valid"),
-            "record_count",
-            F.when(F.col("decompressed"), processed_path(key)).alias("processed_path"),
-        )
+    progress = selected.join(written, "object_key", "left").select(
+        key,
+        "size_bytes",
+        F.col("actual_size").isNotNull().alias("downloaded"),
+        F.col("actual_size").eqNullSafe(F.col("size_bytes")).alias("validated"),
+        F.coalesce("decompressed", F.lit(False)).alias("decompressed"),
+        F.col("record_count").isNotNull().alias("json_valid"),
+        "record_count",
+        F.when(F.col("decompressed"), processed_path(key)).alias("processed_path"),
     )
-    write_integrity_report(progress, output_dir)
-    return progress.drop("size_bytes")
+    return write_integrity_report(progress, output_dir).progress.drop("size_bytes")
 
 
 def _text_digests(processed_files: DataFrame) -> DataFrame:

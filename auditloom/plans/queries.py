@@ -97,7 +97,7 @@ def integrity_report(
 ) -> DataFrame:
     """Reconcile the listing with the downloaded and processed files, and write the JSON report."""
     progress = reconciliation.stages(*data_folder.read_all_stages(spark, data_dir), Layout(trail_folder))
-    return ingest.write_integrity_report(storage.materialize(progress), output_folder(spark, output_dir, "integrity"))
+    return ingest.write_integrity_report(progress, output_folder(spark, output_dir, "integrity")).summary
 
 
 def verify_digest_chain(
