@@ -24,7 +24,8 @@ from pyspark import TaskContext, cloudpickle
 
 from auditloom.functions.paths import LEAVES_FOLDER
 
-BATCH_BYTES = 32 * 2**20
+# Every core of an executor has a worker, which holds several copies of a slice while it passes that on.
+BATCH_BYTES = 2**20
 BATCH_ENTRIES = 10_000
 
 # A file becomes one value in one row. Beyond this size it is reported, so that it cannot stop the job.
@@ -53,17 +54,30 @@ def _open_store(uri: str) -> tuple[fs.FileSystem, str]:
     return store, root.rstrip("/")
 
 
+def _as_array(bodies: list[bytes | None]) -> pa.Array:
+    """A lone body may be huge, so it is wrapped and not copied."""
+    if len(bodies) > 1 or not bodies[0]:
+        return pa.array(bodies, pa.binary())
+    offsets = struct.pack("=2i", 0, len(bodies[0]))
+    return pa.Array.from_buffers(pa.binary(), 1, [None, pa.py_buffer(offsets), pa.py_buffer(bodies[0])])
+
+
 def _in_slices(bodies: Iterable[bytes | None]) -> Iterator[pa.Array]:
-    """File bodies as arrays of bounded size."""
+    """File bodies as arrays of at most `BATCH_BYTES`. A larger body has an array to itself."""
     held, held_bytes = [], 0
     for body in bodies:
+        size = len(body or b"")
+        if held and held_bytes + size > BATCH_BYTES:
+            yield _as_array(held)
+            held, held_bytes = [], 0
         held.append(body)
-        held_bytes += len(body or b"")
+        held_bytes += size
+        # A full slice does not wait for the next file to be read.
         if held_bytes >= BATCH_BYTES:
-            yield pa.array(held, pa.binary())
+            yield _as_array(held)
             held, held_bytes = [], 0
     if held:
-        yield pa.array(held, pa.binary())
+        yield _as_array(held)
 
 
 def _inflate(data: bytes | None) -> bytes | None:

@@ -2,8 +2,10 @@
 
 import json
 import logging
+import tracemalloc
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,6 +87,31 @@ def test_a_gzip_bomb_is_reported_instead_of_inflated(spark, monkeypatch):
     assert_same_rows(errors, [(str(2**20), None), (str(2**24), "too_large")])
 
 
+@pytest.mark.parametrize("sizes", [[2**14] * 4096, [100, 2**25, 100]], ids=["many small files", "one large file"])
+def test_unzipping_holds_little_more_than_the_largest_file(sizes):
+    packed = {size: zipped(" " * size) for size in set(sizes)}
+    batch = pa.record_batch({"size": sizes, "gz_bytes": [packed[size] for size in sizes]})
+    found, most_held, held_before = [], 0, pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        for part in file_tasks.inflate([batch]):
+            found += [body.as_buffer().size for body in part["content"]]
+            most_held = max(most_held, tracemalloc.get_traced_memory()[1] + pa.total_allocated_bytes() - held_before)
+    finally:
+        tracemalloc.stop()
+    assert found == sizes
+    assert most_held < max(sizes) + 8 * 2**20
+
+
+def test_texts_stay_with_their_paths_across_slices(spark, tmp_path):
+    sizes = [0, 10, 300_000, 700_000, 1_500_000] * 8
+    files = {f"{number}.gz": zipped(f"{number:02}" * (size // 2)) for number, size in enumerate(sizes)}
+    files |= {f"damaged-{size}.gz": b"x" * size for size in range(8)}
+    write_tree(tmp_path / "raw", files)
+    texts = unzip(data_folder.read_raw_files(spark, str(tmp_path))).select("file_path", "json_text")
+    assert_same_rows(texts, [(path, by_hand.unzipped(body)) for path, body in files.items()])
+
+
 def test_unzipping_tells_why_a_file_fails(spark):
     whole = zipped("é" * 50)
     bodies = {
